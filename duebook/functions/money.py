@@ -1,4 +1,4 @@
-"""Exact sums of money, and ratios between them."""
+"""Exact sums of money, and arithmetic that is careful about nulls."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """Limit a number to a range. Null stays null, which ``least`` and ``greatest`` would lose."""
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
 def money_total(amount: Column | str) -> Column:
     """Sum amounts to the cent, skipping nulls; the sum of nothing is 0."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)

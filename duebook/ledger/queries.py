@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.ledger import aging, balances, collection, controls, currency, quality, write_offs
-from duebook.ledger.reconciliation import reconcile
+from duebook.ledger.cash_application import INVOICE_FIELDS, PAYMENT_FIELDS, propose_matches
+from duebook.ledger.reconciliation import APPLYING_FIELDS, applications, reconcile
 from duebook.rating.scores import rate_payers
 from duebook.sources.feeds import AR_FEED, PAYMENT_FEED
+from duebook.sources.records import typed_records
 from duebook.sources.stage import feed_lines, read_stage_files
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.warehouse import Warehouse
@@ -126,3 +128,12 @@ def payment_invoice_reconciliation(spark: SparkSession, source: str) -> DataFram
     """Reconcile what the payment feed applies with what the invoice feed reports as paid."""
     files = read_stage_files(spark, source)
     return reconcile(feed_lines(files, AR_FEED), feed_lines(files, PAYMENT_FEED))
+
+
+def match_unapplied_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Propose which open invoices are settled by staged payments that name no known invoice."""
+    files = read_stage_files(spark, source)
+    invoices = typed_records(feed_lines(files, AR_FEED), INVOICE_FIELDS)
+    payments = typed_records(feed_lines(files, PAYMENT_FEED), {**PAYMENT_FIELDS, **APPLYING_FIELDS})
+    rates = read_table(spark, source, RATES)
+    return propose_matches(invoices, payments, applications(payments), rates)

@@ -9,15 +9,15 @@ from duebook.operators.latest import keep_greatest
 from duebook.schemas import MONEY, MONEY_TOTAL, RAW_INVOICES, subset
 from duebook.sources.records import typed_records, with_fields
 
+APPLYING_FIELDS = {"payment_id": "bigint", "applied": "variant"}
 # An entry of a payment's "applied" list; the amount is in the invoice's transaction currency.
 APPLICATION = {"record_number": "bigint", "amount": MONEY}
 
 
-def applications(payment_lines: DataFrame) -> DataFrame:
+def applications(payment_records: DataFrame) -> DataFrame:
     """List the distinct, complete ``(payment_id, record_number, amount)`` that payments name."""
     return (
-        typed_records(payment_lines, {"payment_id": "bigint", "applied": "variant"})
-        .select("payment_id", F.explode(elements(F.col("applied"))).alias("entry"))
+        payment_records.select("payment_id", F.explode(elements(F.col("applied"))).alias("entry"))
         .transform(with_fields, "entry", APPLICATION)
         .select("payment_id", *APPLICATION)
         .distinct()
@@ -33,7 +33,7 @@ def reconcile(invoice_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
         records.dropna(subset="record_number"), ["record_number"], recency
     ).select("record_number", or_zero("total_paid").alias("reported"))
     applied = (
-        applications(payment_lines)
+        applications(typed_records(payment_lines, APPLYING_FIELDS))
         .groupBy("record_number")
         .agg(F.sum("amount").alias("applied"), F.count("*").alias("applications"))
     )

@@ -125,6 +125,31 @@ def with_trailing(
     )
 
 
+def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within each non-null key, pair the n-th row of one side with the n-th of the other.
+
+    Each side is ordered by its columns as they stand, and its surplus rows are left out. The
+    paired rows are returned as the structs ``left`` and ``right``.
+    """
+    sides = [
+        rows.dropna(subset=keys).select(*keys, F.struct(*rows.columns).alias(name))
+        for name, rows in (("left", left), ("right", right))
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    numbered = with_running(
+        both.withColumn("_is_left", F.col("left").isNotNull()),
+        [*keys, "_is_left"],
+        ["left", "right"],
+        _position=count_before(),
+    )
+    return (
+        numbered.groupBy(*keys, "_position")
+        .agg(F.max("left").alias("left"), F.max("right").alias("right"))
+        .select("left", "right")
+        .dropna()
+    )
+
+
 def _carried_between_slices(
     sliced: DataFrame, order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:

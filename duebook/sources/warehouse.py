@@ -6,7 +6,7 @@ what is already done. Like a streaming checkpoint, a table needs a file system w
 renames and has one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,53 +92,63 @@ class AppendTable:
         return self.folder / f"{LOAD_ID}={load_id}"
 
 
-class SnapshotTable:
-    """A table that is replaced in full. Earlier versions stay, so running readers are safe."""
+class Versions:
+    """A folder of numbered versions. Earlier ones stay, so that running readers are safe."""
 
-    def __init__(self, folder: Folder, columns: Columns | None = None) -> None:
+    def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.columns = columns
-
-    def versions(self) -> list[int]:
-        """List the numbers of the stored versions, in ascending order."""
-        return _numbers(self.folder, VERSION)
 
     def version(self) -> int:
         """Give the number of the current version, 0 before the first."""
-        return max(self.versions(), default=0)
+        return max(_numbers(self.folder, VERSION), default=0)
 
-    def read(self) -> DataFrame:
-        """Read the current version. Before the first, a table with declared columns is empty."""
-        spark, version = self.folder.spark, self.version()
-        if version:
-            reader = spark.read.schema(ddl(self.columns)) if self.columns else spark.read
-            return reader.parquet(self._version_folder(version).path)
-        if self.columns is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        return literal_table(spark, self.columns)
+    def current(self) -> Folder:
+        """Find the current version."""
+        version = self.version()
+        if not version:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
+        return self.folder / f"{VERSION}={version}"
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store rows, which may derive from the current version, and return the stored copy.
+    def add(self, write: Callable[[str], object], version: int | None = None) -> Folder:
+        """Have ``write`` fill a path, and make that the next version if it succeeds.
 
         Pass ``version`` to make the call repeatable: a version of that number is written once.
         """
-        if self.columns:
-            rows = rows.select(*self.columns)
-        target = self._version_folder(self.version() + 1 if version is None else version)
+        target = self.folder / f"{VERSION}={version or self.version() + 1}"
         if not target.exists():
             with draft_in(self.folder) as draft:
-                rows.write.parquet(draft.path)
+                write(draft.path)
                 draft.rename_to(target)
-        return self.folder.spark.read.schema(rows.schema).parquet(target.path)
+        return target
+
+
+class SnapshotTable(Versions):
+    """A table that is replaced in full."""
+
+    def __init__(self, folder: Folder, columns: Columns | None = None) -> None:
+        super().__init__(folder)
+        self.columns = columns
+
+    def read(self) -> DataFrame:
+        """Read the current version. Before the first, a table with declared columns is empty."""
+        spark = self.folder.spark
+        if not self.columns:
+            return spark.read.parquet(self.current().path)
+        if not self.version():
+            return literal_table(spark, self.columns)
+        return spark.read.schema(ddl(self.columns)).parquet(self.current().path)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store rows, which may derive from the current version, and return the stored copy."""
+        if self.columns:
+            rows = rows.select(*self.columns)
+        stored = self.add(rows.write.parquet, version)
+        return self.folder.spark.read.schema(rows.schema).parquet(stored.path)
 
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the current version, for SQL users and dashboards."""
-        path = self._version_folder(self.version()).path.replace("`", "``")
-        name = ".".join(f"`{part.replace('`', '``')}`" for part in view.split("."))
-        self.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-
-    def _version_folder(self, version: int) -> Folder:
-        return self.folder / f"{VERSION}={version}"
+        name, path = ".".join(map(_quoted, view.split("."))), _quoted(self.current().path)
+        self.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{path}")
 
 
 class Warehouse:
@@ -164,6 +174,10 @@ class Warehouse:
         return self.snapshot(name).replace(rows)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _numbers(folder: Folder, key: str) -> list[int]:
     prefix = f"{key}="
     names = folder.child_names()
