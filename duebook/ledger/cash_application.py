@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.ledger.currency import with_usd_rate
+from duebook.ledger.currency import DOLLAR, with_usd_rate
 from duebook.ledger.invoices import REVERSED
 from duebook.operators.latest import keep_greatest
 from duebook.operators.ordered import pair_in_order
@@ -31,6 +31,7 @@ INVOICE_FIELDS = subset(
     "state",
     "invoice_date",
     "due_date",
+    "date_fully_paid",
     "transaction_currency",
     "record_number",
 )
@@ -53,7 +54,7 @@ LONGEST_AGE_DAYS = 36_500
 
 @dataclass(frozen=True)
 class _Rule:
-    """What both sides must agree on, and what else must hold for a pair to be proposed."""
+    """What a customer's payment and invoice must agree on, and what else must hold for them."""
 
     name: str
     confidence: str
@@ -94,17 +95,14 @@ def propose_matches(
 
 
 def _rules() -> list[_Rule]:
-    dates_conflict = F.coalesce(F.col("payment.issued") != F.col("invoice.issued"), F.lit(False))
+    cash_booked, amounts_agree = F.col("invoice.cash_booked"), F.col("amounts_agree")
+    dates_fit = F.coalesce(F.col("payment.issued") == F.col("invoice.issued"), F.lit(True))
     return [
-        _Rule("date_and_amount", "high", ["customer", "issued", "amount"], F.lit(True)),
-        _Rule(
-            "date_and_term",
-            "medium",
-            ["customer", "issued", "term_days"],
-            F.col("amounts_agree") | F.col("invoice.cash_booked"),
-        ),
+        _Rule("date_and_amount", "high", ["issued", "amount"], F.lit(True)),
+        _Rule("closing_day", "high", ["issued", "payment_date"], cash_booked),
+        _Rule("date_and_term", "medium", ["issued", "term_days"], cash_booked | amounts_agree),
         # The rest of a payment for several invoices still carries the first invoice's date.
-        _Rule("amount", "medium", ["customer", "amount"], ~dates_conflict | F.col("payment.is_rest")),
+        _Rule("amount", "medium", ["amount"], dates_fit | F.col("payment.is_rest")),
     ]
 
 
@@ -147,6 +145,7 @@ def _open_items(invoices: DataFrame, applied: DataFrame) -> DataFrame:
             "transaction_currency",
             F.col("customer_id").alias("customer"),
             F.datediff("due_date", "invoice_date").alias("term_days"),
+            F.col("date_fully_paid").alias("payment_date"),
             amount.try_cast(MONEY).alias("amount"),
             (unexplained > 0).alias("cash_booked"),
         )
@@ -167,13 +166,14 @@ def _remaining(side: DataFrame, proposals: DataFrame | None, key: str, used: str
 def _apply(rule: _Rule, payments: DataFrame, items: DataFrame, rates: DataFrame) -> DataFrame:
     """Pair the two sides by one rule, and work out how much of each a pair uses up."""
     pairs = (
-        pair_in_order(payments, items, rule.alike)
+        pair_in_order(payments, items, ["customer", *rule.alike])
         .toDF("payment", "invoice")
         .select("*", "payment.payment_date", "invoice.transaction_currency")
     )
     paid, owed, rate = F.col("payment.amount"), F.col("invoice.amount"), F.col("usd_rate")
     converted = F.try_divide(paid, rate).try_cast(MONEY)
-    amounts_agree = (paid == owed) | (F.abs(converted - owed) <= owed * RATE_TOLERANCE)
+    tolerance = F.when(F.col("transaction_currency") != DOLLAR, owed * RATE_TOLERANCE).otherwise(0)
+    amounts_agree = (paid == owed) | (F.abs(converted - owed) <= tolerance)
     agree = F.col("amounts_agree")
     overpays = ~agree & (converted > owed)
     proposed = F.when(agree | overpays, owed).otherwise(converted)

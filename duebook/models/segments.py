@@ -51,8 +51,9 @@ def train(warehouse: Warehouse, profiles: DataFrame, segments: int) -> None:
         {"feature": name, "mean": mean, "deviation": deviation}
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     ]
-    centres = []
-    if model[0]["mean"] is not None:
+    # Payers who don't differ at all form one segment, which MLlib can't fit.
+    centres = [[0.0] * len(FEATURES)]
+    if any(feature["deviation"] for feature in model):
         points = profiles.select(feature_vector(list(map(_standardised, model))).alias("features"))
         fitted = KMeans(k=segments, maxIter=50, tol=0.01, seed=1).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
@@ -69,7 +70,7 @@ def assign(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
             sum((_standardised(feature) - feature["centres"][segment]) ** 2 for feature in model)
             for segment in range(len(model[0]["centres"]))
         )
-    ).cast("array<double>")
+    )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("segment", nearest.cast("int"))
 

@@ -7,16 +7,18 @@ allows, with no regard for scale. The tests hold the Spark jobs to these stateme
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Tell whether there is a ``<name>.sql``; estimates and models have none."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """Load the statement ``<name>.sql``, ready to run."""
-    path = next(_PACKAGE.glob(f"*/{name}.sql"), None)
-    if path is None:
-        raise LookupError(f"There is no SQL statement named {name}")
-    return expand(path.read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

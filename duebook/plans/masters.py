@@ -25,8 +25,8 @@ PAYMENT_VALUES = [name for name in PAYMENT_MASTER if name not in ("payment_id",
 
 def current_customers(versions: DataFrame) -> DataFrame:
     """Keep the winning version of each customer in typed feed records."""
-    identified = versions.dropna(subset="customer_id")
-    return keep_greatest(identified, ["customer_id"], CUSTOMER_PRECEDENCE).select(*CUSTOMER_MASTER)
+    identified = versions.select(*CUSTOMER_FEED.fields).dropna(subset="customer_id")
+    return keep_greatest(identified, ["customer_id"], CUSTOMER_PRECEDENCE)
 
 
 def current_payments(versions: DataFrame) -> DataFrame:
@@ -36,27 +36,42 @@ def current_payments(versions: DataFrame) -> DataFrame:
 
 
 class CustomerMaster:
-    """The stored customer master. ``action`` tells what the last merge did with each row."""
+    """The stored customer master. ``action`` tells what the last merge did with each row.
+
+    Rows from the feed keep their ``when_modified``, to be compared with later deliveries.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.snapshot("customer_master", {**CUSTOMER_MASTER, "action": "string"})
+        columns = {**CUSTOMER_FEED.fields, "from_feed": "boolean", "action": "string"}
+        self.table = warehouse.snapshot("customer_master", columns)
         self.quarantine = warehouse.log("customer_master_quarantine", REJECTED)
 
     def start_from(self, customers: DataFrame) -> None:
         """Copy existing customers in, unless the table has been written before."""
-        self.table.replace(customers.withColumn("action", F.lit("kept")), version=1)
+        bookkeeping = {
+            "when_modified": F.lit(None).cast("timestamp_ntz"),
+            "from_feed": F.lit(False),
+            "action": F.lit("kept"),
+        }
+        self.table.replace(customers.withColumns(bookkeeping), version=1)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Replace all rows of each delivered customer by its winning record; return the table."""
         with scratch_scope():
             records = _admit(lines, CUSTOMER_FEED, self.quarantine)
-            winners = materialize(current_customers(records))
+            delivered = materialize(current_customers(records).withColumn("from_feed", F.lit(True)))
             stored = self.table.read()
-            known = stored.select("customer_id", F.lit("replaced").alias("action")).distinct()
-            delivered = winners.join(known, "customer_id", "left").fillna({"action": "inserted"})
-            untouched = stored.join(winners, "customer_id", "left_anti")
-            kept = untouched.withColumn("action", F.lit("kept"))
-            return self.table.replace(kept.unionByName(delivered))
+            untouched = stored.join(delivered, "customer_id", "left_anti")
+            rivals = stored.join(delivered, "customer_id", "left_semi").drop("action")
+            known = rivals.select("customer_id", F.lit("replaced").alias("action")).distinct()
+            precedence = ["from_feed", *CUSTOMER_PRECEDENCE]
+            merged = (
+                keep_greatest(delivered.unionByName(rivals), ["customer_id"], precedence)
+                .join(known, "customer_id", "left")
+                .fillna({"action": "inserted"})
+                .unionByName(untouched.withColumn("action", F.lit("kept")))
+            )
+            return self.table.replace(merged).select(*CUSTOMER_MASTER, "action")
 
 
 class PaymentMaster:
