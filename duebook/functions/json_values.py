@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.text import read_text
+from duebook.schemas import Columns, ddl
+
+# The form in which a field is taken out of its object. Only a JSON string converts to binary,
+# and only a JSON string can look like a date. Numbers stay variants, which know how they were
+# written.
+_FIELD_FORMS = {"string": "binary", "date": "string", "timestamp_ntz": "string"}
 
 
 def is_object(value: Column) -> Column:
@@ -11,16 +17,6 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<any_field variant>").isNotNull()
 
 
-def elements(value: Column) -> Column:
-    """List the elements of an array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def members(value: Column) -> Column:
-    """Map the field names of an object to their values; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
 def json_type(value: Column) -> Column:
     """Name a value's type as written: null, boolean, number, string, array or object."""
     spark_type = F.schema_of_variant(value)
@@ -34,20 +30,28 @@ def json_type(value: Column) -> Column:
     )
 
 
-def read_json_value(value: Column, data_type: str) -> Column:
-    """Convert a value to a type, or to null if it is unreadable.
+def layout_of(fields: Columns) -> str:
+    """Give the struct type to which an object is converted for :func:`read_fields`."""
+    forms = {name: _FIELD_FORMS.get(data_type, "variant") for name, data_type in fields.items()}
+    return f"struct<{ddl(forms)}>"
+
+
+def read_fields(record: Column, fields: Columns) -> dict[str, Column]:
+    """Convert the fields of an object in their layout to their types; null if unreadable.
 
     Only a JSON string is readable as text. For other types, quoted and plain values alike must
     be written as :func:`~duebook.functions.text.read_text` demands; amounts keep every cent.
+    A field of type ``variant`` is passed on as it is.
     """
+    return {name: _read_field(record[name], data_type) for name, data_type in fields.items()}
+
+
+def _read_field(field: Column, data_type: str) -> Column:
     if data_type == "variant":
-        return value
-    typed = read_text(F.try_variant_get(value, "$", "string"), data_type)
-    written_as = F.schema_of_variant(value)
-    if data_type == "string":
-        return F.when(written_as == "STRING", typed)
+        return field
+    typed = read_text(field.cast("string"), data_type)
     if data_type in ("int", "bigint"):
-        return F.when(written_as.isin("BIGINT", "STRING"), typed)
+        return F.when(F.schema_of_variant(field).isin("BIGINT", "STRING"), typed)
     if data_type.startswith("decimal"):
-        return F.when(written_as != "DOUBLE", typed)
+        return F.when(F.schema_of_variant(field) != "DOUBLE", typed)
     return typed

@@ -49,4 +49,4 @@ def read_text(text: Column, data_type: str) -> Column:
     family = data_type.partition("(")[0]
     if family not in _WRITTEN_FORMS:
         raise ValueError(f"Text cannot be read as {data_type}")
-    return F.when(matches_whole(text, _WRITTEN_FORMS[family]), text.try_cast(data_type))
+    return F.regexp_extract(text, rf"\A{_WRITTEN_FORMS[family]}\z", 0).try_cast(data_type)

@@ -14,7 +14,7 @@ from duebook.ledger.invoices import (
     latest_invoices,
     through_extracts,
 )
-from duebook.operators.ordered import max_before, row_before, sum_after, sum_before, with_running
+from duebook.operators.ordered import max_before, row_before, sum_all, sum_before, with_running
 
 WATCHED_FIELDS = (
     "state",
@@ -29,9 +29,12 @@ SERIES_AND_SERIAL = r"(?s)\A(.*)-(\d{1,18})\z"
 
 
 def field_changes(rows: DataFrame) -> DataFrame:
-    """List, as text, every watched field that differs from the invoice's previous version."""
+    """List, as text, every watched field that differs from the invoice's previous version.
+
+    A repeated row follows its own copy, and so changes nothing.
+    """
     versions = with_running(
-        rows.select(*VERSION_KEY, *WATCHED_FIELDS).distinct(),
+        rows.select(*VERSION_KEY, *WATCHED_FIELDS),
         ["record_number"],
         ["as_of_date", "when_modified"],
         before=row_before(*WATCHED_FIELDS),
@@ -147,12 +150,12 @@ def monetary_unit_sample(rows: DataFrame, draws: int) -> DataFrame:
         .select("record_number", "base_currency", "customer_id", due)
     )
     lined_up = with_running(
-        owed, ["base_currency"], ["record_number"], ahead=sum_before(due), behind=sum_after(due)
+        owed, ["base_currency"], ["record_number"], ahead=sum_before(due), total=sum_all(due)
     )
     ahead = F.col("ahead")
 
     def draws_within(amount: Column) -> Column:
-        return F.call_function("div", amount * draws, ahead + due + F.col("behind"))
+        return F.call_function("div", amount * draws, F.col("total"))
 
     hits = (draws_within(ahead + due) - draws_within(ahead)).cast("int")
     return lined_up.select(*owed.columns, hits.alias("hits")).where(F.col("hits") > 0)

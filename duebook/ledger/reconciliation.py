@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.json_values import elements
+from duebook.functions.json_values import layout_of
 from duebook.functions.money import or_zero
 from duebook.operators.latest import keep_greatest
 from duebook.schemas import MONEY, MONEY_TOTAL, RAW_INVOICES, subset
@@ -16,10 +16,10 @@ APPLICATION = {"record_number": "bigint", "amount": MONEY}
 
 def applications(payment_records: DataFrame) -> DataFrame:
     """List the distinct, complete ``(payment_id, record_number, amount)`` that payments name."""
+    entries = F.try_variant_get("applied", "$", f"array<{layout_of(APPLICATION)}>")
     return (
-        payment_records.select("payment_id", F.explode(elements(F.col("applied"))).alias("entry"))
-        .transform(with_fields, "entry", APPLICATION)
-        .select("payment_id", *APPLICATION)
+        payment_records.select("payment_id", F.explode(entries).alias("record"))
+        .transform(with_fields, APPLICATION)
         .distinct()
         .dropna()
     )

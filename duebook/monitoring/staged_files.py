@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import whole_seconds_between
-from duebook.functions.json_values import is_object, json_type, members
+from duebook.functions.json_values import json_type, layout_of
 from duebook.functions.run_states import SUCCESS
 from duebook.functions.text import ascii_lower, is_blank, matches_whole
 from duebook.operators.asof import as_of_join
@@ -34,15 +34,16 @@ def unclaimed(files: DataFrame) -> DataFrame:
 
 def validate(files: DataFrame) -> DataFrame:
     """Count each feed file's valid and malformed lines, its records, and those without an id."""
-    valid = F.col("value").isNotNull()
+    ids = {feed.id_field: "bigint" for feed in FEEDS}
     items = (
         parse_lines(numbered_lines(route_to_feeds(files, "file_path")))
-        .withColumns({"valid": valid, "malformed": ~valid & ~is_blank(F.col("line"))})
-        .select("*", F.posexplode_outer(line_items(F.col("value"))).alias("item_no", "item"))
-        .transform(with_fields, "item", {feed.id_field: "bigint" for feed in FEEDS})
+        .withColumn("malformed", ~F.col("valid") & ~is_blank(F.col("line")))
+        .select("*", F.posexplode_outer(line_items(layout_of(ids))).alias("item_no", "record"))
+        .withColumn("is_record", F.col("record").isNotNull())
+        .transform(with_fields, ids)
     )
     starts_line = F.col("item_no").isNull() | (F.col("item_no") == 0)
-    is_record = is_object(F.col("item"))
+    is_record = F.col("is_record")
     record_id = _per_feed(lambda feed: F.col(feed.id_field))
     return items.groupBy("feed_type", "file_path").agg(
         F.count_if(F.col("valid") & starts_line).alias("valid_lines"),
@@ -59,8 +60,8 @@ def field_inventory(files: DataFrame) -> DataFrame:
     """Count per feed how often each top-level field has each JSON type, and in which files."""
     kind = ["feed_type", "field_name", "json_type"]
     return (
-        split_records(numbered_lines(route_to_feeds(files, "file_path")))
-        .select("*", F.explode(members(F.col("record"))).alias("field_name", "field"))
+        split_records(numbered_lines(route_to_feeds(files, "file_path")), "map<string,variant>")
+        .select("*", F.explode("record").alias("field_name", "field"))
         .withColumn("json_type", json_type(F.col("field")))
         .groupBy(*kind, "file_path", "last_modified")
         .agg(F.count("*").alias("records"))
@@ -123,4 +124,5 @@ def pickup_delays(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _per_feed(value: Callable[[Feed], Column]) -> Column:
     """Choose a value by the row's ``feed_type``."""
-    return F.coalesce(*(F.when(F.col("feed_type") == feed.feed_type, value(feed)) for feed in FEEDS))
+    choices = (F.when(F.col("feed_type") == feed.feed_type, value(feed)) for feed in FEEDS)
+    return F.coalesce(*choices)

@@ -33,11 +33,9 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    # The hash lets a crowd of rows with one key and time be divided among tasks.
-    scattered = timeline.withColumn("_scatter", F.hash(*timeline.columns))
     nearest = min_after("_event") if forward else max_before("_event")
     return (
-        with_running(scattered, [key], ["_time", "_side", "_scatter"], _nearest=nearest)
+        with_running(timeline, [key], ["_time", "_side"], _nearest=nearest)
         .where(F.col("_side") == 0)
         .withColumn("_nearest", F.when(F.col("_time").isNotNull(), F.col("_nearest")))
         .select(*rows.columns, "_nearest.*")

@@ -1,47 +1,52 @@
 """Running values over ordered groups of any size.
 
-A plain window sends all rows of a key to one task. Here the rows are first cut into *slices* of
-about equal size along (key, order), so that a large group spans many. Windows run within the
-slices, and each slice then receives what the rest of its group contributes.
+A plain window sends all rows of a key to one task. Here large groups are first cut into *slices*
+along their order. Windows run within the slices, and each slice then receives what the rest of
+its group contributes. The rows are shuffled once, as for a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.sources.scratch import materialize
+from duebook.operators.slices import cut_into_slices
+from duebook.sources.scratch import materialize_counting
 
 _GROUP = "_group"
 _SLICE = "_slice"
+_ROW = "_row"
 _CHUNK_ROWS = 4096
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before a row, or after it, in its group.
+    """An aggregate of ``value`` over the rows of a group: those before a row, after it, or all.
 
-    ``combine`` merges the aggregate of other slices with that of the row's own slice.
+    ``combine`` merges the aggregate across slices, which is null for a group that wasn't cut,
+    with that within the row's own slice.
     """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
+    reach: Literal["before", "after", "all"] = "before"
 
     def over_slice(self, order: Sequence[str]) -> Column:
-        """Aggregate all rows that a group has in one slice."""
+        """Aggregate all rows of one slice."""
         if self.aggregate is F.last:
             return F.max_by(self.value, F.struct(*order))
         return self.aggregate(self.value)
 
     def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """Select the rows on one side. Spark evaluates only growing frames in linear time."""
-        direction = F.desc if self.looks_ahead else F.asc
+        """Select the rows within reach. Spark evaluates only growing frames in linear time."""
+        direction = F.desc if self.reach == "after" else F.asc
+        end = Window.unboundedFollowing if self.reach == "all" else -1
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
 def sum_before(value: Column | str) -> Running:
@@ -51,7 +56,12 @@ def sum_before(value: Column | str) -> Running:
 
 def sum_after(value: Column | str) -> Running:
     """Sum over the later rows; 0 for the last."""
-    return Running(value, F.sum, _add, looks_ahead=True)
+    return Running(value, F.sum, _add, "after")
+
+
+def sum_all(value: Column | str) -> Running:
+    """Sum over the whole group; null if it has no values."""
+    return Running(value, F.sum, F.coalesce, "all")
 
 
 def count_before() -> Running:
@@ -66,7 +76,7 @@ def max_before(value: Column | str) -> Running:
 
 def min_after(value: Column | str) -> Running:
     """Take the least value of the later rows; null if they have none."""
-    return Running(value, F.min, F.least, looks_ahead=True)
+    return Running(value, F.min, F.least, "after")
 
 
 def row_before(*columns: str) -> Running:
@@ -79,30 +89,31 @@ def with_running(
 ) -> DataFrame:
     """Add running values, named by keyword, over each group of ``keys`` in ascending ``order``.
 
-    Null keys form a group, and with no keys all rows do. Rows equal in keys and order can't be
-    cut apart and have no defined order, so aggregate such copies first.
+    Null keys form a group, and with no keys all rows do. Rows that tie follow one another in an
+    arbitrary order, which is the same for all running values. Pass only the columns you need, as
+    the rows are stored first.
     """
-    # Range boundaries come from a sample, so the slices are stored to keep them from shifting.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {_GROUP: F.struct(*keys) if keys else F.lit(0), _SLICE: F.spark_partition_id()}
+    if not keys:
+        as_one = rows.withColumn("_everything", F.lit(0))
+        return with_running(as_one, ["_everything"], order, **running).drop("_everything")
+    # The stored number breaks ties, so that even a crowd of copies can be cut apart.
+    stored, row_count = materialize_counting(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    order = [*order, _ROW]
+    sliced = cut_into_slices(stored, row_count, keys, order, _SLICE)
+    if sliced is None:
+        windowed = _with_windows(stored, keys, order, running)
+        carried = dict.fromkeys(running, F.lit(None))
+    else:
+        # One row per slice, and the number of slices follows that of the shuffle partitions.
+        between = F.broadcast(_carried_between_slices(sliced, keys, order, running))
+        windowed = (
+            _with_windows(sliced, [*keys, _SLICE], order, running)
+            .withColumn(_GROUP, F.struct(*keys))
+            .join(between, [_GROUP, _SLICE], "left")
         )
-    )
-    within_slice = {
-        name: each.aggregate(each.value).over(each.frame([*keys, _SLICE], order))
-        for name, each in running.items()
-    }
-    combined = {
-        name: each.combine(F.col("_carried")[name], F.col(name)) for name, each in running.items()
-    }
-    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    carried = F.broadcast(_carried_between_slices(sliced, order, running))
-    return (
-        sliced.withColumns(within_slice)
-        .join(carried, [_GROUP, _SLICE], "left")
-        .withColumns(combined)
-        .drop(_GROUP, _SLICE, "_carried")
-    )
+        carried = F.col("_carried")
+    combined = (each.combine(carried[name], F.col(name)) for name, each in running.items())
+    return windowed.select(*rows.columns, *combined).toDF(*rows.columns, *running)
 
 
 def with_trailing(
@@ -150,24 +161,30 @@ def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def _carried_between_slices(
-    sliced: DataFrame, order: Sequence[str], running: Mapping[str, Running]
+def _with_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
-    """Give each part of a group that spans slices the aggregates of the parts beside it."""
-    parts = sliced.groupBy(_GROUP, _SLICE).agg(
-        *(each.over_slice(order).alias(name) for name, each in running.items())
+    return rows.withColumns(
+        {
+            name: each.aggregate(each.value).over(each.frame(keys, order))
+            for name, each in running.items()
+        }
     )
+
+
+def _carried_between_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    """Give each slice of a large group the aggregates of the slices within reach."""
     carried = [
         each.aggregate(name).over(each.frame([_GROUP], [_SLICE])).alias(name)
         for name, each in running.items()
     ]
-    spans_slices = F.count("*").over(Window.partitionBy(_GROUP)) > 1
     return (
-        parts.select(
-            _GROUP, _SLICE, F.struct(*carried).alias("_carried"), spans_slices.alias("_spans")
-        )
-        .where("_spans")
-        .drop("_spans")
+        sliced.dropna(subset=_SLICE)
+        .groupBy(F.struct(*keys).alias(_GROUP), _SLICE)
+        .agg(*(each.over_slice(order).alias(name) for name, each in running.items()))
+        .select(_GROUP, _SLICE, F.struct(*carried).alias("_carried"))
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.ordered import sum_after, sum_before, with_running
+from duebook.operators.ordered import count_before, sum_all, with_running
 
 
 def values_at_ranks(
@@ -16,14 +16,10 @@ def values_at_ranks(
     Each keyword names an output column and maps the number of values to a rank from 1; a
     fractional rank is rounded up. That number is returned too, as ``value_count``.
     """
-    counted = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    placed = with_running(
-        counted, keys, [value], _smaller=sum_before("_copies"), _greater=sum_after("_copies")
-    )
-    reached = F.col("_smaller") + F.col("_copies")
-    size = reached + F.col("_greater")
+    values = rows.select(*keys, value).dropna(subset=value)
+    placed = with_running(values, keys, [value], _ahead=count_before(), _size=sum_all(F.lit(1)))
     picks = [
-        F.min(F.when(reached >= rank(size), F.col(value))).alias(name)
+        F.min(F.when(F.col("_ahead") + 1 >= rank(F.col("_size")), F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
-    return placed.groupBy(*keys).agg(F.sum("_copies").alias("value_count"), *picks)
+    return placed.groupBy(*keys).agg(F.count("*").alias("value_count"), *picks)

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from duebook.sources.scratch import materialize
-
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -13,17 +11,22 @@ def lookup(
     """Join rows, of which one key may hold a large share, to a summary computed per key.
 
     Spark splits a hot key only if both sides of the join come straight from a shuffle, and a
-    fresh aggregate doesn't: it is already partitioned by the key. Storing the summary first
-    restores the split. It also reveals the summary's true size, so that a small one is broadcast
-    and the rows aren't shuffled at all.
+    fresh aggregate doesn't: it is already partitioned by the key. Rebalancing the summary
+    restores the split. It also reveals the summary's true size, so that a small one is broadcast.
     """
-    return rows.join(materialize(summary), on if isinstance(on, str) else list(on), how)
+    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan with fewer splits than cores before costly work on each row.
+    """Deal out a scan of few splits before costly work on each row.
 
-    A large input has enough splits already and is not shuffled.
+    A few splits may be very uneven, down to a single Parquet row group that holds everything.
+    A large input has enough splits to keep all cores busy and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Give the number of partitions that the session has been sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

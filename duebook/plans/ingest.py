@@ -17,7 +17,7 @@ from duebook.plans.manifest import list_new_files
 from duebook.schemas import JOB_RUNS
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, resolve_feeds
-from duebook.sources.stage import Stage
+from duebook.sources.stage import Stage, small_file_settings
 from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import LOAD_ID, AppendTable, Warehouse
 
@@ -73,6 +73,7 @@ def ingest_feeds(
     feeds: Sequence[Feed | str] = FEEDS,
     *,
     strict: bool = False,
+    whole_files: bool = False,
 ) -> list[FeedRun]:
     """Ingest whatever is new in the stage, and leave one audit row per feed.
 
@@ -80,13 +81,16 @@ def ingest_feeds(
     quarantined or, with ``strict``, fail the feed's whole load. The feeds run side by side and
     fail independently; failures are audited first and then raised as :class:`IngestError`.
     Running again after any failure carries on where the stored tables stand.
+
+    Files hold one JSON value per line or, with ``whole_files``, one value each.
     """
     chosen = resolve_feeds(feeds)
     logical_date = _now()
-    stage = Stage(warehouse.spark, stage_folder)
-    runs = run_side_by_side(
-        warehouse.spark, lambda feed: _run_feed(stage, warehouse, feed, strict), chosen
-    )
+    stage = Stage(warehouse.spark, stage_folder, whole_files=whole_files)
+    with small_file_settings(warehouse.spark):
+        runs = run_side_by_side(
+            warehouse.spark, lambda feed: _run_feed(stage, warehouse, feed, strict), chosen
+        )
     _record_and_audit(warehouse, runs, logical_date)
     for run in runs:
         if run.error:
@@ -178,7 +182,7 @@ def _record_and_audit(
         }
         for run_id, run in enumerate(runs, start=first_run_id)
     ]
-    finished = literal_table(warehouse.spark, {**RUN_HISTORY, **_AUDIT_DETAILS}, rows)
+    finished = literal_table(warehouse.spark, {**RUN_HISTORY, **_AUDIT_DETAILS}, rows).coalesce(1)
     run_history(warehouse).append(finished)
     AuditLog(warehouse).append(describe_runs(finished))
 

@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from duebook.functions.json_values import layout_of
 from duebook.plans.feed_tables import FeedTables
 from duebook.schemas import subset
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, resolve_feeds, route_to_feeds
-from duebook.sources.records import parse_lines, with_fields
-from duebook.sources.stage import Stage
+from duebook.sources.records import check_lines, line_value, parse_lines, with_fields
+from duebook.sources.scratch import scratch_scope
+from duebook.sources.stage import Stage, small_file_settings
 from duebook.sources.warehouse import Warehouse, draft_in
 
 
@@ -41,12 +43,8 @@ def land_lines(
     One pass without a shuffle parses, counts and writes for all tables. Repeating a ``load_id``
     adds nothing. With ``strict``, a malformed line raises and no row becomes visible.
     """
-    routed = parse_lines(route_to_feeds(lines, "source_file", feeds)).select(
-        "source_file",
-        "source_modified",
-        F.col("line").alias("payload"),
-        "feed_type",
-        F.col("value").isNotNull().alias("valid"),
+    routed = check_lines(route_to_feeds(lines, "source_file", feeds)).select(
+        "source_file", "source_modified", F.col("line").alias("payload"), "feed_type", "valid"
     )
     written = Observation()
     counted = routed.observe(written, *(_count_lines(feed) for feed in feeds))
@@ -72,25 +70,32 @@ def land_pending_files(
     listed = tables.manifest.last_load()
     if listed == tables.landing.last_load():
         return LineCounts()
-    lines = stage.lines_of(tables.pending_files(), feed.pattern)
-    return land_lines(lines, warehouse, [feed], listed, strict=strict)[feed]
+    with scratch_scope():
+        lines = stage.lines_of(tables.pending_files(), feed.pattern)
+        return land_lines(lines, warehouse, [feed], listed, strict=strict)[feed]
 
 
 def set_aside_faulty_files(
-    warehouse: Warehouse, stage_folder: str, feeds: Sequence[Feed | str] = FEEDS
+    warehouse: Warehouse,
+    stage_folder: str,
+    feeds: Sequence[Feed | str] = FEEDS,
+    *,
+    whole_files: bool = False,
 ) -> int:
     """Exclude from later loads the pending files that are malformed or have left the stage.
 
     The files themselves stay untouched; their names go on their feed's set-aside list. Returns
     how many were added to the lists.
     """
-    stage = Stage(warehouse.spark, stage_folder)
+    stage = Stage(warehouse.spark, stage_folder, whole_files=whole_files)
 
     def set_aside(feed: Feed) -> int:
         tables = FeedTables(warehouse, feed)
-        return tables.set_aside.append(_faulty_files(stage, feed, tables.pending_files()))
+        with scratch_scope():
+            return tables.set_aside.append(_faulty_files(stage, feed, tables.pending_files()))
 
-    return sum(run_side_by_side(warehouse.spark, set_aside, resolve_feeds(feeds)))
+    with small_file_settings(warehouse.spark):
+        return sum(run_side_by_side(warehouse.spark, set_aside, resolve_feeds(feeds)))
 
 
 def landed_lines(landed: DataFrame) -> DataFrame:
@@ -101,9 +106,12 @@ def landed_lines(landed: DataFrame) -> DataFrame:
 def landed_fields(warehouse: Warehouse, feed: Feed | str, *names: str) -> DataFrame:
     """Show every landed row with its file and some top-level fields, leaving arrays unsplit."""
     tables = FeedTables(warehouse, feed)
-    values = parse_lines(landed_lines(tables.landing.read()))
-    typed = with_fields(values, "value", subset(tables.feed.fields, *names))
-    return typed.select("source_file", "source_modified", *names)
+    fields = subset(tables.feed.fields, *names)
+    return (
+        parse_lines(landed_lines(tables.landing.read()))
+        .select("source_file", "source_modified", line_value(layout_of(fields)).alias("record"))
+        .transform(with_fields, fields)
+    )
 
 
 def lines_per_file(warehouse: Warehouse, feeds: Sequence[Feed | str] = FEEDS) -> DataFrame:
@@ -128,7 +136,7 @@ def _faulty_files(stage: Stage, feed: Feed, pending: DataFrame) -> DataFrame:
     present = stage.files(feed.pattern).select(F.col("file_path").alias("source_file"))
     missing = pending.join(present, "source_file", "left_anti")
     lines = stage.lines_of(pending.join(present, "source_file", "left_semi"), feed.pattern)
-    malformed = parse_lines(lines).where(F.col("value").isNull()).select("source_file").distinct()
+    malformed = check_lines(lines).where(~F.col("valid")).select("source_file").distinct()
     return malformed.withColumn("reason", F.lit("malformed")).unionByName(
         missing.withColumn("reason", F.lit("missing"))
     )

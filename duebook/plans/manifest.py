@@ -10,6 +10,7 @@ from duebook.functions.text import matches_whole
 from duebook.plans.feed_tables import FeedTables
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
+from duebook.sources.stage import small_file_settings
 from duebook.sources.warehouse import AppendTable, Warehouse
 
 # The files that the metadata table covers. The dot before "json" stands for any character.
@@ -37,9 +38,10 @@ def update_manifests(
 ) -> dict[str, int]:
     """Route one listing to the manifests of several feeds; return the rows added per feed."""
     chosen = resolve_feeds(feeds)
-    added = run_side_by_side(
-        warehouse.spark, lambda feed: list_new_files(files, FeedTables(warehouse, feed)), chosen
-    )
+    with small_file_settings(warehouse.spark):
+        added = run_side_by_side(
+            warehouse.spark, lambda feed: list_new_files(files, FeedTables(warehouse, feed)), chosen
+        )
     return {feed.feed_type: count for feed, count in zip(chosen, added, strict=True)}
 
 
@@ -70,7 +72,8 @@ def update_metadata_table(
         F.upper(F.substring_index(path, ".", -1)).alias("file_type"),
         F.col("last_modified").alias("last_updated_date"),
     )
-    return _append_unlisted(metadata_table(warehouse), entries, "file_name")
+    with small_file_settings(warehouse.spark):
+        return _append_unlisted(metadata_table(warehouse), entries, "file_name")
 
 
 def _has_content() -> Column:

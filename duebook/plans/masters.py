@@ -7,7 +7,7 @@ repetition matters. It writes a new version of its table, and a failure leaves t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.json_values import is_object
+from duebook.functions.json_values import is_object, layout_of
 from duebook.ledger.invoices import latest_invoices
 from duebook.operators.latest import keep_greatest
 from duebook.schemas import CUSTOMER_MASTER, PAYMENT_MASTER, RAW_INVOICES
@@ -19,7 +19,8 @@ from duebook.sources.warehouse import AppendTable, Warehouse
 REJECTED = {"source_file": "string", "reason": "string", "payload": "string"}
 
 # Which of several versions wins: the newest, and among equally new ones the greatest values.
-CUSTOMER_PRECEDENCE = ["when_modified", *(name for name in CUSTOMER_MASTER if name != "customer_id")]
+CUSTOMER_VALUES = [name for name in CUSTOMER_MASTER if name != "customer_id"]
+CUSTOMER_PRECEDENCE = ["when_modified", *CUSTOMER_VALUES]
 PAYMENT_VALUES = [name for name in PAYMENT_MASTER if name not in ("payment_id", "entered_at")]
 
 
@@ -112,17 +113,19 @@ class CurrentInvoices:
 
 def _admit(lines: DataFrame, feed: Feed, quarantine: AppendTable) -> DataFrame:
     """Parse lines once, quarantine what can't be merged, and return the other records."""
+    item = F.col("item")
     items = (
         parse_lines(lines)
-        .withColumn("malformed_line", F.when(F.col("value").isNull(), F.col("line")))
-        .withColumn("record", F.explode(line_items(F.col("value"))))
-        .where(F.col("malformed_line").isNotNull() | is_object(F.col("record")))
+        .withColumn("malformed_line", F.when(~F.col("valid"), F.col("line")))
+        .withColumn("item", F.explode(line_items("variant")))
+        .where(~F.col("valid") | is_object(item))
+        .withColumn("record", F.try_variant_get(item, "$", layout_of(feed.fields)))
     )
     has_no_id = F.col(feed.id_field).isNull()
-    reason = F.when(F.col("record").isNull(), "malformed").when(has_no_id, "no_id")
-    payload = F.when(has_no_id, F.coalesce("malformed_line", F.to_json("record")))
+    reason = F.when(~F.col("valid"), "malformed").when(has_no_id, "no_id")
+    payload = F.when(has_no_id, F.coalesce("malformed_line", F.to_json(item)))
     judged = materialize(
-        with_fields(items, "record", feed.fields).select(
+        with_fields(items, feed.fields).select(
             "source_file", reason.alias("reason"), payload.alias("payload"), *feed.fields
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, ratio
 from duebook.functions.scoring import is_late
-from duebook.operators.ordered import count_before, sum_after, sum_before, with_running
+from duebook.operators.ordered import count_before, sum_after, sum_all, sum_before, with_running
 from duebook.operators.ranks import values_at_ranks
 from duebook.operators.spread import lookup
 
@@ -20,22 +20,21 @@ def late_streaks(payments: DataFrame) -> DataFrame:
     Late payments belong to one streak if equally many on-time payments follow them. Of rows with
     the same date and id, the on-time ones come first.
     """
+    order = ["payment_date", "payment_id", "late"]
     steps = (
         payments.dropna(subset=["customerid", "payment_date"])
-        .groupBy("customerid", "payment_date", "payment_id")
-        .agg(F.count_if(is_late()).alias("late"), F.count_if(~is_late()).alias("on_time"))
+        .withColumn("late", is_late())
+        .select("customerid", *order)
     )
-    late_day = F.when(F.col("late") > 0, F.col("payment_date"))
+    late = F.col("late")
+    late_day = F.when(late, F.col("payment_date"))
     streaks = (
-        with_running(
-            steps,
-            ["customerid"],
-            ["payment_date", "payment_id"],
-            on_time_later=sum_after("on_time"),
-        )
+        with_running(steps, ["customerid"], order, on_time_later=sum_after((~late).cast("int")))
+        # The last on-time payment stays, so that customers who were never late are listed too.
+        .where(late | (F.col("on_time_later") == 0))
         .groupBy("customerid", "on_time_later")
         .agg(
-            F.sum("late").alias("length"),
+            F.count_if(late).alias("length"),
             F.min(late_day).alias("first_day"),
             F.max(late_day).alias("last_day"),
         )
@@ -92,10 +91,9 @@ def rank_by_receipts(payments: DataFrame) -> DataFrame:
         ["largest_first", "customerid"],
         payers_ahead=count_before(),
         amount_ahead=sum_before(amount),
-        amount_behind=sum_after(amount),
+        total=sum_all(amount),
     )
-    cumulative = F.col("amount_ahead") + amount
-    total = cumulative + F.col("amount_behind")
+    cumulative, total = F.col("amount_ahead") + amount, F.col("total")
     return ranked.select(
         "customerid",
         amount,

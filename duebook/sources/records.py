@@ -1,13 +1,17 @@
 """From lines of JSON text to values, records and typed columns.
 
 A *record* is a line that is a JSON object, or an object directly inside a line that is an array.
+
+Spark's parsers stop after the first value and ignore the rest of a line. Each line is therefore
+*sealed*: it is parsed as ``[line,checksum]``, and finding the checksum in second place proves that
+the line holds exactly one value.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.json_values import elements, is_object, read_json_value
-from duebook.schemas import Columns, ddl
+from duebook.functions.json_values import layout_of, read_fields
+from duebook.schemas import Columns
 
 # A variant forgets trailing zeros, so 1.500 would pass for an amount with two places. Giving
 # such numbers an exponent keeps their value but marks them as not written like an amount.
@@ -16,59 +20,70 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _THROUGH_NEXT_THIRD_PLACE = rf'\G(?:[^".]++|{_JSON_STRING}|(?!{_THIRD_PLACE})\.)*+{_THIRD_PLACE}'
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add ``valid``: whether the ``line`` is exactly one JSON value."""
+    _let_last_name_win(lines)
+    return lines.withColumn("valid", _is_intact(F.try_parse_json(_sealed(F.col("line")))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``value``: the ``line`` as a variant, or null unless it is exactly one JSON value.
+    """Parse each ``line`` once for :func:`line_value` and :func:`line_items`, and add ``valid``."""
+    _let_last_name_win(lines)
+    parsed = F.try_parse_json(_sealed(_mark_third_places(F.col("line"))))
+    return lines.withColumn("parsed", parsed).withColumn("valid", _is_intact(F.col("parsed")))
 
-    Of a name repeated within an object the last value counts; this switches on the session's
-    setting for that, as Spark has no such option per call.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    line = F.col("line")
-    # Spark stops parsing after the first value and ignores the rest. Parsing "[line,checksum]"
-    # and finding the checksum in second place proves that nothing follows the value.
-    checksum = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), _mark_third_places(line), F.lit(","), checksum, F.lit("]"))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == checksum
-    return (
-        lines.withColumn("sealed", F.try_parse_json(sealed))
-        .withColumn("value", F.when(intact, F.try_variant_get("sealed", "$[0]", "variant")))
-        .drop("sealed")
-    )
+
+def line_value(data_type: str) -> Column:
+    """Convert a parsed line's value to a type; null if it is malformed or of another shape."""
+    return F.when(F.col("valid"), F.try_variant_get("parsed", "$[0]", data_type))
 
 
-def line_items(value: Column) -> Column:
-    """List what could be records in a line's value: its elements, or else the value itself."""
-    return F.coalesce(elements(value), F.array(value))
+def line_items(data_type: str) -> Column:
+    """List what could be records in a parsed line: its elements, or else the value itself.
 
+    Only objects convert to a struct or a map, so with such a type all other items are null.
+    """
+    return F.coalesce(line_value(f"array<{data_type}>"), F.array(line_value(data_type)))
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by one row per ``record``. Malformed lines give none."""
+
+def split_records(lines: DataFrame, data_type: str) -> DataFrame:
+    """Replace ``line`` by one row per ``record``, a struct or a map. Malformed lines give none."""
     return (
         parse_lines(lines)
-        .withColumn("record", F.explode(line_items(F.col("value"))))
-        .where(is_object(F.col("record")))
-        .drop("line", "value")
+        .withColumn("record", F.explode(line_items(data_type)))
+        .dropna(subset="record")
+        .drop("line", "parsed", "valid")
     )
 
 
-def with_fields(rows: DataFrame, variant: str, fields: Columns) -> DataFrame:
-    """Add the named top-level fields of a variant column as typed columns.
+def with_fields(rows: DataFrame, fields: Columns) -> DataFrame:
+    """Replace ``record``, an object in the layout of the fields, by those fields as typed columns.
 
-    Names are case-sensitive. A field that is missing or unreadable is null, as are all fields of
-    a value that isn't an object. A field of type ``variant`` is passed on as it is.
+    Names are case-sensitive. A field that is missing or unreadable is null.
     """
-    layout = f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
-    found = F.col("found_fields")
-    return (
-        rows.withColumn("found_fields", F.try_variant_get(variant, "$", layout))
-        .withColumns({name: read_json_value(found[name], kind) for name, kind in fields.items()})
-        .drop("found_fields")
-    )
+    return rows.withColumns(read_fields(F.col("record"), fields)).drop("record")
 
 
 def typed_records(lines: DataFrame, fields: Columns) -> DataFrame:
-    """Replace ``line`` by one row per record, with the given fields as typed columns."""
-    return with_fields(split_records(lines), "record", fields).drop("record")
+    """Replace ``line`` by one row per record, with the given top-level fields as typed columns."""
+    return with_fields(split_records(lines, layout_of(fields)), fields)
+
+
+def _let_last_name_win(lines: DataFrame) -> None:
+    """Accept names repeated within an object. Spark offers this per session only, not per call."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _checksum() -> Column:
+    return F.xxhash64("line")
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), _checksum(), F.lit("]"))
+
+
+def _is_intact(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(_checksum())
 
 
 def _mark_third_places(line: Column) -> Column:

@@ -45,10 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count those that meet a condition."""
+def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows and, in the same pass, count them all or those that meet a condition."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    count = F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(seen, count.alias("rows")))
     return stored, seen.get["rows"]
 
 

@@ -5,16 +5,21 @@ Staged data takes two shapes. *Files* have ``file_path``, ``last_modified``, ``c
 ``source_file``, ``source_modified`` and ``line``, and leave out blank lines.
 """
 
+from collections.abc import Collection
+from contextlib import AbstractContextManager
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_clock_time
+from duebook.functions.sets import is_among
 from duebook.functions.text import is_blank, matches_whole
 from duebook.operators.spread import use_all_cores
+from duebook.session import default_settings
 from duebook.sources.feeds import Feed
 from duebook.sources.folders import Folder
+from duebook.sources.scratch import materialize
 from duebook.sources.tables import read_table
 
 EVERY_FILE = ".*"
@@ -23,8 +28,22 @@ SECONDS_PER_HOUR = 3600
 ANY_FILE_AGE = "365000d"
 
 
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit the session, for the length of a block, to a stage of very many small files.
+
+    By default Spark gives a task 32 files at most, which would carry the stage's small files
+    over into the tables, and spends a whole task on each path that it lists.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return default_settings(spark, settings)
+
+
 class Stage:
-    """A stage folder and its subfolders, listed once and then shared by all feeds of a run.
+    """A stage folder and its subfolders, whose listing all feeds of a run share.
 
     Patterns are applied to the listing, so files that don't match are never opened. As
     everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not seen. Files
@@ -39,42 +58,34 @@ class Stage:
 
     def files(self, pattern: str = EVERY_FILE) -> DataFrame:
         """List the matching files. They are opened only if ``content`` is used."""
-        return (
-            self._scan("binaryFile")
-            .select(
-                self._relative_path().alias("file_path"),
-                utc_clock_time(_upload_time()).alias("last_modified"),
-                F.col("content").cast("string"),
-                F.col("length").alias("size_bytes"),
-            )
-            .where(matches_whole(F.col("file_path"), pattern))
+        return self._scan("binaryFile", pattern).select(
+            F.col("source_file").alias("file_path"),
+            F.col("source_modified").alias("last_modified"),
+            F.col("content").cast("string"),
+            F.col("length").alias("size_bytes"),
         )
 
     def lines(self, pattern: str = EVERY_FILE) -> DataFrame:
         """Read the lines of the matching files; large files are split across tasks."""
-        return self._as_lines(self._scan("text"), pattern)
+        return _as_lines(self._scan("text", pattern))
 
     def lines_of(self, wanted: DataFrame, pattern: str = EVERY_FILE) -> DataFrame:
         """Read the lines of the matching files that ``wanted.source_file`` names.
 
-        A join alone would read every file before dropping it. Filtering on the hours in which
-        the wanted files were uploaded lets Spark skip the rest of the stage's history unopened.
-        It is an error if a wanted file is no longer there.
+        A join would open every file in the stage's history and shuffle its lines. Files are
+        therefore chosen by the hour of their upload, which Spark applies to the listing. Only
+        where an hour also holds other files are those taken out by name. It is an error if a
+        wanted file is no longer there.
         """
-        hour = F.floor(F.unix_seconds(_upload_time()) / SECONDS_PER_HOUR)
-        present = self._scan("binaryFile").select(
-            self._relative_path().alias("source_file"), hour.alias("hour")
-        )
-        gone = F.when(F.col("hour").isNull(), F.col("source_file"))
-        hours, missing, example = (
-            wanted.join(present, "source_file", "left")
-            .agg(F.collect_set("hour"), F.count(gone), F.min(gone))
-            .first()
-        )
-        if missing:
-            raise FileNotFoundError(f"{missing} listed files have left the stage, such as {example}")
-        candidates = self._as_lines(self._scan("text").where(hour.isin(hours)), pattern)
-        return candidates.join(wanted, "source_file", "left_semi")
+        present = self._scan("binaryFile", pattern).select("source_file", "hour")
+        hours, other_hours = _upload_hours(present, wanted)
+        lines = self._lines_uploaded_in(hours - other_hours, pattern)
+        if shared_hours := hours & other_hours:
+            others = present.where(is_among("hour", shared_hours)).select("source_file")
+            unwanted = materialize(others.join(wanted, "source_file", "left_anti"))
+            mixed = self._lines_uploaded_in(shared_hours, pattern)
+            lines = lines.unionByName(mixed.join(unwanted, "source_file", "left_anti"))
+        return lines
 
     def watch(self, pattern: str, files_per_batch: int) -> DataFrame:
         """Stream the lines of matching files as the files appear, however old their times."""
@@ -83,29 +94,30 @@ class Stage:
             .options(**self._options, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
             .load(self._folder.path)
         )
-        return self._as_lines(text, pattern)
+        return _as_lines(_matching(self._with_origin(text), pattern))
+
+    def _lines_uploaded_in(self, hours: Collection[int], pattern: str) -> DataFrame:
+        return _as_lines(self._scan("text", pattern).where(is_among("hour", hours)))
 
-    def _scan(self, file_format: str) -> DataFrame:
+    def _scan(self, file_format: str, pattern: str) -> DataFrame:
         with self._listing:
             if file_format not in self._scans:
                 reader = self._folder.spark.read.format(file_format).options(**self._options)
-                self._scans[file_format] = reader.load(self._folder.path)
-            return self._scans[file_format]
-
-    def _as_lines(self, text: DataFrame, pattern: str) -> DataFrame:
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        return text.select(
-            self._relative_path().alias("source_file"),
-            utc_clock_time(_upload_time()).alias("source_modified"),
-            line.alias("line"),
-        ).where(matches_whole(F.col("source_file"), pattern) & ~is_blank(F.col("line")))
-
-    def _relative_path(self) -> Column:
+                self._scans[file_format] = self._with_origin(reader.load(self._folder.path))
+        return _matching(self._scans[file_format], pattern)
+
+    def _with_origin(self, scan: DataFrame) -> DataFrame:
+        """Add each row's file, by its path below the stage, and the time and hour of its upload."""
         stage_uri = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._folder.depth()}}}/"
         encoded = F.regexp_replace("_metadata.file_path", stage_uri, "")
-        # In a URI a plus sign is itself, but url_decode would read it as a space.
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        uploaded = F.col("_metadata.file_modification_time")
+        return scan.select(
+            "*",
+            # In a URI a plus sign is itself, but url_decode would read it as a space.
+            F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+            utc_clock_time(uploaded).alias("source_modified"),
+            F.floor(F.unix_seconds(uploaded) / SECONDS_PER_HOUR).alias("hour"),
+        )
 
 
 def read_stage_files(spark: SparkSession, source: str) -> DataFrame:
@@ -116,8 +128,10 @@ def read_stage_files(spark: SparkSession, source: str) -> DataFrame:
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per ``line``, blank ones too, with ``line_no`` from 1."""
-    lines = files.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
-    return use_all_cores(lines.drop("content").withColumn("line_no", F.col("line_no") + 1))
+    lines = files.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
+    return use_all_cores(lines.drop("content")).withColumns(
+        {"line_no": F.col("line_no") + 1, "line": _without_carriage_return(F.col("line"))}
+    )
 
 
 def feed_lines(files: DataFrame, feed: Feed) -> DataFrame:
@@ -133,5 +147,33 @@ def feed_lines(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _upload_time() -> Column:
-    return F.col("_metadata.file_modification_time")
+def _upload_hours(present: DataFrame, wanted: DataFrame) -> tuple[set[int], set[int]]:
+    """Give the hours in which the wanted files were uploaded, and those of the other files."""
+    hour, is_wanted = F.col("hour"), F.col("wanted").isNotNull()
+    gone = F.when(hour.isNull(), F.col("source_file"))
+    hours, other_hours, missing, example = (
+        present.join(wanted.withColumn("wanted", F.lit(True)), "source_file", "full")
+        .agg(
+            F.collect_set(F.when(is_wanted, hour)),
+            F.collect_set(F.when(~is_wanted, hour)),
+            F.count(gone),
+            F.min(gone),
+        )
+        .first()
+    )
+    if missing:
+        raise FileNotFoundError(f"{missing} listed files have left the stage, such as {example}")
+    return set(hours), set(other_hours)
+
+
+def _matching(scan: DataFrame, pattern: str) -> DataFrame:
+    return scan.where(matches_whole(F.col("source_file"), pattern))
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    line = _without_carriage_return(F.col("value"))
+    return text.where(~is_blank(line)).select("source_file", "source_modified", line.alias("line"))
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

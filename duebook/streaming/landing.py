@@ -1,6 +1,7 @@
 """Watching the stage and landing each new file in its feed's table."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.plans.feed_tables import FeedTables
 from duebook.plans.landing import land_lines
 from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
-from duebook.sources.stage import Stage
+from duebook.sources.stage import Stage, small_file_settings
 from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import AppendTable, Warehouse
 from duebook.streaming.runner import start_stream
@@ -41,12 +42,13 @@ def start_landing(
 
     def store(lines: DataFrame, number: int) -> None:
         report = [
-            dict(zip(BATCH_COUNTS, (feed.feed_type, counts.landed, counts.quarantined), strict=True))
+            dict(zip(BATCH_COUNTS, (feed.feed_type, *astuple(counts)), strict=True))
             for feed, counts in land_lines(lines, warehouse, chosen, number).items()
         ]
-        rows = literal_table(warehouse.spark, BATCH_COUNTS, report)
+        rows = literal_table(warehouse.spark, BATCH_COUNTS, report).coalesce(1)
         landing_batches(warehouse).append(rows, load_id=number)
 
     pattern = any_of(feed.pattern for feed in chosen)
-    lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
-    return start_stream(lines, warehouse, "landing", store, every=every)
+    with small_file_settings(warehouse.spark):
+        lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
+        return start_stream(lines, warehouse, "landing", store, every=every)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from duebook.operators.slices import MIN_SLICE_ROWS_SETTING
 from duebook.session import build_session
 from duebook.sources.warehouse import Warehouse
 from tests.builders import StageBuilder, write_tables
@@ -14,7 +15,7 @@ from tests.builders import StageBuilder, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which must not affect any result.
 
-    Partitions are not merged, so that even a few rows are spread over several tasks.
+    Partitions are not merged and slices are tiny, so that even a few rows span several tasks.
     """
     session = build_session(
         "duebook-tests",
@@ -24,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            MIN_SLICE_ROWS_SETTING: "1",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

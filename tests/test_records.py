@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from duebook.sources.records import parse_lines, typed_records
+from duebook.sources.records import check_lines, parse_lines, typed_records
 from duebook.sources.tables import literal_table
 from tests.compare import rows_of
 
@@ -57,9 +57,10 @@ def lines(spark, texts):
     return literal_table(spark, {"case": "string", "line": "string"}, rows).repartition(2)
 
 
-def test_a_line_must_be_exactly_one_json_value(spark):
-    parsed = parse_lines(lines(spark, {text: text for text in VALID + MALFORMED}))
-    assert rows_of(parsed.where("value IS NOT NULL"), "line") == [(text,) for text in sorted(VALID)]
+@pytest.mark.parametrize("judge", [check_lines, parse_lines])
+def test_a_line_must_be_exactly_one_json_value(spark, judge):
+    judged = judge(lines(spark, {text: text for text in VALID + MALFORMED}))
+    assert dict(rows_of(judged, "line", "valid")) == {t: t in VALID for t in VALID + MALFORMED}
 
 
 @pytest.mark.parametrize("data_type", READINGS)
