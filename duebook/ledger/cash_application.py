@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.ledger.currency import DOLLAR, with_usd_rate
 from duebook.ledger.invoices import REVERSED
+from duebook.ledger.reconciliation import applications, with_applied_entries
 from duebook.operators.latest import keep_greatest
 from duebook.operators.ordered import pair_in_order
 from duebook.schemas import MONEY, PAYMENT_MASTER, RAW_INVOICES, subset
@@ -63,17 +64,18 @@ class _Rule:
 
 
 def propose_matches(
-    invoice_records: DataFrame, payment_records: DataFrame, applied: DataFrame, rates: DataFrame
+    invoice_records: DataFrame, payment_records: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Give every unapplied payment its proposed invoices, or one row of nulls if there are none.
 
-    ``applied`` holds the applications that payments name themselves. ``proposed_amount`` is in
-    the invoice's currency, and ``settles_invoice`` tells whether it covers what was still open.
+    ``proposed_amount`` is in the invoice's currency, and ``settles_invoice`` tells whether it
+    covers what was still open.
     """
     invoices = materialize(_latest(invoice_records, "record_number", INVOICE_FIELDS))
-    applied = materialize(applied.join(invoices, "record_number", "left_semi"))
-    unapplied = materialize(_unapplied_payments(payment_records, applied))
-    open_items = _open_items(invoices, applied)
+    entries = materialize(with_applied_entries(payment_records))
+    applied = applications(entries).join(invoices, "record_number", "left_semi")
+    unapplied = materialize(_unapplied_payments(entries, applied))
+    open_items = materialize(_open_items(invoices, applied))
     proposals = None
     for rule in _rules():
         payments = _remaining(unapplied, proposals, "payment_id", "spent")
@@ -128,7 +130,7 @@ def _unapplied_payments(records: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def _open_items(invoices: DataFrame, applied: DataFrame) -> DataFrame:
-    """Give each invoice the ``amount`` that awaits a payment.
+    """Find the invoices on which an ``amount`` awaits a payment.
 
     If the ledger shows cash that no payment accounts for, it is that cash; otherwise it is the
     balance, less what payments have applied to it since.
@@ -149,6 +151,7 @@ def _open_items(invoices: DataFrame, applied: DataFrame) -> DataFrame:
             amount.try_cast(MONEY).alias("amount"),
             (unexplained > 0).alias("cash_booked"),
         )
+        .where(F.col("amount") > 0)
     )
 
 

@@ -21,6 +21,11 @@ REVERSED = "Reversed"
 VERSION_KEY = ("record_number", "as_of_date", "when_modified")
 
 
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """Keep one of each row's copies, comparing only the columns that identify them."""
+    return keep_greatest(rows, VERSION_KEY, ["when_modified"])
+
+
 def extracts(rows: DataFrame) -> DataFrame:
     """Keep each invoice's last correction in every extract."""
     return keep_greatest(rows, ["record_number", "as_of_date"], ["when_modified"])

@@ -4,32 +4,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.ledger.invoices import PAID, PARTIALLY_PAID, POSTED, VERSION_KEY
+from duebook.ledger.invoices import PAID, PARTIALLY_PAID, POSTED, VERSION_KEY, distinct_versions
 from duebook.operators.spread import lookup
 from duebook.schemas import RAW_INVOICES
-from duebook.sources.scratch import materialize, scratch_scope
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import SnapshotTable, Warehouse, split_draft
 
-CLEAN_TABLE = "clean_invoices"
-QUARANTINE_TABLE = "invoice_quarantine"
+
+def clean_invoices(warehouse: Warehouse) -> SnapshotTable:
+    """Open the table of distinct invoice rows that break no rule."""
+    return warehouse.snapshot("clean_invoices", RAW_INVOICES)
+
+
+def invoice_quarantine(warehouse: Warehouse) -> SnapshotTable:
+    """Open the table of invoice rows that need repair, with the rules that they break."""
+    columns = {**RAW_INVOICES, "broken_rules": "array<string>"}
+    return warehouse.snapshot("invoice_quarantine", columns)
 
 
 def with_broken_rules(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each distinct row the names of the rules that it breaks, as ``broken_rules``."""
-    known = customers.select("customer_id", F.lit(True).alias("is_known")).distinct()
+    """Give each distinct row the names of the rules that it breaks, as ``broken_rules``.
+
+    Customers are looked up for the rows' keys alone. The whole rows are therefore shuffled only
+    once, by those keys, and never by customer.
+    """
+    known = customers.select("customer_id").distinct()
+    strangers = (
+        rows.select(*VERSION_KEY, "customer_id")
+        .dropna(subset="customer_id")
+        .transform(lookup, known, "customer_id", "left_anti")
+        .select(*VERSION_KEY)
+        .distinct()
+        .withColumn("is_stranger", F.lit(True))
+    )
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in _breaches().items())))
-    checked = lookup(rows.distinct(), known, "customer_id")
+    checked = distinct_versions(rows).join(strangers, list(VERSION_KEY), "left")
     return checked.select(*rows.columns, broken.alias("broken_rules"))
 
 
 def separate_clean_rows(warehouse: Warehouse, rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Store the clean rows and the quarantined ones apart, and return the quarantine."""
-    is_clean = F.array_size("broken_rules") == 0
-    with scratch_scope():
-        checked = materialize(with_broken_rules(rows, customers))
-        quarantine = warehouse.publish(QUARANTINE_TABLE, checked.where(~is_clean))
-        warehouse.publish(CLEAN_TABLE, checked.where(is_clean).select(*RAW_INVOICES))
-    return quarantine
+    checked = with_broken_rules(rows, customers)
+    judged = checked.withColumn("clean", F.array_size("broken_rules") == 0)
+    with split_draft(warehouse.folder, judged, "clean") as draft:
+        invoice_quarantine(warehouse).adopt(draft / "clean=false")
+        clean_invoices(warehouse).adopt(draft / "clean=true")
+    return invoice_quarantine(warehouse).read()
 
 
 def list_breaches(quarantine: DataFrame) -> DataFrame:
@@ -39,13 +58,13 @@ def list_breaches(quarantine: DataFrame) -> DataFrame:
 
 def _breaches() -> dict[str, Column]:
     """State for each rule when it is broken. A comparison with null breaks none."""
-    customer, state = F.col("customer_id"), F.col("state")
+    state = F.col("state")
     issued, due, paid_on = F.col("invoice_date"), F.col("due_date"), F.col("date_fully_paid")
     amount, paid, balance = F.col("total_amount"), F.col("total_paid"), F.col("total_due")
     must_add_up = state.isin(POSTED, PARTIALLY_PAID, PAID)
     return {
-        "missing_customer": customer.isNull(),
-        "unknown_customer": customer.isNotNull() & F.col("is_known").isNull(),
+        "missing_customer": F.col("customer_id").isNull(),
+        "unknown_customer": F.col("is_stranger"),
         "missing_date": issued.isNull() | due.isNull(),
         "missing_amount": amount.isNull() | balance.isNull(),
         "due_before_invoice": due < issued,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.ledger import aging, balances, collection, controls, currency, quality, write_offs
 from duebook.ledger.cash_application import INVOICE_FIELDS, PAYMENT_FIELDS, propose_matches
-from duebook.ledger.reconciliation import APPLYING_FIELDS, applications, reconcile
+from duebook.ledger.reconciliation import APPLYING_FIELDS, reconcile
 from duebook.rating.scores import rate_payers
 from duebook.sources.feeds import AR_FEED, PAYMENT_FEED
 from duebook.sources.records import typed_records
@@ -135,5 +135,4 @@ def match_unapplied_payments(spark: SparkSession, source: str) -> DataFrame:
     files = read_stage_files(spark, source)
     invoices = typed_records(feed_lines(files, AR_FEED), INVOICE_FIELDS)
     payments = typed_records(feed_lines(files, PAYMENT_FEED), {**PAYMENT_FIELDS, **APPLYING_FIELDS})
-    rates = read_table(spark, source, RATES)
-    return propose_matches(invoices, payments, applications(payments), rates)
+    return propose_matches(invoices, payments, read_table(spark, source, RATES))

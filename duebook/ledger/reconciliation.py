@@ -14,15 +14,16 @@ APPLYING_FIELDS = {"payment_id": "bigint", "applied": "variant"}
 APPLICATION = {"record_number": "bigint", "amount": MONEY}
 
 
-def applications(payment_records: DataFrame) -> DataFrame:
-    """List the distinct, complete ``(payment_id, record_number, amount)`` that payments name."""
+def with_applied_entries(payment_records: DataFrame) -> DataFrame:
+    """Replace ``applied`` by one row per entry, or by one row of nulls if there is none."""
     entries = F.try_variant_get("applied", "$", f"array<{layout_of(APPLICATION)}>")
-    return (
-        payment_records.select("payment_id", F.explode(entries).alias("record"))
-        .transform(with_fields, APPLICATION)
-        .distinct()
-        .dropna()
-    )
+    listed = payment_records.withColumn("record", F.explode_outer(entries)).drop("applied")
+    return with_fields(listed, APPLICATION)
+
+
+def applications(entries: DataFrame) -> DataFrame:
+    """List the distinct, complete ``(payment_id, record_number, amount)`` that payments name."""
+    return entries.select("payment_id", *APPLICATION).distinct().dropna()
 
 
 def reconcile(invoice_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def reconcile(invoice_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
         records.dropna(subset="record_number"), ["record_number"], recency
     ).select("record_number", or_zero("total_paid").alias("reported"))
     applied = (
-        applications(typed_records(payment_lines, APPLYING_FIELDS))
+        applications(with_applied_entries(typed_records(payment_lines, APPLYING_FIELDS)))
         .groupBy("record_number")
         .agg(F.sum("amount").alias("applied"), F.count("*").alias("applications"))
     )

@@ -13,34 +13,42 @@ from duebook.ledger.invoices import (
     through_extracts,
 )
 from duebook.models.days_to_pay import typical_delay
-from duebook.models.payer_model import PayerModel, log_size
+from duebook.models.payer_model import PayerModel, log_size, to_nearest
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Warehouse
 
 
 def _features() -> list[Column]:
-    overdue, record = F.col("days_overdue"), F.col("track_record")
+    overdue = to_nearest(clamp(F.col("days_overdue"), -90, 180), 5)
+    record = to_nearest(F.col("track_record"), 5)
     return [
         overdue,
         overdue - record,
         record,
-        F.col("age_days"),
-        F.col("days_extended"),
-        F.col("open_share"),
-        log_size("total_due_base"),
+        to_nearest(clamp(F.col("term_days"), 0, 120), 15),
+        to_nearest(clamp(F.col("days_extended"), 0, 90), 15),
+        to_nearest(clamp(F.col("open_share"), 0, 1), 0.25),
+        log_size("total_due_base", 2),
     ]
 
 
 # The chance of payment rises towards the due date and falls again long after it, so trees suit.
+# They differ in their features only: a bootstrap would drop merged examples whatever their weight.
 MODEL = PayerModel(
     name="cash_forecast_model",
     features=_features,
     estimator=lambda: RandomForestRegressor(
-        numTrees=10, maxDepth=6, minInstancesPerNode=20, featureSubsetStrategy="0.7", seed=1
+        weightCol="weight",
+        numTrees=10,
+        maxDepth=6,
+        minInstancesPerNode=20,
+        bootstrap=False,
+        featureSubsetStrategy="0.5",
+        seed=1,
     ),
     fitted_type=RandomForestRegressionModel,
     damping=1.0,
-    neutral_labels=(0.5,),
+    neutral_label=0.5,
 )
 
 
@@ -67,7 +75,7 @@ def open_positions(rows: DataFrame) -> DataFrame:
             F.col("customer_id").alias("customer"),
             due,
             F.datediff("as_of_date", "due_date").alias("days_overdue"),
-            F.datediff("as_of_date", "invoice_date").alias("age_days"),
+            F.datediff("due_date", "invoice_date").alias("term_days"),
             F.datediff("revised_due_date", "due_date").alias("days_extended"),
             ratio(due, F.col("total_amount_base")).alias("open_share"),
             F.when(listed_next, clamp(ratio(collected, due), 0, 1)).alias("actual_share"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import clamp
 from duebook.ledger.invoices import latest_invoices
-from duebook.models.payer_model import PayerModel, log_size
+from duebook.models.payer_model import PayerModel, log_size, to_nearest
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Warehouse
 
@@ -15,17 +15,18 @@ TYPICAL_DELAY_DAYS = 30
 
 
 def _features() -> list[Column]:
-    record, size, term = F.col("track_record"), log_size("total_amount_base"), log_size("term_days")
+    record = to_nearest(F.col("track_record"), 0.5)
+    size, term = log_size("total_amount_base", 0.5), log_size("term_days", 0.1)
     return [record, record**2, record * term, term, size, size.isNull()]
 
 
 MODEL = PayerModel(
     name="days_to_pay_model",
     features=_features,
-    estimator=lambda: LinearRegression(solver="normal", regParam=1e-3),
+    estimator=lambda: LinearRegression(solver="normal", weightCol="weight", regParam=1e-3),
     fitted_type=LinearRegressionModel,
     damping=1.0,
-    neutral_labels=(0.0,),
+    neutral_label=0.0,
 )
 
 

@@ -1,28 +1,31 @@
 """How likely a payment is to be late: a logistic regression on payer, term and amount."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.scoring import is_late
-from duebook.models.payer_model import PayerModel, log_size
+from duebook.models.payer_model import PayerModel, log_size, to_nearest
 from duebook.sources.warehouse import Warehouse
 
 
 def _features() -> list[Column]:
-    record, size = F.col("track_record"), log_size("transaction_amount_in_usd")
+    record = to_nearest(F.col("track_record"), 0.02)
+    size = log_size("transaction_amount_in_usd", 0.5)
     # The powers let the odds run away for payers who are almost never or almost always late.
-    return [record, record**2, record**3, size, size.isNull(), log_size("term_days")]
+    return [record, record**2, record**3, size, size.isNull(), log_size("term_days", 0.1)]
 
 
+# Unlike LogisticRegression, the binomial family takes the late share of merged examples as a label.
 MODEL = PayerModel(
     name="late_payment_model",
     features=_features,
-    estimator=lambda: LogisticRegression(regParam=1e-4, tol=1e-4),
-    fitted_type=LogisticRegressionModel,
+    estimator=lambda: GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-4, tol=1e-2
+    ),
+    fitted_type=GeneralizedLinearRegressionModel,
     damping=2.0,
-    neutral_labels=(0.0, 1.0),
+    neutral_label=0.5,
 )
 
 
@@ -42,4 +45,4 @@ def train(warehouse: Warehouse, judged: DataFrame) -> None:
 def score(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Add ``p_late`` from the saved model, which sees only a payment's payer, term and amount."""
     scored = MODEL.predict(warehouse, payments.withColumn("customer", F.col("customerid")))
-    return scored.select(*payments.columns, vector_to_array("probability")[1].alias("p_late"))
+    return scored.select(*payments.columns, F.col("prediction").alias("p_late"))

@@ -3,6 +3,9 @@
 Customers are far too many to be categories of a model. Each one's past is therefore condensed to
 a single number, which stays in a table and is joined on; only the small MLlib model is shipped
 to the tasks.
+
+Features are rounded, and examples that then look alike are merged into one weighted example. The
+data is thus read once, and MLlib iterates over a table that stops growing with it.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
 from duebook.sources.scratch import materialize, scratch_scope
-from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import Versions, Warehouse
 
 _TRACK_RECORDS = "customer bigint, outcomes bigint, excess double"
@@ -28,9 +30,10 @@ class PayerModel:
     Rows name their ``customer``. ``features`` may use ``track_record``: by how much the
     customer's past outcomes exceed the overall mean, damped as if ``damping`` further outcomes
     had been average. It is 0 for new and unknown customers, and so is any feature that is null.
+    Every feature should take few distinct values, and the estimator must heed ``weight``.
 
-    ``neutral_labels`` are added as examples without features. They are negligible beside real
-    examples, and are what the model predicts from if there are none.
+    ``neutral_label`` is added as an example without features. It is negligible beside real
+    examples, and is what the model predicts if there are none.
     """
 
     name: str
@@ -38,7 +41,7 @@ class PayerModel:
     estimator: Callable[[], Estimator]
     fitted_type: type[Model]
     damping: float
-    neutral_labels: Sequence[float]
+    neutral_label: float
 
     def fit(self, warehouse: Warehouse, history: DataFrame, examples: DataFrame) -> None:
         """Learn and save a new version of the model.
@@ -55,28 +58,35 @@ class PayerModel:
             records.agg(
                 F.count("*").alias("outcomes"), F.sum(excess).alias("excess")
             ).write.parquet(f"{path}/track_records")
-            prepared = self._with_features(examples, path, own_excess=excess)
-            training = with_neutral_examples(prepared, len(self.features()), self.neutral_labels)
+            training = self._merge_alike(self._with_track_record(examples, path, excess))
             self.estimator().fit(materialize(training)).save(f"{path}/estimator")
 
         with scratch_scope():
             self._versions(warehouse).add(write)
 
     def predict(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Load the saved model and add its output columns to the rows."""
+        """Load the saved model and add its ``prediction`` to the rows."""
         path = self._versions(warehouse).current().path
-        prepared = self._with_features(rows, path, own_excess=F.lit(None))
+        known = self._with_track_record(rows, path, own_excess=F.lit(None))
+        prepared = known.withColumn("features", feature_vector(self.features()))
         return self.fitted_type.load(f"{path}/estimator").transform(prepared)
 
-    def _with_features(self, rows: DataFrame, path: str, own_excess: Column) -> DataFrame:
+    def _with_track_record(self, rows: DataFrame, path: str, own_excess: Column) -> DataFrame:
         records = rows.sparkSession.read.schema(_TRACK_RECORDS).parquet(f"{path}/track_records")
         others = F.col("outcomes") - own_excess.isNotNull().cast("int")
         track_record = (F.col("excess") - or_zero(own_excess)) / (others + self.damping)
-        return (
-            rows.join(records, "customer", "left")
-            .withColumn("track_record", or_zero(track_record))
-            .withColumn("features", feature_vector(self.features()))
+        joined = rows.join(records, "customer", "left")
+        return joined.withColumn("track_record", or_zero(track_record))
+
+    def _merge_alike(self, examples: DataFrame) -> DataFrame:
+        features = {f"feature{index}": each for index, each in enumerate(self.features())}
+        merged = (
+            examples.withColumns(features)
+            .groupBy(*features)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+            .withColumn("features", feature_vector(list(map(F.col, features))))
         )
+        return with_neutral_example(merged, len(features), self.neutral_label)
 
     def _versions(self, warehouse: Warehouse) -> Versions:
         return Versions(warehouse.folder / self.name)
@@ -87,14 +97,19 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features)))
 
 
-def log_size(amount: str) -> Column:
-    """Give the order of magnitude of an amount, whatever its sign."""
-    return F.log1p(F.abs(F.col(amount).cast("double")))
+def to_nearest(number: Column, step: float) -> Column:
+    """Round a number to a multiple of a step."""
+    return F.rint(number / step) * step
+
+
+def log_size(amount: str, step: float) -> Column:
+    """Give the order of magnitude of an amount, whatever its sign, rounded to a step."""
+    return to_nearest(F.log1p(F.abs(F.col(amount).cast("double"))), step)
 
 
-def with_neutral_examples(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
-    """Reduce examples to ``features`` and ``label``, and add some whose features are all 0."""
-    neutral = literal_table(
-        examples.sparkSession, {"label": "double"}, [{"label": label} for label in labels]
-    ).withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), width)))
-    return examples.select("features", F.col("label").cast("double")).unionByName(neutral)
+def with_neutral_example(examples: DataFrame, width: int, label: float) -> DataFrame:
+    """Reduce examples to ``features``, ``label`` and ``weight``; add one whose features are 0."""
+    neutral = examples.sparkSession.range(0, 1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.lit(float(label)), F.lit(1.0)
+    )
+    return examples.select("features", "label", "weight").union(neutral)

@@ -7,13 +7,16 @@ once up to two characters are deleted from each (after Bocek et al., "Fast Simil
 Large Dictionaries", 2007). Neither filter can lose a match.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, pairwise, product
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.spread import shuffle_partitions
 from duebook.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -21,12 +24,16 @@ SEGMENTS = 5
 # A signature shared by more dictionary texts than this is divided further.
 CROWD = 32
 
-# By how many characters two edits can lengthen or shorten the two segments that they may touch.
-_STRETCHES = [
-    stretch
-    for stretch in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if sum(map(abs, stretch)) <= MAX_EDITS
-]
+
+class _Layout(NamedTuple):
+    """Two gaps in a text, each a range of segments and the characters that edits added to it."""
+
+    start1: int
+    end1: int
+    stretch1: int
+    start2: int
+    end2: int
+    stretch2: int
 
 
 def similar_texts(texts: DataFrame, dictionary: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -34,58 +41,71 @@ def similar_texts(texts: DataFrame, dictionary: DataFrame, crowd: int = CROWD) -
 
     Returns the distinct ``(text, match, distance)``. Null and empty texts match nothing.
     """
-    probes = _signatures(texts, _STRETCHES)
-    entries = _signatures(dictionary, [(0, 0)])
+    layouts = list(_layouts())
+    probes = _signatures(texts, layouts)
+    entries = _signatures(dictionary, [it for it in layouts if it.stretch1 == it.stretch2 == 0])
     crowded = materialize(
         entries.groupBy("signature").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
     )
-    pairs = _keys(probes, crowded).join(_keys(entries, crowded).toDF("match", "key"), "key")
     return (
-        pairs.select("text", "match")
+        _keys(probes, crowded)
+        .join(_keys(entries, crowded).toDF("match", "key"), "key")
+        .select("text", "match", F.levenshtein("text", "match", MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
         .distinct()
-        .withColumn("distance", F.levenshtein("text", "match"))
-        .where(F.col("distance") <= MAX_EDITS)
     )
 
 
-def _signatures(texts: DataFrame, stretches: list[tuple[int, int]]) -> DataFrame:
-    """For every way to leave out two segments, hash what is kept; ``rest`` is what is left out.
+def _layouts() -> Iterator[_Layout]:
+    """List the ways to leave out two segments, with every change in length that edits allow.
+
+    Neighbouring segments form a single gap, which also covers both edits falling into one segment.
+    """
+    for first, second in combinations(range(SEGMENTS), 2):
+        if second == first + 1:
+            for stretch in range(-MAX_EDITS, MAX_EDITS + 1):
+                yield _Layout(first, first, 0, first, second + 1, stretch)
+        else:
+            for one, other in product((-1, 0, 1), repeat=2):
+                yield _Layout(first, first + 1, one, second, second + 1, other)
+
+
+def _signatures(texts: DataFrame, layouts: Sequence[_Layout]) -> DataFrame:
+    """For every layout, hash what lies outside the gaps; ``rest`` is what lies in them.
 
     The segments are those of the dictionary text that a text would be without its stretches.
     """
-    layouts = ", ".join(
-        f"struct({first} AS first, {second} AS second, {one} AS stretch1, {other} AS stretch2)"
-        for (first, second), (one, other) in product(combinations(range(SEGMENTS), 2), stretches)
-    )
     text, length = F.col("text"), F.col("length")
-    first, second = F.col("first"), F.col("second")
     stretch1, both_stretches = F.col("stretch1"), F.col("stretch1") + F.col("stretch2")
     dictionary_length = length - both_stretches
 
-    def boundary(segment: Column) -> Column:
-        return F.floor(segment * dictionary_length / SEGMENTS).cast("int")
+    def boundary(segment: str) -> Column:
+        return F.floor(F.col(segment) * dictionary_length / SEGMENTS).cast("int")
 
     cuts = {
         "cut0": F.lit(0),
-        "cut1": boundary(first),
-        "cut2": boundary(first + 1) + stretch1,
-        "cut3": boundary(second) + stretch1,
-        "cut4": boundary(second + 1) + both_stretches,
+        "cut1": boundary("start1"),
+        "cut2": boundary("end1") + stretch1,
+        "cut3": boundary("start2") + stretch1,
+        "cut4": boundary("end2") + both_stretches,
         "cut5": length,
     }
     spans = [(F.col(start), F.col(end)) for start, end in pairwise(cuts)]
     pieces = [text.substr(start + 1, end - start) for start, end in spans]
+    each_layout = F.expr(f"array({', '.join(f'struct{tuple(layout)}' for layout in layouts)})")
     return (
         texts.toDF("text")
         .where(text != "")
         .distinct()
+        # Spark would size the tasks by the texts, not by the many signatures that each one gets.
+        .repartition(shuffle_partitions(texts))
         .select(text, F.length(text).alias("length"))
-        .select("*", F.inline(F.expr(f"array({layouts})")))
+        .select("*", F.inline(each_layout).alias(*_Layout._fields))
         .withColumns(cuts)
         .where(reduce(and_, (start <= end for start, end in spans)))
         .select(
             text,
-            F.xxhash64(dictionary_length, first, second, *pieces[0::2]).alias("signature"),
+            F.xxhash64(dictionary_length, "start1", "end2", *pieces[0::2]).alias("signature"),
             F.concat(*pieces[1::2]).alias("rest"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize, materialize_counting
+from duebook.sources.scratch import materialize_counting
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def find_roots(links: DataFrame) -> DataFrame:
     has gone through a whole cycle and that id is the least on it.
     """
     no_root = F.lit(None).cast(links.schema["parent"].dataType)
-    walks = links.select(
+    # Rebalancing lets Spark split the join for a parent with very many children.
+    walks = links.hint("rebalance").select(
         "node",
         F.col("parent").alias("reached"),
         F.col("parent").alias("least"),
         no_root.alias("root"),
     )
     while True:
-        walks, unfinished = materialize_counting(walks, F.col("root").isNull())
+        walks, unfinished = materialize_counting(_double_walks(walks), F.col("root").isNull())
         if not unfinished:
             return walks.select("node", "root")
-        walks = _double_walks(walks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         hooks = edges.groupBy(F.col("one").alias("node")).agg(F.min("other").alias("parent"))
         roots = find_roots(hooks)
-        members = materialize(_relabel(members, "root", roots).unionByName(roots))
+        members = _relabel(members, "root", roots).unionByName(roots)
         edges, remaining = _proper_edges(_relabel(_relabel(edges, "one", roots), "other", roots))
     return members
 
@@ -69,7 +69,7 @@ def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     oriented = edges.where(F.col("one") != F.col("other")).select(
         F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")
     )
-    return materialize_counting(oriented.distinct(), F.lit(True))
+    return materialize_counting(oriented.distinct())
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

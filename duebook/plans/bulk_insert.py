@@ -11,6 +11,14 @@ from duebook.schemas import RAW_INVOICES
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import AppendTable, Warehouse
 
+REJECTED_BATCHES = {
+    "batch_id": "bigint",
+    "row_count": "bigint",
+    "bad_rows": "bigint",
+    "first_bad_row": "int",
+    "first_error": "string",
+}
+
 
 @dataclass(frozen=True)
 class InsertReport:
@@ -25,6 +33,11 @@ def raw_invoice_table(warehouse: Warehouse) -> AppendTable:
     return warehouse.log("loaded_raw_data", RAW_INVOICES)
 
 
+def rejection_log(warehouse: Warehouse) -> AppendTable:
+    """Open the log of rejected batches, which has one load for each insert that rejected any."""
+    return warehouse.log("rejected_batches", REJECTED_BATCHES)
+
+
 def validate_batches(batches: DataFrame) -> DataFrame:
     """Count each batch's bad rows, and name the row and column of its first error."""
     error = F.col("error")
@@ -53,14 +66,17 @@ def insert_batches(
     batches: DataFrame,
     preprocess: Callable[[DataFrame], DataFrame] | None = None,
 ) -> InsertReport:
-    """Append, by position, the cells of every batch that has no bad row.
+    """Append, by position, the cells of every batch that has no bad row, and log the others.
 
     ``preprocess`` may repair the untyped rows first; by default nothing is changed.
     """
     if preprocess:
         # The rows are read twice, and must be the same when inserted as when validated.
         batches = materialize(preprocess(batches))
-    rejected = materialize(validate_batches(batches).where(~F.col("accepted")).drop("accepted"))
+    log = rejection_log(warehouse)
+    logged_before = log.last_load()
+    log.append(validate_batches(batches).where(~F.col("accepted")))
+    rejected = log.read_loads(logged_before, log.last_load())
     typed = [
         F.get("cells", position).try_cast(data_type).alias(name)
         for position, (name, data_type) in enumerate(RAW_INVOICES.items())

@@ -15,7 +15,7 @@ from duebook.sources.feeds import FEEDS, Feed, resolve_feeds, route_to_feeds
 from duebook.sources.records import check_lines, line_value, parse_lines, with_fields
 from duebook.sources.scratch import scratch_scope
 from duebook.sources.stage import Stage, small_file_settings
-from duebook.sources.warehouse import Warehouse, draft_in
+from duebook.sources.warehouse import Warehouse, split_draft
 
 
 class MalformedLinesError(ValueError):
@@ -48,8 +48,7 @@ def land_lines(
     )
     written = Observation()
     counted = routed.observe(written, *(_count_lines(feed) for feed in feeds))
-    with draft_in(warehouse.folder) as draft:
-        counted.write.partitionBy("feed_type", "valid").parquet(draft.path)
+    with split_draft(warehouse.folder, counted, "feed_type", "valid") as draft:
         counts = {feed: LineCounts(*written.get[feed.feed_type]) for feed in feeds}
         malformed = sum(each.quarantined for each in counts.values())
         if strict and malformed:

@@ -50,14 +50,17 @@ def incremental_rating_refresh(
     source: str,
     *,
     target: str | None = None,
-    entered_since: date = date(2024, 10, 1),
+    start_before: date = date(2024, 10, 1),
 ) -> DataFrame:
-    """Show how the payments entered since a day change the scores stored before it."""
+    """Refresh the stored scores from newly entered payments only, and show what changed.
+
+    A new target first gets the totals of the payments entered before ``start_before``. Every run
+    then takes up where the stored totals end.
+    """
     payments = read_table(spark, source, PAYMENTS)
-    is_new = F.col("entered_at") >= entered_since
     totals = PayerTotals(Warehouse(spark, target))
-    totals.add(payments.where(~is_new), increment=1)
-    return totals.add(payments.where(is_new), increment=2).select(
+    totals.add(payments.where(F.col("entered_at") < start_before), increment=1)
+    return totals.catch_up(payments).select(
         "customerid",
         F.col("payments").alias("total_invoice_pays"),
         F.col("late_payments").alias("total_delayed_pays"),

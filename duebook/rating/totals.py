@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.functions.scoring import on_time_score
-from duebook.rating.scores import count_per_payer
+from duebook.functions.scoring import on_time_score, payment_counts
 from duebook.schemas import SCORE
 from duebook.sources.warehouse import Warehouse
 
@@ -13,6 +12,7 @@ TOTALS = {
     "customerid": "bigint",
     "payments": "bigint",
     "late_payments": "bigint",
+    "last_entered": "timestamp_ntz",
     "previous_rating": SCORE,
     "action": "string",
 }
@@ -32,7 +32,12 @@ class PayerTotals:
         """
         if increment <= self.table.version():
             return self.table.read()
-        new = count_per_payer(payments).toDF("customerid", "new_payments", "new_late_payments")
+        new = (
+            payments.dropna(subset="customerid")
+            .groupBy("customerid")
+            .agg(*payment_counts(), F.max("entered_at"))
+            .toDF("customerid", "new_payments", "new_late_payments", "newly_entered")
+        )
         action = (
             F.when(F.col("payments").isNull(), "inserted")
             .when(F.col("new_payments").isNull(), "kept")
@@ -45,8 +50,21 @@ class PayerTotals:
                 "customerid",
                 (or_zero("payments") + or_zero("new_payments")).alias("payments"),
                 (or_zero("late_payments") + or_zero("new_late_payments")).alias("late_payments"),
+                F.greatest("last_entered", "newly_entered").alias("last_entered"),
                 on_time_score().alias("previous_rating"),
                 action.alias("action"),
             )
         )
         return self.table.replace(merged, version=increment)
+
+    def catch_up(self, payments: DataFrame) -> DataFrame:
+        """Count in those payments that were entered after all counted so far; return the totals.
+
+        The bound reaches the scan, which can skip older files, and no payment counts twice.
+        """
+        # As text, the time isn't shifted by the session's zone on its way through Python.
+        counted_through = self.table.read().agg(F.max("last_entered").cast("string")).first()[0]
+        if counted_through:
+            bound = F.lit(counted_through).cast("timestamp_ntz")
+            payments = payments.where(F.col("entered_at") > bound)
+        return self.add(payments, self.table.version() + 1)

@@ -31,6 +31,14 @@ def draft_in(parent: Folder) -> Iterator[Folder]:
         draft.remove()
 
 
+@contextmanager
+def split_draft(parent: Folder, rows: DataFrame, *by: str) -> Iterator[Folder]:
+    """Write the rows of several tables in one pass, as parts of a draft for them to adopt."""
+    with draft_in(parent) as draft:
+        rows.write.partitionBy(*by).parquet(draft.path)
+        yield draft
+
+
 class AppendTable:
     """An insert-only table, partitioned by the number of the load that added each row."""
 
@@ -145,6 +153,11 @@ class SnapshotTable(Versions):
         stored = self.add(rows.write.parquet, version)
         return self.folder.spark.read.schema(rows.schema).parquet(stored.path)
 
+    def adopt(self, draft: Folder) -> None:
+        """Take Parquet files that are already written as the next version."""
+        draft.create()
+        draft.rename_to(self.folder / f"{VERSION}={self.version() + 1}")
+
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the current version, for SQL users and dashboards."""
         name, path = ".".join(map(_quoted, view.split("."))), _quoted(self.current().path)

@@ -33,11 +33,13 @@ def start_audit_matching(
     """
     finished = runs.dropna(subset="end_date").select("run_id", "job_name", "state", "end_date")
     events = matching_pairs(finished, requests).unionByName(finished, allowMissingColumns=True)
+    table = _events(warehouse)
     return start_stateful_stream(
         events,
         warehouse,
         "run_audits",
-        _events(warehouse).append,
+        table.append,
+        table.last_load,
         output_mode="append",
         every=every,
     )

@@ -42,11 +42,13 @@ def start_deduplication(
         .groupBy(*PAYMENT_MASTER)
         .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
+    table = distinct_payments(warehouse)
     return start_stateful_stream(
         sightings.where("is_new"),
         warehouse,
         "distinct_payments",
-        distinct_payments(warehouse).append,
+        table.append,
+        table.last_load,
         output_mode="update",
         every=every,
     )
@@ -77,11 +79,13 @@ def start_rolling_lateness(
     warehouse: Warehouse, payments: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored windows current. There is one per week, so all stay open for late rows."""
+    table = rolling_lateness(warehouse)
     return start_stateful_stream(
         lateness_windows(payments),
         warehouse,
         "rolling_lateness",
-        rolling_lateness(warehouse).replace,
+        table.replace,
+        table.version,
         output_mode="complete",
         every=every,
     )

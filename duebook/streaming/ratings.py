@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.functions.money import or_zero
 from duebook.functions.scoring import on_time_score, payment_counts, rating_bucket
 from duebook.operators.ordered import sum_before, with_running
 from duebook.rating.mart import mart_rows, mart_table
@@ -67,32 +66,24 @@ def start_bucket_alerts(
 
 
 def bucket_changes(payments: DataFrame, earlier_totals: DataFrame) -> DataFrame:
-    """Find every entry time at which a customer's bucket changes, given its counts so far."""
+    """Find every entry time at which a customer's bucket changes, given its counts so far.
+
+    Those counts open the customer's timeline, as a moment without a time.
+    """
     moments = (
         payments.dropna(subset="customerid")
         .groupBy("customerid", "entered_at")
         .agg(*payment_counts())
     )
-    carried = earlier_totals.select(
-        "customerid",
-        F.col("payments").alias("carried"),
-        F.col("late_payments").alias("carried_late"),
-    )
+    opening = earlier_totals.select("customerid", "payments", "late_payments")
     return (
         with_running(
-            moments,
+            moments.unionByName(opening, allowMissingColumns=True),
             ["customerid"],
             ["entered_at"],
             before=sum_before("payments"),
             late_before=sum_before("late_payments"),
         )
-        .join(carried, "customerid", "left")
-        .withColumns(
-            {
-                "before": F.col("before") + or_zero("carried"),
-                "late_before": F.col("late_before") + or_zero("carried_late"),
-            }
-        )
         .withColumns(
             {
                 "old_bucket": rating_bucket(on_time_score("before", "late_before")),

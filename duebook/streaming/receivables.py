@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.ledger.invoices import is_open
+from duebook.operators.latest import keep_greatest
 from duebook.schemas import MONEY_TOTAL, RAW_INVOICES, subset
 from duebook.sources.warehouse import SnapshotTable, Warehouse
 from duebook.streaming.runner import start_stateful_stream
@@ -33,6 +34,7 @@ def start_open_balances(
     old version can't reopen them. Only the open invoices are stored and summed again per batch;
     that work follows the size of the open ledger, not of its history.
     """
+    table = open_balances(warehouse)
     still_open = warehouse.snapshot(
         "open_invoices", subset(RAW_INVOICES, "record_number", *POSITION)
     )
@@ -43,15 +45,19 @@ def start_open_balances(
     )
 
     def store(touched: DataFrame, number: int) -> None:
-        untouched = still_open.read().join(touched, "record_number", "left_anti")
-        invoices = still_open.replace(untouched.unionByName(touched.where(is_open())), number)
+        versions = still_open.read().unionByName(
+            touched.withColumn("is_touched", F.lit(True)), allowMissingColumns=True
+        )
+        current = keep_greatest(versions, ["record_number"], ["is_touched"])
+        # Unnumbered, so that a repeat reads its batch again; applying it twice changes nothing.
+        invoices = still_open.replace(current.where(is_open()))
         balances = invoices.groupBy("customer_id", "base_currency").agg(
             F.count("*").alias("open_invoices"),
             F.sum("total_due_base").alias("open_amount"),
             F.min("due_date").alias("oldest_due_date"),
         )
-        open_balances(warehouse).replace(balances, number)
+        table.replace(balances, number)
 
     return start_stateful_stream(
-        newest, warehouse, "open_balances", store, output_mode="update", every=every
+        newest, warehouse, "open_balances", store, table.version, output_mode="update", every=every
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.schemas import SOURCE_TABLES, ddl
 from duebook.session import default_settings
-from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.scratch import scratch_scope
 from duebook.sources.stage import ANY_FILE_AGE
 from duebook.sources.warehouse import Warehouse
 
@@ -20,6 +20,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -68,18 +72,24 @@ def start_stateful_stream(
     warehouse: Warehouse,
     name: str,
     store: Store,
+    last_stored: Callable[[], int],
     *,
     output_mode: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Like :func:`start_stream`, for a stream that aggregates or joins.
 
-    Spark saves the state of a batch only while the batch is read. Each one is therefore written
-    out once and in full, even if ``store`` then skips it as a repeat or reads it twice.
+    Spark saves the state of a batch only while the batch is read, so ``store`` must read it
+    exactly once. A repeated batch, numbered no higher than ``last_stored`` says, is read here.
     """
 
-    def store_copy(batch: DataFrame, number: int) -> None:
-        store(materialize(batch), number)
+    def store_or_skip(batch: DataFrame, number: int) -> None:
+        if number > last_stored():
+            store(batch, number)
+        else:
+            batch.write.format("noop").mode("append").save()
 
     with default_settings(rows.sparkSession, STATE_SETTINGS):
-        return start_stream(rows, warehouse, name, store_copy, output_mode=output_mode, every=every)
+        return start_stream(
+            rows, warehouse, name, store_or_skip, output_mode=output_mode, every=every
+        )

@@ -120,7 +120,7 @@ def test_an_increment_counts_once(spark, warehouse):
     PayerTotals(warehouse).add(first, 1)
     PayerTotals(warehouse).add(second, 2)
     PayerTotals(warehouse).add(first, 1)
-    assert rows_of(PayerTotals(warehouse).add(second, 2)) == [
+    assert rows_of(PayerTotals(warehouse).add(second, 2).drop("last_entered")) == [
         (1, 1, 0, Decimal(5), "kept"),
         (2, 2, 1, Decimal(5), "updated"),
         (3, 1, 1, None, "inserted"),
