@@ -20,7 +20,7 @@ from duebook.sources.feeds import FEEDS
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.jobs import STREAMS
-from duebook.streaming.landing import start_landing
+from duebook.streaming.landing import run_landing
 
 Arguments = argparse.Namespace
 
@@ -79,8 +79,7 @@ def audit(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Land staged files as a stream."""
-    warehouse = Warehouse(spark, args.target)
-    start_landing(warehouse, args.stage, args.feeds, every=args.every).awaitTermination()
+    run_landing(Warehouse(spark, args.target), args.stage, args.feeds, every=args.every)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:

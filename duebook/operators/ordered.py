@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.operators.slices import cut_into_slices
+from duebook.operators.slices import Cuts
 from duebook.sources.scratch import materialize_counting
 
 _GROUP = "_group"
@@ -99,19 +99,18 @@ def with_running(
     # The stored number breaks ties, so that even a crowd of copies can be cut apart.
     stored, row_count = materialize_counting(rows.withColumn(_ROW, F.monotonically_increasing_id()))
     order = [*order, _ROW]
-    sliced = cut_into_slices(stored, row_count, keys, order, _SLICE)
-    if sliced is None:
-        windowed = _with_windows(stored, keys, order, running)
-        carried = dict.fromkeys(running, F.lit(None))
-    else:
+    if cuts := Cuts(stored, row_count, keys, order):
         # One row per slice, and the number of slices follows that of the shuffle partitions.
-        between = F.broadcast(_carried_between_slices(sliced, keys, order, running))
+        between = _carried_between_slices(cuts.large_groups(_SLICE), keys, order, running)
         windowed = (
-            _with_windows(sliced, [*keys, _SLICE], order, running)
+            _with_windows(cuts.all_rows(_SLICE), [*keys, _SLICE], order, running)
             .withColumn(_GROUP, F.struct(*keys))
-            .join(between, [_GROUP, _SLICE], "left")
+            .join(F.broadcast(between), [_GROUP, _SLICE], "left")
         )
-        carried = F.col("_carried")
+        carried = {name: F.col("_carried")[name] for name in running}
+    else:
+        windowed = _with_windows(stored, keys, order, running)
+        carried = dict.fromkeys(running, F.lit(None))
     combined = (each.combine(carried[name], F.col(name)) for name, each in running.items())
     return windowed.select(*rows.columns, *combined).toDF(*rows.columns, *running)
 
@@ -181,8 +180,7 @@ def _carried_between_slices(
         for name, each in running.items()
     ]
     return (
-        sliced.dropna(subset=_SLICE)
-        .groupBy(F.struct(*keys).alias(_GROUP), _SLICE)
+        sliced.groupBy(F.struct(*keys).alias(_GROUP), _SLICE)
         .agg(*(each.over_slice(order).alias(name) for name, each in running.items()))
         .select(_GROUP, _SLICE, F.struct(*carried).alias("_carried"))
     )

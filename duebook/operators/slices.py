@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from duebook.functions.sets import is_among
 from duebook.operators.spread import shuffle_partitions
@@ -17,48 +18,65 @@ SAMPLES_PER_SLICE = 10
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def cut_into_slices(
-    stored: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame | None:
-    """Add a slice number that rises along ``order`` in large groups and is null in the others.
+class Cuts:
+    """The places along ``order`` at which the large groups of a stored table are cut.
 
-    Returns None if no group is large. The cuts come from a sample, whose size depends only on
-    the number of shuffle partitions. An unlucky sample makes slices uneven, never wrong.
+    They come from a sample whose size follows the number of shuffle partitions, not that of the
+    rows. An unlucky sample makes the slices uneven, never wrong.
     """
-    least_rows = int(stored.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(least_rows, row_count / (SLICES_PER_PARTITION * shuffle_partitions(stored)))
-    if row_count <= slice_rows:
-        return None
-    placed = stored.withColumn("_key_hash", F.xxhash64(*keys))
-    placed = placed.withColumn("_place", F.struct("_key_hash", *order))
-    cuts, large_groups = _choose_cuts(placed, slice_rows)
-    if not large_groups:
-        return None
-    number = F.when(is_among("_key_hash", set(large_groups)), _cuts_passed(cuts, len(large_groups)))
-    return placed.select(*stored.columns, number.alias(name))
-
-
-def _choose_cuts(placed: DataFrame, slice_rows: float) -> tuple[Column, list[int]]:
-    """Cut each group at every n-th sampled row; return the sorted cuts and each one's key hash."""
-    samples_per_slice = min(SAMPLES_PER_SLICE, int(slice_rows))
-    in_order = Window.partitionBy("_key_hash").orderBy("_place")
-    chosen = (
-        placed.sample(samples_per_slice / slice_rows, seed=0)
-        .select("_place", F.row_number().over(in_order).alias("position"))
-        .where(F.col("position") % samples_per_slice == 0)
-        .agg(F.sort_array(F.collect_list("_place")).alias("cuts"))
-    )
-    # As JSON the cuts become a single constant, however many there are and whatever their types.
-    text, key_hashes = chosen.select(F.to_json("cuts", _EXACT_TIMES), "cuts._key_hash").first()
-    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType, _EXACT_TIMES), key_hashes
-
-
-def _cuts_passed(cuts: Column, cut_count: int) -> Column:
-    """Count the cuts that lie before a row's place, by binary search."""
-    strides = [2**power for power in reversed(range(cut_count.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        lies_before = F.get(cuts, passed + stride - 1) < F.col("_place")
-        return F.when(lies_before, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    def __init__(
+        self, stored: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
+    ) -> None:
+        self._columns = stored.columns
+        hashed = stored.withColumn("_key_hash", F.xxhash64(*keys))
+        self._placed = hashed.withColumn("_place", F.struct("_key_hash", *order))
+        slice_rows = max(
+            int(stored.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+            row_count // (SLICES_PER_PARTITION * shuffle_partitions(stored)),
+        )
+        self._cuts = self._choose(slice_rows) if row_count > slice_rows else []
+
+    def __len__(self) -> int:
+        return len(self._cuts)
+
+    def all_rows(self, name: str) -> DataFrame:
+        """Give the rows a slice number that rises along the order, or null in a small group."""
+        return self._number_slices(self._placed, name)
+
+    def large_groups(self, name: str) -> DataFrame:
+        """Give only the rows of the groups that are cut, with the same slice numbers."""
+        return self._number_slices(self._placed.where(self._is_cut()), name)
+
+    def _choose(self, slice_rows: int) -> list[Row]:
+        """Cut each group at every n-th of its sampled rows, which leaves small groups whole."""
+        samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+        in_order = Window.partitionBy("_key_hash").orderBy("_place")
+        return (
+            self._placed.sample(samples_per_slice / slice_rows, seed=0)
+            .repartition(1)
+            .withColumn("position", F.row_number().over(in_order))
+            .where(F.col("position") % samples_per_slice == 0)
+            .sortWithinPartitions("_place")
+            .select("_key_hash", F.to_json("_place", _EXACT_TIMES).alias("place"))
+            .collect()
+        )
+
+    def _is_cut(self) -> Column:
+        return is_among("_key_hash", {cut["_key_hash"] for cut in self._cuts})
+
+    def _number_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Count the cuts before each row by binary search, one binary digit per step."""
+        number = F.col(name)
+        rows = rows.withColumn(name, F.when(self._is_cut(), 0))
+        for power in reversed(range(len(self).bit_length())):
+            pivots = self._constant(self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            digit = F.when(F.get(pivots, number) < F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(name, number * 2 + digit)
+        return rows.select(*self._columns, name)
+
+    def _constant(self, cuts: Sequence[Row]) -> Column:
+        """As JSON, cuts become one array constant however many they are, whatever their types."""
+        text = f"[{','.join(cut['place'] for cut in cuts)}]"
+        data_type = ArrayType(self._placed.schema["_place"].dataType)
+        return F.from_json(F.lit(text), data_type, _EXACT_TIMES)

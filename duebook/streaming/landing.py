@@ -49,6 +49,17 @@ def start_landing(
         landing_batches(warehouse).append(rows, load_id=number)
 
     pattern = any_of(feed.pattern for feed in chosen)
+    lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
+    return start_stream(lines, warehouse, "landing", store, every=every)
+
+
+def run_landing(
+    warehouse: Warehouse,
+    stage_folder: str,
+    feeds: Sequence[Feed | str] = FEEDS,
+    *,
+    every: str | None = None,
+) -> None:
+    """Run the landing stream to its end, with the session suited to small files meanwhile."""
     with small_file_settings(warehouse.spark):
-        lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
-        return start_stream(lines, warehouse, "landing", store, every=every)
+        start_landing(warehouse, stage_folder, feeds, every=every).awaitTermination()
