@@ -12,6 +12,7 @@ BAD_UP_TO = 2.5
 AVERAGE_UP_TO = 4
 DELAY_SCALE_DAYS = 270
 BUCKETS = ("Bad", "Average", "Good")
+UNRATED = "Unrated"
 
 
 def is_late() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_total, or_zero, ratio
+from duebook.ledger.aging import days_past_due
 from duebook.ledger.invoices import (
     REVERSED,
     WRITTEN_OFF,
@@ -19,6 +20,8 @@ from duebook.ledger.invoices import (
 )
 from duebook.schemas import MONEY_TOTAL
 
+BOOKS = ("created_at_entity_id", "base_currency")
+
 
 def roll_forward(rows: DataFrame) -> DataFrame:
     """Explain each customer's balance from one extract to the next.
@@ -60,19 +63,18 @@ def roll_forward(rows: DataFrame) -> DataFrame:
 
 def sales_outstanding(rows: DataFrame, days: int) -> DataFrame:
     """Express each entity's receivables in days of what it billed during the last ``days``."""
-    books = ["created_at_entity_id", "base_currency"]
     balances = (
         extracts(rows)
-        .groupBy(*books, F.col("as_of_date").alias("day"))
+        .groupBy(*BOOKS, F.col("as_of_date").alias("day"))
         .agg(money_total("total_due_base").alias("receivables"))
     )
     sales = (
         latest_invoices(rows)
         .dropna(subset="invoice_date")
-        .groupBy(*books, F.col("invoice_date").alias("day"))
+        .groupBy(*BOOKS, F.col("invoice_date").alias("day"))
         .agg(money_total("total_amount_base").alias("sold"))
     )
-    recent = Window.partitionBy(*books).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    recent = Window.partitionBy(*BOOKS).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     receivables, billed = F.col("receivables"), F.col("billed")
     return (
         balances.unionByName(sales, allowMissingColumns=True)
@@ -80,7 +82,7 @@ def sales_outstanding(rows: DataFrame, days: int) -> DataFrame:
         .dropna(subset="receivables")
         .select(
             F.col("day").alias("as_of_date"),
-            *books,
+            *BOOKS,
             receivables,
             billed,
             F.when(billed > 0, ratio(receivables * days, billed)).alias("dso"),
@@ -88,6 +90,35 @@ def sales_outstanding(rows: DataFrame, days: int) -> DataFrame:
     )
 
 
+def effectiveness(rows: DataFrame) -> DataFrame:
+    """Give the share of what each entity could have collected between extracts that was cleared.
+
+    This is the collection effectiveness index. Unlike days sales outstanding, it doesn't count
+    invoices that aren't due yet against the collectors, so it doesn't move with sales or terms.
+    """
+    due = F.col("total_due_base")
+    opening = or_zero(F.lag("closing").over(Window.partitionBy(*BOOKS).orderBy("as_of_date")))
+    collectable = F.col("collectable")
+    return (
+        extracts(rows)
+        .withColumn("is_new", F.row_number().over(through_extracts()) == 1)
+        .groupBy(*BOOKS, "as_of_date")
+        .agg(
+            money_total(F.when(F.col("is_new"), F.col("total_amount_base"))).alias("billed"),
+            money_total(due).alias("closing"),
+            money_total(F.when(days_past_due() <= 0, due)).alias("not_due"),
+        )
+        .withColumn("claims", opening + F.col("billed"))
+        .select(
+            *BOOKS,
+            "as_of_date",
+            (F.col("claims") - F.col("not_due")).cast(MONEY_TOTAL).alias("collectable"),
+            (F.col("claims") - F.col("closing")).cast(MONEY_TOTAL).alias("cleared"),
+        )
+        .withColumn("effectiveness", F.when(collectable > 0, ratio(F.col("cleared"), collectable)))
+    )
+
+
 def unpaid_per_day(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Count and sum, per currency and calendar day, the unpaid and the overdue invoices.
 

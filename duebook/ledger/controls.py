@@ -1,4 +1,4 @@
-"""An auditor's tests of the ledger: changes, vanished and double invoices, gaps and a sample."""
+"""An auditor's tests of the ledger: changes, gaps, a sample, and late, lost or double invoices."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from duebook.ledger.invoices import (
     latest_invoices,
     through_extracts,
 )
+from duebook.operators.latest import keep_greatest
 from duebook.operators.ordered import max_before, row_before, sum_all, sum_before, with_running
 
 WATCHED_FIELDS = (
@@ -76,6 +77,27 @@ def vanished_invoices(rows: DataFrame) -> DataFrame:
     )
 
 
+def late_postings(rows: DataFrame) -> DataFrame:
+    """Find invoices that were already issued when an extract before their first one was taken."""
+    ranked = rows.withColumn("earliness", -F.unix_date("as_of_date"))
+    earlier_extracts = extract_calendar(rows).toDF("missing_from", "as_of_date")
+    return (
+        keep_greatest(ranked, ["record_number"], ["earliness", "when_modified"])
+        .join(earlier_extracts, "as_of_date")
+        .where(F.col("invoice_date") <= F.col("missing_from"))
+        .select(
+            "record_number",
+            "created_at_entity_id",
+            "base_currency",
+            "total_amount_base",
+            "invoice_date",
+            "missing_from",
+            F.col("as_of_date").alias("first_listed"),
+            F.datediff("as_of_date", "invoice_date").alias("days_unlisted"),
+        )
+    )
+
+
 def likely_duplicates(rows: DataFrame, within_days: int) -> DataFrame:
     """Find invoices that closely follow one of the same customer, currency and amount.
 

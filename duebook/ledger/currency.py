@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_total, ratio
-from duebook.ledger.invoices import extracts, is_owed, latest_extract, latest_invoices
+from duebook.functions.scoring import UNRATED
+from duebook.ledger.invoices import extracts, is_owed, latest_extract, paid_invoices
 from duebook.schemas import MONEY, MONEY_TOTAL
 
 DOLLAR = "USD"
@@ -49,16 +50,15 @@ def in_dollars(amount: str) -> Column:
 
 def payment_facts(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Turn each fully paid invoice into a row that the rating can read as a payment."""
-    paid = latest_invoices(rows).dropna(subset="date_fully_paid")
     age, term, dollars = F.col("inv_age"), F.col("term_days"), F.col("transaction_amount_in_usd")
     return (
-        with_usd_rate(paid, rates, "transaction_currency", "date_fully_paid")
+        with_usd_rate(paid_invoices(rows), rates, "transaction_currency", "payment_date")
         .select(
             "record_number",
-            F.col("customer_id").alias("customerid"),
-            F.col("date_fully_paid").alias("payment_date"),
-            F.datediff("date_fully_paid", "invoice_date").alias("inv_age"),
-            F.datediff("due_date", "invoice_date").alias("term_days"),
+            "customerid",
+            "payment_date",
+            "inv_age",
+            "term_days",
             in_dollars("total_transaction_amount")
             .try_cast(MONEY)
             .alias("transaction_amount_in_usd"),
@@ -93,7 +93,7 @@ def exposure(rows: DataFrame, ratings: DataFrame, rates: DataFrame) -> DataFrame
     )
     return (
         per_customer.join(ratings, "customerid", "left")
-        .groupBy(F.coalesce("rating_bucket", F.lit("Unrated")).alias("rating_bucket"))
+        .groupBy(F.coalesce("rating_bucket", F.lit(UNRATED)).alias("rating_bucket"))
         .agg(
             F.count("customerid").alias("customers"),
             F.sum("invoices").alias("invoices"),

@@ -42,6 +42,22 @@ def latest_invoices(rows: DataFrame) -> DataFrame:
     return keep_greatest(rows, ["record_number"], ["as_of_date", "when_modified"])
 
 
+def paid_invoices(rows: DataFrame) -> DataFrame:
+    """View each fully paid invoice as a payment, with the columns that the rating reads."""
+    return (
+        latest_invoices(rows)
+        .dropna(subset="date_fully_paid")
+        .withColumns(
+            {
+                "customerid": F.col("customer_id"),
+                "payment_date": F.col("date_fully_paid"),
+                "inv_age": F.datediff("date_fully_paid", "invoice_date"),
+                "term_days": F.datediff("due_date", "invoice_date"),
+            }
+        )
+    )
+
+
 def extract_calendar(rows: DataFrame) -> DataFrame:
     """List each ``as_of_date`` with the date of the ``next_extract``: one row per day at most."""
     days = F.col("days")

@@ -7,7 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.ledger import aging, balances, collection, controls, currency, quality, write_offs
+from duebook.ledger import (
+    aging,
+    balances,
+    collection,
+    controls,
+    currency,
+    dunning,
+    quality,
+    write_offs,
+)
 from duebook.ledger.cash_application import INVOICE_FIELDS, PAYMENT_FIELDS, propose_matches
 from duebook.ledger.reconciliation import APPLYING_FIELDS, reconcile
 from duebook.rating.scores import rate_payers
@@ -17,7 +26,7 @@ from duebook.sources.stage import feed_lines, read_stage_files
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.warehouse import Warehouse
 
-INVOICES, RATES = "raw_invoices", "fx_rates"
+INVOICES, PAYMENTS, RATES = "raw_invoices", "payment_master", "fx_rates"
 
 
 def receivables_aging(spark: SparkSession, source: str) -> DataFrame:
@@ -35,6 +44,11 @@ def write_off_probabilities(spark: SparkSession, source: str, *, months: int = 2
     return write_offs.outcome_chances(read_table(spark, source, INVOICES), months)
 
 
+def expected_credit_loss(spark: SparkSession, source: str, *, months: int = 24) -> DataFrame:
+    """Work out the bad-debt provision in dollars for each entity and aging band."""
+    return write_offs.provisions(*read_tables(spark, source, INVOICES, RATES), months)
+
+
 def customer_balance_roll_forward(spark: SparkSession, source: str) -> DataFrame:
     """Produce monthly statements: opening balance, billed, collected, adjusted and closing."""
     return balances.roll_forward(read_table(spark, source, INVOICES))
@@ -45,6 +59,11 @@ def days_sales_outstanding(spark: SparkSession, source: str, *, days: int = 90)
     return balances.sales_outstanding(read_table(spark, source, INVOICES), days)
 
 
+def collection_effectiveness(spark: SparkSession, source: str) -> DataFrame:
+    """Give the share of the collectable money that each entity cleared between month ends."""
+    return balances.effectiveness(read_table(spark, source, INVOICES))
+
+
 def daily_unpaid_invoices(
     spark: SparkSession,
     source: str,
@@ -81,10 +100,21 @@ def derive_payment_facts(
 
 def exposure_by_rating(spark: SparkSession, source: str) -> DataFrame:
     """Show how many dollars Bad, Average, Good and unrated customers still owe."""
-    rows, payments, rates = read_tables(spark, source, INVOICES, "payment_master", RATES)
+    rows, payments, rates = read_tables(spark, source, INVOICES, PAYMENTS, RATES)
     return currency.exposure(rows, rate_payers(payments), rates)
 
 
+def collection_worklist(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the customers to chase by how many dollars they are overdue with, and for how long."""
+    rows, payments, rates = read_tables(spark, source, INVOICES, PAYMENTS, RATES)
+    return dunning.worklist(rows, rate_payers(payments), rates)
+
+
+def credit_offsets(spark: SparkSession, source: str) -> DataFrame:
+    """Propose how open credits and overpayments settle the same customer's oldest invoices."""
+    return dunning.offset_credits(read_table(spark, source, INVOICES))
+
+
 def fx_revaluation(spark: SparkSession, source: str) -> DataFrame:
     """Give the unrealised gain or loss on open foreign-currency invoices at each month end."""
     return currency.revalue(*read_tables(spark, source, INVOICES, RATES))
@@ -109,6 +139,11 @@ def vanished_open_invoices(spark: SparkSession, source: str) -> DataFrame:
     return controls.vanished_invoices(read_table(spark, source, INVOICES))
 
 
+def late_posted_invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Test the month-end cut-off: find invoices that reached the ledger after their period."""
+    return controls.late_postings(read_table(spark, source, INVOICES))
+
+
 def duplicate_invoices(spark: SparkSession, source: str, *, within_days: int = 7) -> DataFrame:
     """Find invoices probably keyed in twice: same customer, currency and amount, days apart."""
     return controls.likely_duplicates(read_table(spark, source, INVOICES), within_days)

@@ -6,8 +6,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import or_zero
+from duebook.functions.money import money_total, or_zero
 from duebook.ledger.aging import CLOSED, DATED_BANDS, aging_band
+from duebook.ledger.currency import owed_in_dollars
 from duebook.ledger.invoices import WRITTEN_OFF, extracts, is_owed, through_extracts
 
 LOST = "lost"
@@ -42,7 +43,8 @@ def outcome_chances(rows: DataFrame, months: int) -> DataFrame:
         _observed_moves(rows)
         .groupBy(ENTITY)
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "observed"))).alias("bands"))
-        .select(ENTITY, transitions.alias("transitions"), F.explode(bands).alias("band", "observed"))
+        .withColumn("transitions", transitions)
+        .select(ENTITY, "transitions", F.explode(bands).alias("band", "observed"))
         .withColumn("chances", chances)
         .select(
             ENTITY,
@@ -54,6 +56,32 @@ def outcome_chances(rows: DataFrame, months: int) -> DataFrame:
     )
 
 
+def provisions(rows: DataFrame, rates: DataFrame, months: int) -> DataFrame:
+    """Weigh the dollars owed in the newest extract by their band's chance of a write-off.
+
+    A band from which the entity has never seen a move has no chance, and so no provision.
+    """
+    owed = (
+        owed_in_dollars(rows, rates)
+        .groupBy(ENTITY, risk_band().alias("band"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_if(F.col("due_usd").isNull()).alias("unconverted"),
+            money_total("due_usd").alias("open_usd"),
+        )
+    )
+    chances = outcome_chances(rows, months).select(
+        F.col(ENTITY).alias("of_entity"), F.col("band").alias("of_band"), "p_lost"
+    )
+    applies = F.col(ENTITY).eqNullSafe(F.col("of_entity")) & (F.col("band") == F.col("of_band"))
+    chance = F.when(F.col("band") == LOST, 1.0).otherwise(F.col("p_lost"))
+    return (
+        owed.join(chances, applies, "left")
+        .select(*owed.columns, chance.alias("p_lost"))
+        .withColumn("provision_usd", F.col("open_usd") * F.col("p_lost"))
+    )
+
+
 def _observed_moves(rows: DataFrame) -> DataFrame:
     """Count the moves out of each entity's bands, with the share that goes to each state."""
     moves = F.count("*")

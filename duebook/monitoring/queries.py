@@ -59,6 +59,16 @@ def stage_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     return staged_files.field_inventory(read_stage_files(spark, source))
 
 
+def stage_unreadable_values(spark: SparkSession, source: str) -> DataFrame:
+    """Find the files and fields whose values don't fit their type and would be loaded as null."""
+    return staged_files.unreadable_values(read_stage_files(spark, source))
+
+
+def late_arriving_records(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how late records reach the stage, and so how long a period's figures may change."""
+    return staged_files.arrival_delays(read_stage_files(spark, source))
+
+
 def resent_stage_files(spark: SparkSession, source: str) -> DataFrame:
     """Detect files delivered again under a new name, which a load by name counts twice."""
     return staged_files.resent(read_stage_files(spark, source))

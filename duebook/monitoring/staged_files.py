@@ -4,21 +4,32 @@ All take *files*, from :meth:`duebook.sources.stage.Stage.files` or the ``stage_
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import whole_seconds_between
+from duebook.functions.dates import period_start, whole_seconds_between
 from duebook.functions.json_values import json_type, layout_of
 from duebook.functions.run_states import SUCCESS
 from duebook.functions.text import ascii_lower, is_blank, matches_whole
 from duebook.operators.asof import as_of_join
 from duebook.operators.spread import lookup
+from duebook.schemas import ddl
 from duebook.sources.feeds import FEEDS, Feed, any_of, route_to_feeds
-from duebook.sources.records import line_items, parse_lines, split_records, with_fields
+from duebook.sources.records import (
+    line_items,
+    parse_lines,
+    split_records,
+    typed_records,
+    with_fields,
+)
 from duebook.sources.scratch import materialize
 from duebook.sources.stage import numbered_lines
 
+# Records are counted by whether they were uploaded more than this many days after their time.
+LATENESS_DAYS = (7, 30, 90)
+
 
 def unclaimed(files: DataFrame) -> DataFrame:
     """List the files that no feed takes, with the feed whose name appears in their path."""
@@ -75,6 +86,36 @@ def field_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(files: DataFrame) -> DataFrame:
+    """Count per file and field the delivered values that flattening would turn into nulls."""
+    return (
+        reduce(DataFrame.unionByName, (_unreadable_fields(files, feed) for feed in FEEDS))
+        .groupBy("feed_type", "file_path", "field_name")
+        .agg(
+            F.count("*").alias("unreadable_values"),
+            F.min("line_no").cast("bigint").alias("first_line"),
+        )
+    )
+
+
+def arrival_delays(files: DataFrame) -> DataFrame:
+    """Count per feed and month of upload how long after their own time the records arrived."""
+    times = {feed.time_field: feed.fields[feed.time_field] for feed in FEEDS}
+    uploaded, days = F.col("last_modified"), F.col("days")
+    produced = _per_feed(lambda feed: F.col(feed.time_field).cast("date"))
+    return (
+        typed_records(numbered_lines(route_to_feeds(files, "file_path")), times)
+        .withColumn("days", F.datediff(uploaded.cast("date"), produced))
+        .groupBy("feed_type", period_start(uploaded, "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(days.isNull()).alias("undated"),
+            *(F.count_if(days > limit).alias(f"over_{limit}_days") for limit in LATENESS_DAYS),
+            F.max(days).alias("most_days_late"),
+        )
+    )
+
+
 def resent(files: DataFrame) -> DataFrame:
     """Find files with the same content as an earlier file of their feed.
 
@@ -122,6 +163,26 @@ def pickup_delays(files: DataFrame, runs: DataFrame) -> DataFrame:
     ).select("feed_type", "file_path", "last_modified", "run_id", wait.alias("wait_seconds"))
 
 
+def _unreadable_fields(files: DataFrame, feed: Feed) -> DataFrame:
+    """Give one row for each field of a record that holds a value, but none of the field's type."""
+    as_delivered = f"struct<{ddl(dict.fromkeys(feed.fields, 'variant'))}>"
+
+    def if_lost(name: str) -> Column:
+        delivered = F.col("delivered")[name]
+        has_value = delivered.isNotNull() & ~F.is_variant_null(delivered)
+        return F.when(F.col(name).isNull() & has_value, name)
+
+    return (
+        split_records(numbered_lines(route_to_feeds(files, "file_path", [feed])), "variant")
+        .withColumn("delivered", F.try_variant_get("record", "$", as_delivered))
+        .withColumn("record", F.try_variant_get("record", "$", layout_of(feed.fields)))
+        .transform(with_fields, feed.fields)
+        .withColumn("field_name", F.explode(F.array(*map(if_lost, feed.fields))))
+        .select("feed_type", "file_path", "line_no", "field_name")
+        .dropna(subset="field_name")
+    )
+
+
 def _per_feed(value: Callable[[Feed], Column]) -> Column:
     """Choose a value by the row's ``feed_type``."""
     choices = (F.when(F.col("feed_type") == feed.feed_type, value(feed)) for feed in FEEDS)

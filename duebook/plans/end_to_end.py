@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from duebook.plans.feed_tables import FeedTables
 from duebook.plans.flatten import flatten_feed
 from duebook.plans.ingest import ingest_feeds
-from duebook.plans.masters import current_customers, current_payments
+from duebook.plans.masters import current_customers
 from duebook.rating.mart import rebuild_mart
+from duebook.rating.scores import current_payments
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED
 from duebook.sources.warehouse import Warehouse

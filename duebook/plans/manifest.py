@@ -1,4 +1,4 @@
-"""Manifests: which files have been staged, and when. No file is opened to list it."""
+"""Manifests: what has been staged, and when. Only the record manifest opens any file."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import matches_whole
-from duebook.plans.feed_tables import FeedTables
+from duebook.operators.spread import lookup
+from duebook.plans.feed_tables import MANIFEST, FeedTables
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
-from duebook.sources.stage import small_file_settings
+from duebook.sources.records import check_lines
+from duebook.sources.stage import numbered_lines, small_file_settings
 from duebook.sources.warehouse import AppendTable, Warehouse
 
-# The files that the metadata table covers. The dot before "json" stands for any character.
+# The files that the metadata table and the record manifest cover unless told otherwise. The dot
+# before "json" stands for any character.
 METADATA_PATTERNS = (".*AR_DATA_.*.json", ".*PAYMENT_DETAILS_.*.json")
+RECORD_PATTERN = ".*ar_details_.*.json"
+
 METADATA_COLUMNS = {
     "file_name": "string",
     "is_flattened": "boolean",
@@ -76,6 +81,27 @@ def update_metadata_table(
         return _append_unlisted(metadata_table(warehouse), entries, "file_name")
 
 
+def record_manifest_table(warehouse: Warehouse) -> AppendTable:
+    """Open the manifest that has a row for every staged JSON value, not just for every file."""
+    return warehouse.log("record_manifest", {**MANIFEST, "line_no": "int"})
+
+
+def update_record_manifest(
+    files: DataFrame, warehouse: Warehouse, pattern: str = RECORD_PATTERN
+) -> int:
+    """Append the JSON values of the matching files that have none listed; return their number."""
+    table = record_manifest_table(warehouse)
+    lines = numbered_lines(files.where(matches_whole(F.col("file_path"), pattern)))
+    entries = (
+        check_lines(lines)
+        .where("valid")
+        .withColumnsRenamed({"file_path": "filename", "last_modified": "uploadtime"})
+        .withColumn("isflattened", F.lit(False))
+    )
+    listed = table.read().select("filename").distinct()
+    return table.append(lookup(entries, listed, "filename", "left_anti"))
+
+
 def _has_content() -> Column:
     return F.col("size_bytes") > 0
 

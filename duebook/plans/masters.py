@@ -30,12 +30,6 @@ def current_customers(versions: DataFrame) -> DataFrame:
     return keep_greatest(identified, ["customer_id"], CUSTOMER_PRECEDENCE)
 
 
-def current_payments(versions: DataFrame) -> DataFrame:
-    """Keep the winning version of each payment in typed feed records."""
-    identified = versions.select(*PAYMENT_MASTER).dropna(subset="payment_id")
-    return keep_greatest(identified, ["payment_id"], ["entered_at", *PAYMENT_VALUES])
-
-
 class CustomerMaster:
     """The stored customer master. ``action`` tells what the last merge did with each row.
 

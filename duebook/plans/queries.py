@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.plans import manifest
 from duebook.plans.audit import AuditLog
 from duebook.plans.bulk_insert import insert_batches, raw_invoice_table, validate_batches
 from duebook.plans.customer_versions import customer_versions
-from duebook.plans.manifest import metadata_table, update_metadata_table
 from duebook.plans.masters import CurrentInvoices, CustomerMaster, PaymentMaster
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED
 from duebook.sources.records import typed_records
@@ -47,8 +47,21 @@ def file_manifest_typed(
 ) -> DataFrame:
     """List staged invoice and payment files, each once and with its file type."""
     warehouse = Warehouse(spark, target)
-    update_metadata_table(read_stage_files(spark, source), warehouse)
-    return metadata_table(warehouse).read()
+    manifest.update_metadata_table(read_stage_files(spark, source), warehouse)
+    return manifest.metadata_table(warehouse).read()
+
+
+def record_manifest(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    pattern: str = manifest.RECORD_PATTERN,
+) -> DataFrame:
+    """List every JSON value of the staged invoice files with its file, line and upload time."""
+    warehouse = Warehouse(spark, target)
+    manifest.update_record_manifest(read_stage_files(spark, source), warehouse, pattern)
+    return manifest.record_manifest_table(warehouse).read()
 
 
 def invoice_batch_validation(spark: SparkSession, source: str) -> DataFrame:

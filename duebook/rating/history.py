@@ -14,17 +14,21 @@ from duebook.rating.scores import with_rating
 MONTHS_PER_QUARTER = 3
 
 
+def count_per_period(payments: DataFrame, period: str) -> DataFrame:
+    """Count each known payer's dated payments per ``period``, a month or a quarter."""
+    start = period_start(F.col("payment_date"), period).alias("period")
+    return _dated(payments).groupBy("customerid", start).agg(*payment_counts())
+
+
 def trailing_ratings(payments: DataFrame, months: int) -> DataFrame:
     """Rate each customer in every month by the payments of the ``months`` ending with it."""
-    dated = _dated(payments)
-    last_month = _last_period(dated, "month")
     return (
-        _count_per_period(dated, "month")
+        count_per_period(payments, "month")
         # With a customer's months together, fanning them out needs no further shuffle.
         .repartition("customerid")
         .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("month_start", F.add_months("period", "months_later"))
-        .where(F.col("month_start") <= last_month)
+        .where(F.col("month_start") <= _last_period(payments, "month"))
         .groupBy("customerid", "month_start")
         .agg(*summed_payment_counts())
         .transform(with_rating)
@@ -33,19 +37,18 @@ def trailing_ratings(payments: DataFrame, months: int) -> DataFrame:
 
 def bucket_moves(payments: DataFrame) -> DataFrame:
     """Count the moves from each quarter's bucket to the next quarter's, or to ``Inactive``."""
-    dated = _dated(payments)
     by_quarter = Window.partitionBy("customerid").orderBy("period")
     stays_active = F.lead("period").over(by_quarter) == F.add_months("period", MONTHS_PER_QUARTER)
     next_bucket = F.when(stays_active, F.lead("rating_bucket").over(by_quarter))
     same_origin = Window.partitionBy("quarter_start", "from_bucket")
     return (
-        with_rating(_count_per_period(dated, "quarter"))
+        with_rating(count_per_period(payments, "quarter"))
         .select(
             F.col("period").alias("quarter_start"),
             F.col("rating_bucket").alias("from_bucket"),
             next_bucket.otherwise("Inactive").alias("to_bucket"),
         )
-        .where(F.col("quarter_start") < _last_period(dated, "quarter"))
+        .where(F.col("quarter_start") < _last_period(payments, "quarter"))
         .groupBy("quarter_start", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("customers"))
         .withColumn("share", F.col("customers") / F.sum("customers").over(same_origin))
@@ -56,10 +59,5 @@ def _dated(payments: DataFrame) -> DataFrame:
     return payments.dropna(subset=["customerid", "payment_date"])
 
 
-def _count_per_period(payments: DataFrame, period: str) -> DataFrame:
-    start = period_start(F.col("payment_date"), period).alias("period")
-    return payments.groupBy("customerid", start).agg(*payment_counts())
-
-
 def _last_period(payments: DataFrame, period: str) -> Column:
-    return payments.agg(period_start(F.max("payment_date"), period)).scalar()
+    return _dated(payments).agg(period_start(F.max("payment_date"), period)).scalar()

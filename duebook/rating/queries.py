@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.scoring import on_time_score
-from duebook.rating import behaviour, breakdowns, coverage, history, identity, scores, sketches
+from duebook.ledger.invoices import paid_invoices
+from duebook.rating import (
+    behaviour,
+    breakdowns,
+    coverage,
+    history,
+    identity,
+    scores,
+    sketches,
+    trust,
+)
 from duebook.rating.mart import rated_customers, rebuild_mart
 from duebook.rating.totals import PayerTotals
 from duebook.sources.tables import read_table, read_tables
@@ -100,6 +110,29 @@ def lateness_by_agency_grade(spark: SparkSession, source: str) -> DataFrame:
     return breakdowns.lateness_by_grade(*read_tables(spark, source, PAYMENTS, CUSTOMERS, AGENCY))
 
 
+def rating_confidence(spark: SparkSession, source: str) -> DataFrame:
+    """Give each score a confidence interval, to tell settled buckets from thin evidence."""
+    return trust.score_intervals(read_table(spark, source, PAYMENTS))
+
+
+def rating_correction_impact(spark: SparkSession, source: str) -> DataFrame:
+    """List the payers whose score would change if resent and corrected payments counted once."""
+    payments = read_table(spark, source, PAYMENTS)
+    compared = trust.compare_ratings(payments, scores.current_payments(payments), "corrected")
+    return compared.where(~F.col("sys_rating").eqNullSafe(F.col("corrected_rating")))
+
+
+def rating_vs_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Set each customer's rating beside the one that its paid invoices in the ledger would give."""
+    payments, invoices = read_tables(spark, source, PAYMENTS, "raw_invoices")
+    return trust.compare_ratings(payments, paid_invoices(invoices), "ledger")
+
+
+def rating_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Back-test the rating: how late was each quarter under the bucket earned before it."""
+    return trust.backtest(read_table(spark, source, PAYMENTS))
+
+
 def rating_monthly_history(
     spark: SparkSession, source: str, *, target: str | None = None, months: int = 12
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from duebook.functions.scoring import (
     payment_counts,
     rating_bucket,
 )
+from duebook.operators.latest import keep_greatest
 
 
 def flag_delays(payments: DataFrame) -> DataFrame:
@@ -32,6 +33,13 @@ def flag_delays(payments: DataFrame) -> DataFrame:
     )
 
 
+def current_payments(versions: DataFrame) -> DataFrame:
+    """Keep what the rating needs of each payment's last entry; of several, the greatest."""
+    precedence = ["entered_at", "customerid", "inv_age", "term_days"]
+    identified = versions.select("payment_id", *precedence).dropna(subset="payment_id")
+    return keep_greatest(identified, ["payment_id"], precedence)
+
+
 def count_per_payer(payments: DataFrame) -> DataFrame:
     """Count ``payments`` and ``late_payments`` for each known ``customerid``."""
     return payments.dropna(subset="customerid").groupBy("customerid").agg(*payment_counts())

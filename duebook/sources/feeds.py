@@ -15,6 +15,7 @@ class Feed:
     """One kind of staged file: how to recognise it, where it goes and what its records hold.
 
     ``pattern`` is a case-sensitive regular expression for the whole path below the stage folder.
+    ``time_field`` says when the source system produced a record.
     """
 
     feed_type: str
@@ -24,6 +25,7 @@ class Feed:
     landing_table: str
     manifest_table: str
     id_field: str
+    time_field: str
     fields: Columns = field(repr=False, hash=False)
 
     def takes(self, path: Column) -> Column:
@@ -40,6 +42,7 @@ AR_FEED = Feed(
     landing_table="AR_DETAILS",
     manifest_table="ARDETAILS_AUDIT",
     id_field="record_number",
+    time_field="as_of_date",
     fields=RAW_INVOICES,
 )
 CUSTOMER_FEED = Feed(
@@ -50,6 +53,7 @@ CUSTOMER_FEED = Feed(
     landing_table="CUSTOMER_DETAILS",
     manifest_table="CUSTOMERDETAILS_AUDIT",
     id_field="customer_id",
+    time_field="when_modified",
     fields={**CUSTOMER_MASTER, "when_modified": "timestamp_ntz"},
 )
 PAYMENT_FEED = Feed(
@@ -60,6 +64,7 @@ PAYMENT_FEED = Feed(
     landing_table="PAYMENT_DETAILS",
     manifest_table="PAYMENTDETAILS_AUDIT",
     id_field="payment_id",
+    time_field="entered_at",
     fields=PAYMENT_MASTER,
 )
 FEEDS = (AR_FEED, CUSTOMER_FEED, PAYMENT_FEED)

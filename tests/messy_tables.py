@@ -185,5 +185,7 @@ class _Maker(Random):
     def content(self, record) -> str:
         shouting = {name.upper(): value for name, value in record().items()}
         oddities = ["", " \t", "null", "7", "{}", '{"cut', "plain text", '{"a":1} {"a":2}']
-        lines = [*oddities, shouting, [record(), 3, [record()]], *(record() for _ in range(30))]
+        garbled = {name: self.choice([value, "n/a", True, [1]]) for name, value in record().items()}
+        lines = [*oddities, shouting, garbled, [record(), 3, [record()]]]
+        lines += [record() for _ in range(30)]
         return json_lines(*self.sample(lines, len(lines)))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from duebook.rating import queries
 from duebook.rating.mart import mart_table, rebuild_mart
-from duebook.rating.scores import rate_payers
+from duebook.rating.scores import current_payments, rate_payers
 from duebook.rating.totals import PayerTotals
 from duebook.sources.tables import read_table, read_tables
 from tests.builders import failing, frame, payment
@@ -92,6 +92,20 @@ def test_score_is_the_on_time_share_and_never_falls_with_an_on_time_payment(spar
     assert 0 <= before <= after <= 5
 
 
+def test_equally_new_versions_of_a_payment_are_not_told_apart_by_name(spark):
+    versions = [payment(1, 10, customername="Zeta"), payment(1, 99, customername="Alpha")]
+    assert rows_of(current_payments(frame(spark, "payment_master", versions)), "inv_age") == [(99,)]
+
+
+def test_a_short_history_leaves_the_bucket_open(spark, tables):
+    source = tables(payment_master=[payment(1)] + [payment(2)] * 100)
+    intervals = queries.rating_confidence(spark, source)
+    assert rows_of(intervals, "customerid", "lowest_rating", "bucket_is_sure") == [
+        (1, pytest.approx(5 * 0.2065, abs=1e-3), False),
+        (2, pytest.approx(5 * 0.9630, abs=1e-3), True),
+    ]
+
+
 def test_failed_rebuild_leaves_the_previous_mart(spark, source, warehouse):
     payments, customers, agency = read_tables(spark, source, *SOURCES)
     before = rows_of(rebuild_mart(warehouse, payments, customers, agency))
@@ -125,3 +139,18 @@ def test_an_increment_counts_once(spark, warehouse):
         (2, 2, 1, Decimal(5), "updated"),
         (3, 1, 1, None, "inserted"),
     ]
+
+
+def test_each_refresh_takes_up_where_the_last_one_ended(spark, tables, tmp_path):
+    # The second time lies in the hour that the session's clocks skip.
+    times = ["2024-01-01 00:00:00", "2025-03-09 02:30:00", "2025-03-09 02:30:00.000001"]
+    rows = [payment(1, entered_at=time) for time in times]
+
+    def refresh(payments):
+        source, target = tables(payment_master=payments), str(tmp_path)
+        totals = queries.incremental_rating_refresh(spark, source, target=target)
+        return rows_of(totals, "total_invoice_pays", "action")
+
+    assert refresh(rows[:2]) == [(2, "updated")]
+    assert refresh(rows[:2]) == [(2, "kept")]
+    assert refresh(rows) == [(3, "updated")]
