@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.catalog import QUERIES
 from duebook.plans.audit import AuditLog
@@ -25,28 +27,43 @@ from duebook.streaming.landing import run_landing
 Arguments = argparse.Namespace
 
 _FEED_TYPES = [feed.feed_type for feed in FEEDS]
+_DESTINATION = ("output", "format", "option", "append")
 _OPTIONS = {
     "stage": {"required": True, "help": "folder with the staged JSON files"},
     "source": {"required": True, "help": "folder with the source tables, or catalog:DATABASE"},
     "target": {"required": True, "help": "folder for the tables that the job writes"},
     "feeds": {"nargs": "+", "choices": _FEED_TYPES, "default": _FEED_TYPES},
     "strict": {"action": "store_true", "help": "fail on malformed lines; don't quarantine them"},
+    "whole-files": {"action": "store_true", "help": "each file is one JSON value, on any lines"},
+    "within": {"default": "", "help": "list only this glob below the stage, such as '2025-*'"},
+    "since": {"type": date.fromisoformat, "help": "serve only requests from this day on"},
+    "before": {"type": date.fromisoformat, "help": "serve only requests before this day"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "view": {"help": "catalog view to point at the new mart"},
-    "output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
+    "output": {"help": "new folder for the result; without a destination, some rows are shown"},
+    "format": {"help": "any Spark format for the result, such as csv or jdbc; default: parquet"},
+    "option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("KEY", "VALUE"),
+        "help": "option of that format; may be repeated",
+    },
+    "append": {"action": "store_true", "help": "add to a destination that exists already"},
 }
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """List, land and audit whatever is new in the stage."""
-    warehouse = Warehouse(spark, args.target)
-    for run in ingest_feeds(warehouse, args.stage, args.feeds, strict=args.strict):
+    options = {"strict": args.strict, "whole_files": args.whole_files, "within": args.within}
+    for run in ingest_feeds(Warehouse(spark, args.target), args.stage, args.feeds, **options):
         print(f"{run.description}, {run.lines.quarantined} lines quarantined")
 
 
 def set_aside(spark: SparkSession, args: Arguments) -> None:
     """Exclude the faulty files that block a load, so that the next run lands the rest."""
-    count = set_aside_faulty_files(Warehouse(spark, args.target), args.stage, args.feeds)
+    warehouse = Warehouse(spark, args.target)
+    count = set_aside_faulty_files(warehouse, args.stage, args.feeds, whole_files=args.whole_files)
     print(f"{count} files set aside")
 
 
@@ -65,15 +82,18 @@ def status(spark: SparkSession, args: Arguments) -> None:
 def rate_files(spark: SparkSession, args: Arguments) -> None:
     """Go from staged customer and payment files to the rating mart."""
     warehouse = Warehouse(spark, args.target)
-    mart = rate_from_files(warehouse, args.stage, read_table(spark, args.source, "agency_rating"))
-    if args.view:
-        mart_table(warehouse).expose_as(args.view)
+    agency = read_table(spark, args.source, "agency_rating")
+    mart = rate_from_files(warehouse, args.stage, agency, args.view)
     print(f"{mart.count()} rows in {mart_table(warehouse).current().path}")
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Append to the audit log a row for each audit request."""
     requests, runs = read_tables(spark, args.source, "audit_requests", "job_runs")
+    if args.since:
+        requests = requests.where(F.col("requested_at") >= args.since)
+    if args.before:
+        requests = requests.where(F.col("requested_at") < args.before)
     print(f"{AuditLog(Warehouse(spark, args.target)).serve(requests, runs)} audit rows appended")
 
 
@@ -92,8 +112,9 @@ def query(spark: SparkSession, args: Arguments) -> None:
     chosen = QUERIES[args.name]
     options = {option.name: getattr(args, option.name) for option in _query_options(chosen)}
     result = chosen(spark, args.source, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    if args.output or args.format:
+        writer = result.write.format(args.format or "parquet").options(**dict(args.option))
+        writer.mode("append" if args.append else "errorifexists").save(args.output)
     else:
         result.show(truncate=False)
 
@@ -108,19 +129,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add_command(ingest, "stage", "target", "feeds", "strict")
-    add_command(set_aside, "stage", "target", "feeds")
+    add_command(ingest, "stage", "target", "feeds", "strict", "whole-files", "within")
+    add_command(set_aside, "stage", "target", "feeds", "whole-files")
     add_command(flatten, "target", "feeds")
     add_command(status, "target", "feeds")
     add_command(rate_files, "stage", "source", "target", "view")
-    add_command(audit, "source", "target")
+    add_command(audit, "source", "target", "since", "before")
     add_command(watch, "stage", "target", "feeds", "every")
     streams = add_command(stream).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, start in STREAMS.items():
         _add_parser(streams, name, start, "source", "target", "every")
     queries = add_command(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
-        options = _add_parser(queries, name, function, "source", "output")
+        options = _add_parser(queries, name, function, "source", *_DESTINATION)
         for option in _query_options(function):
             options.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -134,6 +155,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
     try:
         args.run(build_session(f"duebook {args.run.__name__}"), args)
     except IngestError as error:

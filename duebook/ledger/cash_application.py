@@ -75,7 +75,7 @@ def propose_matches(
     entries = materialize(with_applied_entries(payment_records))
     applied = applications(entries).join(invoices, "record_number", "left_semi")
     unapplied = materialize(_unapplied_payments(entries, applied))
-    open_items = materialize(_open_items(invoices, applied))
+    open_items = materialize(_open_items(invoices, applications(entries)))
     proposals = None
     for rule in _rules():
         payments = _remaining(unapplied, proposals, "payment_id", "spent")

@@ -59,9 +59,13 @@ def paid_invoices(rows: DataFrame) -> DataFrame:
 
 
 def extract_calendar(rows: DataFrame) -> DataFrame:
-    """List each ``as_of_date`` with the date of the ``next_extract``: one row per day at most."""
+    """List each ``as_of_date`` with the date of the ``next_extract``.
+
+    There is one row per day at most, so the calendar is broadcast: a join by date would
+    otherwise put a whole extract into one task.
+    """
     days = F.col("days")
-    return (
+    return F.broadcast(
         rows.agg(F.sort_array(F.collect_set("as_of_date")).alias("days"))
         .select(days, F.posexplode(days).alias("position", "as_of_date"))
         .select("as_of_date", F.get(days, F.col("position") + 1).alias("next_extract"))

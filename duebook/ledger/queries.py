@@ -1,6 +1,7 @@
 """Entry points of the ledger reports and controls.
 
-Those that take a ``target`` folder store their result there, by default in a new folder.
+Those that take a ``target`` folder store their result there, by default in a new folder. Staged
+files come from the folder ``stage`` or, by default, from the ``stage_files`` table.
 """
 
 from datetime import date
@@ -159,15 +160,19 @@ def open_invoice_audit_sample(spark: SparkSession, source: str, *, draws: int =
     return controls.monetary_unit_sample(read_table(spark, source, INVOICES), draws)
 
 
-def payment_invoice_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def payment_invoice_reconciliation(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Reconcile what the payment feed applies with what the invoice feed reports as paid."""
-    files = read_stage_files(spark, source)
+    files = read_stage_files(spark, source, stage)
     return reconcile(feed_lines(files, AR_FEED), feed_lines(files, PAYMENT_FEED))
 
 
-def match_unapplied_payments(spark: SparkSession, source: str) -> DataFrame:
+def match_unapplied_payments(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Propose which open invoices are settled by staged payments that name no known invoice."""
-    files = read_stage_files(spark, source)
+    files = read_stage_files(spark, source, stage)
     invoices = typed_records(feed_lines(files, AR_FEED), INVOICE_FIELDS)
     payments = typed_records(feed_lines(files, PAYMENT_FEED), {**PAYMENT_FIELDS, **APPLYING_FIELDS})
     return propose_matches(invoices, payments, read_table(spark, source, RATES))

@@ -1,4 +1,7 @@
-"""Entry points of the reports on runs, audit requests and staged files."""
+"""Entry points of the reports on runs, audit requests and staged files.
+
+Staged files come from the folder ``stage`` or, by default, from the ``stage_files`` table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,37 +47,45 @@ def load_volume_alerts(spark: SparkSession, source: str) -> DataFrame:
     return audits.volume_alerts(read_table(spark, source, REQUESTS))
 
 
-def unclaimed_stage_files(spark: SparkSession, source: str) -> DataFrame:
+def unclaimed_stage_files(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Find staged files that no feed will load, and the feed each was probably meant for."""
-    return staged_files.unclaimed(read_stage_files(spark, source))
+    return staged_files.unclaimed(read_stage_files(spark, source, stage))
 
 
-def stage_file_validation(spark: SparkSession, source: str) -> DataFrame:
+def stage_file_validation(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Check every feed file for malformed lines and for records without their id."""
-    return staged_files.validate(read_stage_files(spark, source))
+    return staged_files.validate(read_stage_files(spark, source, stage))
 
 
-def stage_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+def stage_schema_drift(spark: SparkSession, source: str, *, stage: str | None = None) -> DataFrame:
     """Report which fields and JSON types occur in each feed, how often and since when."""
-    return staged_files.field_inventory(read_stage_files(spark, source))
+    return staged_files.field_inventory(read_stage_files(spark, source, stage))
 
 
-def stage_unreadable_values(spark: SparkSession, source: str) -> DataFrame:
+def stage_unreadable_values(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Find the files and fields whose values don't fit their type and would be loaded as null."""
-    return staged_files.unreadable_values(read_stage_files(spark, source))
+    return staged_files.unreadable_values(read_stage_files(spark, source, stage))
 
 
-def late_arriving_records(spark: SparkSession, source: str) -> DataFrame:
+def late_arriving_records(
+    spark: SparkSession, source: str, *, stage: str | None = None
+) -> DataFrame:
     """Measure how late records reach the stage, and so how long a period's figures may change."""
-    return staged_files.arrival_delays(read_stage_files(spark, source))
+    return staged_files.arrival_delays(read_stage_files(spark, source, stage))
 
 
-def resent_stage_files(spark: SparkSession, source: str) -> DataFrame:
+def resent_stage_files(spark: SparkSession, source: str, *, stage: str | None = None) -> DataFrame:
     """Detect files delivered again under a new name, which a load by name counts twice."""
-    return staged_files.resent(read_stage_files(spark, source))
+    return staged_files.resent(read_stage_files(spark, source, stage))
 
 
-def file_pickup_delay(spark: SparkSession, source: str) -> DataFrame:
+def file_pickup_delay(spark: SparkSession, source: str, *, stage: str | None = None) -> DataFrame:
     """Measure freshness: how long each file waited for its feed's next successful run."""
-    files = read_stage_files(spark, source)
+    files = read_stage_files(spark, source, stage)
     return staged_files.pickup_delays(files, read_table(spark, source, RUNS))

@@ -13,7 +13,9 @@ from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED
 from duebook.sources.warehouse import Warehouse
 
 
-def rate_from_files(warehouse: Warehouse, stage_folder: str, agency: DataFrame) -> DataFrame:
+def rate_from_files(
+    warehouse: Warehouse, stage_folder: str, agency: DataFrame, view: str | None = None
+) -> DataFrame:
     """Ingest and flatten the customer and payment feeds, then rebuild and return the mart.
 
     Every step takes up only what earlier runs left undone, and the mart is replaced last, so a
@@ -22,5 +24,6 @@ def rate_from_files(warehouse: Warehouse, stage_folder: str, agency: DataFrame)
     feeds = [PAYMENT_FEED, CUSTOMER_FEED]
     ingest_feeds(warehouse, stage_folder, feeds)
     run_side_by_side(warehouse.spark, lambda feed: flatten_feed(warehouse, feed), feeds)
-    payments, customers = (FeedTables(warehouse, feed).typed.read() for feed in feeds)
-    return rebuild_mart(warehouse, current_payments(payments), current_customers(customers), agency)
+    payments = current_payments(FeedTables(warehouse, PAYMENT_FEED).typed.read())
+    customers = current_customers(FeedTables(warehouse, CUSTOMER_FEED).typed.read())
+    return rebuild_mart(warehouse, payments, customers, agency, view)

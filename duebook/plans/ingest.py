@@ -74,6 +74,7 @@ def ingest_feeds(
     *,
     strict: bool = False,
     whole_files: bool = False,
+    within: str = "",
 ) -> list[FeedRun]:
     """Ingest whatever is new in the stage, and leave one audit row per feed.
 
@@ -82,11 +83,11 @@ def ingest_feeds(
     fail independently; failures are audited first and then raised as :class:`IngestError`.
     Running again after any failure carries on where the stored tables stand.
 
-    Files hold one JSON value per line or, with ``whole_files``, one value each.
+    See :class:`~duebook.sources.stage.Stage` for ``whole_files`` and ``within``.
     """
     chosen = resolve_feeds(feeds)
     logical_date = _now()
-    stage = Stage(warehouse.spark, stage_folder, whole_files=whole_files)
+    stage = Stage(warehouse.spark, stage_folder, whole_files=whole_files, within=within)
     with small_file_settings(warehouse.spark):
         runs = run_side_by_side(
             warehouse.spark, lambda feed: _run_feed(stage, warehouse, feed, strict), chosen

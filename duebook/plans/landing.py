@@ -47,12 +47,14 @@ def land_lines(
         "source_file", "source_modified", F.col("line").alias("payload"), "feed_type", "valid"
     )
     written = Observation()
-    counted = routed.observe(written, *(_count_lines(feed) for feed in feeds))
+    first_faulty = F.min(F.when(~F.col("valid"), F.col("source_file"))).alias("first_faulty")
+    counted = routed.observe(written, first_faulty, *map(_count_lines, feeds))
     with split_draft(warehouse.folder, counted, "feed_type", "valid") as draft:
         counts = {feed: LineCounts(*written.get[feed.feed_type]) for feed in feeds}
         malformed = sum(each.quarantined for each in counts.values())
         if strict and malformed:
-            raise MalformedLinesError(f"{malformed} lines are not valid JSON")
+            file = written.get["first_faulty"]
+            raise MalformedLinesError(f"{malformed} lines are not valid JSON, some in {file}")
         for feed in feeds:
             tables, part = FeedTables(warehouse, feed), draft / f"feed_type={feed.feed_type}"
             tables.quarantine.adopt(part / "valid=false", load_id)

@@ -57,11 +57,11 @@ class CustomerMaster:
             delivered = materialize(current_customers(records).withColumn("from_feed", F.lit(True)))
             stored = self.table.read()
             untouched = stored.join(delivered, "customer_id", "left_anti")
-            rivals = stored.join(delivered, "customer_id", "left_semi").drop("action")
-            known = rivals.select("customer_id", F.lit("replaced").alias("action")).distinct()
-            precedence = ["from_feed", *CUSTOMER_PRECEDENCE]
+            rivals = stored.where("from_feed").join(delivered, "customer_id", "left_semi")
+            versions = delivered.unionByName(rivals.drop("action"))
+            known = stored.select("customer_id").distinct().withColumn("action", F.lit("replaced"))
             merged = (
-                keep_greatest(delivered.unionByName(rivals), ["customer_id"], precedence)
+                keep_greatest(versions, ["customer_id"], CUSTOMER_PRECEDENCE)
                 .join(known, "customer_id", "left")
                 .fillna({"action": "inserted"})
                 .unionByName(untouched.withColumn("action", F.lit("kept")))

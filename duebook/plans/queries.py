@@ -1,6 +1,7 @@
 """Entry points of the loading jobs that work on the source tables.
 
-Each writes to the folder ``target``, by default a new one, and returns what it stored.
+Each writes to the folder ``target``, by default a new one, and returns what it stored. Staged
+files come from the folder ``stage`` or, by default, from the ``stage_files`` table.
 """
 
 import logging
@@ -43,11 +44,11 @@ def audit_log_append(
 
 
 def file_manifest_typed(
-    spark: SparkSession, source: str, *, target: str | None = None
+    spark: SparkSession, source: str, *, stage: str | None = None, target: str | None = None
 ) -> DataFrame:
     """List staged invoice and payment files, each once and with its file type."""
     warehouse = Warehouse(spark, target)
-    manifest.update_metadata_table(read_stage_files(spark, source), warehouse)
+    manifest.update_metadata_table(read_stage_files(spark, source, stage), warehouse)
     return manifest.metadata_table(warehouse).read()
 
 
@@ -55,12 +56,13 @@ def record_manifest(
     spark: SparkSession,
     source: str,
     *,
+    stage: str | None = None,
     target: str | None = None,
     pattern: str = manifest.RECORD_PATTERN,
 ) -> DataFrame:
     """List every JSON value of the staged invoice files with its file, line and upload time."""
     warehouse = Warehouse(spark, target)
-    manifest.update_record_manifest(read_stage_files(spark, source), warehouse, pattern)
+    manifest.update_record_manifest(read_stage_files(spark, source, stage), warehouse, pattern)
     return manifest.record_manifest_table(warehouse).read()
 
 
@@ -78,21 +80,21 @@ def raw_invoice_load(spark: SparkSession, source: str, *, target: str | None = N
 
 
 def merge_customer_master(
-    spark: SparkSession, source: str, *, target: str | None = None
+    spark: SparkSession, source: str, *, stage: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Upsert the customer feed, so that each delivered customer has one current row."""
     master = CustomerMaster(Warehouse(spark, target))
     master.start_from(read_table(spark, source, "customer_master"))
-    return master.merge(feed_lines(read_stage_files(spark, source), CUSTOMER_FEED))
+    return master.merge(feed_lines(read_stage_files(spark, source, stage), CUSTOMER_FEED))
 
 
 def merge_payment_master(
-    spark: SparkSession, source: str, *, target: str | None = None
+    spark: SparkSession, source: str, *, stage: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Upsert the payment feed, applying corrections and dropping resent payments."""
     master = PaymentMaster(Warehouse(spark, target))
     master.start_from(read_table(spark, source, "payment_master"))
-    return master.merge(feed_lines(read_stage_files(spark, source), PAYMENT_FEED))
+    return master.merge(feed_lines(read_stage_files(spark, source, stage), PAYMENT_FEED))
 
 
 def merge_current_invoices(
@@ -114,8 +116,10 @@ def merge_current_invoices(
     return current.merge(rows.where(~urgent))
 
 
-def customer_history(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def customer_history(
+    spark: SparkSession, source: str, *, stage: str | None = None, target: str | None = None
+) -> DataFrame:
     """Build a customer dimension with validity periods from the customer feed."""
-    lines = feed_lines(read_stage_files(spark, source), CUSTOMER_FEED)
+    lines = feed_lines(read_stage_files(spark, source, stage), CUSTOMER_FEED)
     versions = customer_versions(typed_records(lines, CUSTOMER_FEED.fields))
     return Warehouse(spark, target).publish("customer_history", versions)

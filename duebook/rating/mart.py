@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from duebook.operators.spread import lookup
 from duebook.rating.scores import rate_payers
-from duebook.sources.scratch import scratch_scope
 from duebook.sources.warehouse import SnapshotTable, Warehouse
 
 PLACES = ("region", "sub_region", "country")
@@ -41,8 +40,18 @@ def mart_table(warehouse: Warehouse) -> SnapshotTable:
 
 
 def rebuild_mart(
-    warehouse: Warehouse, payments: DataFrame, customers: DataFrame, agency: DataFrame
+    warehouse: Warehouse,
+    payments: DataFrame,
+    customers: DataFrame,
+    agency: DataFrame,
+    view: str | None = None,
 ) -> DataFrame:
-    """Replace the stored mart in full and return it. A failure leaves the previous one."""
-    with scratch_scope():
-        return mart_table(warehouse).replace(mart_rows(rate_payers(payments), customers, agency))
+    """Replace the stored mart in full and return it. A failure leaves the previous one.
+
+    The catalog ``view``, if one is named, is pointed at the new mart once that is complete.
+    """
+    table = mart_table(warehouse)
+    mart = table.replace(mart_rows(rate_payers(payments), customers, agency))
+    if view:
+        table.expose_as(view)
+    return mart

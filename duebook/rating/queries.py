@@ -28,10 +28,15 @@ from duebook.sources.warehouse import Warehouse
 PAYMENTS, CUSTOMERS, AGENCY = "payment_master", "customer_master", "agency_rating"
 
 
-def customer_ratings(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Rebuild the rating mart: on-time scores from 0 to 5 with bucket, place and agency rating."""
+def customer_ratings(
+    spark: SparkSession, source: str, *, target: str | None = None, view: str | None = None
+) -> DataFrame:
+    """Rebuild the rating mart: on-time scores from 0 to 5 with bucket, place and agency rating.
+
+    ``view`` names a catalog view to point at the new mart.
+    """
     tables = read_tables(spark, source, PAYMENTS, CUSTOMERS, AGENCY)
-    return rebuild_mart(Warehouse(spark, target), *tables)
+    return rebuild_mart(Warehouse(spark, target), *tables, view=view)
 
 
 def customer_buckets(spark: SparkSession, source: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Folders on whichever file system the Spark session is set up to reach."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path with the few Hadoop file system calls that Spark's own API lacks."""
@@ -40,6 +43,7 @@ class Folder:
         self._system.mkdirs(target._location.getParent())
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
+        logger.info("Stored %s", target.path)
 
 
 class OwnFolder(Folder):

@@ -48,10 +48,16 @@ class Stage:
     Patterns are applied to the listing, so files that don't match are never opened. As
     everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not seen. Files
     hold one JSON value per line; with ``whole_files``, each file is one value instead.
+
+    Spark keeps a listing in memory. For a stage too large for that, ``within`` is a glob such as
+    ``inbound/2025-*`` that limits what is listed; paths stay relative to the whole stage.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, whole_files: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, *, whole_files: bool = False, within: str = ""
+    ) -> None:
         self._folder = Folder(spark, path)
+        self._listed_path = (self._folder / within).path
         self._options = {"recursiveFileLookup": True, "lineSep": "\n", "wholetext": whole_files}
         self._scans: dict[str, DataFrame] = {}
         self._listing = Lock()
@@ -92,7 +98,7 @@ class Stage:
         text = (
             self._folder.spark.readStream.format("text")
             .options(**self._options, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-            .load(self._folder.path)
+            .load(self._listed_path)
         )
         return _as_lines(_matching(self._with_origin(text), pattern))
 
@@ -103,7 +109,7 @@ class Stage:
         with self._listing:
             if file_format not in self._scans:
                 reader = self._folder.spark.read.format(file_format).options(**self._options)
-                self._scans[file_format] = self._with_origin(reader.load(self._folder.path))
+                self._scans[file_format] = self._with_origin(reader.load(self._listed_path))
         return _matching(self._scans[file_format], pattern)
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
@@ -120,8 +126,10 @@ class Stage:
         )
 
 
-def read_stage_files(spark: SparkSession, source: str) -> DataFrame:
-    """Read the ``stage_files`` table, which keeps a stage as one row per file."""
+def read_stage_files(spark: SparkSession, source: str, stage: str | None = None) -> DataFrame:
+    """Read the files of the folder ``stage`` or, without one, the source's ``stage_files`` table."""
+    if stage:
+        return Stage(spark, stage).files()
     files = read_table(spark, source, "stage_files")
     return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 

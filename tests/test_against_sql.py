@@ -1,5 +1,7 @@
 """Every query with a SQL statement must return exactly what the statement does."""
 
+import re
+
 import pytest
 
 from duebook.catalog import QUERIES
@@ -7,6 +9,7 @@ from duebook.plain_sql import has_statement, statement
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 from tests.messy_tables import messy_tables
+from tests.plans import plan_of
 
 pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 
@@ -22,7 +25,9 @@ def empty(tmp_path_factory):
 
 
 def test_on_the_sample_tables(spark, sample, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample), sample, statement(name)) > 0
+    result = QUERIES[name](spark, sample)
+    assert assert_matches_sql(result, sample, statement(name)) > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 def test_on_messy_tables(spark, messy, name):

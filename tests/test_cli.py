@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from duebook.catalog import QUERIES
 from duebook.cli import build_parser, main
@@ -27,6 +28,27 @@ def test_a_query_takes_its_options_and_writes_its_result(spark, sample, tmp_path
     assert set(rows_of(spark.read.parquet(output), "rank_no")) == {(1,), (2,)}
 
 
+def test_a_result_goes_to_any_format_and_never_replaces_one(spark, stage, tables, tmp_path):
+    stage.upload("notes.txt", "no feed takes this")
+    output = str(tmp_path / "unclaimed")
+    command = ["query", "unclaimed_stage_files", "--source", tables(), "--stage", stage.path]
+    command += ["--output", output, "--format", "csv", "--option", "header", "true"]
+    assert [main(command), main([*command, "--append"])] == [0, 0]
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
+    assert rows_of(spark.read.csv(output, header=True), "file_path") == [("notes.txt",)] * 2
+
+
+def test_the_audit_job_serves_the_requests_of_a_period(tables, tmp_path, capsys):
+    source = tables(
+        audit_requests=[{"dag_id": "a", "requested_at": f"2024-01-0{day}"} for day in range(1, 6)],
+        job_runs=[{"job_name": "a", "run_id": 1}],
+    )
+    period = ["--since", "2024-01-02", "--before", "2024-01-04"]
+    assert main(["audit", "--source", source, "--target", str(tmp_path), *period]) == 0
+    assert "2 audit rows appended" in capsys.readouterr().out
+
+
 def test_recovering_from_a_failed_strict_load(stage, tmp_path, capsys):
     stage.upload("ar_details_1.json", {"record_number": 1})
     stage.upload("ar_details_2.json", "{made up to be broken")

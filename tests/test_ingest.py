@@ -11,12 +11,19 @@ from duebook.plans.end_to_end import rate_from_files
 from duebook.plans.feed_tables import FeedTables
 from duebook.plans.flatten import flatten_feed
 from duebook.plans.ingest import IngestError, ingest_feeds, ingest_report, run_history
-from duebook.plans.landing import MalformedLinesError, landed_fields, set_aside_faulty_files
+from duebook.plans.landing import (
+    LineCounts,
+    MalformedLinesError,
+    landed_fields,
+    set_aside_faulty_files,
+)
 from duebook.plans.manifest import (
     metadata_table,
     read_manifests,
+    record_manifest_table,
     update_manifests,
     update_metadata_table,
+    update_record_manifest,
 )
 from duebook.rating.mart import mart_table
 from duebook.sources.feeds import AR_FEED, FEEDS
@@ -50,7 +57,7 @@ def make_unreadable(file):
 @pytest.mark.parametrize("feed", FEEDS, ids=FILE_OF_FEED)
 def test_a_run_lists_lands_and_audits_its_own_files(warehouse, stage, feed):
     for name in FILE_OF_FEED.values():
-        stage.upload(name, '{"a": 1.10}', "[1, 2]\r", " \t", '{"cut', modified="2024-03-10 02:30:00")
+        stage.upload(name, '{"a": 1.10}', "[1, 2]\r", " \t", '{"cut', modified="2024-03-10 02:30")
     ingest_feeds(warehouse, stage.path, [feed])
 
     tables = FeedTables(warehouse, feed)
@@ -98,7 +105,8 @@ def test_later_runs_take_only_new_names_however_old_their_times(warehouse, stage
     stage.upload("ar_details_3.json", "3", modified="1999-01-01 00:00:00")
     ingest(warehouse, stage)
     assert payloads(warehouse) == ["1", "2", "3"]
-    counts = rows_of(ingest_report(warehouse), "run_no", "files_listed", "rows_loaded", "table_rows")
+    report = ingest_report(warehouse)
+    counts = rows_of(report, "run_no", "files_listed", "rows_loaded", "table_rows")
     assert counts == [(1, 1, 1, 1), (2, 0, 0, 1), (3, 2, 2, 3)]
 
 
@@ -114,7 +122,7 @@ def test_files_of_earlier_weeks_are_not_opened_again(warehouse, stage):
 def test_strict_load_fails_whole_and_resumes_without_the_faulty_file(warehouse, stage):
     stage.upload("ar_details_1.json", "1")
     stage.upload("ar_details_2.json", "2", "{broken")
-    with pytest.raises(IngestError) as failure:
+    with pytest.raises(IngestError, match="ar_details_2.json") as failure:
         ingest(warehouse, stage, strict=True)
     assert isinstance(failure.value.__cause__, MalformedLinesError)
     assert payloads(warehouse) == []
@@ -221,6 +229,15 @@ def test_metadata_table_takes_patterns_and_names_the_file_type(spark, warehouse,
     assert rows_of(metadata_table(warehouse).read(), "file_type") == [("A_JSON",), ("NDJSON",)]
 
 
+def test_the_record_manifest_lists_each_json_value_once(spark, warehouse, stage):
+    stage.upload("ar_details_1_json", {}, "", "{broken", [{}, {}])
+    stage.upload("customer_details_1.json", {})
+    files = Stage(spark, stage.path).files()
+    assert [update_record_manifest(files, warehouse) for _ in range(2)] == [2, 0]
+    listed = rows_of(record_manifest_table(warehouse).read(), "filename", "line_no")
+    assert listed == [("ar_details_1_json", 1), ("ar_details_1_json", 4)]
+
+
 def test_flattening_takes_only_new_files_and_marks_them(warehouse, stage):
     feed = replace(AR_FEED, fields={"id": "bigint", "amount": "decimal(18,2)"})
     tables = FeedTables(warehouse, feed)
@@ -244,6 +261,21 @@ def test_a_stage_of_whole_documents_can_be_scanned(spark, stage):
     assert rows_of(typed_records(lines, {"id": "int"}), "source_file", "id") == [("pretty.json", 1)]
 
 
+def test_whole_documents_land_as_one_row_each(warehouse, stage):
+    stage.upload("ar_details_1.json", "[", '  {"record_number": 1},', '  {"record_number": 2}', "]")
+    stage.upload("ar_details_2.json", {}, {})
+    assert ingest(warehouse, stage, whole_files=True).lines == LineCounts(landed=1, quarantined=1)
+    assert flatten_feed(warehouse, AR_FEED) == 2
+
+
+def test_a_large_stage_can_be_taken_part_by_part(warehouse, stage):
+    for month in ("2024-12", "2025-01", "2025-02"):
+        stage.upload(f"in/{month}/ar_details_1.json", "1")
+    assert ingest(warehouse, stage, within="in/2025-*").files_listed == 2
+    assert ingest(warehouse, stage).files_listed == 1
+    assert payloads(warehouse) == ["1"] * 3
+
+
 def test_files_reach_the_mart_and_a_failed_run_leaves_it(spark, warehouse, stage, tmp_path):
     agency = frame(spark, "agency_rating", [{"customer_name": "New", "rating": "A"}])
     stage.upload(
