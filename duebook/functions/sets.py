@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def is_among(name: str, numbers: Collection[int]) -> Column:
-    """Like ``isin``, which would make several calls to the JVM for every number."""
+    """Like ``isin``, but false for null, and without several calls to the JVM for every number."""
     if not numbers:
         return F.lit(False)
-    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}L' for number in numbers)})")
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({listed})")

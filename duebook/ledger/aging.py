@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_total, ratio
-from duebook.ledger.invoices import extract_calendar, extracts, is_open, is_owed, through_extracts
+from duebook.ledger.invoices import (
+    extract_calendar,
+    extracts,
+    invoice_histories,
+    is_open,
+    is_owed,
+    through_extracts,
+)
 
 # Each band with the most days past due that it holds.
 BAND_LIMITS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
@@ -56,7 +63,7 @@ def roll_rates(rows: DataFrame) -> DataFrame:
     origin = ["as_of_date", "base_currency", "from_band"]
     origin_amount = F.sum("amount").over(Window.partitionBy(*origin))
     return (
-        extracts(rows)
+        invoice_histories(rows)
         .withColumn("from_band", band)
         .withColumn("next_row", next_row)
         .where(F.col("from_band") != CLOSED)

@@ -15,6 +15,7 @@ from duebook.ledger.invoices import (
     REVERSED,
     WRITTEN_OFF,
     extracts,
+    invoice_histories,
     latest_invoices,
     through_extracts,
 )
@@ -33,7 +34,7 @@ def roll_forward(rows: DataFrame) -> DataFrame:
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     account = ["customer_id", "base_currency"]
     flows = {"billed": "total_amount_base", "collected": "total_paid_base", "net": "total_due_base"}
-    changes = extracts(rows).select(
+    changes = invoice_histories(rows).select(
         *(F.last(name).over(whole_history).alias(name) for name in account),
         "as_of_date",
         *(
@@ -100,7 +101,7 @@ def effectiveness(rows: DataFrame) -> DataFrame:
     opening = or_zero(F.lag("closing").over(Window.partitionBy(*BOOKS).orderBy("as_of_date")))
     collectable = F.col("collectable")
     return (
-        extracts(rows)
+        invoice_histories(rows)
         .withColumn("is_new", F.row_number().over(through_extracts()) == 1)
         .groupBy(*BOOKS, "as_of_date")
         .agg(

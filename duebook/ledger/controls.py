@@ -7,7 +7,7 @@ from duebook.functions.text import ascii_lower
 from duebook.ledger.invoices import (
     VERSION_KEY,
     extract_calendar,
-    extracts,
+    invoice_histories,
     is_open,
     is_owed,
     latest_extract,
@@ -60,7 +60,7 @@ def field_changes(rows: DataFrame) -> DataFrame:
 def vanished_invoices(rows: DataFrame) -> DataFrame:
     """Find invoices that were open in one extract and absent from the next."""
     return (
-        extracts(rows)
+        invoice_histories(rows)
         .withColumn("seen_again", F.lead("as_of_date").over(through_extracts()))
         .where(is_open())
         .join(extract_calendar(rows).dropna(), "as_of_date")

@@ -8,7 +8,9 @@ invoice has one row per extract at most, so windows over an invoice's rows are a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from duebook.functions.sets import is_among
 from duebook.operators.latest import keep_greatest
+from duebook.operators.spread import hot_keys
 
 # The states of an invoice.
 POSTED = "Posted"
@@ -31,6 +33,17 @@ def extracts(rows: DataFrame) -> DataFrame:
     return keep_greatest(rows, ["record_number", "as_of_date"], ["when_modified"])
 
 
+def invoice_histories(rows: DataFrame) -> DataFrame:
+    """Give the rows of :func:`extracts`, ready for :func:`through_extracts` without a shuffle.
+
+    Gathering an invoice's rows before resolving them saves that second shuffle. Only the invoices
+    with very many corrections or copies are resolved beforehand.
+    """
+    is_hot = is_among("record_number", hot_keys(rows, "record_number"))
+    thinned = rows.where(~is_hot).unionByName(extracts(rows.where(is_hot)))
+    return extracts(thinned.repartition("record_number"))
+
+
 def latest_extract(rows: DataFrame) -> DataFrame:
     """Keep each invoice's last correction in the newest extract."""
     newest = rows.agg(F.max("as_of_date")).scalar()

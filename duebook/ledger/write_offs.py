@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import money_total, or_zero
 from duebook.ledger.aging import CLOSED, DATED_BANDS, aging_band
 from duebook.ledger.currency import owed_in_dollars
-from duebook.ledger.invoices import WRITTEN_OFF, extracts, is_owed, through_extracts
+from duebook.ledger.invoices import WRITTEN_OFF, invoice_histories, is_owed, through_extracts
 
 LOST = "lost"
 STATES = (*DATED_BANDS, CLOSED, LOST)
@@ -87,7 +87,7 @@ def _observed_moves(rows: DataFrame) -> DataFrame:
     moves = F.count("*")
     shares = F.array(*(F.count_if(F.col("next_band") == state) / moves for state in STATES))
     return (
-        extracts(rows)
+        invoice_histories(rows)
         .withColumn("band", risk_band())
         .withColumn("next_band", F.lead("band").over(through_extracts()))
         .where(F.col("band").isin(*DATED_BANDS) & F.col("next_band").isNotNull())

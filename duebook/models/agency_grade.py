@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import clamp, or_zero
 from duebook.functions.scoring import delay_days, payment_counts
-from duebook.models.payer_model import with_neutral_example
+from duebook.models.payer_model import with_neutral_examples
 from duebook.operators.latest import keep_greatest
 from duebook.operators.spread import lookup
 from duebook.rating.breakdowns import customer_names
@@ -89,6 +89,6 @@ def _behaviour(payments: DataFrame) -> DataFrame:
 def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
     others = examples.where(F.col("fold") != fold).dropna(subset="label")
     width = len(BEHAVIOUR) + PLACE_SLOTS
-    training = with_neutral_example(others.withColumn("weight", F.lit(1)), width, MIDDLE_GRADE)
+    training = with_neutral_examples(others.withColumn("weight", F.lit(1)), width, [MIDDLE_GRADE])
     model = LinearRegression(solver="normal", regParam=0.02).fit(training)
     return model.transform(examples.where(F.col("fold") == fold))

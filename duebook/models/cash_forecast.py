@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import clamp, or_zero, ratio
 from duebook.ledger.invoices import (
     extract_calendar,
-    extracts,
+    invoice_histories,
     is_owed,
     latest_invoices,
     through_extracts,
@@ -48,7 +48,7 @@ MODEL = PayerModel(
     ),
     fitted_type=RandomForestRegressionModel,
     damping=1.0,
-    neutral_label=0.5,
+    neutral_labels=(0.5,),
 )
 
 
@@ -64,7 +64,7 @@ def open_positions(rows: DataFrame) -> DataFrame:
     listed_next = F.col("next_row.as_of_date") == F.col("next_extract")
     due = F.col("total_due_base")
     return (
-        extracts(rows)
+        invoice_histories(rows)
         .withColumn("next_row", F.lead(F.struct("as_of_date", "total_paid_base")).over(history))
         .withColumn("outcome", F.last(typical_delay()).over(whole_history))
         .where(is_owed())

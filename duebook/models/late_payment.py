@@ -1,6 +1,7 @@
 """How likely a payment is to be late: a logistic regression on payer, term and amount."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +17,13 @@ def _features() -> list[Column]:
     return [record, record**2, record**3, size, size.isNull(), log_size("term_days", 0.1)]
 
 
-# Unlike LogisticRegression, the binomial family takes the late share of merged examples as a label.
 MODEL = PayerModel(
     name="late_payment_model",
     features=_features,
-    estimator=lambda: GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-4, tol=1e-2
-    ),
-    fitted_type=GeneralizedLinearRegressionModel,
+    estimator=lambda: LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4),
+    fitted_type=LogisticRegressionModel,
     damping=2.0,
-    neutral_label=0.5,
+    neutral_labels=(0.0, 1.0),
 )
 
 
@@ -45,4 +43,4 @@ def train(warehouse: Warehouse, judged: DataFrame) -> None:
 def score(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Add ``p_late`` from the saved model, which sees only a payment's payer, term and amount."""
     scored = MODEL.predict(warehouse, payments.withColumn("customer", F.col("customerid")))
-    return scored.select(*payments.columns, F.col("prediction").alias("p_late"))
+    return scored.select(*payments.columns, vector_to_array("probability")[1].alias("p_late"))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ class PayerModel:
     had been average. It is 0 for new and unknown customers, and so is any feature that is null.
     Every feature should take few distinct values, and the estimator must heed ``weight``.
 
-    ``neutral_label`` is added as an example without features. It is negligible beside real
-    examples, and is what the model predicts if there are none.
+    ``neutral_labels`` are added as examples without features. They are negligible beside real
+    examples, and are what the model predicts from if there are none.
     """
 
     name: str
@@ -41,7 +42,7 @@ class PayerModel:
     estimator: Callable[[], Estimator]
     fitted_type: type[Model]
     damping: float
-    neutral_label: float
+    neutral_labels: Sequence[float]
 
     def fit(self, warehouse: Warehouse, history: DataFrame, examples: DataFrame) -> None:
         """Learn and save a new version of the model.
@@ -65,7 +66,7 @@ class PayerModel:
             self._versions(warehouse).add(write)
 
     def predict(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Load the saved model and add its ``prediction`` to the rows."""
+        """Load the saved model and add its output columns to the rows."""
         path = self._versions(warehouse).current().path
         known = self._with_track_record(rows, path, own_excess=F.lit(None))
         prepared = known.withColumn("features", feature_vector(self.features()))
@@ -79,14 +80,17 @@ class PayerModel:
         return joined.withColumn("track_record", or_zero(track_record))
 
     def _merge_alike(self, examples: DataFrame) -> DataFrame:
+        """Average the labels of examples with equal features, but keep classes apart."""
+        classifies = isinstance(self.estimator(), Classifier)
+        classes = [F.col("label").alias("class")] if classifies else []
         features = {f"feature{index}": each for index, each in enumerate(self.features())}
         merged = (
             examples.withColumns(features)
-            .groupBy(*features)
+            .groupBy(*features, *classes)
             .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
             .withColumn("features", feature_vector(list(map(F.col, features))))
         )
-        return with_neutral_example(merged, len(features), self.neutral_label)
+        return with_neutral_examples(merged, len(features), self.neutral_labels)
 
     def _versions(self, warehouse: Warehouse) -> Versions:
         return Versions(warehouse.folder / self.name)
@@ -107,9 +111,9 @@ def log_size(amount: str, step: float) -> Column:
     return to_nearest(F.log1p(F.abs(F.col(amount).cast("double"))), step)
 
 
-def with_neutral_example(examples: DataFrame, width: int, label: float) -> DataFrame:
-    """Reduce examples to ``features``, ``label`` and ``weight``; add one whose features are 0."""
+def with_neutral_examples(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
+    """Reduce examples to ``features``, ``label`` and ``weight``; add some whose features are 0."""
     neutral = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.lit(float(label)), F.lit(1.0)
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.explode(F.lit([*labels])), F.lit(1.0)
     )
     return examples.select("features", "label", "weight").union(neutral)

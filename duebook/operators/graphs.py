@@ -16,17 +16,19 @@ def find_roots(links: DataFrame) -> DataFrame:
     has gone through a whole cycle and that id is the least on it.
     """
     no_root = F.lit(None).cast(links.schema["parent"].dataType)
-    # Rebalancing lets Spark split the join for a parent with very many children.
-    walks = links.hint("rebalance").select(
+    walks = links.select(
         "node",
         F.col("parent").alias("reached"),
         F.col("parent").alias("least"),
         no_root.alias("root"),
     )
+    # Rebalancing lets Spark split the join for a parent with very many children; see lookup.
+    doubled = _double_walks(walks, walks.hint("rebalance"))
     while True:
-        walks, unfinished = materialize_counting(_double_walks(walks), F.col("root").isNull())
+        walks, unfinished = materialize_counting(doubled, F.col("root").isNull())
         if not unfinished:
             return walks.select("node", "root")
+        doubled = _double_walks(walks, walks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,14 +41,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _proper_edges(edges)
     members = edges.select(F.col("one").alias("node"), F.col("other").alias("root")).limit(0)
     while remaining:
-        hooks = edges.groupBy(F.col("one").alias("node")).agg(F.min("other").alias("parent"))
-        roots = find_roots(hooks)
+        neighbours = edges.union(edges.select("other", "one")).toDF("node", "neighbour")
+        hooks = neighbours.groupBy("node").agg(F.min("neighbour").alias("parent"))
+        roots = find_roots(hooks).where(F.col("node") != F.col("root"))
         members = _relabel(members, "root", roots).unionByName(roots)
         edges, remaining = _proper_edges(_relabel(_relabel(edges, "one", roots), "other", roots))
     return members
 
 
-def _double_walks(walks: DataFrame) -> DataFrame:
+def _double_walks(walks: DataFrame, onward: DataFrame) -> DataFrame:
     unfinished = walks.where(F.col("root").isNull()).alias("walk")
     root = (
         F.when(F.col("onward.node").isNull(), F.col("walk.reached"))
@@ -54,7 +57,7 @@ def _double_walks(walks: DataFrame) -> DataFrame:
         .when(F.col("walk.least") == F.col("onward.least"), F.col("walk.least"))
     )
     doubled = unfinished.join(
-        walks.alias("onward"), F.col("walk.reached") == F.col("onward.node"), "left"
+        onward.alias("onward"), F.col("walk.reached") == F.col("onward.node"), "left"
     ).select(
         "walk.node",
         "onward.reached",

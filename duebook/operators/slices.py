@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from duebook.functions.sets import is_among
-from duebook.operators.spread import shuffle_partitions
+from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
 
-MIN_SLICE_ROWS_SETTING = "spark.duebook.minSliceRows"
-MIN_SLICE_ROWS = 20_000
 # Slices reach their partitions by hash, so several per partition even out the load.
 SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 10
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -32,7 +29,7 @@ class Cuts:
         hashed = stored.withColumn("_key_hash", F.xxhash64(*keys))
         self._placed = hashed.withColumn("_place", F.struct("_key_hash", *order))
         slice_rows = max(
-            int(stored.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+            small_group_rows(stored),
             row_count // (SLICES_PER_PARTITION * shuffle_partitions(stored)),
         )
         self._cuts = self._choose(slice_rows) if row_count > slice_rows else []
@@ -50,7 +47,7 @@ class Cuts:
 
     def _choose(self, slice_rows: int) -> list[Row]:
         """Cut each group at every n-th of its sampled rows, which leaves small groups whole."""
-        samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+        samples_per_slice = min(SAMPLES_PER_GROUP, slice_rows)
         in_order = Window.partitionBy("_key_hash").orderBy("_place")
         return (
             self._placed.sample(samples_per_slice / slice_rows, seed=0)

@@ -3,6 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A group of up to this many rows is left to a single task, whatever its share of the table.
+SMALL_GROUP_SETTING = "spark.duebook.smallGroupRows"
+SMALL_GROUP_ROWS = 20_000
+# How many sampled rows it takes to believe that a group is larger than that.
+SAMPLES_PER_GROUP = 10
 
 
 def lookup(
@@ -27,6 +34,24 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Find in a sample the non-null values of a column that have too many rows for one task.
+
+    Only the most frequent are returned, one per shuffle partition at most: any other holds less
+    than a partition's share of the rows.
+    """
+    group_rows = small_group_rows(rows)
+    samples = min(SAMPLES_PER_GROUP, group_rows)
+    sampled = rows.select(key).dropna().sample(samples / group_rows, seed=0).groupBy(key).count()
+    frequent = sampled.where(F.col("count") > samples).orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(shuffle_partitions(rows))]
+
+
+def small_group_rows(rows: DataFrame) -> int:
+    """Give the number of rows up to which a group is not worth splitting."""
+    return int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Give the number of partitions that the session has been sized for."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -39,8 +39,9 @@ def roll_up_by_geography(payments: DataFrame, customers: DataFrame) -> DataFrame
         )
         for depth, level in enumerate(("all", *PLACES))
     ]
+    homes = customers.select(F.col("customer_id").alias("customerid"), *PLACES).distinct()
     return (
-        rated_customers(rate_payers(payments), customers)
+        homes.join(rate_payers(payments), "customerid")
         .select("customerid", "sys_rating", "rating_bucket", F.inline(F.array(*levels)))
         .distinct()
         .groupBy("geo_level", *PLACES)

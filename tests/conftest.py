@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from duebook.operators.slices import MIN_SLICE_ROWS_SETTING
+from duebook.operators.spread import SMALL_GROUP_SETTING
 from duebook.session import build_session
 from duebook.sources.warehouse import Warehouse
 from tests.builders import StageBuilder, write_tables
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            MIN_SLICE_ROWS_SETTING: "1",
+            SMALL_GROUP_SETTING: "1",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.ledger import queries as ledger
-from duebook.ledger.invoices import latest_invoices
+from duebook.ledger.invoices import invoice_histories, latest_invoices, through_extracts
 from duebook.operators.ordered import count_before, with_running
-from duebook.operators.slices import MIN_SLICE_ROWS, MIN_SLICE_ROWS_SETTING, Cuts
-from duebook.operators.spread import lookup
+from duebook.operators.slices import Cuts
+from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING, hot_keys, lookup
 from duebook.rating.mart import mart_rows
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize_counting
@@ -53,6 +53,17 @@ def test_older_versions_are_dropped_before_the_shuffle(spark, sample):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
+def test_following_invoices_through_the_extracts_takes_one_shuffle(spark, sample):
+    with settings(spark, {SMALL_GROUP_SETTING: str(SMALL_GROUP_ROWS)}):
+        histories = invoice_histories(read_table(spark, sample, "raw_invoices"))
+    assert shuffles(histories.select(F.lead("state").over(through_extracts()))) == 1
+
+
+def test_a_sample_finds_the_hot_key_and_no_other(spark, hot):
+    with settings(spark, {SMALL_GROUP_SETTING: "1000"}):
+        assert hot_keys(hot, "key") == [0]
+
+
 def test_a_lookup_lets_spark_split_the_hot_key(hot):
     summary = hot.groupBy("key").count()
     plain, split = hot.join(summary, "key", "left"), lookup(hot, summary, "key")
@@ -76,7 +87,7 @@ def test_a_crowd_of_copies_is_numbered_by_many_tasks(spark):
 
 
 def test_running_values_without_a_large_group_are_a_plain_window(spark, hot):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: str(MIN_SLICE_ROWS)}):
+    with settings(spark, {SMALL_GROUP_SETTING: str(SMALL_GROUP_ROWS)}):
         numbered = with_running(hot.where("key > 0"), ["key"], ["id"], position=count_before())
     assert shuffles(numbered) == 1 and "Join" not in plan_of(numbered)
 
