@@ -38,6 +38,7 @@ _OPTIONS = {
     "within": {"default": "", "help": "list only this glob below the stage, such as '2025-*'"},
     "since": {"type": date.fromisoformat, "help": "serve only requests from this day on"},
     "before": {"type": date.fromisoformat, "help": "serve only requests before this day"},
+    "keep": {"type": int, "default": 1, "help": "earlier versions to spare for running readers"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "view": {"help": "catalog view to point at the new mart"},
     "output": {"help": "new folder for the result; without a destination, some rows are shown"},
@@ -97,6 +98,12 @@ def audit(spark: SparkSession, args: Arguments) -> None:
     print(f"{AuditLog(Warehouse(spark, args.target)).serve(requests, runs)} audit rows appended")
 
 
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of old table versions, which you may delete."""
+    for version in Warehouse(spark, args.target).superseded(args.keep):
+        print(version.path)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Land staged files as a stream."""
     run_landing(Warehouse(spark, args.target), args.stage, args.feeds, every=args.every)
@@ -135,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_command(status, "target", "feeds")
     add_command(rate_files, "stage", "source", "target", "view")
     add_command(audit, "source", "target", "since", "before")
+    add_command(superseded, "target", "keep")
     add_command(watch, "stage", "target", "feeds", "every")
     streams = add_command(stream).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, start in STREAMS.items():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import ascii_lower
 from duebook.ledger.invoices import (
+    RECENCY,
     VERSION_KEY,
     extract_calendar,
     invoice_histories,
@@ -37,7 +38,7 @@ def field_changes(rows: DataFrame) -> DataFrame:
     versions = with_running(
         rows.select(*VERSION_KEY, *WATCHED_FIELDS),
         ["record_number"],
-        ["as_of_date", "when_modified"],
+        RECENCY,
         before=row_before(*WATCHED_FIELDS),
     )
 

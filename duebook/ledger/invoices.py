@@ -19,8 +19,10 @@ PAID = "Paid"
 WRITTEN_OFF = "Written Off"
 REVERSED = "Reversed"
 
+# Of an invoice's rows, the greatest in these columns is the newest.
+RECENCY = ("as_of_date", "when_modified")
 # Rows that agree in these columns are copies of one another.
-VERSION_KEY = ("record_number", "as_of_date", "when_modified")
+VERSION_KEY = ("record_number", *RECENCY)
 
 
 def distinct_versions(rows: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def latest_extract(rows: DataFrame) -> DataFrame:
 
 def latest_invoices(rows: DataFrame) -> DataFrame:
     """Keep each invoice's last correction in the newest extract that lists it."""
-    return keep_greatest(rows, ["record_number"], ["as_of_date", "when_modified"])
+    return keep_greatest(rows, ["record_number"], RECENCY)
 
 
 def paid_invoices(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The keys of a load of up to this many rows are broadcast: under 100 MB for 64-bit ids.
+SMALL_LOAD_ROWS = 2_000_000
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by the ``order`` columns, nulls counting as least.
@@ -15,3 +18,23 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
     ranked = rows.withColumn("_place", F.row_number().over(best_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def upsert(
+    stored: DataFrame,
+    load: DataFrame,
+    key: str,
+    order: Sequence[str],
+    small_load_rows: int = SMALL_LOAD_ROWS,
+) -> DataFrame:
+    """Merge a load into a table of one row per non-null key; the greatest row by ``order`` wins.
+
+    The load is counted first, so it should be a scan. With a small one, the stored rows that it
+    doesn't touch pass through without a shuffle. A large one is shuffled together with the table.
+    """
+    if load.count() > small_load_rows:
+        return keep_greatest(stored.unionByName(load), [key], order)
+    touched = F.broadcast(load.select(key))
+    rivals = stored.join(touched, key, "left_semi").unionByName(load)
+    merged = stored.join(touched, key, "left_anti").unionByName(keep_greatest(rivals, [key], order))
+    return merged.select(*stored.columns)

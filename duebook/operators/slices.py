@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from duebook.functions.sets import is_among
 from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
@@ -27,7 +26,10 @@ class Cuts:
     ) -> None:
         self._columns = stored.columns
         hashed = stored.withColumn("_key_hash", F.xxhash64(*keys))
-        self._placed = hashed.withColumn("_place", F.struct("_key_hash", *order))
+        self._place_type = hashed.select("_key_hash", *order).schema.simpleString()
+        # Casting once to the type of the cuts spares a cast in every comparison.
+        place = F.struct("_key_hash", *order).cast(self._place_type)
+        self._placed = hashed.withColumn("_place", place)
         slice_rows = max(
             small_group_rows(stored),
             row_count // (SLICES_PER_PARTITION * shuffle_partitions(stored)),
@@ -75,5 +77,4 @@ class Cuts:
     def _constant(self, cuts: Sequence[Row]) -> Column:
         """As JSON, cuts become one array constant however many they are, whatever their types."""
         text = f"[{','.join(cut['place'] for cut in cuts)}]"
-        data_type = ArrayType(self._placed.schema["_place"].dataType)
-        return F.from_json(F.lit(text), data_type, _EXACT_TIMES)
+        return F.from_json(F.lit(text), f"array<{self._place_type}>", _EXACT_TIMES)

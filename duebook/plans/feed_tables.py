@@ -9,6 +9,7 @@ and its record of progress are one and the same rename.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.sets import is_among
 from duebook.sources.feeds import Feed, resolve_feed
 from duebook.sources.warehouse import LOAD_ID, Warehouse
 
@@ -48,5 +49,5 @@ class FeedTables:
 
     def quarantined_lines(self) -> DataFrame:
         """Read the malformed lines of completed loads; a load that broke off doesn't count."""
-        completed = F.col(LOAD_ID).isin(self.landing.loads())
+        completed = is_among(LOAD_ID, self.landing.loads())
         return self.quarantine.read_with_load_id().where(completed).drop(LOAD_ID)

@@ -121,24 +121,24 @@ def ingest_report(warehouse: Warehouse, feeds: Sequence[Feed | str] = FEEDS) ->
         .groupBy("feed_type", "landed_through")
         .agg(F.count("*").alias("load_rows"))
     )
-    # A feed's history has one row per scheduled run, however much data the runs load.
-    in_order = Window.partitionBy("feed_type").orderBy("run_id")
-    made_the_load = F.col("landed_through") > F.lag("landed_through", default=0).over(in_order)
+    # A feed has one run and one load per schedule at most, however much data they hold.
+    of_feed = Window.partitionBy("feed_type")
+    rows_so_far = or_zero(F.sum("load_rows").over(of_feed.orderBy("landed_through")))
     return (
         run_history(warehouse)
         .read()
         .where(F.col("feed_type").isin([feed.feed_type for feed in chosen]))
-        .withColumn("job_run_id", job_run_id())
+        .unionByName(load_sizes, allowMissingColumns=True)
+        .withColumns({"table_rows": rows_so_far, "job_run_id": job_run_id()})
+        .dropna(subset="run_id")
         .join(AuditLog(warehouse).read(), ["job_run_id", "job_name"], "left")
-        .join(load_sizes, ["feed_type", "landed_through"], "left")
-        .withColumn("load_rows", F.when(made_the_load, F.col("load_rows")))
         .select(
             "feed_type",
-            F.row_number().over(in_order).alias("run_no"),
+            F.row_number().over(of_feed.orderBy("run_id")).alias("run_no"),
             "dest_table",
             "files_listed",
             "rows_loaded",
-            or_zero(F.sum("load_rows").over(in_order)).alias("table_rows"),
+            "table_rows",
             "status",
             "message",
             "description",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.json_values import is_object, layout_of
-from duebook.ledger.invoices import latest_invoices
-from duebook.operators.latest import keep_greatest
+from duebook.ledger.invoices import RECENCY, latest_invoices
+from duebook.operators.latest import keep_greatest, upsert
 from duebook.schemas import CUSTOMER_MASTER, PAYMENT_MASTER, RAW_INVOICES
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED, Feed
 from duebook.sources.records import line_items, parse_lines, with_fields
@@ -22,6 +22,8 @@ REJECTED = {"source_file": "string", "reason": "string", "payload": "string"}
 CUSTOMER_VALUES = [name for name in CUSTOMER_MASTER if name != "customer_id"]
 CUSTOMER_PRECEDENCE = ["when_modified", *CUSTOMER_VALUES]
 PAYMENT_VALUES = [name for name in PAYMENT_MASTER if name not in ("payment_id", "entered_at")]
+# As text, the origin "master" is greater than "feed".
+PAYMENT_PRECEDENCE = ["entered_at", "origin", *PAYMENT_VALUES]
 
 
 def current_customers(versions: DataFrame) -> DataFrame:
@@ -77,20 +79,17 @@ class PaymentMaster:
         self.quarantine = warehouse.log("payment_master_quarantine", REJECTED)
 
     def start_from(self, payments: DataFrame) -> None:
-        """Copy existing payments in, unless the table has been written before."""
-        self.table.replace(payments.withColumn("origin", F.lit("master")), version=1)
+        """Copy in the latest entry of each payment, unless the table has been written before."""
+        own = payments.withColumn("origin", F.lit("master"))
+        self.table.replace(keep_greatest(own, ["payment_id"], PAYMENT_PRECEDENCE), version=1)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Keep each payment's latest entry, the master's own on a tie; return the table."""
         with scratch_scope():
             records = _admit(lines, PAYMENT_FEED, self.quarantine)
-            versions = (
-                self.table.read()
-                .unionByName(records.withColumn("origin", F.lit("feed")))
-                .withColumn("from_master", F.col("origin") == "master")
-            )
-            precedence = ["entered_at", "from_master", *PAYMENT_VALUES]
-            return self.table.replace(keep_greatest(versions, ["payment_id"], precedence))
+            load = records.withColumn("origin", F.lit("feed"))
+            merged = upsert(self.table.read(), load, "payment_id", PAYMENT_PRECEDENCE)
+            return self.table.replace(merged)
 
 
 class CurrentInvoices:
@@ -101,8 +100,10 @@ class CurrentInvoices:
 
     def merge(self, load: DataFrame) -> DataFrame:
         """Upsert extract rows by record number and return the table; older rows never win."""
-        versions = self.table.read().unionByName(load.select(*RAW_INVOICES))
-        return self.table.replace(latest_invoices(versions))
+        load = load.select(*RAW_INVOICES)
+        if not self.table.version():
+            return self.table.replace(latest_invoices(load))
+        return self.table.replace(upsert(self.table.read(), load, "record_number", RECENCY))
 
 
 def _admit(lines: DataFrame, feed: Feed, quarantine: AppendTable) -> DataFrame:

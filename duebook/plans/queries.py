@@ -102,18 +102,18 @@ def merge_current_invoices(
     source: str,
     *,
     target: str | None = None,
-    urgent_from: date = date(2024, 1, 1),
-    urgent_through: date = date(2024, 6, 30),
+    first_from: date = date(2024, 1, 1),
+    first_through: date = date(2024, 6, 30),
 ) -> DataFrame:
     """Build the current state of every invoice from the month-end extracts.
 
-    The urgent period is merged first, so that it can be used while the rest is backfilled.
+    The extracts of one period are merged first, and can be used while the rest is backfilled.
     """
     rows = read_table(spark, source, "raw_invoices")
     current = CurrentInvoices(Warehouse(spark, target))
-    urgent = F.col("as_of_date").between(urgent_from, urgent_through)
-    current.merge(rows.where(urgent))
-    return current.merge(rows.where(~urgent))
+    comes_first = F.col("as_of_date").between(first_from, first_through)
+    current.merge(rows.where(comes_first))
+    return current.merge(rows.where(~comes_first))
 
 
 def customer_history(

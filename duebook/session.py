@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These can't be changed once the session has started.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and graph passes repeat their plans, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -20,7 +28,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and the cluster's own win over the recommended ones."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark

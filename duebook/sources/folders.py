@@ -3,6 +3,7 @@
 import logging
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
@@ -14,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -29,22 +30,34 @@ class Folder:
 
     def child_names(self) -> list[str]:
         """List what lies directly in the folder; a missing folder holds nothing."""
-        if not self.exists():
+        children = self._system.listStatus(self._location) if self.exists() else []
+        if not len(children):
             return []
-        return [child.getPath().getName() for child in self._system.listStatus(self._location)]
+        # Printed in the JVM as "{path,path}", the paths come over in one call, not several each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        printed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{printed[1:-1]}".split(f",{parent}/")[1:]
 
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
     def rename_to(self, target: "Folder") -> None:
         """Move the folder in one step to a path that is still free."""
+        taken = FileExistsError(f"{target.path} exists already; is another writer running?")
         if target.exists():
-            raise FileExistsError(f"{target.path} exists already; is another writer running?")
+            raise taken
         self._system.mkdirs(target._location.getParent())
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
+        # If the target appeared in the meantime, Hadoop has moved this folder into it.
+        if (target / self._location.getName()).exists():
+            raise taken
         logger.info("Stored %s", target.path)
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
 
 class OwnFolder(Folder):
     """A folder under a fresh random name: the only kind that this library ever removes."""

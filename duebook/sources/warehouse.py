@@ -117,6 +117,11 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         return self.folder / f"{VERSION}={version}"
 
+    def superseded(self, keep: int) -> list[Folder]:
+        """List the versions older than the current one and the ``keep`` before it."""
+        older = _numbers(self.folder, VERSION)[: -1 - max(keep, 0)]
+        return [self.folder / f"{VERSION}={version}" for version in older]
+
     def add(self, write: Callable[[str], object], version: int | None = None) -> Folder:
         """Have ``write`` fill a path, and make that the next version if it succeeds.
 
@@ -186,6 +191,11 @@ class Warehouse:
         """Replace the named table and return its stored rows."""
         return self.snapshot(name).replace(rows)
 
+    def superseded(self, keep: int) -> list[Folder]:
+        """List the old versions of all tables and models, which no job will read again."""
+        tables = (Versions(self.folder / name) for name in sorted(self.folder.child_names()))
+        return [version for table in tables for version in table.superseded(keep)]
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

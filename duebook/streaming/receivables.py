@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.ledger.invoices import is_open
+from duebook.ledger.invoices import RECENCY, is_open
 from duebook.operators.latest import keep_greatest
 from duebook.schemas import MONEY_TOTAL, RAW_INVOICES, subset
 from duebook.sources.warehouse import SnapshotTable, Warehouse
@@ -40,7 +40,7 @@ def start_open_balances(
     )
     newest = (
         invoice_rows.groupBy("record_number")
-        .agg(F.max(F.struct("as_of_date", "when_modified", *POSITION)).alias("newest"))
+        .agg(F.max(F.struct(*RECENCY, *POSITION)).alias("newest"))
         .select("record_number", *(f"newest.{name}" for name in POSITION))
     )
 

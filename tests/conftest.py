@@ -16,11 +16,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which must not affect any result.
 
     Partitions are not merged and slices are tiny, so that even a few rows span several tasks.
+    As on a cluster, a failed task is tried again.
     """
     session = build_session(
         "duebook-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -182,6 +182,16 @@ def test_a_crash_just_before_the_commit_repeats_nothing(warehouse, stage, monkey
     assert FeedTables(warehouse, AR_FEED).quarantined_lines().count() == 1
 
 
+def test_rows_of_a_run_that_died_before_its_audit_still_count(warehouse, stage, monkeypatch):
+    stage.upload("ar_details_1.json", "1")
+    with monkeypatch.context() as patch:
+        patch.setattr("duebook.plans.ingest._record_and_audit", lambda *_: None)
+        ingest(warehouse, stage)
+    stage.upload("ar_details_2.json", "2")
+    ingest(warehouse, stage)
+    assert rows_of(ingest_report(warehouse), "rows_loaded", "table_rows") == [(1, 2)]
+
+
 def test_one_failing_feed_does_not_stop_the_others(warehouse, stage):
     stage.upload("ar_details_1.json", "{broken")
     stage.upload("customer_details_1.json", {})

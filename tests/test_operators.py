@@ -11,6 +11,7 @@ from duebook.operators import ordered
 from duebook.operators.asof import as_of_join
 from duebook.operators.fuzzy import similar_texts
 from duebook.operators.graphs import connected_components, find_roots
+from duebook.operators.latest import upsert
 from duebook.operators.ranks import values_at_ranks
 from duebook.sources.tables import literal_table
 from tests.compare import rows_of
@@ -98,6 +99,15 @@ def test_pairing_in_order_uses_each_row_once(spark):
     assert rows_of(pairs, "left.place", "right.place") == sorted(expected)
 
 
+@pytest.mark.parametrize("small_load_rows", [0, 1000])
+def test_upsert_keeps_the_greatest_row_whatever_the_size_of_the_load(spark, small_load_rows):
+    stored = [(key, 90, key) for key in range(-5, 9)]
+    load = [row for row in skewed_rows(100) if row[0] is not None and row[1] != 90] * 2
+    sides = (table(spark, "key place value", rows) for rows in (stored, load))
+    expected = [(key, *group[-1]) for key, group in groups_in_order(stored + load).items()]
+    assert rows_of(upsert(*sides, "key", ["place"], small_load_rows)) == sorted(expected)
+
+
 def test_values_at_ranks(spark):
     rows = skewed_rows(400)
     result = values_at_ranks(

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
+from duebook.sources.folders import Folder
 from duebook.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.builders import failing
 from tests.compare import rows_of
@@ -13,6 +15,13 @@ from tests.compare import rows_of
 IDS = {"id": "bigint"}
 
 
+def test_a_folder_lists_its_children_whatever_their_names(spark, tmp_path):
+    names = ["a,b", "load_id=1", "{é 100%}"]
+    for name in names:
+        (tmp_path / "x, y" / name).mkdir(parents=True)
+    assert sorted(Folder(spark, str(tmp_path / "x, y")).child_names()) == names
+
+
 def test_appends_accumulate_and_are_counted(spark, warehouse):
     log = warehouse.log("numbers", IDS)
     assert rows_of(log.read()) == []
@@ -47,6 +56,27 @@ def test_failed_append_is_raised_and_leaves_nothing(spark, warehouse):
     assert (log.loads(), rows_of(log.read())) == ([1], [(0,)])
 
 
+def test_a_task_that_dies_halfway_and_is_retried_counts_and_writes_its_rows_once(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    log = warehouse.log("numbers", IDS)
+    assert log.append(spark.range(100, numPartitions=2).mapInArrow(die_once, "id bigint")) == 100
+    assert rows_of(log.read()) == [(number,) for number in range(100)]
+
+
+def test_the_loser_of_a_race_between_writers_is_told(spark, warehouse, monkeypatch):
+    log = warehouse.log("numbers", IDS)
+    log.append(spark.range(1), load_id=1)
+    exists = Folder.exists
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
+        patch.setattr(Folder, "exists", lambda it: not it.path.endswith("=1") and exists(it))
+        log.append(spark.range(5), load_id=1)
+    assert rows_of(log.read()) == [(0,)]
+
+
 def test_a_snapshot_can_be_replaced_from_itself_while_it_is_read(spark, warehouse):
     table = warehouse.snapshot("numbers")
     first = table.replace(spark.range(2))
@@ -61,6 +91,14 @@ def test_versions_are_ordered_as_numbers(spark, warehouse):
     assert table.read().count() == 10
 
 
+def test_only_old_versions_count_as_superseded(spark, warehouse):
+    for _ in range(3):
+        warehouse.publish("numbers", spark.range(1))
+        warehouse.log("log", IDS).append(spark.range(1))
+    names = {keep: [Path(it.path).name for it in warehouse.superseded(keep)] for keep in (0, 1, 5)}
+    assert names == {0: ["version=1", "version=2"], 1: ["version=1"], 5: []}
+
+
 def test_an_unwritten_snapshot_is_empty_only_if_its_columns_are_known(warehouse):
     assert rows_of(warehouse.snapshot("numbers", IDS).read()) == []
     with pytest.raises(FileNotFoundError):
