@@ -97,7 +97,7 @@ def _observed_moves(rows: DataFrame) -> DataFrame:
 
 
 def _surely_in(state: Column) -> Column:
-    return F.array(*((state == each).cast("double") for each in STATES))
+    return F.transform(F.lit(list(STATES)), lambda each: (each == state).cast("double"))
 
 
 def _one_month_later(chances: Column, transitions: Column) -> Column:
