@@ -12,7 +12,6 @@ from duebook.functions.scoring import (
     payment_counts,
     summed_payment_counts,
 )
-from duebook.operators.spread import lookup
 from duebook.rating.mart import PLACES, rated_customers
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize

@@ -53,7 +53,8 @@ def cluster_by_name(customers: DataFrame, payments: DataFrame) -> DataFrame:
     names = materialize(
         spellings.dropna(subset="customer_id")
         .distinct()
-        .select(F.col("customer_id").alias("node"), plain_name(F.col("customer_name")).alias("name"))
+        .select("customer_id", plain_name(F.col("customer_name")))
+        .toDF("node", "name")
     )
     named = names.where(F.col("name") != "")
     shared = (

@@ -127,7 +127,7 @@ class Stage:
 
 
 def read_stage_files(spark: SparkSession, source: str, stage: str | None = None) -> DataFrame:
-    """Read the files of the folder ``stage`` or, without one, the source's ``stage_files`` table."""
+    """Read the files of the folder ``stage`` or else the source's ``stage_files`` table."""
     if stage:
         return Stage(spark, stage).files()
     files = read_table(spark, source, "stage_files")

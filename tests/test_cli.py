@@ -1,5 +1,7 @@
 """The command line runs the jobs and reports failure in its exit status."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -21,6 +23,11 @@ def test_every_query_can_be_chosen():
         assert parser.parse_args(["query", name, "--source", "tables"]).name == name
 
 
+def test_the_readme_lists_every_query_and_stream():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*QUERIES, *STREAMS] if f"| `{name}` |" not in readme] == []
+
+
 def test_a_query_takes_its_options_and_writes_its_result(spark, sample, tmp_path):
     output = str(tmp_path / "worst")
     options = ["--source", sample, "--top", "2", "--output", output]

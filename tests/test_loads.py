@@ -96,7 +96,8 @@ def test_a_bad_row_rejects_its_batch_and_no_other(spark, warehouse):
         (3, 1, "cell_count"),
         (4, 1, "cell_count"),
     ]
-    assert rows_of(raw_invoice_table(warehouse).read(), "record_number", "description") == [(1, " ")]
+    inserted = raw_invoice_table(warehouse).read()
+    assert rows_of(inserted, "record_number", "description") == [(1, " ")]
 
 
 def test_preprocessing_can_repair_a_batch(spark, warehouse):

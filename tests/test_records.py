@@ -57,10 +57,10 @@ def lines(spark, texts):
     return literal_table(spark, {"case": "string", "line": "string"}, rows).repartition(2)
 
 
-@pytest.mark.parametrize("judge", [check_lines, parse_lines])
-def test_a_line_must_be_exactly_one_json_value(spark, judge):
-    judged = judge(lines(spark, {text: text for text in VALID + MALFORMED}))
-    assert dict(rows_of(judged, "line", "valid")) == {t: t in VALID for t in VALID + MALFORMED}
+@pytest.mark.parametrize("check", [check_lines, parse_lines])
+def test_a_line_must_be_exactly_one_json_value(spark, check):
+    checked = check(lines(spark, {text: text for text in VALID + MALFORMED}))
+    assert dict(rows_of(checked, "line", "valid")) == {t: t in VALID for t in VALID + MALFORMED}
 
 
 @pytest.mark.parametrize("data_type", READINGS)

@@ -30,7 +30,8 @@ def random_value(random, depth):
     kind = random.random() + depth * 0.4
     if kind < 0.6:
         names = random.choices([*FIELDS, "S", "", "a.b"], k=random.randrange(8))
-        return "{" + ",".join(f'"{name}": {random_value(random, depth + 2)}' for name in names) + "}"
+        members = (f'"{name}": {random_value(random, depth + 2)}' for name in names)
+        return "{" + ",".join(members) + "}"
     if kind < 0.9:
         return f"[{','.join(random_value(random, depth + 1) for _ in range(random.randrange(4)))}]"
     return random.choice(SCALARS)
@@ -81,7 +82,8 @@ def texts():
 
 @pytest.fixture
 def lines(spark, texts):
-    return literal_table(spark, {"line": "string"}, [{"line": text} for text in texts]).repartition(4)
+    rows = [{"line": text} for text in texts]
+    return literal_table(spark, {"line": "string"}, rows).repartition(4)
 
 
 def test_the_same_lines_are_valid(lines, texts):
