@@ -16,8 +16,9 @@ from duebook.operators.ordered import (
     sum_before,
     with_running,
 )
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.schemas import MONEY
+from duebook.sources.scratch import materialize
 
 ACCOUNT = ("customer_id", "base_currency")
 
@@ -30,7 +31,7 @@ def offset_credits(rows: DataFrame) -> DataFrame:
     two are never joined into pairs. Undated items come first.
     """
     due, end, is_credit = F.col("total_due_base"), F.col("end"), F.col("is_credit")
-    items = (
+    items = materialize(
         latest_extract(rows)
         .where(is_open())
         .select(*ACCOUNT, "due_date", "record_number", (due < 0).alias("is_credit"), due)

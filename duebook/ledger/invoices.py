@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.sets import is_among
 from duebook.operators.latest import keep_greatest
-from duebook.operators.spread import hot_keys
+from duebook.operators.salting import hot_keys
 
 # The states of an invoice.
 POSTED = "Posted"
@@ -41,7 +41,8 @@ def invoice_histories(rows: DataFrame) -> DataFrame:
     Gathering an invoice's rows before resolving them saves that second shuffle. Only the invoices
     with very many corrections or copies are resolved beforehand.
     """
-    is_hot = is_among("record_number", hot_keys(rows, "record_number"))
+    hot = hot_keys(rows, "record_number")["record_number"].drop_null()
+    is_hot = is_among("record_number", hot.to_pylist())
     thinned = rows.where(~is_hot).unionByName(extracts(rows.where(is_hot)))
     return extracts(thinned.repartition("record_number"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
 from duebook.ledger.invoices import PAID, PARTIALLY_PAID, POSTED, VERSION_KEY, distinct_versions
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.schemas import RAW_INVOICES
 from duebook.sources.warehouse import SnapshotTable, Warehouse, split_draft
 

@@ -11,8 +11,7 @@ from duebook.functions.money import clamp, or_zero
 from duebook.functions.scoring import delay_days, payment_counts
 from duebook.models.payer_model import with_neutral_examples
 from duebook.operators.latest import keep_greatest
-from duebook.operators.spread import lookup
-from duebook.rating.breakdowns import customer_names
+from duebook.operators.salting import lookup
 from duebook.session import run_side_by_side
 from duebook.sources.scratch import materialize
 
@@ -68,8 +67,8 @@ def known_grades(customers: DataFrame, agency: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("rated_on", number.alias("number"))).alias("latest"))
     )
     return (
-        lookup(customer_names(customers), latest_per_name, "customer_name", "inner")
-        .groupBy(F.col("customerid").alias("customer_id"))
+        lookup(customers, latest_per_name, "customer_name", "inner")
+        .groupBy("customer_id")
         .agg(F.max("latest")["number"].alias("known_grade"))
     )
 

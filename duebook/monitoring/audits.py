@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.asof import as_of_join
 from duebook.operators.ordered import with_trailing
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.plans.audit import naming_a_job
 
 ROW_COUNT = r"load - (\d{1,15})rows"
@@ -19,23 +19,21 @@ def replay_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     history = naming_a_job(
         runs.select(F.col("job_name").alias("dag_id"), "logical_date", "run_id", "state")
     )
+    jobs = history.select("dag_id", F.lit(True).alias("is_known")).distinct()
     answered = as_of_join(
-        requests.select("request_id", "dag_id", "requested_at"),
+        lookup(requests.select("request_id", "dag_id", "requested_at"), jobs, "dag_id"),
         history,
         "dag_id",
         row_time="requested_at",
         event_time="logical_date",
     )
-    jobs = history.select("dag_id", F.lit(True).alias("is_known")).distinct()
     outcome = (
         F.when(F.col("dag_id").isNull() | (F.col("dag_id") == ""), "no_job_id")
         .when(F.col("is_known").isNull(), "unknown_job")
         .when(F.col("run_id").isNull(), "no_run_yet")
         .otherwise("served")
     )
-    return lookup(answered, jobs, "dag_id").select(
-        "request_id", "dag_id", outcome.alias("outcome"), "run_id", "state"
-    )
+    return answered.select("request_id", "dag_id", outcome.alias("outcome"), "run_id", "state")
 
 
 def volume_alerts(requests: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from duebook.functions.json_values import json_type, layout_of
 from duebook.functions.run_states import SUCCESS
 from duebook.functions.text import ascii_lower, is_blank, matches_whole
 from duebook.operators.asof import as_of_join
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.schemas import ddl
 from duebook.sources.feeds import FEEDS, Feed, any_of, route_to_feeds
 from duebook.sources.records import (

@@ -22,7 +22,8 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.col("parent").alias("least"),
         no_root.alias("root"),
     )
-    # Rebalancing lets Spark split the join for a parent with very many children; see lookup.
+    # Spark splits the join for a parent with very many children only if both sides are shuffled
+    # for it. Links that were just grouped by node would not be, unless they are rebalanced.
     doubled = _double_walks(walks, walks.hint("rebalance"))
     while True:
         walks, unfinished = materialize_counting(doubled, F.col("root").isNull())

@@ -1,9 +1,6 @@
 """Keeping work spread over the cluster."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A group of up to this many rows is left to a single task, whatever its share of the table.
 SMALL_GROUP_SETTING = "spark.duebook.smallGroupRows"
@@ -12,18 +9,6 @@ SMALL_GROUP_ROWS = 20_000
 SAMPLES_PER_GROUP = 10
 
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows, of which one key may hold a large share, to a summary computed per key.
-
-    Spark splits a hot key only if both sides of the join come straight from a shuffle, and a
-    fresh aggregate doesn't: it is already partitioned by the key. Rebalancing the summary
-    restores the split. It also reveals the summary's true size, so that a small one is broadcast.
-    """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
-
-
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan of few splits before costly work on each row.
 
@@ -34,19 +19,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Find in a sample the non-null values of a column that have too many rows for one task.
-
-    Only the most frequent are returned, one per shuffle partition at most: any other holds less
-    than a partition's share of the rows.
-    """
-    group_rows = small_group_rows(rows)
-    samples = min(SAMPLES_PER_GROUP, group_rows)
-    sampled = rows.select(key).dropna().sample(samples / group_rows, seed=0).groupBy(key).count()
-    frequent = sampled.where(F.col("count") > samples).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(shuffle_partitions(rows))]
-
-
 def small_group_rows(rows: DataFrame) -> int:
     """Give the number of rows up to which a group is not worth splitting."""
     return int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))

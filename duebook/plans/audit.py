@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.run_states import status_message
 from duebook.operators.latest import keep_greatest
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "pipeline_audit"

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import matches_whole
-from duebook.operators.spread import lookup
 from duebook.plans.feed_tables import MANIFEST, FeedTables
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
@@ -99,7 +98,7 @@ def update_record_manifest(
         .withColumn("isflattened", F.lit(False))
     )
     listed = table.read().select("filename").distinct()
-    return table.append(lookup(entries, listed, "filename", "left_anti"))
+    return table.append(entries.join(listed, "filename", "left_anti"))
 
 
 def _has_content() -> Column:

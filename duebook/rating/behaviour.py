@@ -7,7 +7,7 @@ from duebook.functions.money import or_zero, ratio
 from duebook.functions.scoring import is_late
 from duebook.operators.ordered import count_before, sum_after, sum_all, sum_before, with_running
 from duebook.operators.ranks import values_at_ranks
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 
 # Tukey's "far out" fences lie this many interquartile ranges beyond the quartiles.
 FENCE_SPREADS = 3

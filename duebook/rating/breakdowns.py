@@ -12,17 +12,12 @@ from duebook.functions.scoring import (
     payment_counts,
     summed_payment_counts,
 )
-from duebook.rating.mart import PLACES, rated_customers
+from duebook.operators.salting import lookup
+from duebook.rating.mart import PLACES
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize
 
 
-def customer_names(customers: DataFrame) -> DataFrame:
-    """List the distinct, non-null pairs of ``customerid`` and ``customer_name``."""
-    pairs = customers.select(F.col("customer_id").alias("customerid"), "customer_name")
-    return pairs.dropna().distinct()
-
-
 def roll_up_by_geography(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Count customers by bucket per country, sub-region, region and overall.
 
@@ -52,10 +47,10 @@ def compare_with_agency(payments: DataFrame, customers: DataFrame, agency: DataF
     """Count the holders of each agency grade by bucket; a customer counts once per grade."""
     grades = agency.select("customer_name", F.col("rating").alias("global_rating")).distinct()
     return (
-        rated_customers(rate_payers(payments), customers)
-        .join(grades, "customer_name")
-        .select("global_rating", "customerid", "sys_rating", "rating_bucket")
+        lookup(customers, grades, "customer_name", "inner")
+        .select("global_rating", F.col("customer_id").alias("customerid"))
         .distinct()
+        .join(rate_payers(payments), "customerid")
         .groupBy("global_rating")
         .agg(*_bucket_counts())
     )
@@ -89,11 +84,12 @@ def lateness_by_grade(payments: DataFrame, customers: DataFrame, agency: DataFra
     Payments and grades are both reduced to one row per day before they meet, so a timeline is
     never longer than the calendar, however many payments or namesakes it stands for.
     """
-    timeline_of_customer, timeline_names = _grade_timelines(customer_names(customers))
+    names = customers.select(F.col("customer_id").alias("customerid"), "customer_name")
+    timeline_of_customer, timeline_names = _grade_timelines(names.dropna().distinct())
     daily = (
         payments.dropna(subset="payment_date")
         .select("customerid", F.col("payment_date").alias("day"), "inv_age", "term_days")
-        .join(timeline_of_customer, "customerid", "left")
+        .transform(lookup, timeline_of_customer, "customerid")
         .groupBy("timeline", "day")
         .agg(
             *payment_counts(),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 
 
 def check_join_keys(payments: DataFrame, customers: DataFrame, agency: DataFrame) -> DataFrame:
@@ -28,14 +28,9 @@ def explain_coverage(payments: DataFrame, customers: DataFrame, agency: DataFram
     """Tell for each payer how many mart rows it gets, why, and how much money it has paid."""
     grades_per_name = agency.groupBy("customer_name").agg(F.count("*").alias("grades"))
     rows_per_customer = (
-        customers.groupBy(F.col("customer_id").alias("customerid"), "customer_name")
-        .agg(F.count("*").alias("rows"))
-        .transform(lookup, grades_per_name, "customer_name")
-        .groupBy("customerid")
-        .agg(
-            F.sum("rows").alias("customer_rows"),
-            F.sum(F.col("rows") * F.col("grades")).alias("mart_rows"),
-        )
+        lookup(customers, grades_per_name, "customer_name")
+        .groupBy(F.col("customer_id").alias("customerid"))
+        .agg(F.count("*").alias("customer_rows"), F.sum("grades").alias("mart_rows"))
     )
     outcome = (
         F.when(F.col("customerid").isNull(), "no_id")

@@ -8,7 +8,7 @@ from duebook.functions.scoring import on_time_score, summed_payment_counts
 from duebook.functions.text import plain_name
 from duebook.operators.fuzzy import similar_texts
 from duebook.operators.graphs import connected_components, find_roots
-from duebook.operators.spread import lookup
+from duebook.operators.salting import lookup
 from duebook.rating.scores import count_per_payer
 from duebook.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def rate_groups(customers: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("parent").alias("parent"))
     )
-    members = _label_members(ids, find_roots(links), "group_id")
+    members = materialize(_label_members(ids, find_roots(links), "group_id"))
     counts = count_per_payer(payments).withColumnRenamed("customerid", "customer_id")
     groups = (
         members.join(counts, "customer_id", "left")
@@ -63,12 +63,10 @@ def cluster_by_name(customers: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("other") < F.col("greatest"))
     )
     edges = lookup(named, shared, "name", "inner").select(F.col("node").alias("one"), "other")
-    roots = connected_components(edges)
-    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
-    members = _label_members(names.select("node").distinct(), roots, "cluster_id")
-    return lookup(members, sizes, "cluster_id").select(
-        "customer_id", "cluster_id", (or_zero("others") + 1).alias("cluster_size")
-    )
+    ids = names.select("node").distinct()
+    members = materialize(_label_members(ids, connected_components(edges), "cluster_id"))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup(members, sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 def propose_agency_names(customers: DataFrame, agency: DataFrame) -> DataFrame:

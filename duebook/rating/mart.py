@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.spread import lookup
+from duebook.operators.salting import hot_keys, join_many_to_many, lookup
 from duebook.rating.scores import rate_payers
 from duebook.sources.warehouse import SnapshotTable, Warehouse
 
@@ -25,12 +25,9 @@ def mart_rows(ratings: DataFrame, customers: DataFrame, agency: DataFrame) -> Da
     business, so it is left to Spark to broadcast them only while they are small.
     """
     grades = agency.select("customer_name", F.col("rating").alias("global_rating"))
-    return (
-        rated_customers(ratings, customers)
-        .join(grades, "customer_name")
-        .select(
-            "customerid", "customer_name", *PLACES, "sys_rating", "global_rating", "rating_bucket"
-        )
+    rated, common_names = rated_customers(ratings, customers), hot_keys(customers, "customer_name")
+    return join_many_to_many(rated, grades, "customer_name", common_names).select(
+        "customerid", "customer_name", *PLACES, "sys_rating", "global_rating", "rating_bucket"
     )
 
 

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 
 from tests.builders import settings
 
-# Shrinks the sizes at which Spark stops broadcasting and starts splitting hot join keys.
+# No table is small enough to be broadcast, and Spark itself does nothing about hot keys.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 

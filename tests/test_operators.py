@@ -13,6 +13,7 @@ from duebook.operators.fuzzy import similar_texts
 from duebook.operators.graphs import connected_components, find_roots
 from duebook.operators.latest import upsert
 from duebook.operators.ranks import values_at_ranks
+from duebook.operators.salting import hot_keys, join_many_to_many, lookup
 from duebook.sources.tables import literal_table
 from tests.compare import rows_of
 
@@ -108,6 +109,20 @@ def test_upsert_keeps_the_greatest_row_whatever_the_size_of_the_load(spark, smal
     assert rows_of(upsert(*sides, "key", ["place"], small_load_rows)) == sorted(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_the_plain_join_even_if_the_key_types_differ(spark, how):
+    rows = table(spark, "key place value", skewed_rows(200) * 2)
+    summary = table(spark, "key total", [(key, 1) for key in (None, 0, 1, 1, 7, 99)], "int")
+    assert rows_of(lookup(rows, summary, "key", how)) == rows_of(rows.join(summary, "key", how))
+
+
+def test_a_salted_join_of_two_skewed_sides_equals_the_plain_one(spark):
+    left = table(spark, "key place value", skewed_rows(150, seed=1) * 2)
+    right = table(spark, "key other_place other_value", skewed_rows(60, seed=2))
+    salted = join_many_to_many(left, right, "key", hot_keys(left, "key"))
+    assert rows_of(salted) == rows_of(left.join(right, "key"))
+
+
 def test_values_at_ranks(spark):
     rows = skewed_rows(400)
     result = values_at_ranks(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from duebook.ledger import queries as ledger
 from duebook.ledger.invoices import invoice_histories, latest_invoices, through_extracts
 from duebook.operators.ordered import count_before, with_running
+from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
-from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING, hot_keys, lookup
-from duebook.rating.mart import mart_rows
+from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
+from duebook.rating.mart import PLACES, mart_rows
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize_counting
 from duebook.sources.stage import Stage
@@ -33,11 +34,16 @@ def hot(spark):
     return spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
+def largest_task(rows):
+    return max(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))[0]
+
+
 def test_the_mart_reads_three_payment_columns_once_and_counts_before_shuffling(spark, sample):
     payments, *others = read_tables(
         spark, sample, "payment_master", "customer_master", "agency_rating"
     )
-    mart = mart_rows(rate_payers(payments), *others)
+    with settings(spark, {SMALL_GROUP_SETTING: str(SMALL_GROUP_ROWS)}):
+        mart = mart_rows(rate_payers(payments), *others)
     payment_scans = [columns for columns in scanned_columns(mart) if "customerid" in columns]
     assert payment_scans == [{"customerid", "inv_age", "term_days"}]
     assert "partial_count" in plan_of(mart) and "Broadcast" not in plan_of(mart)
@@ -61,14 +67,24 @@ def test_following_invoices_through_the_extracts_takes_one_shuffle(spark, sample
 
 def test_a_sample_finds_the_hot_key_and_no_other(spark, hot):
     with settings(spark, {SMALL_GROUP_SETTING: "1000"}):
-        assert hot_keys(hot, "key") == [0]
+        assert hot_keys(hot, "key")["key"].to_pylist() == [0]
+
+
+def test_a_lookup_spreads_the_hot_key(spark, hot):
+    summary = hot.groupBy("key").agg(F.count("*").alias("rows"))
+    with settings(spark, {SMALL_GROUP_SETTING: "1000"}):
+        plain, spread = hot.join(summary, "key"), lookup(hot, summary, "key", "inner")
+    assert rows_of(plain) == rows_of(spread)
+    assert largest_task(spread) < ROWS / 4 < ROWS / 3 < largest_task(plain)
 
 
-def test_a_lookup_lets_spark_split_the_hot_key(hot):
-    summary = hot.groupBy("key").count()
-    plain, split = hot.join(summary, "key", "left"), lookup(hot, summary, "key")
-    assert rows_of(plain) == rows_of(split)
-    assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
+def test_a_name_that_multiplies_in_the_mart_is_shared_among_tasks(spark):
+    ids = spark.range(600, numPartitions=8).withColumn("customer_name", F.lit("Counter Sale"))
+    customers = ids.withColumns(dict.fromkeys(["customer_id", *PLACES], F.col("id")))
+    payments = ids.withColumns(dict.fromkeys(["customerid", "inv_age", "term_days"], F.col("id")))
+    mart = mart_rows(rate_payers(payments), customers, ids.withColumn("rating", F.lit("A")))
+    assert mart.count() == 600**2
+    assert largest_task(mart) < 600**2 / 3
 
 
 def test_only_the_hot_group_is_cut_and_its_slices_are_even(hot):
@@ -83,7 +99,7 @@ def test_a_crowd_of_copies_is_numbered_by_many_tasks(spark):
     copies = spark.range(ROWS).select(F.lit(1).alias("key"), F.lit(1).alias("place"))
     numbered = with_running(copies, ["key"], ["place"], position=count_before())
     assert rows_of(numbered, "position") == [(position,) for position in range(ROWS)]
-    assert max(rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count")) < (ROWS / 3,)
+    assert largest_task(numbered) < ROWS / 3
 
 
 def test_running_values_without_a_large_group_are_a_plain_window(spark, hot):
