@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize_counting
+from duebook.operators.salting import lookup
+from duebook.sources.scratch import materialize, materialize_counting
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -40,13 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges only become fewer and no id's neighbours are ever gathered in one place.
     """
     edges, remaining = _proper_edges(edges)
-    members = edges.select(F.col("one").alias("node"), F.col("other").alias("root")).limit(0)
+    contractions = []
     while remaining:
         neighbours = edges.union(edges.select("other", "one")).toDF("node", "neighbour")
         hooks = neighbours.groupBy("node").agg(F.min("neighbour").alias("parent"))
         roots = find_roots(hooks).where(F.col("node") != F.col("root"))
-        members = _relabel(members, "root", roots).unionByName(roots)
-        edges, remaining = _proper_edges(_relabel(_relabel(edges, "one", roots), "other", roots))
+        contractions.append(roots)
+        edges, remaining = _proper_edges(_contract(edges, roots))
+    # Going back from the last and smallest contraction joins each of them only once.
+    members = contractions.pop() if contractions else edges.toDF("node", "root")
+    for roots in reversed(contractions):
+        onward = lookup(roots, members.toDF("root", "final"), "root")
+        settled = onward.select("node", F.coalesce("final", "root").alias("root"))
+        members = materialize(settled.unionByName(members))
     return members
 
 
@@ -76,10 +83,9 @@ def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counting(oriented.distinct())
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots, where they have one."""
-    return (
-        rows.join(roots.toDF(column, "_root"), column, "left")
-        .withColumn(column, F.coalesce("_root", column))
-        .select(*rows.columns)
-    )
+def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace both ends of the edges by their roots, where they have one."""
+    for end in ("one", "other"):
+        joined = edges.join(roots.toDF(end, "root"), end, "left")
+        edges = joined.withColumn(end, F.coalesce("root", end)).drop("root")
+    return edges

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.json_values import is_object, layout_of
 from duebook.ledger.invoices import RECENCY, latest_invoices
 from duebook.operators.latest import keep_greatest, upsert
+from duebook.operators.salting import lookup
 from duebook.schemas import CUSTOMER_MASTER, PAYMENT_MASTER, RAW_INVOICES
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED, Feed
 from duebook.sources.records import line_items, parse_lines, with_fields
@@ -58,7 +59,7 @@ class CustomerMaster:
             records = _admit(lines, CUSTOMER_FEED, self.quarantine)
             delivered = materialize(current_customers(records).withColumn("from_feed", F.lit(True)))
             stored = self.table.read()
-            untouched = stored.join(delivered, "customer_id", "left_anti")
+            untouched = lookup(stored, delivered, "customer_id", "left_anti")
             rivals = stored.where("from_feed").join(delivered, "customer_id", "left_semi")
             versions = delivered.unionByName(rivals.drop("action"))
             known = stored.select("customer_id").distinct().withColumn("action", F.lit("replaced"))

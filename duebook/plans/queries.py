@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.spread import use_all_cores
 from duebook.plans import manifest
 from duebook.plans.audit import AuditLog
 from duebook.plans.bulk_insert import insert_batches, raw_invoice_table, validate_batches
@@ -68,13 +69,13 @@ def record_manifest(
 
 def invoice_batch_validation(spark: SparkSession, source: str) -> DataFrame:
     """Tell which batches the bulk insert would reject, and where each one's first error lies."""
-    return validate_batches(read_table(spark, source, "invoice_batches"))
+    return validate_batches(_read_batches(spark, source))
 
 
 def raw_invoice_load(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Insert the sound batches of untyped invoice rows into the typed raw invoice table."""
     warehouse = Warehouse(spark, target)
-    report = insert_batches(warehouse, read_table(spark, source, "invoice_batches"))
+    report = insert_batches(warehouse, _read_batches(spark, source))
     logger.info("Inserted %d rows; see table rejected_batches for the rest", report.rows_inserted)
     return raw_invoice_table(warehouse).read()
 
@@ -123,3 +124,7 @@ def customer_history(
     lines = feed_lines(read_stage_files(spark, source, stage), CUSTOMER_FEED)
     versions = customer_versions(typed_records(lines, CUSTOMER_FEED.fields))
     return Warehouse(spark, target).publish("customer_history", versions)
+
+
+def _read_batches(spark: SparkSession, source: str) -> DataFrame:
+    return use_all_cores(read_table(spark, source, "invoice_batches"))

@@ -36,12 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(shared_folder(spark), "duebook-scratch")
-    rows.write.parquet(folder.path)
     scope = _made_in_scope.get()
-    if scope is None:
-        folder.remove_when_application_ends()
-    else:
-        scope.append(folder)
+    try:
+        rows.write.parquet(folder.path)
+    finally:
+        if scope is None:
+            folder.remove_when_application_ends()
+        else:
+            scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

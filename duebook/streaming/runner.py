@@ -89,7 +89,8 @@ def start_stateful_stream(
         else:
             batch.write.format("noop").mode("append").save()
 
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    # State that is written out in full after every batch is small enough for the heap.
+    with default_settings(rows.sparkSession, {} if output_mode == "complete" else STATE_SETTINGS):
         return start_stream(
             rows, warehouse, name, store_or_skip, output_mode=output_mode, every=every
         )
