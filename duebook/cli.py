@@ -16,6 +16,7 @@ from duebook.plans.end_to_end import rate_from_files
 from duebook.plans.flatten import flatten_feed
 from duebook.plans.ingest import IngestError, ingest_feeds, ingest_report
 from duebook.plans.landing import set_aside_faulty_files
+from duebook.plans.manifest import read_manifests
 from duebook.rating.mart import mart_table
 from duebook.session import build_session
 from duebook.sources.feeds import FEEDS
@@ -80,6 +81,11 @@ def status(spark: SparkSession, args: Arguments) -> None:
     runs.orderBy("run_no", "feed_type", ascending=[False, True]).show(truncate=False)
 
 
+def manifest(spark: SparkSession, args: Arguments) -> None:
+    """Show the files in the feeds' manifests, and which of them are flattened."""
+    _deliver(read_manifests(Warehouse(spark, args.target), args.feeds), args)
+
+
 def rate_files(spark: SparkSession, args: Arguments) -> None:
     """Go from staged customer and payment files to the rating mart."""
     warehouse = Warehouse(spark, args.target)
@@ -118,12 +124,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     """Run a job or report on the source tables."""
     chosen = QUERIES[args.name]
     options = {option.name: getattr(args, option.name) for option in _query_options(chosen)}
-    result = chosen(spark, args.source, **options)
-    if args.output or args.format:
-        writer = result.write.format(args.format or "parquet").options(**dict(args.option))
-        writer.mode("append" if args.append else "errorifexists").save(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(chosen(spark, args.source, **options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -140,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_command(set_aside, "stage", "target", "feeds", "whole-files")
     add_command(flatten, "target", "feeds")
     add_command(status, "target", "feeds")
+    add_command(manifest, "target", "feeds", *_DESTINATION)
     add_command(rate_files, "stage", "source", "target", "view")
     add_command(audit, "source", "target", "since", "before")
     add_command(superseded, "target", "keep")
@@ -173,6 +175,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output or args.format:
+        writer = result.write.format(args.format or "parquet").options(**dict(args.option))
+        writer.mode("append" if args.append else "errorifexists").save(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _add_parser(
     group: argparse._SubParsersAction, name: str, function: Callable[..., object], *options: str
 ) -> argparse.ArgumentParser:

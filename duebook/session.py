@@ -34,6 +34,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the user hasn't chosen."""

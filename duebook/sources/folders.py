@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def full_path(self) -> str:
+        """Give the absolute path with its file system, which means the same in every session."""
+        return self._system.makeQualified(self._location).toString()
+
     def depth(self) -> int:
         """Count the names in the absolute path."""
         return self._system.makeQualified(self._location).depth()

@@ -5,7 +5,6 @@ Staged data takes two shapes. *Files* have ``file_path``, ``last_modified``, ``c
 ``source_file``, ``source_modified`` and ``line``, and leave out blank lines.
 """
 
-from collections.abc import Collection
 from contextlib import AbstractContextManager
 from threading import Lock
 
@@ -43,7 +42,7 @@ def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 class Stage:
-    """A stage folder and its subfolders, whose listing all feeds of a run share.
+    """A stage folder and its subfolders, whose listings all feeds of a run share.
 
     Patterns are applied to the listing, so files that don't match are never opened. As
     everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not seen. Files
@@ -59,8 +58,8 @@ class Stage:
         self._folder = Folder(spark, path)
         self._listed_path = (self._folder / within).path
         self._options = {"recursiveFileLookup": True, "lineSep": "\n", "wholetext": whole_files}
-        self._scans: dict[str, DataFrame] = {}
-        self._listing = Lock()
+        self._scans: dict[tuple[str, int], DataFrame] = {}
+        self._lock = Lock()
 
     def files(self, pattern: str = EVERY_FILE) -> DataFrame:
         """List the matching files. They are opened only if ``content`` is used."""
@@ -83,14 +82,16 @@ class Stage:
         where an hour also holds other files are those taken out by name. It is an error if a
         wanted file is no longer there.
         """
-        present = self._scan("binaryFile", pattern).select("source_file", "hour")
+        text = self._scan("text", pattern)
+        # Listed anew and after the text, so as to know of every file in it that has just arrived.
+        present = self._scan("binaryFile", pattern, listing=2).select("source_file", "hour")
         hours, other_hours = _upload_hours(present, wanted)
-        lines = self._lines_uploaded_in(hours - other_hours, pattern)
+        lines = _as_lines(text.where(is_among("hour", hours - other_hours)))
         if shared_hours := hours & other_hours:
-            others = present.where(is_among("hour", shared_hours)).select("source_file")
-            unwanted = materialize(others.join(wanted, "source_file", "left_anti"))
-            mixed = self._lines_uploaded_in(shared_hours, pattern)
-            lines = lines.unionByName(mixed.join(unwanted, "source_file", "left_anti"))
+            in_shared_hour = is_among("hour", shared_hours)
+            others = present.where(in_shared_hour).join(wanted, "source_file", "left_anti")
+            mixed = _as_lines(text.where(in_shared_hour))
+            lines = lines.unionByName(mixed.join(materialize(others), "source_file", "left_anti"))
         return lines
 
     def watch(self, pattern: str, files_per_batch: int) -> DataFrame:
@@ -102,15 +103,13 @@ class Stage:
         )
         return _as_lines(_matching(self._with_origin(text), pattern))
 
-    def _lines_uploaded_in(self, hours: Collection[int], pattern: str) -> DataFrame:
-        return _as_lines(self._scan("text", pattern).where(is_among("hour", hours)))
-
-    def _scan(self, file_format: str, pattern: str) -> DataFrame:
-        with self._listing:
-            if file_format not in self._scans:
+    def _scan(self, file_format: str, pattern: str, listing: int = 1) -> DataFrame:
+        key = file_format, listing
+        with self._lock:
+            if key not in self._scans:
                 reader = self._folder.spark.read.format(file_format).options(**self._options)
-                self._scans[file_format] = self._with_origin(reader.load(self._listed_path))
-        return _matching(self._scans[file_format], pattern)
+                self._scans[key] = self._with_origin(reader.load(self._listed_path))
+        return _matching(self._scans[key], pattern)
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
         """Add each row's file, by its path below the stage, and the time and hour of its upload."""

@@ -165,7 +165,7 @@ class SnapshotTable(Versions):
 
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the current version, for SQL users and dashboards."""
-        name, path = ".".join(map(_quoted, view.split("."))), _quoted(self.current().path)
+        name, path = ".".join(map(_quoted, view.split("."))), _quoted(self.current().full_path())
         self.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{path}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.schemas import SOURCE_TABLES, ddl
-from duebook.session import default_settings
+from duebook.session import default_settings, on_one_machine
 from duebook.sources.scratch import scratch_scope
 from duebook.sources.stage import ANY_FILE_AGE
 from duebook.sources.warehouse import Warehouse
@@ -89,8 +89,16 @@ def start_stateful_stream(
         else:
             batch.write.format("noop").mode("append").save()
 
-    # State that is written out in full after every batch is small enough for the heap.
-    with default_settings(rows.sparkSession, {} if output_mode == "complete" else STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession, output_mode)):
         return start_stream(
             rows, warehouse, name, store_or_skip, output_mode=output_mode, every=every
         )
+
+
+def _state_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
+    # State that is written out in full after every batch is small enough for the heap.
+    settings = {} if output_mode == "complete" else dict(STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Partitions with state are never merged, and each of Spark's 200 would save its own files.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

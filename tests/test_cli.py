@@ -64,7 +64,9 @@ def test_recovering_from_a_failed_strict_load(stage, tmp_path, capsys):
     load = ["ingest", *folders, "--strict"]
     commands = [load, ["set-aside", *folders], load, ["flatten", *target], ["status", *target]]
     assert [main(command) for command in commands] == [1, 0, 0, 0, 0]
+    assert main(["manifest", *target]) == 0
     printed = capsys.readouterr()
+    assert "|ar_details_1.json|2024-01-01 00:00:00|true" in printed.out
     assert "not valid JSON" in printed.err
     for text in ("1 files set aside", "load - 1rows", "AR_DATA: 1 records", "DAG failed"):
         assert text in printed.out

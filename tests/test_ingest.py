@@ -18,6 +18,7 @@ from duebook.plans.landing import (
     set_aside_faulty_files,
 )
 from duebook.plans.manifest import (
+    list_new_files,
     metadata_table,
     read_manifests,
     record_manifest_table,
@@ -119,6 +120,20 @@ def test_files_of_earlier_weeks_are_not_opened_again(warehouse, stage):
     assert ingest(warehouse, stage).lines.landed == 2
 
 
+def test_a_file_that_arrives_during_a_run_lands_once(warehouse, stage, monkeypatch):
+    def list_then_upload(files, tables):
+        listed = list_new_files(files, tables)
+        stage.upload("ar_details_2.json", "2")
+        return listed
+
+    stage.upload("ar_details_1.json", "1")
+    with monkeypatch.context() as patch:
+        patch.setattr("duebook.plans.ingest.list_new_files", list_then_upload)
+        ingest(warehouse, stage)
+    ingest(warehouse, stage)
+    assert payloads(warehouse) == ["1", "2"]
+
+
 def test_strict_load_fails_whole_and_resumes_without_the_faulty_file(warehouse, stage):
     stage.upload("ar_details_1.json", "1")
     stage.upload("ar_details_2.json", "2", "{broken")
