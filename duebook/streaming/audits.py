@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.dates import seconds_between, utc_epoch
 from duebook.plans.audit import naming_a_job
 from duebook.sources.warehouse import AppendTable, Warehouse
-from duebook.streaming.runner import start_stateful_stream
+from duebook.streaming.runner import Sink
 
 # A request audits a run if it is made within this many seconds of the run's end.
 TOLERANCE_SECONDS = 120
@@ -34,15 +34,8 @@ def start_audit_matching(
     finished = runs.dropna(subset="end_date").select("run_id", "job_name", "state", "end_date")
     events = matching_pairs(finished, requests).unionByName(finished, allowMissingColumns=True)
     table = _events(warehouse)
-    return start_stateful_stream(
-        events,
-        warehouse,
-        "run_audits",
-        table.append,
-        table.last_load,
-        output_mode="append",
-        every=every,
-    )
+    sink = Sink(warehouse, "run_audits", table.append, table.last_load)
+    return sink.start_stateful(events, "append", every)
 
 
 def matching_pairs(runs: DataFrame, requests: DataFrame) -> DataFrame:

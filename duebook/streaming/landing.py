@@ -12,14 +12,14 @@ from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
 from duebook.sources.stage import Stage, small_file_settings
 from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import AppendTable, Warehouse
-from duebook.streaming.runner import start_stream
+from duebook.streaming.runner import Sink
 
 BATCH_COUNTS = {"feed_type": "string", "rows_landed": "bigint", "rows_quarantined": "bigint"}
 
 
-def landing_batches(warehouse: Warehouse) -> AppendTable:
+def landing_batches(warehouse: Warehouse, feeds: Sequence[Feed | str] = FEEDS) -> AppendTable:
     """Open the report of what each batch landed; the load number is the batch's."""
-    return warehouse.log("landing_batches", BATCH_COUNTS)
+    return warehouse.log(f"{_stream_name(feeds)}_batches", BATCH_COUNTS)
 
 
 def start_landing(
@@ -33,12 +33,11 @@ def start_landing(
     """Land the lines of all feeds from one stream of files, quarantining the malformed ones.
 
     The stream's checkpoint takes the place of the manifests, so a feed's tables are filled either
-    by this stream or by the weekly ingestion, never by both.
+    by one such stream or by the weekly ingestion. A feed that is added later needs a stream of its
+    own, as this one has passed over its files.
     """
     chosen = resolve_feeds(feeds)
-    for feed in chosen:
-        if FeedTables(warehouse, feed).manifest.loads():
-            raise RuntimeError(f"{feed.landing_table} is filled by the weekly ingestion")
+    batches = landing_batches(warehouse, chosen)
 
     def store(lines: DataFrame, number: int) -> None:
         report = [
@@ -46,11 +45,18 @@ def start_landing(
             for feed, counts in land_lines(lines, warehouse, chosen, number).items()
         ]
         rows = literal_table(warehouse.spark, BATCH_COUNTS, report).coalesce(1)
-        landing_batches(warehouse).append(rows, load_id=number)
+        batches.append(rows, load_id=number)
 
+    sink = Sink(warehouse, _stream_name(chosen), store, batches.last_load)
+    for feed in chosen:
+        if FeedTables(warehouse, feed).manifest.loads():
+            raise RuntimeError(f"{feed.landing_table} is filled by the weekly ingestion")
+    for feed in chosen:
+        if FeedTables(warehouse, feed).landing.loads() and not sink.checkpoint().exists():
+            raise RuntimeError(f"{feed.landing_table} is filled by another landing stream")
     pattern = any_of(feed.pattern for feed in chosen)
     lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
-    return start_stream(lines, warehouse, "landing", store, every=every)
+    return sink.start(lines, every)
 
 
 def run_landing(
@@ -63,3 +69,7 @@ def run_landing(
     """Run the landing stream to its end, with the session suited to small files meanwhile."""
     with small_file_settings(warehouse.spark):
         start_landing(warehouse, stage_folder, feeds, every=every).awaitTermination()
+
+
+def _stream_name(feeds: Sequence[Feed | str]) -> str:
+    return "_".join(["landing", *sorted(feed.label.lower() for feed in resolve_feeds(feeds))])

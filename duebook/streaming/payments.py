@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.scoring import payment_counts
 from duebook.schemas import MONEY_TOTAL, PAYMENT_MASTER
 from duebook.sources.warehouse import AppendTable, SnapshotTable, Warehouse
-from duebook.streaming.runner import start_stateful_stream
+from duebook.streaming.runner import Sink
 
 WINDOW_LENGTH = "28 days"
 WINDOW_STEP = "7 days"
@@ -43,15 +43,8 @@ def start_deduplication(
         .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
     table = distinct_payments(warehouse)
-    return start_stateful_stream(
-        sightings.where("is_new"),
-        warehouse,
-        "distinct_payments",
-        table.append,
-        table.last_load,
-        output_mode="update",
-        every=every,
-    )
+    sink = Sink(warehouse, "distinct_payments", table.append, table.last_load)
+    return sink.start_stateful(sightings.where("is_new"), "update", every)
 
 
 def rolling_lateness(warehouse: Warehouse) -> SnapshotTable:
@@ -80,12 +73,5 @@ def start_rolling_lateness(
 ) -> StreamingQuery:
     """Keep the stored windows current. There is one per week, so all stay open for late rows."""
     table = rolling_lateness(warehouse)
-    return start_stateful_stream(
-        lateness_windows(payments),
-        warehouse,
-        "rolling_lateness",
-        table.replace,
-        table.version,
-        output_mode="complete",
-        every=every,
-    )
+    sink = Sink(warehouse, "rolling_lateness", table.replace, table.version)
+    return sink.start_stateful(lateness_windows(payments), "complete", every)

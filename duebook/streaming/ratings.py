@@ -11,7 +11,7 @@ from duebook.rating.scores import with_rating
 from duebook.rating.totals import PayerTotals
 from duebook.schemas import SCORE
 from duebook.sources.warehouse import AppendTable, Warehouse
-from duebook.streaming.runner import start_stream
+from duebook.streaming.runner import Sink
 
 ALERTS = {
     "customerid": "bigint",
@@ -31,14 +31,23 @@ def start_live_mart(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Refresh the stored mart after each batch of payments, from stored counts and the batch."""
-    totals = PayerTotals(warehouse, "live_mart_totals")
+    """Refresh the stored mart after each batch of payments, from stored counts and the batch.
+
+    The mart's versions are numbered by the batches, so the warehouse's mart must be left to this
+    stream and not rebuilt by other jobs.
+    """
+    totals, mart = PayerTotals(warehouse, "live_mart_totals"), mart_table(warehouse)
 
     def store(batch: DataFrame, number: int) -> None:
         ratings = with_rating(totals.add(batch, number))
-        mart_table(warehouse).replace(mart_rows(ratings, customers, agency))
+        mart.replace(mart_rows(ratings, customers, agency), number)
+
+    def last_stored() -> int:
+        if mart.version() > totals.table.version():
+            raise RuntimeError(f"Another job has rebuilt {mart.folder.path}; use a separate target")
+        return mart.version()
 
-    return start_stream(payments, warehouse, "live_mart", store, every=every)
+    return Sink(warehouse, "live_mart", store, last_stored).start(payments, every)
 
 
 def bucket_alerts(warehouse: Warehouse) -> AppendTable:
@@ -58,11 +67,10 @@ def start_bucket_alerts(
 
     def store(batch: DataFrame, number: int) -> None:
         # Alerts go first: they need the totals as they were before this batch.
-        if number not in bucket_alerts(warehouse).loads():
-            bucket_alerts(warehouse).append(bucket_changes(batch, totals.table.read()), number)
+        bucket_alerts(warehouse).append(bucket_changes(batch, totals.table.read()), number)
         totals.add(batch, number)
 
-    return start_stream(payments, warehouse, "bucket_alerts", store, every=every)
+    return Sink(warehouse, "bucket_alerts", store, totals.table.version).start(payments, every)
 
 
 def bucket_changes(payments: DataFrame, earlier_totals: DataFrame) -> DataFrame:

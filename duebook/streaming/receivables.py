@@ -8,7 +8,7 @@ from duebook.ledger.invoices import RECENCY, is_open
 from duebook.operators.latest import keep_greatest
 from duebook.schemas import MONEY_TOTAL, RAW_INVOICES, subset
 from duebook.sources.warehouse import SnapshotTable, Warehouse
-from duebook.streaming.runner import start_stateful_stream
+from duebook.streaming.runner import Sink
 
 POSITION = ("customer_id", "base_currency", "due_date", "total_due_base")
 BALANCES = {
@@ -58,6 +58,5 @@ def start_open_balances(
         )
         table.replace(balances, number)
 
-    return start_stateful_stream(
-        newest, warehouse, "open_balances", store, table.version, output_mode="update", every=every
-    )
+    sink = Sink(warehouse, "open_balances", store, table.version)
+    return sink.start_stateful(newest, "update", every)

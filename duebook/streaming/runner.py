@@ -1,18 +1,18 @@
 """Starting a stream that writes to a warehouse exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.schemas import SOURCE_TABLES, ddl
 from duebook.session import default_settings, on_one_machine
+from duebook.sources.folders import Folder
 from duebook.sources.scratch import scratch_scope
 from duebook.sources.stage import ANY_FILE_AGE
 from duebook.sources.warehouse import Warehouse
 
-Store = Callable[[DataFrame, int], object]
-
 # Ledger rows arrive months late and still count, so no stream here has a watermark. Their state
 # therefore grows with the data and belongs on disk, not on the executors' heap.
 STATE_SETTINGS = {
@@ -37,63 +37,61 @@ def watch_table(
     return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(folder)
 
 
-def start_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Store,
-    *,
-    output_mode: str = "append",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Hand each batch of a stream to ``store``, together with its number from 1.
-
-    After a failure Spark repeats the last batch under the same number. ``store`` uses that as
-    the load or version number of what it writes, so a repeat changes nothing. The stream stops
-    once it has caught up or, with an interval such as ``every="1 minute"``, keeps running.
-    """
+@dataclass(frozen=True)
+class Sink:
+    """Where the batches of the stream ``name`` go.
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            store(batch, batch_id + 1)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(store_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", (warehouse.folder / "_checkpoints" / name).path)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def start_stateful_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Store,
-    last_stored: Callable[[], int],
-    *,
-    output_mode: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Like :func:`start_stream`, for a stream that aggregates or joins.
-
-    Spark saves the state of a batch only while the batch is read, so ``store`` must read it
-    exactly once. A repeated batch, numbered no higher than ``last_stored`` says, is read here.
+    ``store`` gets each batch with its number from 1, and uses that as the load or version number
+    of what it writes. ``last_stored`` reads back the number of the last batch that was stored in
+    full. After a failure Spark repeats a batch under the same number, which then changes nothing.
     """
 
-    def store_or_skip(batch: DataFrame, number: int) -> None:
-        if number > last_stored():
-            store(batch, number)
+    warehouse: Warehouse
+    name: str
+    store: Callable[[DataFrame, int], object]
+    last_stored: Callable[[], int]
+
+    def checkpoint(self) -> Folder:
+        """Find the folder in which Spark keeps the stream's progress and state."""
+        return self.warehouse.folder / "_checkpoints" / self.name
+
+    def start(self, rows: DataFrame, every: str | None) -> StreamingQuery:
+        """Start a stream that stops once it has caught up, or runs on with an interval."""
+        return self._start(rows, "append", every)
+
+    def start_stateful(
+        self, rows: DataFrame, output_mode: str, every: str | None
+    ) -> StreamingQuery:
+        """Start a stream that aggregates or joins.
+
+        Spark saves the state of a batch while the batch is read, so ``store`` must read it once.
+        """
+        with default_settings(rows.sparkSession, _state_settings(rows.sparkSession, output_mode)):
+            return self._start(rows, output_mode, every)
+
+    def _start(self, rows: DataFrame, output_mode: str, every: str | None) -> StreamingQuery:
+        checkpoint = self.checkpoint()
+        if self.last_stored() and not checkpoint.exists():
+            # Numbering would start again, and new batches would be taken for repeats.
+            raise RuntimeError(f"The tables hold batches, but {checkpoint.path} is missing")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            rows.writeStream.foreachBatch(self._take)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint.path)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        if number > self.last_stored():
+            with scratch_scope():
+                self.store(batch, number)
         else:
+            # A repeat is still read, for the sake of the stream's state.
             batch.write.format("noop").mode("append").save()
 
-    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession, output_mode)):
-        return start_stream(
-            rows, warehouse, name, store_or_skip, output_mode=output_mode, every=every
-        )
-
 
 def _state_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
     # State that is written out in full after every batch is small enough for the heap.

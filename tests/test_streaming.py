@@ -11,10 +11,13 @@ import pytest
 from duebook.plain_sql import statement
 from duebook.plans.ingest import IngestError, ingest_feeds
 from duebook.plans.landing import lines_per_file
-from duebook.rating.mart import mart_table
+from duebook.rating.mart import mart_table, rebuild_mart
+from duebook.sources.folders import Folder
 from duebook.sources.tables import read_tables
+from duebook.sources.warehouse import Warehouse
 from duebook.streaming import audits, payments, ratings, receivables
-from duebook.streaming.landing import landing_batches, start_landing
+from duebook.streaming.jobs import STREAMS
+from duebook.streaming.landing import landing_batches, run_landing, start_landing
 from duebook.streaming.runner import watch_table
 from tests.builders import arrow_table, frame, invoice, payment
 from tests.compare import assert_matches_sql, rows_of
@@ -67,6 +70,13 @@ def test_files_land_once_however_old_they_are(warehouse, stage):
     assert rows_of(report.groupBy("load_id").sum("rows_landed")) == [(1, 0), (2, 2), (3, 2)]
 
 
+def test_a_fresh_session_lands_an_object_with_a_repeated_name(spark, stage, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    stage.upload("ar_details_1.json", '{"a": 1, "a": 2}')
+    run_landing(warehouse, stage.path)
+    assert rows_of(lines_per_file(warehouse), "rows_landed") == [(1,)]
+
+
 def test_stream_and_weekly_ingestion_refuse_to_share_a_table(warehouse, stage):
     stage.upload("ar_details_1.json", {})
     stage.upload("customer_details_1.json", {})
@@ -77,6 +87,58 @@ def test_stream_and_weekly_ingestion_refuse_to_share_a_table(warehouse, stage):
         start_landing(warehouse, stage.path)
 
 
+def test_a_feed_added_later_gets_its_old_files_from_a_stream_of_its_own(warehouse, stage):
+    stage.upload("ar_details_1.json", {})
+    stage.upload("customer_details_1.json", {})
+    start_landing(warehouse, stage.path, ["AR_DATA"]).awaitTermination()
+    with pytest.raises(RuntimeError, match="AR_DETAILS is filled by another landing stream"):
+        start_landing(warehouse, stage.path)
+    start_landing(warehouse, stage.path, ["CUSTOMER_DATA"]).awaitTermination()
+    assert rows_of(lines_per_file(warehouse), "rows_landed") == [(1,), (1,)]
+
+
+def test_a_stream_refuses_tables_that_it_did_not_fill(spark, warehouse, tables, tmp_path):
+    sources = read_tables(spark, tables(), "payment_master", "customer_master", "agency_rating")
+    arrivals = watch_table(spark, str(tmp_path), "payment_master")
+    payments.distinct_payments(warehouse).append(sources[0], load_id=1)
+    with pytest.raises(RuntimeError, match="distinct_payments is missing"):
+        payments.start_deduplication(warehouse, arrivals)
+    rebuild_mart(warehouse, *sources)
+    with pytest.raises(RuntimeError, match="Another job has rebuilt"):
+        ratings.start_live_mart(warehouse, arrivals, *sources[1:])
+
+
+@pytest.mark.parametrize(
+    ("name", "written_last"),
+    [
+        ("live_mart", "rating_master"),
+        ("bucket_alerts", "bucket_alert_totals"),
+        ("open_balances", "open_balances"),
+    ],
+)
+def test_a_crash_between_the_writes_of_a_batch_leaves_no_trace(
+    spark, tmp_path, monkeypatch, name, written_last
+):
+    for table, rows in MESSY.items():
+        pq.write_to_dataset(arrow_table(table, rows), tmp_path / f"{table}.parquet")
+    rename = Folder.rename_to
+
+    def crash(draft, target):
+        if Path(target.path).parent.name == written_last:
+            raise OSError("made-up crash")
+        rename(draft, target)
+
+    def run(target):
+        STREAMS[name](Warehouse(spark, str(target)), str(tmp_path), None).awaitTermination()
+        newest = {folder.parent.name: folder for folder in sorted(target.glob("*/*=*"))}
+        return {table: rows_of(spark.read.parquet(str(path))) for table, path in newest.items()}
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Folder, "rename_to", crash)
+        run(tmp_path / "crashed")
+    assert run(tmp_path / "crashed") == run(tmp_path / "undisturbed")
+
+
 def test_live_mart_equals_the_rebuilt_one(spark, warehouse, tables, replay):
     source = tables(**MESSY)
     customers, agency = read_tables(spark, source, "customer_master", "agency_rating")
