@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.money import money_total, ratio
+from duebook.functions.money import money_total, or_zero, ratio
 from duebook.functions.scoring import UNRATED
 from duebook.ledger.invoices import extracts, is_owed, latest_extract, paid_invoices
+from duebook.operators.spread import broadcast_if_small
 from duebook.schemas import MONEY, MONEY_TOTAL
 
 DOLLAR = "USD"
@@ -20,7 +21,10 @@ def with_usd_rate(
     join with a month's rates at most to choose from. Days after the last publication look in
     the last month.
     """
-    last_month = F.lit(rates.agg(F.max(_month_number("rate_date"))).first()[0])
+    month = _month_number("rate_date")
+    most_rows = F.count("*") + F.count_distinct("currency") * (F.max(month) - F.min(month))
+    extent = rates.agg(F.max(month).alias("last_month"), or_zero(most_rows).alias("rows")).first()
+    last_month = F.lit(extent["last_month"])
     until = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
     months = F.sequence(_month_number("_from"), F.coalesce(_month_number("_until"), last_month))
     in_force = rates.select(
@@ -37,7 +41,7 @@ def with_usd_rate(
     )
     one = F.lit(1).cast(rates.schema["usd_rate"].dataType)
     return (
-        rows.join(in_force, applies, "left")
+        rows.join(broadcast_if_small(in_force, extent["rows"]), applies, "left")
         .withColumn(name, F.when(F.col(currency) == DOLLAR, one).otherwise(F.col("_rate")))
         .drop(*in_force.columns)
     )

@@ -67,7 +67,8 @@ def known_grades(customers: DataFrame, agency: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("rated_on", number.alias("number"))).alias("latest"))
     )
     return (
-        lookup(customers, latest_per_name, "customer_name", "inner")
+        customers.select("customer_id", "customer_name")
+        .transform(lookup, latest_per_name, "customer_name", "inner")
         .groupBy("customer_id")
         .agg(F.max("latest")["number"].alias("known_grade"))
     )

@@ -60,7 +60,13 @@ def train(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def score(warehouse: Warehouse, invoices: DataFrame) -> DataFrame:
     """Give each invoice its term, its days taken if it is paid, and the saved model's estimate."""
-    rows = with_durations(invoices).withColumn("customer", F.col("customer_id"))
+    rows = with_durations(invoices).select(
+        F.col("customer_id").alias("customer"),
+        "record_number",
+        "term_days",
+        "actual_days",
+        "total_amount_base",
+    )
     days = F.greatest(F.col("term_days") + F.col("prediction"), F.lit(0.0))
     return MODEL.predict(warehouse, rows).select(
         "record_number", "term_days", "actual_days", days.alias("predicted_days")

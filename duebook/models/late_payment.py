@@ -28,9 +28,11 @@ MODEL = PayerModel(
 
 
 def judged_payments(payments: DataFrame) -> DataFrame:
-    """Keep the dated payments that can be judged, and add ``is_late`` as 1 or 0."""
+    """Keep the dated payments that can be judged, with the model's inputs and ``is_late``."""
     complete = payments.dropna(subset=["payment_date", "inv_age", "term_days"])
-    return complete.withColumn("is_late", is_late().cast("int"))
+    inputs = ["customerid", "term_days", "transaction_amount_in_usd"]
+    late = is_late().cast("int").alias("is_late")
+    return complete.select("payment_id", "payment_date", *inputs, late)
 
 
 def train(warehouse: Warehouse, judged: DataFrame) -> None:

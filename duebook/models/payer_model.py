@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
+from duebook.operators.salting import lookup, most_frequent
+from duebook.operators.spread import small_group_rows
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Versions, Warehouse
 
@@ -76,7 +78,9 @@ class PayerModel:
         records = rows.sparkSession.read.schema(_TRACK_RECORDS).parquet(f"{path}/track_records")
         others = F.col("outcomes") - own_excess.isNotNull().cast("int")
         track_record = (F.col("excess") - or_zero(own_excess)) / (others + self.damping)
-        joined = rows.join(records, "customer", "left")
+        # Those with the longest records will have the most rows, which spares sampling them.
+        sizes = records.select("customer", F.col("outcomes").alias("count"))
+        joined = lookup(rows, records, "customer", hot=most_frequent(sizes, small_group_rows(rows)))
         return joined.withColumn("track_record", or_zero(track_record))
 
     def _merge_alike(self, examples: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.spread import shuffle_partitions
-from duebook.sources.scratch import materialize
+from duebook.operators.spread import broadcast_if_small, shuffle_partitions
+from duebook.sources.scratch import materialize_counting
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -44,9 +44,8 @@ def similar_texts(texts: DataFrame, dictionary: DataFrame, crowd: int = CROWD) -
     layouts = list(_layouts())
     probes = _signatures(texts, layouts)
     entries = _signatures(dictionary, [it for it in layouts if it.stretch1 == it.stretch2 == 0])
-    crowded = materialize(
-        entries.groupBy("signature").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
-    )
+    sizes = entries.groupBy("signature").agg((F.count("*") > crowd).alias("crowded"))
+    crowded = broadcast_if_small(*materialize_counting(sizes.where("crowded")))
     return (
         _keys(probes, crowded)
         .join(_keys(entries, crowded).toDF("match", "key"), "key")

@@ -1,9 +1,9 @@
-"""Following links between ids to any depth, in a logarithmic number of passes."""
+"""Following links between ids to any depth, in passes that each halve what is left to do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.salting import lookup
+from duebook.operators.salting import hot_keys, lookup
 from duebook.sources.scratch import materialize, materialize_counting
 
 
@@ -23,14 +23,11 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.col("parent").alias("least"),
         no_root.alias("root"),
     )
-    # Spark splits the join for a parent with very many children only if both sides are shuffled
-    # for it. Links that were just grouped by node would not be, unless they are rebalanced.
-    doubled = _double_walks(walks, walks.hint("rebalance"))
     while True:
-        walks, unfinished = materialize_counting(doubled, F.col("root").isNull())
+        walks, unfinished = materialize_counting(walks, F.col("root").isNull())
         if not unfinished:
             return walks.select("node", "root")
-        doubled = _double_walks(walks, walks)
+        walks = _double_walks(walks, unfinished)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = neighbours.groupBy("node").agg(F.min("neighbour").alias("parent"))
         roots = find_roots(hooks).where(F.col("node") != F.col("root"))
         contractions.append(roots)
-        edges, remaining = _proper_edges(_contract(edges, roots))
+        edges, remaining = _proper_edges(_contract(edges, remaining, roots))
     # Going back from the last and smallest contraction joins each of them only once.
     members = contractions.pop() if contractions else edges.toDF("node", "root")
     for roots in reversed(contractions):
@@ -57,19 +54,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members
 
 
-def _double_walks(walks: DataFrame, onward: DataFrame) -> DataFrame:
-    unfinished = walks.where(F.col("root").isNull()).alias("walk")
+def _double_walks(walks: DataFrame, unfinished_count: int) -> DataFrame:
+    unfinished = walks.where(F.col("root").isNull())
+    hubs = hot_keys(unfinished, "reached", row_count=unfinished_count)
+    stretches = walks.select("node", F.struct("reached", "least", "root")).toDF("reached", "onward")
     root = (
-        F.when(F.col("onward.node").isNull(), F.col("walk.reached"))
+        F.when(F.col("onward").isNull(), F.col("reached"))
         .when(F.col("onward.root").isNotNull(), F.col("onward.root"))
-        .when(F.col("walk.least") == F.col("onward.least"), F.col("walk.least"))
+        .when(F.col("least") == F.col("onward.least"), F.col("least"))
     )
-    doubled = unfinished.join(
-        onward.alias("onward"), F.col("walk.reached") == F.col("onward.node"), "left"
-    ).select(
-        "walk.node",
+    doubled = lookup(unfinished, stretches, "reached", hot=hubs).select(
+        "node",
         "onward.reached",
-        F.least("walk.least", "onward.least").alias("least"),
+        F.least("least", "onward.least").alias("least"),
         root.alias("root"),
     )
     return walks.dropna(subset="root").unionByName(doubled)
@@ -83,9 +80,10 @@ def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counting(oriented.distinct())
 
 
-def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, edge_count: int, roots: DataFrame) -> DataFrame:
     """Replace both ends of the edges by their roots, where they have one."""
-    for end in ("one", "other"):
-        joined = edges.join(roots.toDF(end, "root"), end, "left")
+    hubs = {end: hot_keys(edges, end, row_count=edge_count) for end in ("one", "other")}
+    for end, hot in hubs.items():
+        joined = lookup(edges, roots.toDF(end, "root"), end, hot=hot)
         edges = joined.withColumn(end, F.coalesce("root", end)).drop("root")
     return edges

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The keys of a load of up to this many rows are broadcast: under 100 MB for 64-bit ids.
-SMALL_LOAD_ROWS = 2_000_000
+from duebook.operators.spread import BROADCAST_ROWS
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,7 +24,7 @@ def upsert(
     load: DataFrame,
     key: str,
     order: Sequence[str],
-    small_load_rows: int = SMALL_LOAD_ROWS,
+    small_load_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge a load into a table of one row per non-null key; the greatest row by ``order`` wins.
 

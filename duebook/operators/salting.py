@@ -15,28 +15,43 @@ from pyspark.sql import functions as F
 from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> pa.Table:
+def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> pa.Table:
     """Find in a sample the keys that have too many rows for one task, with their ``count`` in it.
 
-    Only the most frequent are returned, one per shuffle partition at most: any other holds less
-    than a partition's share of the rows. The rows are read here, so they should be cheap to read.
+    Unless ``row_count`` shows them to be few, the rows are read here and so should be a scan.
     """
     group_rows = small_group_rows(rows)
+    if row_count is not None and row_count <= group_rows:
+        return pa.table({name: [] for name in (*keys, "count")})
     samples = min(SAMPLES_PER_GROUP, group_rows)
-    sampled = rows.select(*keys).sample(samples / group_rows, seed=0).groupBy(*keys).count()
-    frequent = sampled.where(F.col("count") > samples).orderBy(F.desc("count"))
-    return frequent.limit(shuffle_partitions(rows)).toArrow()
+    sampled = rows.select(*keys).sample(samples / group_rows, seed=0)
+    return most_frequent(sampled.groupBy(*keys).count(), above=samples)
+
+
+def most_frequent(counts: DataFrame, above: int) -> pa.Table:
+    """Fetch the keys whose ``count`` exceeds a number, the most frequent first.
+
+    There is one per shuffle partition at most: any other holds less than a partition's share.
+    """
+    frequent = counts.where(F.col("count") > above).orderBy(F.desc("count"))
+    return frequent.limit(shuffle_partitions(counts)).toArrow()
 
 
 def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot: pa.Table | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold a large share, to a summary with few rows per key.
 
-    ``how`` is ``inner`` or any kind of left join.
+    ``how`` is ``inner`` or any kind of left join. Pass the ``hot`` keys if they are known, and
+    only the columns you need, as a row's salt derives from all of them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rows, summary, salt = _salted(rows, summary, hot_keys(rows, *keys), "_salt")
+    hot = hot_keys(rows, *keys) if hot is None else hot
+    rows, summary, salt = _salted(rows, summary, hot, "_salt")
     return rows.join(summary, [*keys, *salt], how).drop(*salt)
 
 
@@ -66,9 +81,9 @@ def _salted(
     ).select(F.struct(*keys.column_names).alias("_hot_key"), "_salts")
     is_hot = F.struct(*keys.column_names) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
-    # Unlike a random salt, a row's partition is the same when a lost task is run again, and
-    # unlike a hash of the row, it tells copies apart.
-    own_salt = F.spark_partition_id() % salts
+    # Unlike a random salt, this is the same when a lost task is run again. The partition number
+    # tells copies apart.
+    own_salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     rows, partners = (
         side.join(F.broadcast(shares), is_hot, "left").select(*side.columns, salt.alias(name))

@@ -1,12 +1,20 @@
 """Keeping work spread over the cluster."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A group of up to this many rows is left to a single task, whatever its share of the table.
 SMALL_GROUP_SETTING = "spark.duebook.smallGroupRows"
 SMALL_GROUP_ROWS = 20_000
 # How many sampled rows it takes to believe that a group is larger than that.
 SAMPLES_PER_GROUP = 10
+# This many rows of a few short columns take about 100 MB in an executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow, counted table for broadcast if it is small; else Spark shuffles the join."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import read_text
+from duebook.operators.spread import broadcast_if_small
 from duebook.schemas import RAW_INVOICES
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import AppendTable, Warehouse
@@ -75,13 +76,14 @@ def insert_batches(
         batches = materialize(preprocess(batches))
     log = rejection_log(warehouse)
     logged_before = log.last_load()
-    log.append(validate_batches(batches).where(~F.col("accepted")))
+    rejections = log.append(validate_batches(batches).where(~F.col("accepted")))
     rejected = log.read_loads(logged_before, log.last_load())
     typed = [
         F.get("cells", position).try_cast(data_type).alias(name)
         for position, (name, data_type) in enumerate(RAW_INVOICES.items())
     ]
-    accepted = batches.join(rejected, "batch_id", "left_anti").select(*typed)
+    rejected_ids = broadcast_if_small(rejected.select("batch_id"), rejections)
+    accepted = batches.join(rejected_ids, "batch_id", "left_anti").select(*typed)
     return InsertReport(raw_invoice_table(warehouse).append(accepted), rejected)
 
 

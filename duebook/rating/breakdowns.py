@@ -47,7 +47,7 @@ def compare_with_agency(payments: DataFrame, customers: DataFrame, agency: DataF
     """Count the holders of each agency grade by bucket; a customer counts once per grade."""
     grades = agency.select("customer_name", F.col("rating").alias("global_rating")).distinct()
     return (
-        lookup(customers, grades, "customer_name", "inner")
+        lookup(customers.select("customer_id", "customer_name"), grades, "customer_name", "inner")
         .select("global_rating", F.col("customer_id").alias("customerid"))
         .distinct()
         .join(rate_payers(payments), "customerid")

@@ -28,7 +28,7 @@ def explain_coverage(payments: DataFrame, customers: DataFrame, agency: DataFram
     """Tell for each payer how many mart rows it gets, why, and how much money it has paid."""
     grades_per_name = agency.groupBy("customer_name").agg(F.count("*").alias("grades"))
     rows_per_customer = (
-        lookup(customers, grades_per_name, "customer_name")
+        lookup(customers.select("customer_id", "customer_name"), grades_per_name, "customer_name")
         .groupBy(F.col("customer_id").alias("customerid"))
         .agg(F.count("*").alias("customer_rows"), F.sum("grades").alias("mart_rows"))
     )

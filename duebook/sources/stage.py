@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import utc_clock_time
 from duebook.functions.sets import is_among
 from duebook.functions.text import is_blank, matches_whole
-from duebook.operators.spread import use_all_cores
+from duebook.operators.spread import broadcast_if_small, use_all_cores
 from duebook.session import default_settings
 from duebook.sources.feeds import Feed
 from duebook.sources.folders import Folder
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize_counting
 from duebook.sources.tables import read_table
 
 EVERY_FILE = ".*"
@@ -90,8 +90,9 @@ class Stage:
         if shared_hours := hours & other_hours:
             in_shared_hour = is_among("hour", shared_hours)
             others = present.where(in_shared_hour).join(wanted, "source_file", "left_anti")
+            unwanted = broadcast_if_small(*materialize_counting(others.select("source_file")))
             mixed = _as_lines(text.where(in_shared_hour))
-            lines = lines.unionByName(mixed.join(materialize(others), "source_file", "left_anti"))
+            lines = lines.unionByName(mixed.join(unwanted, "source_file", "left_anti"))
         return lines
 
     def watch(self, pattern: str, files_per_batch: int) -> DataFrame:

@@ -11,7 +11,7 @@ from duebook.operators.slices import Cuts
 from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
 from duebook.rating.mart import PLACES, mart_rows
 from duebook.rating.scores import rate_payers
-from duebook.sources.scratch import materialize_counting
+from duebook.sources.scratch import materialize, materialize_counting
 from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table, read_table, read_tables
 from tests.builders import settings
@@ -70,7 +70,9 @@ def test_a_sample_finds_the_hot_key_and_no_other(spark, hot):
         assert hot_keys(hot, "key")["key"].to_pylist() == [0]
 
 
-def test_a_lookup_spreads_the_hot_key(spark, hot):
+@pytest.mark.parametrize("shape", ["copies", "in one partition"])
+def test_a_lookup_spreads_the_hot_key(spark, hot, shape):
+    hot = hot.drop("id") if shape == "copies" else materialize(hot.coalesce(1))
     summary = hot.groupBy("key").agg(F.count("*").alias("rows"))
     with settings(spark, {SMALL_GROUP_SETTING: "1000"}):
         plain, spread = hot.join(summary, "key"), lookup(hot, summary, "key", "inner")
