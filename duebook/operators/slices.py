@@ -53,6 +53,7 @@ class Cuts:
         in_order = Window.partitionBy("_key_hash").orderBy("_place")
         return (
             self._placed.sample(samples_per_slice / slice_rows, seed=0)
+            # The sample has about 40 rows per shuffle partition, however large the table is.
             .repartition(1)
             .withColumn("position", F.row_number().over(in_order))
             .where(F.col("position") % samples_per_slice == 0)

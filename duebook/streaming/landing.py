@@ -1,6 +1,6 @@
 """Watching the stage and landing each new file in its feed's table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame
@@ -48,12 +48,8 @@ def start_landing(
         batches.append(rows, load_id=number)
 
     sink = Sink(warehouse, _stream_name(chosen), store, batches.last_load)
-    for feed in chosen:
-        if FeedTables(warehouse, feed).manifest.loads():
-            raise RuntimeError(f"{feed.landing_table} is filled by the weekly ingestion")
-    for feed in chosen:
-        if FeedTables(warehouse, feed).landing.loads() and not sink.checkpoint().exists():
-            raise RuntimeError(f"{feed.landing_table} is filled by another landing stream")
+    if conflicts := list(_other_writers(sink, chosen)):
+        raise RuntimeError("; ".join(conflicts))
     pattern = any_of(feed.pattern for feed in chosen)
     lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
     return sink.start(lines, every)
@@ -71,5 +67,14 @@ def run_landing(
         start_landing(warehouse, stage_folder, feeds, every=every).awaitTermination()
 
 
+def _other_writers(sink: Sink, feeds: Sequence[Feed]) -> Iterator[str]:
+    for feed in feeds:
+        tables = FeedTables(sink.warehouse, feed)
+        if tables.manifest.loads():
+            yield f"{feed.landing_table} is filled by the weekly ingestion"
+        elif tables.landing.loads() and not sink.checkpoint().exists():
+            yield f"{feed.landing_table} is filled by another landing stream"
+
+
 def _stream_name(feeds: Sequence[Feed | str]) -> str:
     return "_".join(["landing", *sorted(feed.label.lower() for feed in resolve_feeds(feeds))])

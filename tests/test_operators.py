@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import product
 from math import ceil
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -219,3 +220,16 @@ def test_similar_texts_misses_no_pair(spark, crowd):
     }
     sides = (table(spark, "text", zip([*side, None]), "string") for side in (texts, words))
     assert rows_of(similar_texts(*sides, crowd)) == sorted(expected)
+
+
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_similar_texts_finds_a_word_after_any_two_edits(spark, crowd):
+    def edits(text):
+        places = product(range(len(text) + 1), ("", "x"), (0, 1))
+        return {text[:at] + new + text[at + dropped :] for at, new, dropped in places}
+
+    words = [ascii_lowercase[:length] for length in range(1, 17)]
+    expected = {(text, word) for word in words for once in edits(word) for text in edits(once)}
+    sides = (table(spark, "text", zip(side), "string") for side in (dict(expected), words))
+    found = set(rows_of(similar_texts(*sides, crowd), "text", "match"))
+    assert {text for text, _ in expected - found} == {""}
