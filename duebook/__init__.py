@@ -1 +1,8 @@
 """Accounts-receivable ingestion, customer ratings and ledger analytics on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,10 +1,12 @@
-"""Testing a column against a long list of numbers."""
+"""Long lists of values as constants in a plan."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def is_among(name: str, numbers: Collection[int]) -> Column:
     """Like ``isin``, but false for null, and without several calls to the JVM for every number."""
@@ -12,3 +14,13 @@ def is_among(name: str, numbers: Collection[int]) -> Column:
         return F.lit(False)
     listed = ", ".join(f"{number:d}L" for number in numbers)
     return F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({listed})")
+
+
+def as_text(struct: Column) -> Column:
+    """Write a struct as the text that :func:`constant_array` takes."""
+    return F.to_json(struct, _EXACT_TIMES)
+
+
+def constant_array(texts: Sequence[str], element_type: str) -> Column:
+    """As JSON, values become one array constant however many they are, whatever their types."""
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{element_type}>", _EXACT_TIMES)

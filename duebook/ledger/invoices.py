@@ -41,8 +41,8 @@ def invoice_histories(rows: DataFrame) -> DataFrame:
     Gathering an invoice's rows before resolving them saves that second shuffle. Only the invoices
     with very many corrections or copies are resolved beforehand.
     """
-    hot = hot_keys(rows, "record_number")["record_number"].drop_null()
-    is_hot = is_among("record_number", hot.to_pylist())
+    hot = {row["record_number"] for row in hot_keys(rows, "record_number")}
+    is_hot = is_among("record_number", hot - {None})
     thinned = rows.where(~is_hot).unionByName(extracts(rows.where(is_hot)))
     return extracts(thinned.repartition("record_number"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.salting import hot_keys, lookup
-from duebook.sources.scratch import materialize, materialize_counting
+from duebook.sources.scratch import discard, materialize, materialize_counting
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -23,11 +23,12 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.col("parent").alias("least"),
         no_root.alias("root"),
     )
-    while True:
-        walks, unfinished = materialize_counting(walks, F.col("root").isNull())
-        if not unfinished:
-            return walks.select("node", "root")
-        walks = _double_walks(walks, unfinished)
+    walks, unfinished = materialize_counting(walks, F.col("root").isNull())
+    while unfinished:
+        shorter, doubled = walks, _double_walks(walks, unfinished)
+        walks, unfinished = materialize_counting(doubled, F.col("root").isNull())
+        discard(shorter)
+    return walks.select("node", "root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,16 +45,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = neighbours.groupBy("node").agg(F.min("neighbour").alias("parent"))
         roots = find_roots(hooks).where(F.col("node") != F.col("root"))
         contractions.append(roots)
-        edges, remaining = _proper_edges(_contract(edges, remaining, roots))
+        previous, contracted = edges, _contract(edges, remaining, roots)
+        edges, remaining = _proper_edges(contracted)
+        discard(previous)
     # Going back from the last and smallest contraction joins each of them only once.
     members = contractions.pop() if contractions else edges.toDF("node", "root")
     for roots in reversed(contractions):
-        onward = lookup(roots, members.toDF("root", "final"), "root")
-        settled = onward.select("node", F.coalesce("final", "root").alias("root"))
-        members = materialize(settled.unionByName(members))
+        members = materialize(merge_components(roots, members))
     return members
 
 
+def merge_components(members: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Combine ``(node, root)`` rows with further ones that hang some of those roots on others."""
+    onward = lookup(members, mergers.toDF("root", "final"), "root")
+    return onward.select("node", F.coalesce("final", "root").alias("root")).unionByName(mergers)
+
+
 def _double_walks(walks: DataFrame, unfinished_count: int) -> DataFrame:
     unfinished = walks.where(F.col("root").isNull())
     hubs = hot_keys(unfinished, "reached", row_count=unfinished_count)

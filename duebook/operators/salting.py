@@ -8,33 +8,34 @@ sample. Their rows get one of several *salts*, and their partners are copied onc
 from collections.abc import Sequence
 from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from duebook.functions.sets import as_text, constant_array
 from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
 
 
-def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> pa.Table:
+def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> list[Row]:
     """Find in a sample the keys that have too many rows for one task, with their ``count`` in it.
 
     Unless ``row_count`` shows them to be few, the rows are read here and so should be a scan.
     """
     group_rows = small_group_rows(rows)
     if row_count is not None and row_count <= group_rows:
-        return pa.table({name: [] for name in (*keys, "count")})
+        return []
     samples = min(SAMPLES_PER_GROUP, group_rows)
     sampled = rows.select(*keys).sample(samples / group_rows, seed=0)
     return most_frequent(sampled.groupBy(*keys).count(), above=samples)
 
 
-def most_frequent(counts: DataFrame, above: int) -> pa.Table:
+def most_frequent(counts: DataFrame, above: int) -> list[Row]:
     """Fetch the keys whose ``count`` exceeds a number, the most frequent first.
 
     There is one per shuffle partition at most: any other holds less than a partition's share.
     """
     frequent = counts.where(F.col("count") > above).orderBy(F.desc("count"))
-    return frequent.limit(shuffle_partitions(counts)).toArrow()
+    key = as_text(F.struct(*counts.drop("count").columns))
+    return frequent.limit(shuffle_partitions(counts)).withColumn("_key_text", key).collect()
 
 
 def lookup(
@@ -42,7 +43,7 @@ def lookup(
     summary: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    hot: pa.Table | None = None,
+    hot: list[Row] | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold a large share, to a summary with few rows per key.
 
@@ -55,7 +56,7 @@ def lookup(
     return rows.join(summary, [*keys, *salt], how).drop(*salt)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: str, hot_left: pa.Table) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, on: str, hot_left: list[Row]) -> DataFrame:
     """Give the inner join of two tables that may both repeat a key very often.
 
     The left side's :func:`hot_keys` are passed in, so that they can come from a cheaper table.
@@ -67,19 +68,21 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: str, hot_left: pa.T
 
 
 def _salted(
-    rows: DataFrame, partners: DataFrame, hot: pa.Table, name: str
+    rows: DataFrame, partners: DataFrame, hot: list[Row], name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add the salt column to both sides and list its name, unless there are no hot keys."""
-    if not hot.num_rows:
+    if not hot:
         return rows, partners, []
     # The hot keys share one salt per shuffle partition, which also bounds the copies.
-    counts = hot["count"].to_pylist()
-    salts_per_sample = shuffle_partitions(rows) / sum(counts)
-    keys = hot.drop_columns("count")
-    shares = rows.sparkSession.createDataFrame(
-        keys.append_column("_salts", [[ceil(count * salts_per_sample) for count in counts]])
-    ).select(F.struct(*keys.column_names).alias("_hot_key"), "_salts")
-    is_hot = F.struct(*keys.column_names) == F.col("_hot_key")
+    salts_per_sample = shuffle_partitions(rows) / sum(row["count"] for row in hot)
+    keys = [name for name in hot[0].asDict() if name not in ("count", "_key_text")]
+    key_type = rows.select(*keys).schema.simpleString()
+    hot_key = constant_array([row["_key_text"] for row in hot], key_type)
+    share = constant_array([str(ceil(row["count"] * salts_per_sample)) for row in hot], "int")
+    shares = rows.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.arrays_zip(hot_key, share)).alias("_hot_key", "_salts")
+    )
+    is_hot = F.struct(*keys) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, this is the same when a lost task is run again. The partition number
     # tells copies apart.

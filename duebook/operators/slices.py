@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.sets import is_among
+from duebook.functions.sets import as_text, constant_array, is_among
 from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
 
 # Slices reach their partitions by hash, so several per partition even out the load.
 SLICES_PER_PARTITION = 4
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 class Cuts:
     """The places along ``order`` at which the large groups of a stored table are cut.
@@ -58,7 +56,7 @@ class Cuts:
             .withColumn("position", F.row_number().over(in_order))
             .where(F.col("position") % samples_per_slice == 0)
             .sortWithinPartitions("_place")
-            .select("_key_hash", F.to_json("_place", _EXACT_TIMES).alias("place"))
+            .select("_key_hash", as_text(F.col("_place")).alias("place"))
             .collect()
         )
 
@@ -76,6 +74,4 @@ class Cuts:
         return rows.select(*self._columns, name)
 
     def _constant(self, cuts: Sequence[Row]) -> Column:
-        """As JSON, cuts become one array constant however many they are, whatever their types."""
-        text = f"[{','.join(cut['place'] for cut in cuts)}]"
-        return F.from_json(F.lit(text), f"array<{self._place_type}>", _EXACT_TIMES)
+        return constant_array([cut["place"] for cut in cuts], self._place_type)

@@ -32,6 +32,10 @@ class Folder:
         """Count the names in the absolute path."""
         return self._system.makeQualified(self._location).depth()
 
+    def size(self) -> int:
+        """Add up the bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def child_names(self) -> list[str]:
         """List what lies directly in the folder; a missing folder holds nothing."""
         children = self._system.listStatus(self._location) if self.exists() else []

@@ -1,19 +1,23 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.session import on_one_machine
+from duebook.session import default_settings, on_one_machine
 from duebook.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a stored table again, so their disk space is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -32,20 +36,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts their lineage, fixes their content for all later readers, and tells the optimizer
-    their true size. The copy lasts until the enclosing :func:`scratch_scope` or, outside one,
-    the application ends.
+    their true size. Unless it is discarded, the copy lasts until the enclosing
+    :func:`scratch_scope` or, outside one, the application ends.
     """
     spark = rows.sparkSession
     folder = OwnFolder(shared_folder(spark), "duebook-scratch")
     scope = _made_in_scope.get()
     try:
-        rows.write.parquet(folder.path)
+        with default_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(folder.path)
     finally:
         if scope is None:
             folder.remove_when_application_ends()
         else:
             scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned and that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).remove()
 
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -67,3 +80,15 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def materialize_outcome(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove what it materialized on the way."""
+    outer = _made_in_scope.get()
+    with scratch_scope():
+        rows = steps()
+        token = _made_in_scope.set(outer)
+        try:
+            return materialize(rows)
+        finally:
+            _made_in_scope.reset(token)

@@ -67,7 +67,7 @@ def test_following_invoices_through_the_extracts_takes_one_shuffle(spark, sample
 
 def test_a_sample_finds_the_hot_key_and_no_other(spark, hot):
     with settings(spark, {SMALL_GROUP_SETTING: "1000"}):
-        assert hot_keys(hot, "key")["key"].to_pylist() == [0]
+        assert [row["key"] for row in hot_keys(hot, "key")] == [0]
 
 
 @pytest.mark.parametrize("shape", ["copies", "in one partition"])
