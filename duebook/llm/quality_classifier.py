@@ -57,7 +57,8 @@ class QualityModel:
     prior: float
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(_design(features, self.centre, self.spread) @ self.weights)
+        # Unlike a matrix product, this rounds the same wherever a row lies in its batch.
+        return _sigmoid((_design(features, self.centre, self.spread) * self.weights).sum(axis=1))
 
 
 def text_features(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -38,8 +38,7 @@ def count_tokens(
     A null text is empty and has no tokens. Long texts are counted in full. Repeated rows each get
     a result, no rows give none, and columns other than ``text`` never affect it.
     """
-    table = MergeTable(json.loads(Path(tokenizer_json).read_text("utf-8")))
-    shared = share(docs, table)
+    shared = share(docs, MergeTable(tokenizer_json))
     results = "n_bytes bigint, n_tokens bigint, over_limit boolean"
     return map_texts(docs, lambda: TokenCounter(shared.value, limit), results, keep)
 
@@ -47,7 +46,8 @@ def count_tokens(
 class MergeTable:
     """The merges of a byte-level BPE tokenizer, as arrays."""
 
-    def __init__(self, description: dict) -> None:
+    def __init__(self, tokenizer_json: str | Path) -> None:
+        description = json.loads(Path(tokenizer_json).read_text("utf-8"))
         _check_supported(description)
         ids = description["model"]["vocab"]
         merges = [
