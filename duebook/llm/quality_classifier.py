@@ -89,8 +89,8 @@ def fit_quality_model(
     centre, spread = good.mean(axis=0), good.std(axis=0) + 0.005
     designs = [_design(sample, centre, spread) for sample in (good, mixed)]
     if prior is None:
-        ranker = QualityModel(centre, spread, _minimise(_separation_risk, *designs), 0.5)
-        prior = estimate_prior(*(_histogram(rows, ranker) for rows in (positives, unlabelled)))
+        rank = _cross_fitted_ranker(good, mixed, centre, spread)
+        prior = estimate_prior(*(_histogram(rows, rank) for rows in (positives, unlabelled)))
     return QualityModel(centre, spread, _minimise(non_negative_risk(prior), *designs), prior)
 
 
@@ -143,6 +143,22 @@ def non_negative_risk(prior: float) -> _Risk:
     return slopes
 
 
+def _cross_fitted_ranker(
+    good: np.ndarray, mixed: np.ndarray, centre: np.ndarray, spread: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Learn to rank trusted texts high. Either half of the texts is ranked by the other's model."""
+
+    def half_of(features: np.ndarray) -> np.ndarray:
+        return features.astype(np.float32).view(np.uint32).sum(axis=1) % 2
+
+    def fitted_on(half: int) -> QualityModel:
+        designs = (_design(rows[half_of(rows) == half], centre, spread) for rows in (good, mixed))
+        return QualityModel(centre, spread, _minimise(_separation_risk, *designs), 0.5)
+
+    even, odd = fitted_on(0), fitted_on(1)
+    return lambda rows: np.where(half_of(rows), even.scores(rows), odd.scores(rows))
+
+
 def _separation_risk(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the slopes of the logistic loss for telling trusted from unlabelled texts."""
     return (_sigmoid(good) - 1) / len(good), _sigmoid(mixed) / len(mixed)
@@ -169,8 +185,11 @@ def _sample(rows: DataFrame, size: int) -> np.ndarray:
     return _as_matrix(drawn["features"].combine_chunks())
 
 
-def _histogram(rows: DataFrame, model: QualityModel) -> np.ndarray:
-    bins = score_quality(rows, model, keep=()).groupBy(F.floor(F.col("score") * _SCORE_BINS))
+def _histogram(rows: DataFrame, rank: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def step(features: pa.Array) -> list[np.ndarray]:
+        return [(rank(_as_matrix(features)) * _SCORE_BINS).astype(np.int32)]
+
+    bins = map_texts(rows, lambda: step, "bin int", (), "features").groupBy("bin")
     counts = np.zeros(_SCORE_BINS + 1)
     for place, count in bins.count().collect():
         counts[place] = count
@@ -204,7 +223,7 @@ def _design(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.
     deviations = ((features - centre) / spread)[:, :, None]
     lower, upper = _KNOTS[:-1], _KNOTS[1:]
     ramps = (np.clip(deviations, lower, upper) - np.clip(0, lower, upper)) / (upper - lower)
-    return np.column_stack([ramps.reshape(len(features), -1), np.ones(len(features))])
+    return np.column_stack([ramps.reshape(-1, N_FEATURES * len(lower)), np.ones(len(features))])
 
 
 def _as_matrix(features: pa.Array) -> np.ndarray:
