@@ -96,19 +96,22 @@ def effectiveness(rows: DataFrame) -> DataFrame:
 
     This is the collection effectiveness index. Unlike days sales outstanding, it doesn't count
     invoices that aren't due yet against the collectors, so it doesn't move with sales or terms.
+    A balance stands until its invoice is listed again, so a gap in the extracts clears nothing.
     """
-    due = F.col("total_due_base")
-    opening = or_zero(F.lag("closing").over(Window.partitionBy(*BOOKS).orderBy("as_of_date")))
+    by_day = Window.partitionBy(*BOOKS).orderBy("as_of_date")
+    opening = or_zero(F.lag("closing").over(by_day))
     collectable = F.col("collectable")
     return (
         invoice_histories(rows)
         .withColumn("is_new", F.row_number().over(through_extracts()) == 1)
+        .withColumn("listed_again", F.lead("as_of_date").over(through_extracts()))
+        .select(*BOOKS, F.inline(_balance_steps()))
+        .dropna(subset="as_of_date")
         .groupBy(*BOOKS, "as_of_date")
-        .agg(
-            money_total(F.when(F.col("is_new"), F.col("total_amount_base"))).alias("billed"),
-            money_total(due).alias("closing"),
-            money_total(F.when(days_past_due() <= 0, due)).alias("not_due"),
-        )
+        .agg(F.sum("billed").alias("billed"), *map(money_total, ("closing", "not_due")))
+        .toDF(*BOOKS, "as_of_date", "billed", "closing", "not_due")
+        .withColumns({name: F.sum(name).over(by_day) for name in ("closing", "not_due")})
+        .dropna(subset="billed")
         .withColumn("claims", opening + F.col("billed"))
         .select(
             *BOOKS,
@@ -155,6 +158,22 @@ def unpaid_per_day(rows: DataFrame, first_day: date, last_day: date) -> DataFram
     )
 
 
+def _balance_steps() -> Column:
+    """List the days on which a listed balance enters and leaves the totals; only one has billed."""
+    listed, again, due = F.col("as_of_date"), F.col("listed_again"), F.col("total_due_base")
+    not_due = F.when(days_past_due() <= 0, due)
+    billed = or_zero(F.when(F.col("is_new"), F.col("total_amount_base")))
+    nothing = F.lit(None)
+    steps = [
+        (listed, billed, due, not_due),
+        (again, nothing, -due, nothing),
+        (F.least(again, F.date_add(listed, 1 - days_past_due())), nothing, nothing, -not_due),
+    ]
+    names = ("as_of_date", "billed", "closing", "not_due")
+    named = ([value.alias(name) for value, name in zip(step, names)] for step in steps)
+    return F.array(*map(F.struct, named))
+
+
 def _stock_steps(first_day: date) -> Column:
     """List the days on which an invoice enters (1) and leaves (-1) the two stocks."""
 

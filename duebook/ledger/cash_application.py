@@ -1,13 +1,15 @@
 """Cash application: proposing invoices for payments that name none, or only unknown ones.
 
 Rules are tried from the surest to the weakest, each on what the earlier ones left of both sides.
-Among payments and invoices that look alike to a rule, the oldest payment goes to the oldest
-invoice, the second to the second and so on, so candidates are never multiplied into pairs. No
-payment is spent, and no invoice is paid, beyond its amount.
+Among the payments and invoices that suit a rule and look alike to it, the oldest payment goes to
+the oldest invoice, the second to the second and so on, so candidates are never multiplied into
+pairs. No payment is spent, and no invoice is paid, beyond its amount.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from duebook.ledger.currency import DOLLAR, with_usd_rate
 from duebook.ledger.invoices import REVERSED
 from duebook.ledger.reconciliation import applications, with_applied_entries
 from duebook.operators.latest import keep_greatest
-from duebook.operators.ordered import pair_in_order
+from duebook.operators.ordered import max_before, min_after, pair_in_order, sum_before, with_running
+from duebook.operators.salting import lookup
 from duebook.schemas import MONEY, PAYMENT_MASTER, RAW_INVOICES, subset
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, materialize_counting
 
 # The fields that are read, in the order that decides between versions of a record.
 INVOICE_FIELDS = subset(
@@ -49,18 +52,22 @@ PAYMENT_FIELDS = subset(
 
 # A converted payment settles an invoice if it is this close, which allows for the bank's spread.
 RATE_TOLERANCE = 0.02
-# An age beyond this is a keying error and says nothing about the invoice.
-LONGEST_AGE_DAYS = 36_500
 
 
 @dataclass(frozen=True)
 class _Rule:
-    """What a customer's payment and invoice must agree on, and what else must hold for them."""
+    """Which of a customer's payments and invoices a rule takes, and what they must agree on.
+
+    By ``amounts``, the dollars paid may be ``any``, or must be the invoice's ``face`` amount, or
+    come close to it when ``converted``.
+    """
 
     name: str
     confidence: str
     alike: Sequence[str]
-    plausible: Column
+    amounts: Literal["any", "face", "converted"]
+    payments: Column
+    invoices: Column
 
 
 def propose_matches(
@@ -78,10 +85,14 @@ def propose_matches(
     open_items = materialize(_open_items(invoices, applications(entries)))
     proposals = None
     for rule in _rules():
-        payments = _remaining(unapplied, proposals, "payment_id", "spent")
-        items = _remaining(open_items, proposals, "record_number", "proposed_amount")
-        found = _apply(rule, payments, items, rates)
-        proposals = materialize(found if proposals is None else proposals.unionByName(found))
+        for attempt in count():
+            payments = _remaining(unapplied, proposals, "payment_id", "spent").where(rule.payments)
+            items = _remaining(open_items, proposals, "record_number", "proposed_amount")
+            pairs, contenders = _pair(rule, payments, items.where(rule.invoices), rates, attempt)
+            found, served = materialize_counting(_settle(rule, pairs, rates))
+            proposals = found if proposals is None else proposals.unionByName(found)
+            if contenders <= served or not (served or attempt % 2):
+                break
     return unapplied.join(proposals, "payment_id", "left").select(
         "payment_id",
         F.col("customer").alias("customerid"),
@@ -97,14 +108,19 @@ def propose_matches(
 
 
 def _rules() -> list[_Rule]:
-    cash_booked, amounts_agree = F.col("invoice.cash_booked"), F.col("amounts_agree")
-    dates_fit = F.coalesce(F.col("payment.issued") == F.col("invoice.issued"), F.lit(True))
+    dated = ~(F.col("issued") > F.unix_date("payment_date")).eqNullSafe(True)
+    # The rest of a payment for several invoices still carries the first invoice's date.
+    undated = F.col("issued").isNull() | F.col("is_rest")
+    dollars, booked = F.col("transaction_currency").eqNullSafe(DOLLAR), F.col("cash_booked")
+    # Some feeds report a foreign invoice's own amount as if it were dollars: the face rules.
     return [
-        _Rule("date_and_amount", "high", ["issued", "amount"], F.lit(True)),
-        _Rule("closing_day", "high", ["issued", "payment_date"], cash_booked),
-        _Rule("date_and_term", "medium", ["issued", "term_days"], cash_booked | amounts_agree),
-        # The rest of a payment for several invoices still carries the first invoice's date.
-        _Rule("amount", "medium", ["amount"], dates_fit | F.col("payment.is_rest")),
+        _Rule("date_and_amount", "high", ["issued"], "face", dated, dollars),
+        _Rule("date_and_value", "high", ["issued"], "converted", dated, ~dollars),
+        _Rule("date_and_face_amount", "medium", ["issued"], "face", dated, ~dollars),
+        _Rule("closing_day", "high", ["issued", "payment_date"], "any", dated, booked),
+        _Rule("date_and_term", "medium", ["issued", "term_days"], "any", dated, booked),
+        _Rule("amount", "medium", [], "face", undated, dollars),
+        _Rule("face_amount", "low", [], "face", undated, ~dollars),
     ]
 
 
@@ -114,7 +130,6 @@ def _latest(records: DataFrame, key: str, precedence: Sequence[str]) -> DataFram
 
 def _unapplied_payments(records: DataFrame, applied: DataFrame) -> DataFrame:
     """Find the receipts without a known invoice; their age implies the day it was ``issued``."""
-    age = F.when(F.col("inv_age").between(-LONGEST_AGE_DAYS, LONGEST_AGE_DAYS), F.col("inv_age"))
     return (
         _latest(records, "payment_id", PAYMENT_FIELDS)
         .join(applied.select("payment_id").distinct(), "payment_id", "left_anti")
@@ -123,7 +138,7 @@ def _unapplied_payments(records: DataFrame, applied: DataFrame) -> DataFrame:
             "payment_id",
             "term_days",
             F.col("customerid").alias("customer"),
-            F.date_sub("payment_date", age).alias("issued"),
+            (F.unix_date("payment_date").cast("bigint") - F.col("inv_age")).alias("issued"),
             F.col("transaction_amount_in_usd").alias("amount"),
         )
     )
@@ -142,7 +157,7 @@ def _open_items(invoices: DataFrame, applied: DataFrame) -> DataFrame:
         invoices.where(~F.col("state").eqNullSafe(REVERSED))
         .join(totals, "record_number", "left")
         .select(
-            F.col("invoice_date").alias("issued"),
+            F.unix_date("invoice_date").cast("bigint").alias("issued"),
             "record_number",
             "transaction_currency",
             F.col("customer_id").alias("customer"),
@@ -166,34 +181,104 @@ def _remaining(side: DataFrame, proposals: DataFrame | None, key: str, used: str
     return rest.where(F.col("amount") > 0).drop("used")
 
 
-def _apply(rule: _Rule, payments: DataFrame, items: DataFrame, rates: DataFrame) -> DataFrame:
-    """Pair the two sides by one rule, and work out how much of each a pair uses up."""
-    pairs = (
-        pair_in_order(payments, items, ["customer", *rule.alike])
-        .toDF("payment", "invoice")
-        .select("*", "payment.payment_date", "invoice.transaction_currency")
+def _pair(
+    rule: _Rule, payments: DataFrame, items: DataFrame, rates: DataFrame, attempt: int
+) -> tuple[DataFrame, int]:
+    """Pair the two sides by a rule, and count the payments that may try again if they lose.
+
+    Converted amounts first seek the nearest invoice. Those that lose it to an older payment are
+    paired within a narrow band around it, which serves a whole crowd at once, and then seek anew.
+    """
+    keys = ["customer", *rule.alike]
+    if rule.amounts != "converted":
+        keys += ["amount"] * (rule.amounts == "face")
+        payments = payments if rule.alike else _with_an_invoice_waiting(payments, items, keys)
+        return pair_in_order(payments, items, keys), 0
+    keys.append("transaction_currency")
+    seekers, contenders = materialize_counting(_seek_nearest(payments, items, keys, rates))
+
+    def target(amount: str) -> Column:
+        return F.floor(F.log(1 + RATE_TOLERANCE, amount)) if attempt % 2 else F.col(amount)
+
+    sides = (seekers, "nearest"), (items, "amount")
+    aimed = (side.withColumn("target", target(amount)) for side, amount in sides)
+    return pair_in_order(*aimed, [*keys, "target"]), contenders
+
+
+def _seek_nearest(
+    payments: DataFrame, items: DataFrame, keys: Sequence[str], rates: DataFrame
+) -> DataFrame:
+    """Give each payment the currency and ``nearest`` amount of an invoice that it would settle."""
+    currencies = items.select(*keys).distinct()
+    offers = with_usd_rate(
+        lookup(payments, currencies, keys[:-1], "inner"), rates, keys[-1], "payment_date"
+    ).withColumn("converted", _converted(F.col("amount")))
+    asks = items.select(*keys, F.col("amount").alias("converted"), F.col("amount").alias("owed"))
+    line = offers.dropna(subset="converted").unionByName(asks, allowMissingColumns=True)
+    converted, below, above = F.col("converted"), F.col("below"), F.col("above")
+    nearest = F.when(above - converted < converted - below, above).otherwise(F.coalesce(below, above))
+    close = (
+        with_running(line, keys, ["converted"], below=max_before("owed"), above=min_after("owed"))
+        .where(F.col("owed").isNull())
+        .withColumn("nearest", nearest)
+        .where(_is_close(converted, F.col("nearest")))
+        .withColumn("fit", -F.abs(converted / F.col("nearest") - 1))
     )
-    paid, owed, rate = F.col("payment.amount"), F.col("invoice.amount"), F.col("usd_rate")
-    converted = F.try_divide(paid, rate).try_cast(MONEY)
-    tolerance = F.when(F.col("transaction_currency") != DOLLAR, owed * RATE_TOLERANCE).otherwise(0)
-    amounts_agree = (paid == owed) | (F.abs(converted - owed) <= tolerance)
-    agree = F.col("amounts_agree")
-    overpays = ~agree & (converted > owed)
-    proposed = F.when(agree | overpays, owed).otherwise(converted)
-    spent = F.when(overpays, (owed * rate).try_cast(MONEY)).otherwise(paid)
-    issued_in_time = ~F.coalesce(F.col("invoice.issued") > F.col("payment_date"), F.lit(False))
+    best = keep_greatest(close, ["payment_id"], ["fit", keys[-1]])
+    return best.select(*payments.columns, keys[-1], "converted", "nearest")
+
+
+def _with_an_invoice_waiting(
+    payments: DataFrame, items: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Drop the payments made while earlier ones had taken all alike invoices issued so far."""
+    claims = payments.withColumns({"day": F.unix_date("payment_date"), "step": F.lit(1)})
+    offers = items.select(*keys, F.col("issued").alias("day"), F.lit(-1).alias("step"))
+    # A payment without a date could have been made at any time, and so comes last.
+    timeline = claims.unionByName(offers, allowMissingColumns=True).withColumn(
+        "undated", F.col("day").isNull() & (F.col("step") > 0)
+    )
+    order = ["undated", "day", "step", "payment_id"]
+    counted = with_running(timeline, keys, order, before=sum_before("step"))
+    shortfalls = counted.where(F.col("step") > 0).withColumn("shortfall", F.col("before") + 1)
     return (
-        with_usd_rate(pairs, rates, "transaction_currency", "payment_date")
-        .withColumn("amounts_agree", amounts_agree)
-        .where(rule.plausible & issued_in_time & (proposed > 0))
-        .select(
-            "payment.payment_id",
-            "invoice.record_number",
-            "transaction_currency",
-            proposed.alias("proposed_amount"),
-            spent.alias("spent"),
-            (proposed == owed).alias("settles_invoice"),
-            F.lit(rule.name).alias("match_rule"),
-            F.lit(rule.confidence).alias("confidence"),
-        )
+        with_running(shortfalls, keys, order, worst=max_before("shortfall"))
+        .where(F.col("shortfall") <= F.greatest("worst", F.lit(0)))
+        .select("undated", *payments.columns)
+    )
+
+
+def _converted(dollars: Column) -> Column:
+    return F.try_divide(dollars, F.col("usd_rate")).try_cast(MONEY)
+
+
+def _is_close(converted: Column, owed: Column) -> Column:
+    is_foreign = F.col("transaction_currency") != DOLLAR
+    return F.abs(converted - owed) <= F.when(is_foreign, owed * RATE_TOLERANCE).otherwise(0)
+
+
+def _settle(rule: _Rule, pairs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Work out how much of its payment and of its invoice each pair uses up."""
+    pairs = pairs.toDF("payment", "invoice").select(
+        "*", "payment.payment_date", "invoice.transaction_currency"
+    )
+    paid, owed, rate = F.col("payment.amount"), F.col("invoice.amount"), F.col("usd_rate")
+    proposed, spent = owed, paid
+    if rule.amounts != "face":
+        pairs = with_usd_rate(pairs, rates, "transaction_currency", "payment_date")
+        converted = _converted(paid)
+        proposed = F.when(_is_close(converted, owed), owed)
+        if rule.amounts == "any":
+            overpays = proposed.isNull() & (converted > owed)
+            proposed = proposed.when(converted > owed, owed).otherwise(converted)
+            spent = F.when(overpays, (owed * rate).try_cast(MONEY)).otherwise(paid)
+    return pairs.where(proposed > 0).select(
+        "payment.payment_id",
+        "invoice.record_number",
+        "transaction_currency",
+        proposed.alias("proposed_amount"),
+        spent.alias("spent"),
+        (proposed == owed).alias("settles_invoice"),
+        F.lit(rule.name).alias("match_rule"),
+        F.lit(rule.confidence).alias("confidence"),
     )

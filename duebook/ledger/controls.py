@@ -79,13 +79,17 @@ def vanished_invoices(rows: DataFrame) -> DataFrame:
 
 
 def late_postings(rows: DataFrame) -> DataFrame:
-    """Find invoices that were already issued when an extract before their first one was taken."""
+    """Find invoices that were already issued when an extract before their first one was taken.
+
+    ``missing_from`` is the first extract that should have listed the invoice.
+    """
     ranked = rows.withColumn("earliness", -F.unix_date("as_of_date"))
-    earlier_extracts = extract_calendar(rows).toDF("missing_from", "as_of_date")
+    since_issue = F.filter("extract_days", lambda day: day >= F.col("invoice_date"))
     return (
         keep_greatest(ranked, ["record_number"], ["earliness", "when_modified"])
-        .join(earlier_extracts, "as_of_date")
-        .where(F.col("invoice_date") <= F.col("missing_from"))
+        .withColumn("extract_days", rows.agg(F.collect_set("as_of_date")).scalar())
+        .withColumn("missing_from", F.array_min(since_issue))
+        .where(F.col("missing_from") < F.col("as_of_date"))
         .select(
             "record_number",
             "created_at_entity_id",

@@ -61,7 +61,7 @@ def test_each_rule_on_a_worked_case(spark, tables):
     columns = "payment_id", "record_number", "proposed_amount", "settles_invoice", "match_rule"
     assert rows_of(propose(spark, tables, bills, receipts), *columns) == [
         (1, 10, 100, True, "date_and_amount"),
-        (2, 20, 80, True, "date_and_term"),
+        (2, 20, 80, True, "date_and_value"),
         (3, 30, 60, True, "date_and_term"),
         (3, 31, 40, True, "amount"),
         (4, 40, 100, True, "amount"),
@@ -71,6 +71,37 @@ def test_each_rule_on_a_worked_case(spark, tables):
     ]
 
 
+def test_real_values_come_before_face_amounts_and_no_candidate_hides_another(spark, tables):
+    euros = {"transaction_currency": "EUR"}
+    bills = [
+        bill(10, "1000", transaction_currency="JPY"),
+        bill(11, "1000"),
+        bill(20, "500", customer_id=2, **euros),
+        bill(21, "80", customer_id=2, **euros),
+        bill(30, "100", customer_id=3, **euros),
+        bill(40, "100", customer_id=4),
+        *(bill(100 + number, f"{1000 + number}", customer_id=5, **euros) for number in range(12)),
+    ]
+    receipts = [
+        receipt(1, "1000"),
+        receipt(2, "100", payer=2),
+        receipt(3, "100", payer=3),
+        receipt(4, "100", payer=4, age=None, payment_date="2024-01-04"),
+        receipt(5, "100", payer=4, age=None),
+        *(receipt(100 + number, "1250", payer=5) for number in range(12)),
+    ]
+    columns = "payment_id", "record_number", "match_rule", "confidence"
+    proposals = rows_of(propose(spark, tables, bills, receipts), *columns)
+    assert proposals[:5] == [
+        (1, 11, "date_and_amount", "high"),
+        (2, 21, "date_and_value", "high"),
+        (3, 30, "date_and_face_amount", "medium"),
+        (4, None, None, None),
+        (5, 40, "amount", "medium"),
+    ]
+    assert sorted(row[1] for row in proposals[5:]) == list(range(100, 112))
+
+
 def test_payments_without_a_plausible_invoice_are_listed_unmatched(spark, tables):
     bills = [
         bill(10, "0", paid="100"),

@@ -101,3 +101,33 @@ def test_every_distinct_row_is_either_clean_or_quarantined(spark, warehouse):
 
     quality.separate_clean_rows(warehouse, clean.read(), customers)
     assert (clean.read().count(), quarantine.read().count()) == (1, 0)
+
+
+def test_an_invoice_missing_from_one_extract_is_not_cleared(spark, tables):
+    def listed(number, extract, due="100"):
+        due_date = {1: "2024-01-15", 2: "2024-02-15"}[number]
+        return invoice(number, extract, due, total_amount_base="100", due_date=due_date)
+
+    rows = [listed(1, JANUARY), listed(1, FEBRUARY), listed(1, MARCH, "50")]
+    rows += [listed(2, JANUARY), listed(2, MARCH)]
+    index = queries.collection_effectiveness(spark, tables(raw_invoices=rows))
+    assert rows_of(index, "as_of_date", "collectable", "cleared", "effectiveness") == [
+        (date(2024, 1, 31), 100, 0, 0),
+        (date(2024, 2, 29), 200, 0, 0),
+        (date(2024, 3, 31), 200, 50, 0.25),
+    ]
+
+
+def test_a_late_posting_is_missing_from_the_first_extract_after_its_date(spark, tables):
+    rows = [
+        invoice(1, JANUARY, invoice_date="2023-12-01"),
+        invoice(2, FEBRUARY, invoice_date=JANUARY),
+        invoice(3, MARCH, invoice_date="2024-01-10"),
+        invoice(4, MARCH, invoice_date="2024-03-01"),
+        invoice(5, MARCH),
+    ]
+    late = queries.late_posted_invoices(spark, tables(raw_invoices=rows))
+    assert rows_of(late, "record_number", "missing_from", "days_unlisted") == [
+        (2, date(2024, 1, 31), 29),
+        (3, date(2024, 1, 31), 81),
+    ]
