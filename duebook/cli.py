@@ -17,10 +17,12 @@ from duebook.plans.flatten import flatten_feed
 from duebook.plans.ingest import IngestError, ingest_feeds, ingest_report
 from duebook.plans.landing import set_aside_faulty_files
 from duebook.plans.manifest import read_manifests
+from duebook.plans.publishing import publish_tables
+from duebook.plans.upkeep import FILE_BYTES, compact_landing, withdraw_files
 from duebook.rating.mart import mart_table
 from duebook.session import build_session
-from duebook.sources.feeds import FEEDS
-from duebook.sources.tables import read_table, read_tables
+from duebook.sources.feeds import FEEDS, route_to_feeds
+from duebook.sources.tables import literal_table, read_table, read_tables
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.jobs import STREAMS
 from duebook.streaming.landing import run_landing
@@ -36,7 +38,8 @@ _OPTIONS = {
     "feeds": {"nargs": "+", "choices": _FEED_TYPES, "default": _FEED_TYPES},
     "strict": {"action": "store_true", "help": "fail on malformed lines; don't quarantine them"},
     "whole-files": {"action": "store_true", "help": "each file is one JSON value, on any lines"},
-    "within": {"default": "", "help": "list only this glob below the stage, such as '2025-*'"},
+    "files": {"nargs": "+", "required": True, "help": "paths below the stage"},
+    "file-mib": {"type": int, "default": FILE_BYTES >> 20, "help": "size of the new files"},
     "since": {"type": date.fromisoformat, "help": "serve only requests from this day on"},
     "before": {"type": date.fromisoformat, "help": "serve only requests before this day"},
     "keep": {"type": int, "default": 1, "help": "earlier versions to spare for running readers"},
@@ -57,7 +60,7 @@ _OPTIONS = {
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """List, land and audit whatever is new in the stage."""
-    options = {"strict": args.strict, "whole_files": args.whole_files, "within": args.within}
+    options = {"strict": args.strict, "whole_files": args.whole_files}
     for run in ingest_feeds(Warehouse(spark, args.target), args.stage, args.feeds, **options):
         print(f"{run.description}, {run.lines.quarantined} lines quarantined")
 
@@ -86,6 +89,25 @@ def manifest(spark: SparkSession, args: Arguments) -> None:
     _deliver(read_manifests(Warehouse(spark, args.target), args.feeds), args)
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Make the landing tables, manifests, audit log and raw invoices readable by name."""
+    print(*publish_tables(Warehouse(spark, args.target), args.feeds), sep="\n")
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the landing tables' small files, and print the replaced folders to delete."""
+    for folder in compact_landing(Warehouse(spark, args.target), args.feeds, args.file_mib << 20):
+        print(folder.path)
+
+
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take wrongly delivered files out of the feeds' tables, and never load them again."""
+    named = literal_table(spark, {"file_path": "string"}, [{"file_path": it} for it in args.files])
+    files = route_to_feeds(named, "file_path")
+    for feed, rows in withdraw_files(Warehouse(spark, args.target), files, args.feeds).items():
+        print(f"{feed}: {rows} rows removed")
+
+
 def rate_files(spark: SparkSession, args: Arguments) -> None:
     """Go from staged customer and payment files to the rating mart."""
     warehouse = Warehouse(spark, args.target)
@@ -105,7 +127,7 @@ def audit(spark: SparkSession, args: Arguments) -> None:
 
 
 def superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders of old table versions, which you may delete."""
+    """Print the folders of old table versions and replaced loads, which you may delete."""
     for version in Warehouse(spark, args.target).superseded(args.keep):
         print(version.path)
 
@@ -137,11 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add_command(ingest, "stage", "target", "feeds", "strict", "whole-files", "within")
+    add_command(ingest, "stage", "target", "feeds", "strict", "whole-files")
     add_command(set_aside, "stage", "target", "feeds", "whole-files")
     add_command(flatten, "target", "feeds")
     add_command(status, "target", "feeds")
     add_command(manifest, "target", "feeds", *_DESTINATION)
+    add_command(publish, "target", "feeds")
+    add_command(compact, "target", "feeds", "file-mib")
+    add_command(withdraw, "target", "feeds", "files")
     add_command(rate_files, "stage", "source", "target", "view")
     add_command(audit, "source", "target", "since", "before")
     add_command(superseded, "target", "keep")

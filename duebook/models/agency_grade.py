@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import clamp, or_zero
 from duebook.functions.scoring import delay_days, payment_counts
-from duebook.models.payer_model import with_neutral_examples
+from duebook.models.payer_model import softened, with_neutral_examples
 from duebook.operators.latest import keep_greatest
 from duebook.operators.salting import lookup
 from duebook.session import run_side_by_side
@@ -20,7 +20,8 @@ GRADES = ("AAA", "AA", "A", "BBB", "BB", "B", "CCC")
 MIDDLE_GRADE = (len(GRADES) + 1) / 2
 FOLDS = 5
 PLACE_SLOTS = 64
-DELAY_LIMIT_DAYS = 30
+# Delays of many more days than this count for less.
+DELAY_SCALE_DAYS = 10
 BEHAVIOUR = ("late_log_odds", "usual_delay", "inexperience")
 
 
@@ -28,7 +29,8 @@ def estimate_grades(payments: DataFrame, customers: DataFrame, agency: DataFrame
     """Give each paying customer its known grade, if any, and a grade learned from the others.
 
     The customers are split into folds, and each fold is scored by a ridge regression fitted on
-    the rest. Folds go by name, because namesakes share their agency rows.
+    the rest. Namesakes share their agency rows, so a fold learns from no customer that has any
+    name in common with one of its own.
     """
     places = FeatureHasher(
         inputCols=["region", "sub_region"], outputCol="places", numFeatures=PLACE_SLOTS
@@ -40,14 +42,16 @@ def estimate_grades(payments: DataFrame, customers: DataFrame, agency: DataFrame
         .join(known_grades(customers, agency), "customer_id", "left")
     )
     identity = F.coalesce("customer_name", F.col("customer_id").cast("string"))
-    examples = materialize(
+    folded = materialize(
         assembler.transform(places.transform(described)).select(
             "customer_id",
             "features",
             F.col("known_grade").alias("label"),
-            F.pmod(F.xxhash64(identity), F.lit(FOLDS)).alias("fold"),
+            F.pmod(F.xxhash64(identity), F.lit(FOLDS)).cast("int").alias("fold"),
         )
     )
+    related = _folds_of_namesakes(customers, folded.select("customer_id", "fold"))
+    examples = materialize(folded.join(related, "customer_id", "left"))
     scored = run_side_by_side(
         payments.sparkSession, lambda fold: _score_fold(examples, fold), range(FOLDS)
     )
@@ -77,7 +81,7 @@ def known_grades(customers: DataFrame, agency: DataFrame) -> DataFrame:
 def _behaviour(payments: DataFrame) -> DataFrame:
     """Describe each payer, drawing those with few payments towards a neutral description."""
     count, late = F.col("payments"), F.col("late_payments")
-    delay = clamp(delay_days(), -DELAY_LIMIT_DAYS, DELAY_LIMIT_DAYS)
+    delay = softened(delay_days(), DELAY_SCALE_DAYS)
     return (
         payments.groupBy(F.col("customerid").alias("customer_id"))
         .agg(*payment_counts(), (or_zero(F.sum(delay)) / (F.count(delay) + 1)).alias("usual_delay"))
@@ -86,8 +90,20 @@ def _behaviour(payments: DataFrame) -> DataFrame:
     )
 
 
+def _folds_of_namesakes(customers: DataFrame, folds: DataFrame) -> DataFrame:
+    """Give each customer, as bits, the ``related_folds`` in which any of its names occurs."""
+    names = materialize(customers.select("customer_id", "customer_name").distinct())
+    per_name = (
+        lookup(names, folds, "customer_id", "inner")
+        .groupBy("customer_name")
+        .agg(F.bit_or(F.expr("shiftleft(1, fold)")).alias("related_folds"))
+    )
+    related = lookup(names, per_name, "customer_name", "inner").groupBy("customer_id")
+    return related.agg(F.bit_or("related_folds").alias("related_folds"))
+
+
 def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
-    others = examples.where(F.col("fold") != fold).dropna(subset="label")
+    others = examples.where(F.bit_get("related_folds", F.lit(fold)) == 0).dropna(subset="label")
     width = len(BEHAVIOUR) + PLACE_SLOTS
     training = with_neutral_examples(others.withColumn("weight", F.lit(1)), width, [MIDDLE_GRADE])
     model = LinearRegression(solver="normal", regParam=0.02).fit(training)

@@ -12,22 +12,22 @@ from duebook.ledger.invoices import (
     latest_invoices,
     through_extracts,
 )
-from duebook.models.days_to_pay import typical_delay
-from duebook.models.payer_model import PayerModel, log_size, to_nearest
+from duebook.models.days_to_pay import final_delay
+from duebook.models.payer_model import PayerModel, coarsened, log_size, softened
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Warehouse
 
 
 def _features() -> list[Column]:
-    overdue = to_nearest(clamp(F.col("days_overdue"), -90, 180), 5)
-    record = to_nearest(F.col("track_record"), 5)
+    overdue = coarsened(F.col("days_overdue"), 5)
+    record = coarsened(F.col("track_record"), 5)
     return [
         overdue,
         overdue - record,
         record,
-        to_nearest(clamp(F.col("term_days"), 0, 120), 15),
-        to_nearest(clamp(F.col("days_extended"), 0, 90), 15),
-        to_nearest(clamp(F.col("open_share"), 0, 1), 0.25),
+        coarsened(F.col("term_days"), 15),
+        coarsened(F.col("days_extended"), 15),
+        coarsened(F.col("open_share"), 0.25),
         log_size("total_due_base", 2),
     ]
 
@@ -66,7 +66,7 @@ def open_positions(rows: DataFrame) -> DataFrame:
     return (
         invoice_histories(rows)
         .withColumn("next_row", F.lead(F.struct("as_of_date", "total_paid_base")).over(history))
-        .withColumn("outcome", F.last(typical_delay()).over(whole_history))
+        .withColumn("outcome", F.last(_outcome()).over(whole_history))
         .where(is_owed())
         .join(extract_calendar(rows), "as_of_date")
         .select(
@@ -87,7 +87,7 @@ def open_positions(rows: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, rows: DataFrame) -> None:
     """Learn from what was collected between the given extracts, and save the model."""
     delays = latest_invoices(rows).select(
-        F.col("customer_id").alias("customer"), typical_delay().alias("outcome")
+        F.col("customer_id").alias("customer"), _outcome().alias("outcome")
     )
     examples = open_positions(rows).withColumnRenamed("actual_share", "label")
     with scratch_scope():
@@ -103,3 +103,8 @@ def score(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         "actual_share",
         clamp(F.col("prediction"), 0, 1).alias("predicted_share"),
     )
+
+
+def _outcome() -> Column:
+    """Give an invoice's final delay, with less weight on those of many months."""
+    return softened(final_delay(), 20)

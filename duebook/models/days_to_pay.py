@@ -4,20 +4,20 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import clamp
 from duebook.ledger.invoices import latest_invoices
-from duebook.models.payer_model import PayerModel, log_size, to_nearest
+from duebook.models.payer_model import PayerModel, coarsened, log_size, softened
+from duebook.operators.salting import lookup
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Warehouse
 
-# Delays are cut off here for training, so that a few disputes don't shift a customer's norm.
-TYPICAL_DELAY_DAYS = 30
+# Delays much further than this from their customer's median, such as disputes, count for less.
+USUAL_SPREAD_DAYS = 5
 
 
 def _features() -> list[Column]:
-    record = to_nearest(F.col("track_record"), 0.5)
+    record = coarsened(F.col("track_record"), 0.5)
     size, term = log_size("total_amount_base", 0.5), log_size("term_days", 0.1)
-    return [record, record**2, record * term, term, size, size.isNull()]
+    return [record, softened(record, 10), record * term, term, size, size.isNull()]
 
 
 MODEL = PayerModel(
@@ -40,9 +40,9 @@ def with_durations(invoices: DataFrame) -> DataFrame:
     )
 
 
-def typical_delay() -> Column:
-    """Give the days from due date to full payment, without the extremes; null while unpaid."""
-    return clamp(F.datediff("date_fully_paid", "due_date"), -TYPICAL_DELAY_DAYS, TYPICAL_DELAY_DAYS)
+def final_delay() -> Column:
+    """Give the days from due date to full payment; null while unpaid."""
+    return F.datediff("date_fully_paid", "due_date")
 
 
 def train(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -51,10 +51,15 @@ def train(warehouse: Warehouse, rows: DataFrame) -> None:
         F.col("customer_id").alias("customer"),
         "term_days",
         "total_amount_base",
-        typical_delay().alias("outcome"),
+        final_delay().alias("delay"),
     )
     with scratch_scope():
-        history = materialize(paid.dropna(subset=["outcome", "term_days"]))
+        paid = materialize(paid.dropna(subset=["delay", "term_days"]))
+        # The median is found from a count per distinct delay, however many invoices there are.
+        medians = paid.groupBy("customer").agg(F.median("delay").alias("usual"))
+        usual = F.zeroifnull("usual")
+        outcome = usual + softened(F.col("delay") - usual, USUAL_SPREAD_DAYS)
+        history = materialize(lookup(paid, medians, "customer").withColumn("outcome", outcome))
         MODEL.fit(warehouse, history, history.withColumn("label", F.col("outcome")))
 
 

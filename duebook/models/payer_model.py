@@ -97,7 +97,7 @@ class PayerModel:
         return with_neutral_examples(merged, len(features), self.neutral_labels)
 
     def _versions(self, warehouse: Warehouse) -> Versions:
-        return Versions(warehouse.folder / self.name)
+        return Versions(warehouse, self.name)
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -110,6 +110,17 @@ def to_nearest(number: Column, step: float) -> Column:
     return F.rint(number / step) * step
 
 
+def softened(number: Column, scale: float) -> Column:
+    """Leave a number within the scale nearly as it is, and let it grow ever more slowly beyond."""
+    return F.asinh(number / scale) * scale
+
+
+def coarsened(number: Column, step: float) -> Column:
+    """Round to steps that widen far from 0, so that a number of any size takes few values."""
+    scale = 20 * step
+    return F.sinh(to_nearest(softened(number, scale), step) / scale) * scale
+
+
 def log_size(amount: str, step: float) -> Column:
     """Give the order of magnitude of an amount, whatever its sign, rounded to a step."""
     return to_nearest(F.log1p(F.abs(F.col(amount).cast("double"))), step)

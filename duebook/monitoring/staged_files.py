@@ -25,7 +25,7 @@ from duebook.sources.records import (
     with_fields,
 )
 from duebook.sources.scratch import materialize
-from duebook.sources.stage import numbered_lines
+from duebook.sources.stage import numbered_lines, with_digests
 
 # Records are counted by whether they were uploaded more than this many days after their time.
 LATENESS_DAYS = (7, 30, 90)
@@ -124,7 +124,7 @@ def resent(files: DataFrame) -> DataFrame:
     same_content = ["feed_type", "size_bytes", "digest"]
     digests = materialize(
         route_to_feeds(files.where(F.col("size_bytes") > 0), "file_path")
-        .withColumn("digest", F.sha2("content", 256))
+        .transform(with_digests)
         .select(*same_content, "file_path", "last_modified")
     )
     groups = (

@@ -3,7 +3,7 @@
 Every listing of new files is a numbered load of the manifest. Landing stores the lines of all
 files listed so far under the manifest's latest number, and flattening does the same with the
 landing table's. What remains to be done is thus the difference between two numbers, and a step
-and its record of progress are one and the same rename.
+and its record of progress are one and the same commit.
 """
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,11 @@ MANIFEST = {"filename": "string", "uploadtime": "timestamp_ntz", "isflattened":
 # The payload is the JSON text as delivered, so that nothing is lost before a schema is chosen.
 LANDING = {"source_file": "string", "source_modified": "timestamp_ntz", "payload": "string"}
 SET_ASIDE = {"source_file": "string", "reason": "string"}
+WITHDRAWN = {"source_file": "string", "rows_removed": "bigint", "landed_in": "bigint"}
 
 
 class FeedTables:
-    """One feed's manifest, landing table, quarantine, list of set-aside files and typed table."""
+    """One feed's manifest, landing table, quarantine, lists of excluded files and typed table."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed | str) -> None:
         self.feed = resolve_feed(feed)
@@ -29,6 +30,7 @@ class FeedTables:
         self.landing = warehouse.log(name, LANDING)
         self.quarantine = warehouse.log(f"{name}_QUARANTINE", LANDING)
         self.set_aside = warehouse.log(f"{name}_SET_ASIDE", SET_ASIDE)
+        self.withdrawn = warehouse.log(f"{name}_WITHDRAWN", WITHDRAWN)
         self.typed = warehouse.log(f"{name}_TYPED", {"source_file": "string", **self.feed.fields})
 
     def listed_files(self) -> DataFrame:

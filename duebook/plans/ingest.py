@@ -17,7 +17,7 @@ from duebook.plans.manifest import list_new_files
 from duebook.schemas import JOB_RUNS
 from duebook.session import run_side_by_side
 from duebook.sources.feeds import FEEDS, Feed, resolve_feeds
-from duebook.sources.stage import Stage, small_file_settings
+from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import LOAD_ID, AppendTable, Warehouse
 
@@ -74,7 +74,6 @@ def ingest_feeds(
     *,
     strict: bool = False,
     whole_files: bool = False,
-    within: str = "",
 ) -> list[FeedRun]:
     """Ingest whatever is new in the stage, and leave one audit row per feed.
 
@@ -83,12 +82,11 @@ def ingest_feeds(
     fail independently; failures are audited first and then raised as :class:`IngestError`.
     Running again after any failure carries on where the stored tables stand.
 
-    See :class:`~duebook.sources.stage.Stage` for ``whole_files`` and ``within``.
+    See :class:`~duebook.sources.stage.Stage` for ``whole_files``.
     """
     chosen = resolve_feeds(feeds)
     logical_date = _now()
-    stage = Stage(warehouse.spark, stage_folder, whole_files=whole_files, within=within)
-    with small_file_settings(warehouse.spark):
+    with Stage(warehouse.spark, stage_folder, whole_files=whole_files) as stage:
         runs = run_side_by_side(
             warehouse.spark, lambda feed: _run_feed(stage, warehouse, feed, strict), chosen
         )

@@ -11,10 +11,10 @@ from duebook.functions.json_values import layout_of
 from duebook.plans.feed_tables import FeedTables
 from duebook.schemas import subset
 from duebook.session import run_side_by_side
-from duebook.sources.feeds import FEEDS, Feed, resolve_feeds, route_to_feeds
+from duebook.sources.feeds import FEEDS, Feed, resolve_feeds
 from duebook.sources.records import check_lines, line_value, parse_lines, with_fields
 from duebook.sources.scratch import scratch_scope
-from duebook.sources.stage import Stage, small_file_settings
+from duebook.sources.stage import Stage
 from duebook.sources.warehouse import Warehouse, split_draft
 
 
@@ -38,12 +38,12 @@ def land_lines(
     *,
     strict: bool = False,
 ) -> dict[Feed, LineCounts]:
-    """Append each line to its feed's landing table or, if it is malformed, to its quarantine.
+    """Append each line to the landing table of its ``feed_type``, or if malformed to quarantine.
 
     One pass without a shuffle parses, counts and writes for all tables. Repeating a ``load_id``
     adds nothing. With ``strict``, a malformed line raises and no row becomes visible.
     """
-    routed = check_lines(route_to_feeds(lines, "source_file", feeds)).select(
+    routed = check_lines(lines).select(
         "source_file", "source_modified", F.col("line").alias("payload"), "feed_type", "valid"
     )
     written = Observation()
@@ -73,7 +73,8 @@ def land_pending_files(
         return LineCounts()
     with scratch_scope():
         lines = stage.lines_of(tables.pending_files(), feed.pattern)
-        return land_lines(lines, warehouse, [feed], listed, strict=strict)[feed]
+        labelled = lines.withColumn("feed_type", F.lit(feed.feed_type))
+        return land_lines(labelled, warehouse, [feed], listed, strict=strict)[feed]
 
 
 def set_aside_faulty_files(
@@ -95,7 +96,7 @@ def set_aside_faulty_files(
         with scratch_scope():
             return tables.set_aside.append(_faulty_files(stage, feed, tables.pending_files()))
 
-    with small_file_settings(warehouse.spark):
+    with stage:
         return sum(run_side_by_side(warehouse.spark, set_aside, resolve_feeds(feeds)))
 
 

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from duebook.functions.text import matches_whole
 from duebook.plans.feed_tables import MANIFEST, FeedTables
 from duebook.session import run_side_by_side
-from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
+from duebook.sources.feeds import AR_FEED, FEEDS, Feed, any_of, resolve_feeds
 from duebook.sources.records import check_lines
-from duebook.sources.stage import numbered_lines, small_file_settings
+from duebook.sources.stage import numbered_lines
 from duebook.sources.warehouse import AppendTable, Warehouse
 
-# The files that the metadata table and the record manifest cover unless told otherwise. The dot
-# before "json" stands for any character.
+# The files that the metadata table covers by default. The dot before "json" is any character.
 METADATA_PATTERNS = (".*AR_DATA_.*.json", ".*PAYMENT_DETAILS_.*.json")
-RECORD_PATTERN = ".*ar_details_.*.json"
 
 METADATA_COLUMNS = {
     "file_name": "string",
@@ -42,10 +40,9 @@ def update_manifests(
 ) -> dict[str, int]:
     """Route one listing to the manifests of several feeds; return the rows added per feed."""
     chosen = resolve_feeds(feeds)
-    with small_file_settings(warehouse.spark):
-        added = run_side_by_side(
-            warehouse.spark, lambda feed: list_new_files(files, FeedTables(warehouse, feed)), chosen
-        )
+    added = run_side_by_side(
+        warehouse.spark, lambda feed: list_new_files(files, FeedTables(warehouse, feed)), chosen
+    )
     return {feed.feed_type: count for feed, count in zip(chosen, added, strict=True)}
 
 
@@ -76,8 +73,7 @@ def update_metadata_table(
         F.upper(F.substring_index(path, ".", -1)).alias("file_type"),
         F.col("last_modified").alias("last_updated_date"),
     )
-    with small_file_settings(warehouse.spark):
-        return _append_unlisted(metadata_table(warehouse), entries, "file_name")
+    return _append_unlisted(metadata_table(warehouse), entries, "file_name")
 
 
 def record_manifest_table(warehouse: Warehouse) -> AppendTable:
@@ -86,19 +82,21 @@ def record_manifest_table(warehouse: Warehouse) -> AppendTable:
 
 
 def update_record_manifest(
-    files: DataFrame, warehouse: Warehouse, pattern: str = RECORD_PATTERN
+    files: DataFrame, warehouse: Warehouse, pattern: str = AR_FEED.pattern
 ) -> int:
-    """Append the JSON values of the matching files that have none listed; return their number."""
+    """Append the JSON values of the matching files that have none listed; return their number.
+
+    Files that are listed already are not opened.
+    """
     table = record_manifest_table(warehouse)
-    lines = numbered_lines(files.where(matches_whole(F.col("file_path"), pattern)))
-    entries = (
-        check_lines(lines)
+    listed = table.read().select(F.col("filename").alias("file_path")).distinct()
+    new = files.where(matches_whole(F.col("file_path"), pattern)).join(listed, "file_path", "anti")
+    return table.append(
+        check_lines(numbered_lines(new))
         .where("valid")
         .withColumnsRenamed({"file_path": "filename", "last_modified": "uploadtime"})
         .withColumn("isflattened", F.lit(False))
     )
-    listed = table.read().select("filename").distinct()
-    return table.append(entries.join(listed, "filename", "left_anti"))
 
 
 def _has_content() -> Column:

@@ -4,6 +4,8 @@ Each merge picks winners by the rows' own values, so neither the order of delive
 repetition matters. It writes a new version of its table, and a failure leaves the old one.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from duebook.functions.json_values import is_object, layout_of
 from duebook.ledger.invoices import RECENCY, latest_invoices
 from duebook.operators.latest import keep_greatest, upsert
 from duebook.operators.salting import lookup
-from duebook.schemas import CUSTOMER_MASTER, PAYMENT_MASTER, RAW_INVOICES
+from duebook.schemas import CUSTOMER_MASTER, PAYMENT_MASTER, RAW_INVOICES, Columns
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED, Feed
 from duebook.sources.records import line_items, parse_lines, with_fields
 from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.stage import feed_lines
 from duebook.sources.warehouse import AppendTable, Warehouse
 
 REJECTED = {"source_file": "string", "reason": "string", "payload": "string"}
@@ -33,7 +36,30 @@ def current_customers(versions: DataFrame) -> DataFrame:
     return keep_greatest(identified, ["customer_id"], CUSTOMER_PRECEDENCE)
 
 
-class CustomerMaster:
+class FeedMaster(ABC):
+    """A stored table that a feed keeps current, with the files merged and the records rejected."""
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: Columns, feed: Feed) -> None:
+        self.feed = feed
+        self.table = warehouse.snapshot(name, columns)
+        self.quarantine = warehouse.log(f"{name}_quarantine", REJECTED)
+        self.merged_files = warehouse.log(f"{name}_files", {"file_path": "string"})
+
+    @abstractmethod
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Merge the feed's lines into the table, and return it."""
+
+    def merge_new_files(self, files: DataFrame) -> DataFrame:
+        """Merge those of the feed's files whose names are new; the others are not opened."""
+        own = files.where(self.feed.takes(F.col("file_path")) & (F.col("size_bytes") > 0))
+        new = own.join(self.merged_files.read(), "file_path", "left_anti")
+        merged = self.merge(feed_lines(new, self.feed))
+        # If this step is missed, the files are merged again, which changes nothing.
+        self.merged_files.append(new)
+        return merged
+
+
+class CustomerMaster(FeedMaster):
     """The stored customer master. ``action`` tells what the last merge did with each row.
 
     Rows from the feed keep their ``when_modified``, to be compared with later deliveries.
@@ -41,8 +67,7 @@ class CustomerMaster:
 
     def __init__(self, warehouse: Warehouse) -> None:
         columns = {**CUSTOMER_FEED.fields, "from_feed": "boolean", "action": "string"}
-        self.table = warehouse.snapshot("customer_master", columns)
-        self.quarantine = warehouse.log("customer_master_quarantine", REJECTED)
+        super().__init__(warehouse, "customer_master", columns, CUSTOMER_FEED)
 
     def start_from(self, customers: DataFrame) -> None:
         """Copy existing customers in, unless the table has been written before."""
@@ -72,12 +97,12 @@ class CustomerMaster:
             return self.table.replace(merged).select(*CUSTOMER_MASTER, "action")
 
 
-class PaymentMaster:
+class PaymentMaster(FeedMaster):
     """The stored payment master. ``origin`` tells whether a row came from the feed."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.snapshot("payment_master", {**PAYMENT_MASTER, "origin": "string"})
-        self.quarantine = warehouse.log("payment_master_quarantine", REJECTED)
+        columns = {**PAYMENT_MASTER, "origin": "string"}
+        super().__init__(warehouse, "payment_master", columns, PAYMENT_FEED)
 
     def start_from(self, payments: DataFrame) -> None:
         """Copy in the latest entry of each payment, unless the table has been written before."""

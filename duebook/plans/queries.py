@@ -16,7 +16,7 @@ from duebook.plans.audit import AuditLog
 from duebook.plans.bulk_insert import insert_batches, raw_invoice_table, validate_batches
 from duebook.plans.customer_versions import customer_versions
 from duebook.plans.masters import CurrentInvoices, CustomerMaster, PaymentMaster
-from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED
+from duebook.sources.feeds import AR_FEED, CUSTOMER_FEED
 from duebook.sources.records import typed_records
 from duebook.sources.stage import feed_lines, read_stage_files
 from duebook.sources.tables import read_table, read_tables
@@ -59,7 +59,7 @@ def record_manifest(
     *,
     stage: str | None = None,
     target: str | None = None,
-    pattern: str = manifest.RECORD_PATTERN,
+    pattern: str = AR_FEED.pattern,
 ) -> DataFrame:
     """List every JSON value of the staged invoice files with its file, line and upload time."""
     warehouse = Warehouse(spark, target)
@@ -86,7 +86,7 @@ def merge_customer_master(
     """Upsert the customer feed, so that each delivered customer has one current row."""
     master = CustomerMaster(Warehouse(spark, target))
     master.start_from(read_table(spark, source, "customer_master"))
-    return master.merge(feed_lines(read_stage_files(spark, source, stage), CUSTOMER_FEED))
+    return master.merge_new_files(read_stage_files(spark, source, stage))
 
 
 def merge_payment_master(
@@ -95,7 +95,7 @@ def merge_payment_master(
     """Upsert the payment feed, applying corrections and dropping resent payments."""
     master = PaymentMaster(Warehouse(spark, target))
     master.start_from(read_table(spark, source, "payment_master"))
-    return master.merge(feed_lines(read_stage_files(spark, source, stage), PAYMENT_FEED))
+    return master.merge_new_files(read_stage_files(spark, source, stage))
 
 
 def merge_current_invoices(

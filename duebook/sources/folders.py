@@ -28,14 +28,14 @@ class Folder:
         """Give the absolute path with its file system, which means the same in every session."""
         return self._system.makeQualified(self._location).toString()
 
-    def depth(self) -> int:
-        """Count the names in the absolute path."""
-        return self._system.makeQualified(self._location).depth()
-
     def size(self) -> int:
         """Add up the bytes of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._location).getLength()
 
+    def data_file_sizes(self) -> list[int]:
+        """Give the bytes of each Parquet file that lies directly in the folder."""
+        return [file.getLen() for file in self._system.globStatus((self / "*.parquet")._location)]
+
     def child_names(self) -> list[str]:
         """List what lies directly in the folder; a missing folder holds nothing."""
         children = self._system.listStatus(self._location) if self.exists() else []
@@ -50,8 +50,12 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
+    def touch(self) -> None:
+        """Store an empty file at this path, which any file system does in one step."""
+        self._system.createNewFile(self._location)
+
     def rename_to(self, target: "Folder") -> None:
-        """Move the folder in one step to a path that is still free."""
+        """Move the folder or file to a path that is still free."""
         taken = FileExistsError(f"{target.path} exists already; is another writer running?")
         if target.exists():
             raise taken
@@ -61,18 +65,27 @@ class Folder:
         # If the target appeared in the meantime, Hadoop has moved this folder into it.
         if (target / self._location.getName()).exists():
             raise taken
-        logger.info("Stored %s", target.path)
+        logger.debug("Moved %s to %s", self.path, target.path)
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 
 
 class OwnFolder(Folder):
-    """A folder under a fresh random name: the only kind that this library ever removes."""
+    """A folder that this run makes, by default under a random name. No other is ever removed."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{prefix}-{uuid4().hex}")
 
+    @classmethod
+    def at(cls, place: Folder) -> "OwnFolder":
+        """Claim a path at which there is nothing yet."""
+        if place.exists():
+            raise FileExistsError(f"{place.path} exists already; is another writer running?")
+        folder = cls.__new__(cls)
+        Folder.__init__(folder, place.spark, place.path)
+        return folder
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

@@ -4,7 +4,7 @@ A *record* is a line that is a JSON object, or an object directly inside a line
 
 Spark's parsers stop after the first value and ignore the rest of a line. Each line is therefore
 *sealed*: it is parsed as ``[line,checksum]``, and finding the checksum in second place proves that
-the line holds exactly one value.
+the line holds exactly one value. Lines that the parser refuses get a second opinion in Python.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.json_values import layout_of, read_fields
 from duebook.schemas import Columns
+from duebook.sources import unusual_json
 
 # A variant forgets trailing zeros, so 1.500 would pass for an amount with two places. Giving
 # such numbers an exponent keeps their value but marks them as not written like an amount.
@@ -21,16 +22,22 @@ _THROUGH_NEXT_THIRD_PLACE = rf'\G(?:[^".]++|{_JSON_STRING}|(?!{_THIRD_PLACE})\.)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``valid``: whether the ``line`` is exactly one JSON value."""
-    _let_last_name_win(lines)
-    return lines.withColumn("valid", _is_intact(F.try_parse_json(_sealed(F.col("line")))))
+    """Add ``valid``: whether the ``line`` is exactly one JSON value, without a byte-order mark."""
+    parsed, line = F.col("parsed"), F.col("line")
+    valid = _is_intact(parsed) | unusual_json.is_json(F.when(parsed.isNull(), line))
+    first_try = lines.withColumn("parsed", F.try_parse_json(_sealed(line)))
+    return first_try.withColumn("valid", valid).drop("parsed")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each ``line`` once for :func:`line_value` and :func:`line_items`, and add ``valid``."""
-    _let_last_name_win(lines)
-    parsed = F.try_parse_json(_sealed(_mark_third_places(F.col("line"))))
-    return lines.withColumn("parsed", parsed).withColumn("valid", _is_intact(F.col("parsed")))
+    parsed, text = F.col("parsed"), _sealed(_mark_third_places(F.col("line")))
+    second_try = unusual_json.parse_json(F.when(parsed.isNull(), text))
+    return (
+        lines.withColumn("parsed", F.try_parse_json(text))
+        .withColumn("parsed", F.coalesce(parsed, second_try))
+        .withColumn("valid", _is_intact(parsed))
+    )
 
 
 def line_value(data_type: str) -> Column:
@@ -69,11 +76,6 @@ def typed_records(lines: DataFrame, fields: Columns) -> DataFrame:
     return with_fields(split_records(lines, layout_of(fields)), fields)
 
 
-def _let_last_name_win(lines: DataFrame) -> None:
-    """Accept names repeated within an object. Spark offers this per session only, not per call."""
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _checksum() -> Column:
     return F.xxhash64("line")
 

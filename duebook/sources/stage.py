@@ -1,129 +1,94 @@
 """The stage: the storage folder into which all feeds deliver their files.
 
-Staged data takes two shapes. *Files* have ``file_path``, ``last_modified``, ``content`` and
-``size_bytes``, and come from a folder or from the ``stage_files`` table. *Lines* have
-``source_file``, ``source_modified`` and ``line``, and leave out blank lines.
+Staged data takes two shapes. *Files* have ``file_path``, ``last_modified`` and ``size_bytes``, and
+either their ``content``, if they come from the ``stage_files`` table, or the ``root`` folder in
+which they lie. *Lines* have ``source_file``, ``source_modified`` and ``line``, and leave out blank
+lines.
 """
 
-from contextlib import AbstractContextManager
+from contextvars import Context
+from functools import reduce
 from threading import Lock
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import utc_clock_time
-from duebook.functions.sets import is_among
 from duebook.functions.text import is_blank, matches_whole
-from duebook.operators.spread import broadcast_if_small, use_all_cores
-from duebook.session import default_settings
+from duebook.operators.spread import use_all_cores
+from duebook.sources import storage
 from duebook.sources.feeds import Feed
 from duebook.sources.folders import Folder
-from duebook.sources.scratch import materialize_counting
+from duebook.sources.scratch import discard, materialize
 from duebook.sources.tables import read_table
 
 EVERY_FILE = ".*"
-SECONDS_PER_HOUR = 3600
-# A stream would otherwise skip new files dated over a week before the newest it has seen.
-ANY_FILE_AGE = "365000d"
-
-
-def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Suit the session, for the length of a block, to a stage of very many small files.
-
-    By default Spark gives a task 32 files at most, which would carry the stage's small files
-    over into the tables, and spends a whole task on each path that it lists.
-    """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-    }
-    return default_settings(spark, settings)
 
 
 class Stage:
-    """A stage folder and its subfolders, whose listings all feeds of a run share.
-
-    Patterns are applied to the listing, so files that don't match are never opened. As
-    everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not seen. Files
-    hold one JSON value per line; with ``whole_files``, each file is one value instead.
+    """A stage folder with all its files and subfolders, whatever their names.
 
-    Spark keeps a listing in memory. For a stage too large for that, ``within`` is a glob such as
-    ``inbound/2025-*`` that limits what is listed; paths stay relative to the whole stage.
+    The executors list it once, when it is first needed, into a table that all feeds of a run
+    share. As a context manager, the stage discards that table at the end. Only the files that are
+    asked for are opened. They hold one JSON value per line; with ``whole_files``, each file is one
+    value instead.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, *, whole_files: bool = False, within: str = ""
-    ) -> None:
-        self._folder = Folder(spark, path)
-        self._listed_path = (self._folder / within).path
-        self._options = {"recursiveFileLookup": True, "lineSep": "\n", "wholetext": whole_files}
-        self._scans: dict[tuple[str, int], DataFrame] = {}
+    def __init__(self, spark: SparkSession, path: str, *, whole_files: bool = False) -> None:
+        self._spark = spark
+        self._root = Folder(spark, path).full_path()
+        self._whole_files = whole_files
+        self._listing: list[DataFrame] = []
         self._lock = Lock()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        discard(*self._listing)
+        self._listing = []
+
     def files(self, pattern: str = EVERY_FILE) -> DataFrame:
-        """List the matching files. They are opened only if ``content`` is used."""
-        return self._scan("binaryFile", pattern).select(
-            F.col("source_file").alias("file_path"),
-            F.col("source_modified").alias("last_modified"),
-            F.col("content").cast("string"),
-            F.col("length").alias("size_bytes"),
+        """List the matching files, without opening them."""
+        with self._lock:
+            if not self._listing:
+                # In a context of its own, the listing outlasts the scratch scope of the caller.
+                self._listing = Context().run(storage.list_tree, self._spark, self._root)
+        return (
+            reduce(DataFrame.unionByName, self._listing)
+            .where(F.col("size_bytes").isNotNull() & matches_whole(F.col("file_path"), pattern))
+            .withColumn("root", F.lit(self._root))
         )
 
     def lines(self, pattern: str = EVERY_FILE) -> DataFrame:
-        """Read the lines of the matching files; large files are split across tasks."""
-        return _as_lines(self._scan("text", pattern))
+        """Read the lines of the matching files."""
+        return self.read(self.files(pattern))
 
     def lines_of(self, wanted: DataFrame, pattern: str = EVERY_FILE) -> DataFrame:
         """Read the lines of the matching files that ``wanted.source_file`` names.
 
-        A join would open every file in the stage's history and shuffle its lines. Files are
-        therefore chosen by the hour of their upload, which Spark applies to the listing. Only
-        where an hour also holds other files are those taken out by name. It is an error if a
-        wanted file is no longer there.
+        It is an error if a wanted file is no longer there.
         """
-        text = self._scan("text", pattern)
-        # Listed anew and after the text, so as to know of every file in it that has just arrived.
-        present = self._scan("binaryFile", pattern, listing=2).select("source_file", "hour")
-        hours, other_hours = _upload_hours(present, wanted)
-        lines = _as_lines(text.where(is_among("hour", hours - other_hours)))
-        if shared_hours := hours & other_hours:
-            in_shared_hour = is_among("hour", shared_hours)
-            others = present.where(in_shared_hour).join(wanted, "source_file", "left_anti")
-            unwanted = broadcast_if_small(*materialize_counting(others.select("source_file")))
-            mixed = _as_lines(text.where(in_shared_hour))
-            lines = lines.unionByName(mixed.join(unwanted, "source_file", "left_anti"))
-        return lines
-
-    def watch(self, pattern: str, files_per_batch: int) -> DataFrame:
-        """Stream the lines of matching files as the files appear, however old their times."""
-        text = (
-            self._folder.spark.readStream.format("text")
-            .options(**self._options, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-            .load(self._listed_path)
+        names = wanted.select(F.col("source_file").alias("file_path"))
+        gone, seen = F.when(F.col("size_bytes").isNull(), F.col("file_path")), Observation()
+        files = materialize(
+            names.join(self.files(pattern), "file_path", "left").observe(
+                seen,
+                F.count(gone).alias("missing"),
+                F.min(gone).alias("example"),
+                storage.reading_effort().alias("effort"),
+            )
         )
-        return _as_lines(_matching(self._with_origin(text), pattern))
+        if seen.get["missing"]:
+            message = "{missing} listed files have left the stage, such as {example}"
+            raise FileNotFoundError(message.format(**seen.get))
+        return self.read(files, effort=seen.get["effort"])
 
-    def _scan(self, file_format: str, pattern: str, listing: int = 1) -> DataFrame:
-        key = file_format, listing
-        with self._lock:
-            if key not in self._scans:
-                reader = self._folder.spark.read.format(file_format).options(**self._options)
-                self._scans[key] = self._with_origin(reader.load(self._listed_path))
-        return _matching(self._scans[key], pattern)
-
-    def _with_origin(self, scan: DataFrame) -> DataFrame:
-        """Add each row's file, by its path below the stage, and the time and hour of its upload."""
-        stage_uri = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._folder.depth()}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", stage_uri, "")
-        uploaded = F.col("_metadata.file_modification_time")
-        return scan.select(
-            "*",
-            # In a URI a plus sign is itself, but url_decode would read it as a space.
-            F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file"),
-            utc_clock_time(uploaded).alias("source_modified"),
-            F.floor(F.unix_seconds(uploaded) / SECONDS_PER_HOUR).alias("hour"),
-        )
+    def read(self, files: DataFrame, *labels: str, effort: int | None = None) -> DataFrame:
+        """Read the lines of listed files, with their ``labels``; large files span several tasks."""
+        ranges = storage.cut_ranges(files, effort, whole=self._whole_files)
+        lines = storage.read_lines(ranges, whole=self._whole_files)
+        return _as_lines(lines.withColumn("line", _without_carriage_return()), *labels)
 
 
 def read_stage_files(spark: SparkSession, source: str, stage: str | None = None) -> DataFrame:
@@ -135,53 +100,38 @@ def read_stage_files(spark: SparkSession, source: str, stage: str | None = None)
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per ``line``, blank ones too, with ``line_no`` from 1."""
-    lines = files.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
-    return use_all_cores(lines.drop("content")).withColumns(
-        {"line_no": F.col("line_no") + 1, "line": _without_carriage_return(F.col("line"))}
-    )
+    """Give files one row per ``line``, blank ones too, with ``line_no`` from 1."""
+    if "content" in files.columns:
+        split = files.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
+        lines = use_all_cores(split.drop("content")).withColumn("line_no", F.col("line_no") + 1)
+    else:
+        lines = storage.read_numbered_lines(files)
+    return lines.withColumn("line", _without_carriage_return())
 
 
 def feed_lines(files: DataFrame, feed: Feed) -> DataFrame:
-    """Turn one feed's share of a table of files into lines."""
-    return (
-        numbered_lines(files.where(feed.takes(F.col("file_path"))))
-        .where(~is_blank(F.col("line")))
-        .select(
-            F.col("file_path").alias("source_file"),
-            F.col("last_modified").alias("source_modified"),
-            "line",
-        )
-    )
+    """Turn one feed's share of some files into lines."""
+    return _as_lines(numbered_lines(files.where(feed.takes(F.col("file_path")))))
 
 
-def _upload_hours(present: DataFrame, wanted: DataFrame) -> tuple[set[int], set[int]]:
-    """Give the hours in which the wanted files were uploaded, and those of the other files."""
-    hour, is_wanted = F.col("hour"), F.col("wanted").isNotNull()
-    gone = F.when(hour.isNull(), F.col("source_file"))
-    hours, other_hours, missing, example = (
-        present.join(wanted.withColumn("wanted", F.lit(True)), "source_file", "full")
-        .agg(
-            F.collect_set(F.when(is_wanted, hour)),
-            F.collect_set(F.when(~is_wanted, hour)),
-            F.count(gone),
-            F.min(gone),
-        )
-        .first()
-    )
-    if missing:
-        raise FileNotFoundError(f"{missing} listed files have left the stage, such as {example}")
-    return set(hours), set(other_hours)
-
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add a ``digest`` that files share only if their contents are equal."""
+    if "content" in files.columns:
+        return files.withColumn("digest", F.sha2("content", 256))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
+    ranges = storage.describe_ranges(storage.cut_ranges(files))
+    return ranges.groupBy(*files.columns).agg(F.sha2(F.concat_ws("", in_order), 256).alias("digest"))
 
-def _matching(scan: DataFrame, pattern: str) -> DataFrame:
-    return scan.where(matches_whole(F.col("source_file"), pattern))
 
-
-def _as_lines(text: DataFrame) -> DataFrame:
-    line = _without_carriage_return(F.col("value"))
-    return text.where(~is_blank(line)).select("source_file", "source_modified", line.alias("line"))
+def _as_lines(rows: DataFrame, *labels: str) -> DataFrame:
+    return rows.where(~is_blank(F.col("line"))).select(
+        F.col("file_path").alias("source_file"),
+        F.col("last_modified").alias("source_modified"),
+        "line",
+        *labels,
+    )
 
 
-def _without_carriage_return(line: Column) -> Column:
+def _without_carriage_return() -> Column:
+    line = F.col("line")
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,18 +1,21 @@
-"""Parquet tables whose writes become visible whole or not at all.
+"""Parquet tables whose writes become visible whole or not at all, on any file system.
 
-Spark writes into a hidden draft folder, which one rename then turns into a numbered subfolder of
-the table. A failed job therefore changes nothing, and a restarted job can tell from the numbers
-what is already done. Like a streaming checkpoint, a table needs a file system with atomic
-renames and has one writer at a time.
+Spark writes into a hidden draft, which is moved to a numbered subfolder of the table. Storing one
+empty *marker* file then commits it. Readers go by the markers, so a write that breaks off anywhere
+changes nothing, and a restarted job can tell from the numbers what is already done. Like a
+streaming checkpoint, a table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.schemas import Columns, ddl
+from duebook.sources import views
 from duebook.sources.folders import Folder, OwnFolder
 from duebook.sources.scratch import shared_folder
 from duebook.sources.tables import literal_table
@@ -20,6 +23,10 @@ from duebook.sources.tables import literal_table
 LOAD_ID = "load_id"
 VERSION = "version"
 
+# Rewritten rows keep the number of their load in this column; others have it from their folder.
+_FIRST_LOAD_ID = "first_load_id"
+_LOAD_ID_SQL = f"coalesce({_FIRST_LOAD_ID}, bigint(substring_index({LOAD_ID}, '.', 1)))"
+
 
 @contextmanager
 def draft_in(parent: Folder) -> Iterator[Folder]:
@@ -27,8 +34,10 @@ def draft_in(parent: Folder) -> Iterator[Folder]:
     draft = OwnFolder(parent, "_draft")
     try:
         yield draft
-    finally:
+    except Exception:
         draft.remove()
+        raise
+    draft.remove()
 
 
 @contextmanager
@@ -39,16 +48,66 @@ def split_draft(parent: Folder, rows: DataFrame, *by: str) -> Iterator[Folder]:
         yield draft
 
 
-class AppendTable:
-    """An insert-only table, partitioned by the number of the load that added each row."""
+class Commit(NamedTuple):
+    """A completed write, which stands for the loads or versions from ``first`` to ``number``."""
+
+    number: int
+    attempt: int
+    first: int
+
+    @property
+    def label(self) -> str:
+        """Name its folder. Later attempts avoid what earlier ones have left behind."""
+        return f"{self.number}.{self.attempt}" if self.attempt else str(self.number)
+
+
+class _Table:
+    key: str
+
+    def __init__(self, warehouse: "Warehouse", name: str) -> None:
+        self.warehouse = warehouse
+        self.folder = warehouse.folder / name
+        self._markers = self.folder / f"_committed_{self.key}s"
+
+    def _commits(self) -> list[Commit]:
+        return sorted(Commit(*map(int, name.split("-"))) for name in self._markers.child_names())
+
+    def _numbers(self) -> list[int]:
+        return sorted({commit.number for commit in self._commits()})
+
+    def _folder_of(self, commit: Commit) -> Folder:
+        return self.folder / f"{self.key}={commit.label}"
+
+    def _commit(self, draft: Folder, number: int, replacing_from: int | None = None) -> Folder:
+        first = number if replacing_from is None else replacing_from
+        known = {commit for commit in self._commits() if commit.number == number}
+        tried = max((commit.attempt for commit in known), default=-1)
+        attempts = (Commit(number, attempt, first) for attempt in count(tried + 1))
+        commit = next(each for each in attempts if not self._folder_of(each).exists())
+        target = OwnFolder.at(self._folder_of(commit))
+        draft.create()
+        self.warehouse.move(draft, target)
+        rivals = {each for each in self._commits() if each.number == number}
+        if rivals if replacing_from is None else rivals - known:
+            target.remove()
+            raise FileExistsError(f"Another writer has committed {number} to {self.folder.path}")
+        (self._markers / "-".join(map(str, commit))).touch()
+        self.warehouse.written[target.path] = target
+        return target
+
+
+class AppendTable(_Table):
+    """A table that grows by loads, and knows for each row the number of the load that added it."""
+
+    key = LOAD_ID
 
-    def __init__(self, folder: Folder, columns: Columns) -> None:
-        self.folder = folder
+    def __init__(self, warehouse: "Warehouse", name: str, columns: Columns) -> None:
+        super().__init__(warehouse, name)
         self.columns = columns
 
     def loads(self) -> list[int]:
         """List the numbers of the loads so far, in ascending order."""
-        return _numbers(self.folder, LOAD_ID)
+        return self._numbers()
 
     def last_load(self) -> int:
         """Give the number of the latest load, 0 before the first."""
@@ -60,15 +119,23 @@ class AppendTable:
 
     def read_loads(self, after: int, through: int) -> DataFrame:
         """Read the rows of a range of loads, without opening the files of the others."""
-        in_range = F.col(LOAD_ID).between(after + 1, through)
-        return self.read_with_load_id().where(in_range).drop(LOAD_ID)
+        rows = self._read(self._holding(after + 1, through))
+        return rows.where(F.col(LOAD_ID).between(after + 1, through)).drop(LOAD_ID)
 
     def read_with_load_id(self) -> DataFrame:
         """Read all rows, each with the number of its load."""
-        columns = {**self.columns, LOAD_ID: "bigint"}
-        if not self.folder.exists():
-            return literal_table(self.folder.spark, columns)
-        return self.folder.spark.read.schema(ddl(columns)).parquet(self.folder.path)
+        return self._read(self._live())
+
+    def folders(self) -> dict[Commit, Folder]:
+        """List the folders that hold the rows, the oldest first."""
+        return {commit: self._folder_of(commit) for commit in self._live()}
+
+    def superseded(self) -> list[Folder]:
+        """List the folders of rewritten loads, and of writes that broke off and were overtaken."""
+        live, last = {commit.label for commit in self._live()}, self.last_load()
+        parts = (name.partition("=") for name in sorted(self.folder.child_names()))
+        unused = (label for key, _, label in parts if key == LOAD_ID and label not in live)
+        return [self.folder / f"{LOAD_ID}={it}" for it in unused if int(it.split(".")[0]) <= last]
 
     def append(self, rows: DataFrame, load_id: int | None = None) -> int:
         """Add rows as one load and return how many were added.
@@ -76,7 +143,7 @@ class AppendTable:
         Pass ``load_id`` to make the call repeatable: a load of that number is added only once,
         and is recorded even if empty. Without it, empty input leaves no trace.
         """
-        if load_id is not None and self._load_folder(load_id).exists():
+        if load_id is not None and load_id in self.loads():
             return 0
         written = Observation()
         counted = rows.select(*self.columns).observe(written, F.count("*").alias("rows"))
@@ -84,62 +151,108 @@ class AppendTable:
             counted.write.parquet(draft.path)
             added = written.get["rows"]
             if load_id is not None:
-                draft.rename_to(self._load_folder(load_id))
+                self._commit(draft, load_id)
             elif added:
-                draft.rename_to(self._load_folder(self.last_load() + 1))
+                self._commit(draft, self.last_load() + 1)
         return added
 
     def adopt(self, draft: Folder, load_id: int) -> None:
-        """Take Parquet files that are already written as a load, unless that load exists."""
-        target = self._load_folder(load_id)
-        if not target.exists():
-            draft.create()
-            draft.rename_to(target)
+        """Take Parquet files that are already written as a load, replacing one of that number."""
+        self._commit(draft, load_id, replacing_from=load_id)
 
-    def _load_folder(self, load_id: int) -> Folder:
-        return self.folder / f"{LOAD_ID}={load_id}"
+    def rewrite(self, first: int, last: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace, in one step, the folders that hold a range of loads by their changed rows."""
+        if commits := self._holding(first, last):
+            rows = change(self._read(commits)).withColumnRenamed(LOAD_ID, _FIRST_LOAD_ID)
+            with draft_in(self.folder) as draft:
+                rows.select(*self.columns, _FIRST_LOAD_ID).write.parquet(draft.path)
+                self._commit(draft, commits[-1].number, replacing_from=commits[0].first)
 
+    def expose_as(self, view: str, content: views.Content = views.Content.ROWS) -> None:
+        """Create a catalog view, which this and any later writer updates with each commit."""
+        (self.folder / "_views" / f"{content.value}-{view}").touch()
+        self._update_views()
 
-class Versions:
+    def _commit(self, draft: Folder, number: int, replacing_from: int | None = None) -> Folder:
+        target = super()._commit(draft, number, replacing_from)
+        self._update_views()
+        return target
+
+    def _live(self) -> list[Commit]:
+        """Leave out the commits that a later one has replaced."""
+        live = []
+        for commit in reversed(self._commits()):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
+    def _holding(self, first: int, last: int) -> list[Commit]:
+        return [commit for commit in self._live() if commit.first <= last and first <= commit.number]
+
+    def _stored_columns(self) -> Columns:
+        return {**self.columns, _FIRST_LOAD_ID: "bigint", LOAD_ID: "string"}
+
+    def _read(self, commits: list[Commit]) -> DataFrame:
+        spark, path = self.folder.spark, self.folder.path
+        if not commits:
+            return literal_table(spark, {**self.columns, LOAD_ID: "bigint"})
+        reader = spark.read.schema(ddl(self._stored_columns())).option("basePath", path)
+        stored = reader.parquet(*(f"{path}/{LOAD_ID}={commit.label}" for commit in commits))
+        return stored.select(*self.columns, F.expr(_LOAD_ID_SQL).alias(LOAD_ID))
+
+    def _update_views(self) -> None:
+        for name in (self.folder / "_views").child_names():
+            content, _, view = name.partition("-")
+            if content == views.Content.PROGRESS:
+                query = f"SELECT {self.last_load()}L AS last_load"
+            else:
+                labels = [commit.label for commit in self._live()]
+                rows = views.partitions(view, self.folder, self._stored_columns(), LOAD_ID, labels)
+                numbers = [f"{_LOAD_ID_SQL} AS {LOAD_ID}"] * (content == views.Content.LOADS)
+                query = f"SELECT {', '.join([*map(views.quoted, self.columns), *numbers])} {rows}"
+            views.define(self.folder.spark, view, query)
+
+
+class Versions(_Table):
     """A folder of numbered versions. Earlier ones stay, so that running readers are safe."""
 
-    def __init__(self, folder: Folder) -> None:
-        self.folder = folder
+    key = VERSION
 
     def version(self) -> int:
         """Give the number of the current version, 0 before the first."""
-        return max(_numbers(self.folder, VERSION), default=0)
+        return max(self._numbers(), default=0)
 
     def current(self) -> Folder:
         """Find the current version."""
-        version = self.version()
-        if not version:
+        commits = self._commits()
+        if not commits:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        return self.folder / f"{VERSION}={version}"
+        return self._folder_of(commits[-1])
 
     def superseded(self, keep: int) -> list[Folder]:
         """List the versions older than the current one and the ``keep`` before it."""
-        older = _numbers(self.folder, VERSION)[: -1 - max(keep, 0)]
-        return [self.folder / f"{VERSION}={version}" for version in older]
+        older = self._commits()[: -1 - max(keep, 0)]
+        present = set(self.folder.child_names()) if older else ()
+        return [self._folder_of(it) for it in older if f"{VERSION}={it.label}" in present]
 
     def add(self, write: Callable[[str], object], version: int | None = None) -> Folder:
         """Have ``write`` fill a path, and make that the next version if it succeeds.
 
         Pass ``version`` to make the call repeatable: a version of that number is written once.
         """
-        target = self.folder / f"{VERSION}={version or self.version() + 1}"
-        if not target.exists():
-            with draft_in(self.folder) as draft:
-                write(draft.path)
-                draft.rename_to(target)
-        return target
+        done = {commit.number: commit for commit in self._commits()}
+        if version in done:
+            return self._folder_of(done[version])
+        with draft_in(self.folder) as draft:
+            write(draft.path)
+            return self._commit(draft, version or max(done, default=0) + 1)
 
 
 class SnapshotTable(Versions):
     """A table that is replaced in full."""
 
-    def __init__(self, folder: Folder, columns: Columns | None = None) -> None:
-        super().__init__(folder)
+    def __init__(self, warehouse: "Warehouse", name: str, columns: Columns | None = None) -> None:
+        super().__init__(warehouse, name)
         self.columns = columns
 
     def read(self) -> DataFrame:
@@ -160,13 +273,12 @@ class SnapshotTable(Versions):
 
     def adopt(self, draft: Folder) -> None:
         """Take Parquet files that are already written as the next version."""
-        draft.create()
-        draft.rename_to(self.folder / f"{VERSION}={self.version() + 1}")
+        self._commit(draft, self.version() + 1)
 
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the current version, for SQL users and dashboards."""
-        name, path = ".".join(map(_quoted, view.split("."))), _quoted(self.current().full_path())
-        self.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{path}")
+        path = views.quoted(self.current().full_path())
+        views.define(self.folder.spark, view, f"SELECT * FROM parquet.{path}")
 
 
 class Warehouse:
@@ -178,30 +290,36 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path) if path else OwnFolder(shared_folder(spark), "duebook")
+        self.written: dict[str, OwnFolder] = {}
 
     def log(self, name: str, columns: Columns) -> AppendTable:
-        """Open an insert-only table."""
-        return AppendTable(self.folder / name, columns)
+        """Open a table that grows by loads."""
+        return AppendTable(self, name, columns)
 
     def snapshot(self, name: str, columns: Columns | None = None) -> SnapshotTable:
         """Open a table that is replaced in full."""
-        return SnapshotTable(self.folder / name, columns)
+        return SnapshotTable(self, name, columns)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return its stored rows."""
         return self.snapshot(name).replace(rows)
 
-    def superseded(self, keep: int) -> list[Folder]:
-        """List the old versions of all tables and models, which no job will read again."""
-        tables = (Versions(self.folder / name) for name in sorted(self.folder.child_names()))
-        return [version for table in tables for version in table.superseded(keep)]
-
+    def move(self, draft: Folder, target: Folder) -> None:
+        """Put a draft in its place. An object store does this file by file."""
+        draft.rename_to(target)
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _numbers(folder: Folder, key: str) -> list[int]:
-    prefix = f"{key}="
-    names = folder.child_names()
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def superseded(self, keep: int) -> list[Folder]:
+        """List the folders that no job will read again, sparing ``keep`` earlier versions."""
+        return [
+            folder
+            for name in sorted(self.folder.child_names())
+            for folder in (*Versions(self, name).superseded(keep), *self.log(name, {}).superseded())
+        ]
+
+    def free(self, superseded: list[Folder]) -> list[Folder]:
+        """Remove those superseded folders that this very run has written, and list the others."""
+        others = [folder for folder in superseded if folder.path not in self.written]
+        for folder in superseded:
+            if folder.path in self.written:
+                self.written.pop(folder.path).remove()
+        return others

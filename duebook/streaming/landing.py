@@ -1,20 +1,32 @@
-"""Watching the stage and landing each new file in its feed's table."""
+"""Watching the stage and landing each new file in its feed's table.
+
+Spark's file stream would not see every file. New files are therefore noted in a log of *arrivals*,
+and the stream follows that log.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.plans.feed_tables import FeedTables
 from duebook.plans.landing import land_lines
-from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds
-from duebook.sources.stage import Stage, small_file_settings
+from duebook.sources.feeds import FEEDS, Feed, any_of, resolve_feeds, route_to_feeds
+from duebook.sources.folders import Folder
+from duebook.sources.scratch import materialize_counting, scratch_scope
+from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table
 from duebook.sources.warehouse import AppendTable, Warehouse
-from duebook.streaming.runner import Sink
+from duebook.streaming.runner import ANY_FILE_AGE, Sink
 
 BATCH_COUNTS = {"feed_type": "string", "rows_landed": "bigint", "rows_quarantined": "bigint"}
+FILES_PER_BATCH = 10_000
+
+_ARRIVAL = "file_path string, last_modified timestamp_ntz, size_bytes bigint, root string"
 
 
 def landing_batches(warehouse: Warehouse, feeds: Sequence[Feed | str] = FEEDS) -> AppendTable:
@@ -22,27 +34,50 @@ def landing_batches(warehouse: Warehouse, feeds: Sequence[Feed | str] = FEEDS) -
     return warehouse.log(f"{_stream_name(feeds)}_batches", BATCH_COUNTS)
 
 
+def note_arrivals(
+    warehouse: Warehouse,
+    stage_folder: str,
+    feeds: Sequence[Feed | str] = FEEDS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> int:
+    """List the stage, log the feeds' new files for their stream, and return how many there were."""
+    log = _arrival_log(warehouse, feeds)
+    log.create()
+    known = warehouse.spark.read.schema(_ARRIVAL).parquet(log.path)
+    with Stage(warehouse.spark, stage_folder) as stage, scratch_scope():
+        files = stage.files(any_of(feed.pattern for feed in resolve_feeds(feeds)))
+        unknown = files.where(F.col("size_bytes") > 0).join(known, "file_path", "left_anti")
+        new, count = materialize_counting(unknown)
+        if count:
+            # Each file of the log is a batch. If only some get there, the next call adds the rest.
+            new.repartition(ceil(count / files_per_batch)).write.mode("append").parquet(log.path)
+    return count
+
+
 def start_landing(
     warehouse: Warehouse,
     stage_folder: str,
     feeds: Sequence[Feed | str] = FEEDS,
     *,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Land the lines of all feeds from one stream of files, quarantining the malformed ones.
 
-    The stream's checkpoint takes the place of the manifests, so a feed's tables are filled either
-    by one such stream or by the weekly ingestion. A feed that is added later needs a stream of its
-    own, as this one has passed over its files.
+    The stream takes what is in the stage now, and what :func:`note_arrivals` finds later. Its log
+    takes the place of the manifests, so a feed's tables are filled either by one such stream or by
+    the weekly ingestion. A feed that is added later needs a stream of its own.
     """
     chosen = resolve_feeds(feeds)
-    batches = landing_batches(warehouse, chosen)
+    batches, stage = landing_batches(warehouse, chosen), Stage(warehouse.spark, stage_folder)
 
-    def store(lines: DataFrame, number: int) -> None:
+    def store(files: DataFrame, number: int) -> None:
+        routed = route_to_feeds(files, "file_path", chosen)
+        wanted = routed.join(_excluded(warehouse, chosen), ["feed_type", "file_path"], "left_anti")
+        landed = land_lines(stage.read(wanted, "feed_type"), warehouse, chosen, number)
         report = [
             dict(zip(BATCH_COUNTS, (feed.feed_type, *astuple(counts)), strict=True))
-            for feed, counts in land_lines(lines, warehouse, chosen, number).items()
+            for feed, counts in landed.items()
         ]
         rows = literal_table(warehouse.spark, BATCH_COUNTS, report).coalesce(1)
         batches.append(rows, load_id=number)
@@ -50,9 +85,10 @@ def start_landing(
     sink = Sink(warehouse, _stream_name(chosen), store, batches.last_load)
     if conflicts := list(_other_writers(sink, chosen)):
         raise RuntimeError("; ".join(conflicts))
-    pattern = any_of(feed.pattern for feed in chosen)
-    lines = Stage(warehouse.spark, stage_folder).watch(pattern, files_per_batch)
-    return sink.start(lines, every)
+    note_arrivals(warehouse, stage_folder, chosen, files_per_batch)
+    reader = warehouse.spark.readStream.schema(_ARRIVAL)
+    reader = reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE)
+    return sink.start(reader.parquet(_arrival_log(warehouse, chosen).path), every)
 
 
 def run_landing(
@@ -62,9 +98,31 @@ def run_landing(
     *,
     every: str | None = None,
 ) -> None:
-    """Run the landing stream to its end, with the session suited to small files meanwhile."""
-    with small_file_settings(warehouse.spark):
-        start_landing(warehouse, stage_folder, feeds, every=every).awaitTermination()
+    """Land what is in the stage and, with an interval such as ``1 minute``, keep looking."""
+    stream = start_landing(warehouse, stage_folder, feeds, every=every)
+    try:
+        pause = every and _seconds_in(warehouse, every)
+        while stream.awaitTermination(pause) is False:
+            note_arrivals(warehouse, stage_folder, feeds)
+    finally:
+        stream.stop()
+
+
+def _arrival_log(warehouse: Warehouse, feeds: Sequence[Feed | str]) -> Folder:
+    return warehouse.folder / f"{_stream_name(feeds)}_arrivals"
+
+
+def _excluded(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
+    lists = (
+        FeedTables(warehouse, feed).set_aside.read().select(F.lit(feed.feed_type), "source_file")
+        for feed in feeds
+    )
+    return reduce(DataFrame.union, lists).toDF("feed_type", "file_path")
+
+
+def _seconds_in(warehouse: Warehouse, interval: str) -> float:
+    end = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(warehouse.spark.range(1).select(F.unix_millis(end)).first()[0], 1) / 1000
 
 
 def _other_writers(sink: Sink, feeds: Sequence[Feed]) -> Iterator[str]:

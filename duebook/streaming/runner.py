@@ -10,9 +10,13 @@ from duebook.schemas import SOURCE_TABLES, ddl
 from duebook.session import default_settings, on_one_machine
 from duebook.sources.folders import Folder
 from duebook.sources.scratch import scratch_scope
-from duebook.sources.stage import ANY_FILE_AGE
 from duebook.sources.warehouse import Warehouse
 
+# A stream would otherwise skip new files dated over a week before the newest it has seen.
+ANY_FILE_AGE = "365000d"
+# A running stream removes the table versions that it wrote, except this many before the current.
+VERSIONS_KEPT = 3
+
 # Ledger rows arrive months late and still count, so no stream here has a watermark. Their state
 # therefore grows with the data and belongs on disk, not on the executors' heap.
 STATE_SETTINGS = {
@@ -88,6 +92,8 @@ class Sink:
         if number > self.last_stored():
             with scratch_scope():
                 self.store(batch, number)
+            if number > VERSIONS_KEPT + 1:
+                self.warehouse.free(self.warehouse.superseded(VERSIONS_KEPT))
         else:
             # A repeat is still read, for the sake of the stream's state.
             batch.write.format("noop").mode("append").save()

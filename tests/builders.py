@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -115,6 +115,6 @@ class StageBuilder:
         file = self.folder / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(json_lines(*lines).encode())
-        seconds = datetime.fromisoformat(modified).replace(tzinfo=UTC).timestamp()
-        os.utime(file, (seconds, seconds))
+        since_epoch = datetime.fromisoformat(modified) - datetime(1970, 1, 1)
+        os.utime(file, ns=(1000 * (since_epoch // timedelta(microseconds=1)),) * 2)
         return file

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from duebook.operators.spread import SMALL_GROUP_SETTING
 from duebook.session import build_session
+from duebook.sources import storage
 from duebook.sources.warehouse import Warehouse
 from tests.builders import StageBuilder, write_tables
 
@@ -60,6 +61,20 @@ def stage(tmp_path: Path) -> StageBuilder:
     return StageBuilder(tmp_path / "ar_details_ stage+1")
 
 
+@pytest.fixture
+def make_unreadable(monkeypatch: pytest.MonkeyPatch) -> Callable[[Path], None]:
+    """Give a function that makes every task fail that opens a staged file."""
+    barred, open_file = set(), storage.open_file
+
+    def open_unless_barred(system, path, *place):
+        if Path(path) in barred:
+            raise PermissionError(path)
+        return open_file(system, path, *place)
+
+    monkeypatch.setattr(storage, "open_file", open_unless_barred)
+    return barred.add
+
+
 @pytest.fixture
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write source tables from lists of rows and return their folder; the others are empty."""

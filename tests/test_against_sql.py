@@ -27,7 +27,7 @@ def empty(tmp_path_factory):
 def test_on_the_sample_tables(spark, sample, name):
     result = QUERIES[name](spark, sample)
     assert assert_matches_sql(result, sample, statement(name)) > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_on_messy_tables(spark, messy, name):

@@ -50,11 +50,6 @@ def payloads(warehouse):
     return [text for (text,) in rows_of(FeedTables(warehouse, AR_FEED).landing.read(), "payload")]
 
 
-def make_unreadable(file):
-    """Give a file a wrong checksum, so that Hadoop fails on reading it."""
-    file.with_name(f".{file.name}.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
-
-
 @pytest.mark.parametrize("feed", FEEDS, ids=FILE_OF_FEED)
 def test_a_run_lists_lands_and_audits_its_own_files(warehouse, stage, feed):
     for name in FILE_OF_FEED.values():
@@ -80,7 +75,9 @@ def test_a_run_lists_lands_and_audits_its_own_files(warehouse, stage, feed):
     )
 
 
-def test_patterns_match_the_whole_path_and_other_files_stay_unopened(warehouse, stage):
+def test_patterns_match_the_whole_path_and_other_files_stay_unopened(
+    warehouse, stage, make_unreadable
+):
     taken = ["ar_details_a b+c%20é.json", "ar_details_dir/x.json", "day=1/ar_details_[1].json"]
     for name in taken:
         stage.upload(name, {})
@@ -92,7 +89,7 @@ def test_patterns_match_the_whole_path_and_other_files_stay_unopened(warehouse,
     ]
 
 
-def test_an_unreadable_file_of_the_feed_fails_the_run(warehouse, stage):
+def test_an_unreadable_file_of_the_feed_fails_the_run(warehouse, stage, make_unreadable):
     make_unreadable(stage.upload("ar_details_1.json", "1"))
     with pytest.raises(IngestError):
         ingest(warehouse, stage)
@@ -111,7 +108,7 @@ def test_later_runs_take_only_new_names_however_old_their_times(warehouse, stage
     assert counts == [(1, 1, 1, 1), (2, 0, 0, 1), (3, 2, 2, 3)]
 
 
-def test_files_of_earlier_weeks_are_not_opened_again(warehouse, stage):
+def test_files_of_earlier_weeks_are_not_opened_again(warehouse, stage, make_unreadable):
     loaded = stage.upload("ar_details_1.json", "1", modified="2024-01-08 00:00:00")
     ingest(warehouse, stage)
     make_unreadable(loaded)
@@ -233,7 +230,9 @@ def test_an_unknown_feed_type_is_refused_before_anything_is_written(spark, wareh
     assert not warehouse.folder.exists()
 
 
-def test_manifests_list_each_file_once_per_feed_without_opening_it(spark, warehouse, stage):
+def test_manifests_list_each_file_once_per_feed_without_opening_it(
+    spark, warehouse, stage, make_unreadable
+):
     shared = "ar_details_bulk/customer_details_1.json"
     make_unreadable(stage.upload(shared, "not JSON"))
     stage.upload("PAYMENT_DETAILS_empty.json")
@@ -254,13 +253,16 @@ def test_metadata_table_takes_patterns_and_names_the_file_type(spark, warehouse,
     assert rows_of(metadata_table(warehouse).read(), "file_type") == [("A_JSON",), ("NDJSON",)]
 
 
-def test_the_record_manifest_lists_each_json_value_once(spark, warehouse, stage):
-    stage.upload("ar_details_1_json", {}, "", "{broken", [{}, {}])
+def test_the_record_manifest_lists_each_json_value_once(spark, warehouse, stage, make_unreadable):
+    file = stage.upload("ar_details_1.json", {}, "", "{broken", [{}, {}])
+    stage.upload("ar_details_2_json", {})
     stage.upload("customer_details_1.json", {})
     files = Stage(spark, stage.path).files()
-    assert [update_record_manifest(files, warehouse) for _ in range(2)] == [2, 0]
+    assert update_record_manifest(files, warehouse) == 2
+    make_unreadable(file)
+    assert update_record_manifest(files, warehouse) == 0
     listed = rows_of(record_manifest_table(warehouse).read(), "filename", "line_no")
-    assert listed == [("ar_details_1_json", 1), ("ar_details_1_json", 4)]
+    assert listed == [("ar_details_1.json", 1), ("ar_details_1.json", 4)]
 
 
 def test_flattening_takes_only_new_files_and_marks_them(warehouse, stage):
@@ -293,10 +295,11 @@ def test_whole_documents_land_as_one_row_each(warehouse, stage):
     assert flatten_feed(warehouse, AR_FEED) == 2
 
 
-def test_a_large_stage_can_be_taken_part_by_part(warehouse, stage):
-    for month in ("2024-12", "2025-01", "2025-02"):
+def test_a_late_file_in_an_old_folder_is_loaded(warehouse, stage):
+    for month in ("2025-01", "2025-02"):
         stage.upload(f"in/{month}/ar_details_1.json", "1")
-    assert ingest(warehouse, stage, within="in/2025-*").files_listed == 2
+    assert ingest(warehouse, stage).files_listed == 2
+    stage.upload("in/2024-12/ar_details_1.json", "1")
     assert ingest(warehouse, stage).files_listed == 1
     assert payloads(warehouse) == ["1"] * 3
 

@@ -11,7 +11,7 @@ from duebook.plans.bulk_insert import insert_batches, raw_invoice_table
 from duebook.plans.masters import CurrentInvoices, CustomerMaster, PaymentMaster
 from duebook.schemas import RAW_INVOICES
 from duebook.sources.feeds import CUSTOMER_FEED, PAYMENT_FEED
-from duebook.sources.stage import feed_lines
+from duebook.sources.stage import Stage, feed_lines
 from duebook.sources.tables import read_table
 from tests.builders import failing, frame, invoice, payment, staged_file
 from tests.compare import rows_of
@@ -168,6 +168,15 @@ def test_payment_merge_prefers_the_newest_entry_then_the_master(spark, warehouse
     assert rows_of(master.table.read(), "payment_id", "inv_age", "origin") == expected
 
 
+def test_a_second_merge_opens_no_old_file(spark, warehouse, stage, make_unreadable):
+    master = PaymentMaster(warehouse)
+    for key in (1, 2):
+        file = stage.upload(f"PAYMENT_DETAILS_{key}.json", payment(1, payment_id=key))
+        merged = master.merge_new_files(Stage(spark, stage.path).files())
+        make_unreadable(file)
+    assert rows_of(merged, "payment_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 0)])
 def test_an_older_extract_never_overwrites_a_newer_one(spark, warehouse, order):
     loads = [

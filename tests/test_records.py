@@ -70,6 +70,25 @@ def test_only_values_in_the_written_form_of_their_type_are_read(spark, data_type
     assert dict(rows_of(typed)) == READINGS[data_type]
 
 
+def test_no_size_or_depth_makes_a_record_unreadable(spark):
+    extras = {
+        "deep": '[{"a":' * 20_000 + "1" + "}]" * 20_000,
+        "long name": f'{{"{"n" * 60_000}": 1}}',
+        "long number": "9" * 5000,
+        "unbalanced": '[{"a":' * 2000 + "1" + "]}" * 2000,
+    }
+    texts = {case: f'{{"extra": {extra}, "text": "short"}}' for case, extra in extras.items()}
+    texts["long text"] = f'{{"text": "{"é" * 20_000_001}"}}'
+    typed = typed_records(lines(spark, texts), {"text": "string"})
+    assert dict(rows_of(typed.selectExpr("`case`", "length(text)"))) == {
+        "deep": 5,
+        "long name": 5,
+        "long number": 5,
+        "long text": 20_000_001,
+    }
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_records_are_objects_on_a_line_or_directly_in_an_array(spark):
     texts = {
         "array": '[{"id":1}, 2, null, "{\\"id\\":3}", [{"id":4}], {"id":5}]',

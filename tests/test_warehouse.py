@@ -8,7 +8,8 @@ import pytest
 from pyspark import TaskContext
 
 from duebook.sources.folders import Folder
-from duebook.sources.scratch import materialize, scratch_scope, shared_folder
+from duebook.sources.scratch import materialize, materialize_outcome, scratch_scope, shared_folder
+from duebook.sources.warehouse import Warehouse
 from tests.builders import failing
 from tests.compare import rows_of
 
@@ -69,10 +70,14 @@ def test_a_task_that_dies_halfway_and_is_retried_counts_and_writes_its_rows_once
 
 def test_the_loser_of_a_race_between_writers_is_told(spark, warehouse, monkeypatch):
     log = warehouse.log("numbers", IDS)
-    log.append(spark.range(1), load_id=1)
-    exists = Folder.exists
-    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
-        patch.setattr(Folder, "exists", lambda it: not it.path.endswith("=1") and exists(it))
+    rival = Warehouse(spark, warehouse.folder.path).log("numbers", IDS)
+
+    def move_and_be_overtaken(draft, target):
+        draft.rename_to(target)
+        rival.append(spark.range(1), load_id=1)
+
+    monkeypatch.setattr(warehouse, "move", move_and_be_overtaken)
+    with pytest.raises(FileExistsError):
         log.append(spark.range(5), load_id=1)
     assert rows_of(log.read()) == [(0,)]
 
@@ -120,6 +125,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists()
 
 
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    before = set(shared_folder(spark).child_names())
+    outcome = materialize_outcome(lambda: materialize(spark.range(3)).where("id > 1"))
+    assert rows_of(outcome) == [(2,)]
+    assert len(set(shared_folder(spark).child_names()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
