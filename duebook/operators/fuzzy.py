@@ -36,6 +36,25 @@ class _Layout(NamedTuple):
     stretch2: int
 
 
+def nearest_labels(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give each of some texts the ``label`` of the closest dictionary text within two edits.
+
+    ``dictionary`` is a stored table of distinct texts and their labels; of equally close ones the
+    least label wins. Returns ``(text, distance, label)``. Distances are tried in turn, each for
+    the texts that are left, and only the last one forms pairs.
+    """
+    entries = dictionary.toDF("text", "label").where(F.col("text") != "")
+    waiting = texts.toDF("text").where(F.col("text") != "").distinct()
+    found = []
+    for distance, search in enumerate((_equal, _one_edit_away, _two_edits_away)):
+        tried, left = materialize_counting(search(waiting, entries), F.col("label").isNull())
+        found.append(tried.dropna().select("text", F.lit(distance).alias("distance"), "label"))
+        waiting = tried.where(F.col("label").isNull()).select("text")
+        if not left:
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
 def similar_texts(texts: DataFrame, dictionary: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pair the values of two one-column tables whose Levenshtein distance is at most 2.
 
@@ -55,6 +74,31 @@ def similar_texts(texts: DataFrame, dictionary: DataFrame, crowd: int = CROWD) -
     )
 
 
+def _equal(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    return texts.join(entries, "text", "left")
+
+
+def _one_edit_away(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Texts are at most one edit apart just if they agree around a gap of at most one character."""
+
+    def with_gaps(rows: DataFrame) -> DataFrame:
+        text, gap = F.col("text"), F.col("gap")
+        before = F.left(text, F.shiftright(gap, 1))
+        after = F.substr(text, F.shiftright(gap + 1, 1) + 1)
+        gaps = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
+        return rows.withColumn("gap", gaps).select(*rows.columns, F.array(before, after).alias("key"))
+
+    least = with_gaps(entries).groupBy("key").agg(F.min("label").alias("label"))
+    met = with_gaps(texts).join(least, "key", "left")
+    return met.groupBy("text").agg(F.min("label").alias("label"))
+
+
+def _two_edits_away(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    pairs = similar_texts(texts, entries.select("text"))
+    labelled = pairs.join(entries.toDF("match", "label"), "match")
+    return labelled.groupBy("text").agg(F.min("label").alias("label"))
+
+
 def _layouts() -> Iterator[_Layout]:
     """List the ways to leave out two segments, with every change in length that edits allow.
 
@@ -119,6 +163,9 @@ def _keys(signatures: DataFrame, crowded: DataFrame) -> DataFrame:
         .transform(_delete_further_left)
         .transform(_delete_further_left)
         .select("text", F.xxhash64("signature", "rest").alias("key"))
+        # Different deletions often leave the same. The join reuses this shuffle.
+        .repartition("key")
+        .distinct()
     )
 
 

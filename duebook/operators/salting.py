@@ -56,12 +56,19 @@ def lookup(
     return rows.join(summary, [*keys, *salt], how).drop(*salt)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: str, hot_left: list[Row]) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    hot_left: list[Row],
+    hot_right: list[Row] | None = None,
+) -> DataFrame:
     """Give the inner join of two tables that may both repeat a key very often.
 
-    The left side's :func:`hot_keys` are passed in, so that they can come from a cheaper table.
+    The :func:`hot_keys` are passed in, so that they can come from a cheaper table; those of the
+    right side may be left to be found here.
     """
-    hot_right = hot_keys(right, on)
+    hot_right = hot_keys(right, on) if hot_right is None else hot_right
     left, right, left_salt = _salted(left, right, hot_left, "_left_salt")
     right, left, right_salt = _salted(right, left, hot_right, "_right_salt")
     return left.join(right, [on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)

@@ -12,11 +12,13 @@ from duebook.functions.scoring import (
     payment_counts,
     summed_payment_counts,
 )
-from duebook.operators.salting import lookup
+from duebook.operators.salting import join_many_to_many, lookup, most_frequent
 from duebook.rating.mart import PLACES
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize
 
+_TIMELINES_PER_TASK = 100
+
 
 def roll_up_by_geography(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Count customers by bucket per country, sub-region, region and overall.
@@ -97,11 +99,15 @@ def lateness_by_grade(payments: DataFrame, customers: DataFrame, agency: DataFra
             F.count(delay_days()).alias("delays"),
         )
     )
-    gradings = (
+    graded_days = (
         agency.dropna(subset=["customer_name", "rating", "rated_on"])
         .groupBy("customer_name", F.col("rated_on").alias("day"))
         .agg(F.max("rating").alias("rating"))
-        .join(timeline_names, "customer_name")
+    )
+    # Each timeline gets all graded days of its names, so that even a few hundred are a heavy load.
+    shared = most_frequent(timeline_names.groupBy("customer_name").count(), _TIMELINES_PER_TASK)
+    gradings = (
+        join_many_to_many(timeline_names, graded_days, "customer_name", shared, hot_right=[])
         .groupBy("timeline", "day")
         .agg(F.max("rating").alias("rating"))
     )
@@ -131,7 +137,7 @@ def _grade_timelines(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     of_customer = materialize(names.groupBy("customerid").agg(timeline.alias("timeline")))
     fed_by = names.join(of_customer, "customerid").select("timeline", "customer_name")
-    return of_customer, fed_by.distinct()
+    return of_customer, materialize(fed_by.distinct())
 
 
 def _bucket_counts() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.functions.scoring import on_time_score, summed_payment_counts
 from duebook.functions.text import plain_name
-from duebook.operators.fuzzy import similar_texts
+from duebook.operators.fuzzy import nearest_labels
 from duebook.operators.graphs import connected_components, find_roots
 from duebook.operators.salting import lookup
 from duebook.rating.scores import count_per_payer
@@ -87,14 +87,9 @@ def propose_agency_names(customers: DataFrame, agency: DataFrame) -> DataFrame:
     spellings = materialize(
         agency.groupBy(plain.alias("match")).agg(F.min("customer_name").alias("agency_name"))
     )
-    closest = (
-        similar_texts(unmatched.select("text"), spellings.select("match"))
-        .join(spellings, "match")
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "agency_name")).alias("closest"))
-    )
+    closest = nearest_labels(unmatched.select("text"), spellings)
     return lookup(unmatched, closest, "text").select(
-        "customer_name", "closest.agency_name", "closest.distance"
+        "customer_name", F.col("label").alias("agency_name"), "distance"
     )
 
 

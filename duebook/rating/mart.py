@@ -1,20 +1,59 @@
 """The rating mart: each customer's score and bucket beside its geography and agency rating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.operators.salting import hot_keys, join_many_to_many, lookup
+from duebook.operators.spread import broadcast_if_small
 from duebook.rating.scores import rate_payers
+from duebook.session import run_side_by_side
+from duebook.sources.scratch import materialize_counting
 from duebook.sources.warehouse import SnapshotTable, Warehouse
 
 PLACES = ("region", "sub_region", "country")
 
 
-def rated_customers(ratings: DataFrame, customers: DataFrame) -> DataFrame:
+def rated_customers(
+    ratings: DataFrame, customers: DataFrame, common_ids: list[Row] | None = None
+) -> DataFrame:
     """Attach each payer's rating to every customer row with its id; the others drop out."""
     described = customers.select(F.col("customer_id").alias("customerid"), "customer_name", *PLACES)
     scores = ratings.select("customerid", "sys_rating", "rating_bucket")
-    return lookup(described, scores, "customerid", "inner")
+    return lookup(described, scores, "customerid", "inner", common_ids)
+
+
+class Dimensions:
+    """The customers and the agency's ratings, sampled once for their common ids and names."""
+
+    def __init__(self, customers: DataFrame, agency: DataFrame) -> None:
+        self._customers = customers.withColumn("customerid", F.col("customer_id"))
+        self._grades = agency.select("customer_name", F.col("rating").alias("global_rating"))
+        keys = [
+            (self._customers, "customerid"),
+            (self._customers, "customer_name"),
+            (self._grades, "customer_name"),
+        ]
+        self._common_ids, *self._common_names = run_side_by_side(
+            customers.sparkSession, lambda key: hot_keys(*key), keys
+        )
+
+    def mart_rows(self, ratings: DataFrame) -> DataFrame:
+        """Give the mart's rows for all rated payers."""
+        return self._graded(rated_customers(ratings, self._customers, self._common_ids), self._grades)
+
+    def refreshed(self, mart: DataFrame, ratings: DataFrame) -> DataFrame:
+        """Replace the rows of some payers in a mart. If they are few, no other row is shuffled."""
+        payers = broadcast_if_small(ratings.select("customerid"), ratings.count())
+        customers = self._customers.join(payers, "customerid", "left_semi")
+        rated, count = materialize_counting(rated_customers(ratings, customers, self._common_ids))
+        names = broadcast_if_small(rated.select("customer_name").distinct(), count)
+        rows = self._graded(rated, self._grades.join(names, "customer_name", "left_semi"))
+        return mart.join(payers, "customerid", "left_anti").unionByName(rows)
+
+    def _graded(self, rated: DataFrame, grades: DataFrame) -> DataFrame:
+        return join_many_to_many(rated, grades, "customer_name", *self._common_names).select(
+            "customerid", "customer_name", *PLACES, "sys_rating", "global_rating", "rating_bucket"
+        )
 
 
 def mart_rows(ratings: DataFrame, customers: DataFrame, agency: DataFrame) -> DataFrame:
@@ -24,11 +63,7 @@ def mart_rows(ratings: DataFrame, customers: DataFrame, agency: DataFrame) -> Da
     :mod:`duebook.rating.coverage` shows how much that matters. Both dimensions grow with the
     business, so it is left to Spark to broadcast them only while they are small.
     """
-    grades = agency.select("customer_name", F.col("rating").alias("global_rating"))
-    rated, common_names = rated_customers(ratings, customers), hot_keys(customers, "customer_name")
-    return join_many_to_many(rated, grades, "customer_name", common_names).select(
-        "customerid", "customer_name", *PLACES, "sys_rating", "global_rating", "rating_bucket"
-    )
+    return Dimensions(customers, agency).mart_rows(ratings)
 
 
 def mart_table(warehouse: Warehouse) -> SnapshotTable:

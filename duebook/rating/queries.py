@@ -18,6 +18,7 @@ from duebook.rating import (
     identity,
     scores,
     sketches,
+    trends,
     trust,
 )
 from duebook.rating.mart import rated_customers, rebuild_mart
@@ -70,11 +71,12 @@ def incremental_rating_refresh(
     """Refresh the stored scores from newly entered payments only, and show what changed.
 
     A new target first gets the totals of the payments entered before ``start_before``. Every run
-    then takes up where the stored totals end.
+    then counts in the files of the source that are new or have changed.
     """
     payments = read_table(spark, source, PAYMENTS)
     totals = PayerTotals(Warehouse(spark, target))
-    totals.add(payments.where(F.col("entered_at") < start_before), increment=1)
+    if not totals.table.version():
+        totals.catch_up(payments, before=start_before)
     return totals.catch_up(payments).select(
         "customerid",
         F.col("payments").alias("total_invoice_pays"),
@@ -156,6 +158,11 @@ def late_payment_streaks(spark: SparkSession, source: str) -> DataFrame:
     return behaviour.late_streaks(read_table(spark, source, PAYMENTS))
 
 
+def payment_delay_trends(spark: SparkSession, source: str) -> DataFrame:
+    """Warn of payers whose delays keep growing, even while they still pay on time."""
+    return trends.delay_trends(read_table(spark, source, PAYMENTS))
+
+
 def payment_amount_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Flag amounts far outside the payer's usual range, such as keying slips."""
     return behaviour.amount_outliers(read_table(spark, source, PAYMENTS))

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, whose size doesn't depend on the number of payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import period_start
@@ -9,10 +9,14 @@ from duebook.functions.scoring import delay_days, is_late
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
-# 2^15 HyperLogLog registers: 32 KB per sketch, and a standard error of 0.6%.
+# 2^15 HyperLogLog registers at most per sketch give a standard error of 0.6%.
 SKETCH_BITS = 15
 PERIODS = ("month", "quarter", "year")
 
+_REGISTERS = 1 << SKETCH_BITS
+_TOP_RANK = 47
+_SKETCHES = ("payers", "late_payers")
+
 
 def delay_percentiles(payments: DataFrame) -> DataFrame:
     """Estimate the median and the tail of the delay per payment month and term."""
@@ -27,16 +31,32 @@ def delay_percentiles(payments: DataFrame) -> DataFrame:
 
 
 def monthly_payer_sketches(payments: DataFrame) -> DataFrame:
-    """Summarise each month by its payment count and sketches of its payers and late payers."""
-    payer = F.col("customerid")
+    """Summarise each month by its payment count and sketches of its payers and late payers.
+
+    A sketch lists the greatest ``rank`` in each used ``register``. Spark's built-in sketches also
+    remember the order of their input, so that repeated or reshuffled rows would move an estimate.
+    """
+    hashed = F.xxhash64("customerid")
+    rest = F.shiftrightunsigned(hashed, SKETCH_BITS).bitwiseOR(1 << (_TOP_RANK - 1))
+    rank = F.bit_count(rest.bitwiseXOR(rest - 1)).cast("tinyint")
+
+    def registers(name: str) -> Column:
+        used = F.when(F.col(name).isNotNull(), F.struct("register", F.col(name).alias("rank")))
+        return F.sort_array(F.collect_list(used)).alias(name)
+
     return (
         payments.dropna(subset=["customerid", "payment_date"])
-        .groupBy(period_start(F.col("payment_date"), "month").alias("month_start"))
+        .groupBy(
+            period_start(F.col("payment_date"), "month").alias("month_start"),
+            F.pmod(hashed, _REGISTERS).cast("smallint").alias("register"),
+        )
         .agg(
             F.count("*").alias("payments"),
-            F.hll_sketch_agg(payer, SKETCH_BITS).alias("payers"),
-            F.hll_sketch_agg(F.when(is_late(), payer), SKETCH_BITS).alias("late_payers"),
+            F.max(rank).alias("payers"),
+            F.max(F.when(is_late(), rank)).alias("late_payers"),
         )
+        .groupBy("month_start")
+        .agg(F.sum("payments").alias("payments"), *map(registers, _SKETCHES))
     )
 
 
@@ -49,12 +69,25 @@ def active_payers(sketches: DataFrame) -> DataFrame:
         )
         for period in PERIODS
     ]
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-        for name in ("payers", "late_payers")
-    ]
-    return (
-        sketches.select("*", F.inline(F.array(*periods)))
-        .groupBy("period_type", "period_start")
-        .agg(F.sum("payments").alias("payments"), *estimates)
+    period = ["period_type", "period_start"]
+    months = sketches.select("*", F.inline(F.array(*periods)))
+    estimates = (
+        months.unpivot(period, list(_SKETCHES), "sketch", "registers")
+        .select(*period, "sketch", F.inline("registers"))
+        .groupBy(*period, "sketch", "register")
+        .agg(F.max("rank").alias("rank"))
+        .groupBy(*period)
+        .agg(*(_estimate(name).alias(name) for name in _SKETCHES))
     )
+    return months.groupBy(*period).agg(F.sum("payments").alias("payments")).join(estimates, period)
+
+
+def _estimate(sketch: str) -> Column:
+    """Count by the empty registers while there are enough, and else by the ranks' harmonic mean."""
+    rank = F.when(F.col("sketch") == sketch, F.col("rank"))
+    empty = _REGISTERS - F.count(rank)
+    # Whole numbers add up to the same in any order.
+    weights = F.zeroifnull(F.sum(F.pow(F.lit(2), _TOP_RANK - rank).cast("bigint"))) / 2.0**_TOP_RANK
+    harmonic = 0.7213 * _REGISTERS**2 / (empty + weights)
+    linear = _REGISTERS * F.log(F.try_divide(F.lit(_REGISTERS), empty))
+    return F.round(F.coalesce(F.when(harmonic < 3 * _REGISTERS, linear), harmonic)).cast("bigint")

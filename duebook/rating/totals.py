@@ -1,21 +1,25 @@
 """Stored payment counts per customer, from which scores follow without rereading history."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from datetime import date
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.functions.scoring import on_time_score, payment_counts
+from duebook.functions.scoring import on_time_score, payment_counts, summed_payment_counts
+from duebook.functions.sets import is_among
+from duebook.operators.spread import broadcast_if_small
 from duebook.schemas import SCORE
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.scratch import materialize_counting, scratch_scope
+from duebook.sources.warehouse import LOAD_ID, Warehouse
 
-TOTALS = {
-    "customerid": "bigint",
-    "payments": "bigint",
-    "late_payments": "bigint",
-    "last_entered": "timestamp_ntz",
-    "previous_rating": SCORE,
-    "action": "string",
-}
+COUNTS = {"customerid": "bigint", "payments": "bigint", "late_payments": "bigint"}
+TOTALS = {**COUNTS, "previous_rating": SCORE, "action": "string"}
+# What a source file has added or, with negative counts, taken back. A file that is counted only
+# up to a day of entry has that day as ``counted_before``.
+CONTRIBUTIONS = {"file": "bigint", "counted_before": "date", **COUNTS}
 
 
 class PayerTotals:
@@ -23,6 +27,7 @@ class PayerTotals:
 
     def __init__(self, warehouse: Warehouse, name: str = "payer_totals") -> None:
         self.table = warehouse.snapshot(name, TOTALS)
+        self._contributions = warehouse.log(f"{name}_by_file", CONTRIBUTIONS)
 
     def add(self, payments: DataFrame, increment: int) -> DataFrame:
         """Count in new payments and return the totals.
@@ -30,41 +35,87 @@ class PayerTotals:
         Increments are numbered from 1. The number is the table's version, so an increment that
         is delivered again, as after a restart, changes nothing.
         """
-        if increment <= self.table.version():
-            return self.table.read()
-        new = (
-            payments.dropna(subset="customerid")
-            .groupBy("customerid")
-            .agg(*payment_counts(), F.max("entered_at"))
-            .toDF("customerid", "new_payments", "new_late_payments", "newly_entered")
+        return self._add_counts(payments.groupBy("customerid").agg(*payment_counts()), increment)
+
+    def catch_up(self, payments: DataFrame, before: date | None = None) -> DataFrame:
+        """Bring the totals in line with a table of payments, reading only its uncounted files.
+
+        A file is known by its path, size and time. What a removed or rewritten one had added is
+        taken back, so the totals equal a full count however late a payment turns up. With
+        ``before``, payments entered from that day on are left to a later call.
+        """
+        self._apply_contributions(self._contributions.last_load())
+        increment = self.table.version() + 1
+        rows = _with_file(payments, unknown=increment)
+        due, gone = self._compare_files(rows)
+        if before:
+            due &= F.col("entered_at") < before
+        added = rows.where(due).groupBy("file", "customerid").agg(*payment_counts())
+        taken_back = (
+            self._contributions.read()
+            .where(is_among("file", gone))
+            .select("file", "customerid", -F.col("payments"), -F.col("late_payments"))
+        )
+        changes = added.union(taken_back).withColumn("counted_before", F.lit(before).cast("date"))
+        self._contributions.append(changes, increment)
+        return self._apply_contributions(increment)
+
+    def _compare_files(self, rows: DataFrame) -> tuple[Column, list[int]]:
+        """Give a filter for the rows not yet counted, and the counted files that are gone."""
+        known = (
+            self._contributions.read_with_load_id()
+            .groupBy("file")
+            .agg(F.sum("payments").alias("rows"), F.max_by("counted_before", LOAD_ID).alias("day"))
+            .where(F.col("rows") > 0)
         )
+        present = rows.select("file", F.lit(True).alias("present")).distinct()
+        settled = F.col("present") & F.col("rows").isNotNull() & F.col("day").isNull()
+        changed = present.join(known, "file", "full").where(~settled.eqNullSafe(True))
+        open_from, gone = defaultdict(list), []
+        for file in changed.toLocalIterator():
+            (open_from[file["day"]] if file["present"] else gone).append(file["file"])
+        # Standing alone, the condition on the file is applied before any file is opened.
+        due = is_among("file", [file for files in open_from.values() for file in files])
+        for day, files in open_from.items():
+            if day:
+                due &= ~(is_among("file", files) & (F.col("entered_at") < day).eqNullSafe(True))
+        return due, gone
+
+    def _apply_contributions(self, increment: int) -> DataFrame:
+        changes = self._contributions.read_loads(increment - 1, increment)
+        counts = changes.groupBy("customerid").agg(*summed_payment_counts())
+        return self._add_counts(counts.where("payments != 0 OR late_payments != 0"), increment)
+
+    def _add_counts(self, counts: DataFrame, increment: int) -> DataFrame:
+        """Unless the increment is large, the customers that it lacks are not shuffled."""
+        stored = self.table.read()
+        if increment <= self.table.version():
+            return stored
         action = (
             F.when(F.col("payments").isNull(), "inserted")
             .when(F.col("new_payments").isNull(), "kept")
             .otherwise("updated")
         )
-        merged = (
-            self.table.read()
-            .join(new, "customerid", "full")
-            .select(
+        with scratch_scope():
+            named = counts.toDF("customerid", "new_payments", "new_late_payments")
+            new, count = materialize_counting(named.dropna(subset="customerid"))
+            touched = broadcast_if_small(new.select("customerid"), count)
+            rivals = stored.join(touched, "customerid", "left_semi").join(new, "customerid", "full")
+            others = stored.join(touched, "customerid", "left_anti")
+            merged = rivals.unionByName(others, allowMissingColumns=True).select(
                 "customerid",
                 (or_zero("payments") + or_zero("new_payments")).alias("payments"),
                 (or_zero("late_payments") + or_zero("new_late_payments")).alias("late_payments"),
-                F.greatest("last_entered", "newly_entered").alias("last_entered"),
                 on_time_score().alias("previous_rating"),
                 action.alias("action"),
             )
-        )
-        return self.table.replace(merged, version=increment)
+            return self.table.replace(merged.where(F.col("payments") > 0), version=increment)
 
-    def catch_up(self, payments: DataFrame) -> DataFrame:
-        """Count in those payments that were entered after all counted so far; return the totals.
 
-        The bound reaches the scan, which can skip older files, and no payment counts twice.
-        """
-        # As text, the time isn't shifted by the session's zone on its way through Python.
-        counted_through = self.table.read().agg(F.max("last_entered").cast("string")).first()[0]
-        if counted_through:
-            bound = F.lit(counted_through).cast("timestamp_ntz")
-            payments = payments.where(F.col("entered_at") > bound)
-        return self.add(payments, self.table.version() + 1)
+def _with_file(payments: DataFrame, unknown: int) -> DataFrame:
+    """Add each row's ``file``. A source without files counts as a single, ever new one."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    try:
+        return payments.withColumn("file", F.xxhash64(*facts))
+    except AnalysisException:
+        return payments.withColumn("file", F.lit(unknown).cast("bigint"))

@@ -11,6 +11,8 @@ from duebook.streaming.runner import Sink
 
 # A request audits a run if it is made within this many seconds of the run's end.
 TOLERANCE_SECONDS = 120
+# The runs of one job and time slot are shared among this many keys. Stored state depends on it.
+SALTS = 16
 
 RUN_AUDITS = {
     "run_id": "bigint",
@@ -42,7 +44,8 @@ def matching_pairs(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair runs with the requests for their job that were made around their end.
 
     The join key includes a time slot, so a busy job's rows are spread over many keys and each
-    run meets only the requests near it.
+    run meets only the requests near it. Runs that crowd into one slot are parted by a salt, for
+    each of which the requests are copied.
     """
     ended = _seconds(F.col("end_date"))
     reach = F.sequence(_slot(ended - TOLERANCE_SECONDS), _slot(ended + TOLERANCE_SECONDS))
@@ -51,11 +54,13 @@ def matching_pairs(runs: DataFrame, requests: DataFrame) -> DataFrame:
         "requested_at",
         F.col("dag_id").alias("job_name"),
         _slot(_seconds(F.col("requested_at"))).alias("slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
     )
     apart = F.abs(seconds_between(F.col("end_date"), F.col("requested_at")))
     return (
         runs.withColumn("slot", F.explode(reach))
-        .join(calls, ["job_name", "slot"])
+        .withColumn("salt", F.pmod(F.hash("run_id"), SALTS))
+        .join(calls, ["job_name", "slot", "salt"])
         .where(apart <= TOLERANCE_SECONDS)
         .select(*RUN_AUDITS)
     )

@@ -1,8 +1,11 @@
 """Streams over payment rows: dropping resent rows, and lateness in rolling windows."""
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from duebook.functions.scoring import payment_counts
 from duebook.schemas import MONEY_TOTAL, PAYMENT_MASTER
@@ -36,11 +39,10 @@ def start_deduplication(
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
     before the shuffle, and a row is new if the first batch to hold it is also the last.
     """
-    batch_time = F.col("batch_time")
     sightings = (
-        payments.withColumn("batch_time", F.current_timestamp())
+        payments.withColumn("batch", F.arrow_udf(_batch_number, LongType())("payment_id"))
         .groupBy(*PAYMENT_MASTER)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
     )
     table = distinct_payments(warehouse)
     sink = Sink(warehouse, "distinct_payments", table.append, table.last_load)
@@ -75,3 +77,8 @@ def start_rolling_lateness(
     table = rolling_lateness(warehouse)
     sink = Sink(warehouse, "rolling_lateness", table.replace, table.version)
     return sink.start_stateful(lateness_windows(payments), "complete", every)
+
+
+def _batch_number(rows: pa.Array) -> pa.Array:
+    """Give each row the number of its batch, which Spark tells tasks but not expressions."""
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.scoring import on_time_score, payment_counts, rating_bucket
 from duebook.operators.ordered import sum_before, with_running
-from duebook.rating.mart import mart_rows, mart_table
+from duebook.operators.spread import broadcast_if_small
+from duebook.rating.mart import Dimensions, mart_table
 from duebook.rating.scores import with_rating
-from duebook.rating.totals import PayerTotals
+from duebook.rating.totals import COUNTS, PayerTotals
 from duebook.schemas import SCORE
+from duebook.sources.scratch import materialize_counting
 from duebook.sources.warehouse import AppendTable, Warehouse
 from duebook.streaming.runner import Sink
 
@@ -33,14 +35,20 @@ def start_live_mart(
 ) -> StreamingQuery:
     """Refresh the stored mart after each batch of payments, from stored counts and the batch.
 
-    The mart's versions are numbered by the batches, so the warehouse's mart must be left to this
-    stream and not rebuilt by other jobs.
+    The first batch after a start joins all payers with the dimensions, which may have changed.
+    Later ones work only on their own payers. The mart's versions are numbered by the batches, so
+    the warehouse's mart must be left to this stream and not rebuilt by other jobs.
     """
     totals, mart = PayerTotals(warehouse, "live_mart_totals"), mart_table(warehouse)
+    dimensions, first_number = Dimensions(customers, agency), mart.version() + 1
 
     def store(batch: DataFrame, number: int) -> None:
         ratings = with_rating(totals.add(batch, number))
-        mart.replace(mart_rows(ratings, customers, agency), number)
+        if number == first_number:
+            mart.replace(dimensions.mart_rows(ratings), number)
+        else:
+            touched = ratings.where(F.col("action") != "kept")
+            mart.replace(dimensions.refreshed(mart.read(), touched), number)
 
     def last_stored() -> int:
         if mart.version() > totals.table.version():
@@ -78,12 +86,13 @@ def bucket_changes(payments: DataFrame, earlier_totals: DataFrame) -> DataFrame:
 
     Those counts open the customer's timeline, as a moment without a time.
     """
-    moments = (
+    moments, count = materialize_counting(
         payments.dropna(subset="customerid")
         .groupBy("customerid", "entered_at")
         .agg(*payment_counts())
     )
-    opening = earlier_totals.select("customerid", "payments", "late_payments")
+    payers = broadcast_if_small(moments.select("customerid"), count)
+    opening = earlier_totals.join(payers, "customerid", "left_semi").select(*COUNTS)
     return (
         with_running(
             moments.unionByName(opening, allowMissingColumns=True),

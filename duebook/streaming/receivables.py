@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.ledger.invoices import RECENCY, is_open
-from duebook.operators.latest import keep_greatest
+from duebook.operators.spread import broadcast_if_small
 from duebook.schemas import MONEY_TOTAL, RAW_INVOICES, subset
+from duebook.sources.scratch import materialize_counting
 from duebook.sources.warehouse import SnapshotTable, Warehouse
 from duebook.streaming.runner import Sink
 
-POSITION = ("customer_id", "base_currency", "due_date", "total_due_base")
+ACCOUNT = ("customer_id", "base_currency")
+POSITION = (*ACCOUNT, "due_date", "total_due_base")
 BALANCES = {
     "customer_id": "bigint",
     "base_currency": "string",
@@ -31,8 +33,8 @@ def start_open_balances(
     """Update the stored balances after each batch of invoice rows, in whatever order they come.
 
     The stream's state remembers every invoice's newest version, closed ones included, so that an
-    old version can't reopen them. Only the open invoices are stored and summed again per batch;
-    that work follows the size of the open ledger, not of its history.
+    old version can't reopen them. The open invoices are stored, and a batch sums up again only the
+    accounts that its invoices belong or belonged to.
     """
     table = open_balances(warehouse)
     still_open = warehouse.snapshot(
@@ -43,20 +45,27 @@ def start_open_balances(
         .agg(F.max(F.struct(*RECENCY, *POSITION)).alias("newest"))
         .select("record_number", *(f"newest.{name}" for name in POSITION))
     )
+    account = F.struct(*ACCOUNT)
 
-    def store(touched: DataFrame, number: int) -> None:
-        versions = still_open.read().unionByName(
-            touched.withColumn("is_touched", F.lit(True)), allowMissingColumns=True
+    def store(batch: DataFrame, number: int) -> None:
+        touched, count = materialize_counting(batch)
+        before, numbers = still_open.read(), broadcast_if_small(touched, count)
+        replaced, others = (before.join(numbers, "record_number", how) for how in ("semi", "anti"))
+        invoices = others.unionByName(touched.where(is_open()))
+        accounts = touched.unionByName(replaced).select(account.alias("affected")).distinct()
+        accounts, is_affected = broadcast_if_small(accounts, 2 * count), account == F.col("affected")
+        summed = (
+            invoices.join(accounts, is_affected, "semi")
+            .groupBy(*ACCOUNT)
+            .agg(
+                F.count("*").alias("open_invoices"),
+                F.sum("total_due_base").alias("open_amount"),
+                F.min("due_date").alias("oldest_due_date"),
+            )
         )
-        current = keep_greatest(versions, ["record_number"], ["is_touched"])
-        # Unnumbered, so that a repeat reads its batch again; applying it twice changes nothing.
-        invoices = still_open.replace(current.where(is_open()))
-        balances = invoices.groupBy("customer_id", "base_currency").agg(
-            F.count("*").alias("open_invoices"),
-            F.sum("total_due_base").alias("open_amount"),
-            F.min("due_date").alias("oldest_due_date"),
-        )
-        table.replace(balances, number)
+        # Balances go first: they need the invoices as they were before this batch.
+        table.replace(table.read().join(accounts, is_affected, "anti").unionByName(summed), number)
+        still_open.replace(invoices, number)
 
-    sink = Sink(warehouse, "open_balances", store, table.version)
+    sink = Sink(warehouse, "open_balances", store, still_open.version)
     return sink.start_stateful(newest, "update", every)

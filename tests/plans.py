@@ -29,6 +29,18 @@ def shuffles(frame: DataFrame) -> int:
     return len(re.findall(r"\bExchange \w+", plan_of(frame)))
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Count the rows that went into shuffles when the frame was collected."""
+    waiting, rows = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        waiting += map(node.children().apply, range(node.children().size()))
+    return rows
+
+
 def scanned_columns(frame: DataFrame) -> list[set[str]]:
     """List the columns that each file scan reads."""
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(frame))

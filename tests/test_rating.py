@@ -3,6 +3,7 @@
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from duebook.rating.mart import mart_table, rebuild_mart
 from duebook.rating.scores import current_payments, rate_payers
 from duebook.rating.totals import PayerTotals
 from duebook.sources.tables import read_table, read_tables
-from tests.builders import failing, frame, payment
+from tests.builders import arrow_table, failing, frame, payment
 from tests.compare import rows_of
 
 SOURCES = ("payment_master", "customer_master", "agency_rating")
@@ -134,7 +135,7 @@ def test_an_increment_counts_once(spark, warehouse):
     PayerTotals(warehouse).add(first, 1)
     PayerTotals(warehouse).add(second, 2)
     PayerTotals(warehouse).add(first, 1)
-    assert rows_of(PayerTotals(warehouse).add(second, 2).drop("last_entered")) == [
+    assert rows_of(PayerTotals(warehouse).add(second, 2)) == [
         (1, 1, 0, Decimal(5), "kept"),
         (2, 2, 1, Decimal(5), "updated"),
         (3, 1, 1, None, "inserted"),
@@ -154,3 +155,41 @@ def test_each_refresh_takes_up_where_the_last_one_ended(spark, tables, tmp_path)
     assert refresh(rows[:2]) == [(2, "updated")]
     assert refresh(rows[:2]) == [(2, "kept")]
     assert refresh(rows) == [(3, "updated")]
+
+
+def test_a_refresh_counts_tied_and_late_rows_and_forgets_removed_files(spark, tmp_path):
+    folder = tmp_path / "payment_master.parquet"
+    folder.mkdir()
+
+    def refresh(**files):
+        for name, rows in files.items():
+            pq.write_table(arrow_table("payment_master", rows), folder / f"{name}.parquet")
+        totals = queries.incremental_rating_refresh(spark, str(tmp_path), target=f"{tmp_path}/out")
+        return rows_of(totals, "customerid", "total_invoice_pays", "sys_rating", "action")
+
+    newest = {"entered_at": "2024-12-01 00:00:00"}
+    assert refresh(a=[payment(1), payment(1, **newest)], b=[payment(3)]) == [
+        (1, 2, 5, "updated"),
+        (3, 1, 5, "kept"),
+    ]
+    (folder / "b.parquet").unlink()
+    assert refresh(c=[payment(1, 99, **newest), payment(2, entered_at="2023-01-01 00:00:00")]) == [
+        (1, 3, Decimal("3.333333"), "updated"),
+        (2, 1, 5, "inserted"),
+    ]
+
+
+def test_a_trend_ignores_pairs_of_one_day_and_needs_enough_evidence(spark, tables):
+    ages = {1: [1, 2, 3, 4, 5], 2: [9, 8, 7, 6, 5], 3: [1, 2, 2]}
+    rows = [
+        payment(payer, age, payment_date=f"20{20 + year}-01-01")
+        for payer in ages
+        for year, age in enumerate(ages[payer])
+    ]
+    rows += [payment(4, 1), payment(4, 99), payment(4, None), payment(None)]
+    assert rows_of(queries.payment_delay_trends(spark, tables(payment_master=rows))) == [
+        (1, 5, 10, 10, 0, 1, "worsening"),
+        (2, 5, 10, 0, 10, -1, "improving"),
+        (3, 3, 3, 2, 0, 2 / 3, "none"),
+        (4, 2, 0, 0, 0, None, "none"),
+    ]

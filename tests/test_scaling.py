@@ -9,14 +9,14 @@ from duebook.operators.ordered import count_before, with_running
 from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
 from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
-from duebook.rating.mart import PLACES, mart_rows
+from duebook.rating.mart import PLACES, Dimensions, mart_rows
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize, materialize_counting
 from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table, read_table, read_tables
 from tests.builders import settings
 from tests.compare import rows_of
-from tests.plans import AS_IF_LARGE, plan_of, scanned_columns, shuffles
+from tests.plans import AS_IF_LARGE, plan_of, rows_shuffled, scanned_columns, shuffles
 
 ROWS = 90_000
 
@@ -89,6 +89,19 @@ def test_a_name_that_multiplies_in_the_mart_is_shared_among_tasks(spark):
     assert largest_task(mart) < 600**2 / 3
 
 
+def test_refreshing_one_payer_leaves_the_others_unshuffled(spark, sample):
+    payments, *others = read_tables(
+        spark, sample, "payment_master", "customer_master", "agency_rating"
+    )
+    with settings(spark, {SMALL_GROUP_SETTING: str(SMALL_GROUP_ROWS)}):
+        dimensions, ratings = Dimensions(*others), materialize(rate_payers(payments))
+    mart = materialize(dimensions.mart_rows(ratings))
+    payer = F.col("customerid") == mart.first().customerid
+    refreshed = dimensions.refreshed(mart, ratings.where(payer))
+    assert rows_of(refreshed) == rows_of(mart)
+    assert 0 < rows_shuffled(refreshed) < 20 < mart.count()
+
+
 def test_only_the_hot_group_is_cut_and_its_slices_are_even(hot):
     sliced = Cuts(*materialize_counting(hot), ["key"], ["id"]).all_rows("slice")
     sizes = rows_of(sliced.dropna().groupBy("key", "slice").count())
@@ -110,10 +123,11 @@ def test_running_values_without_a_large_group_are_a_plain_window(spark, hot):
     assert shuffles(numbered) == 1 and "Join" not in plan_of(numbered)
 
 
-def test_new_files_are_read_without_a_shuffle(spark, stage):
+def test_the_lines_of_new_files_are_not_shuffled(spark, stage):
     stage.upload("old.json", "1", modified="2024-01-01 00:00:00")
     stage.upload("new.json", "2", modified="2024-01-08 00:00:00")
     wanted = literal_table(spark, {"source_file": "string"}, [{"source_file": "new.json"}])
     lines = Stage(spark, stage.path).lines_of(wanted)
-    assert shuffles(lines) == 0 and "Join" not in plan_of(lines)
+    after_reading, reader, _ = plan_of(lines).partition("MapInArrow")
+    assert reader and "Exchange" not in after_reading and "Join" not in plan_of(lines)
     assert rows_of(lines, "line") == [("2",)]

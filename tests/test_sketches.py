@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.rating import queries, sketches
+from duebook.sources.tables import read_table
 from tests.compare import rows_of, run_sql
 from tests.messy_tables import messy_tables
 
@@ -66,3 +67,12 @@ def test_sketches_stay_small_and_accurate_with_many_payers(spark):
     assert all(len(sketch) < 40_000 for (sketch,) in rows_of(monthly, "payers"))
     year = sketches.active_payers(monthly).where("period_type = 'year'")
     assert rows_of(year, "payers", "late_payers") == [(pytest.approx(200_000, rel=0.03), 0)]
+
+
+def test_repeated_and_reshuffled_rows_change_no_estimate(spark, data_root):
+    payments = read_table(spark, str(data_root / "sf0.1"), "payment_master")
+    once, twice = (
+        rows_of(sketches.active_payers(sketches.monthly_payer_sketches(rows)).drop("payments"))
+        for rows in (payments, payments.union(payments).repartition(4))
+    )
+    assert once == twice

@@ -17,8 +17,8 @@ from duebook.sources.tables import read_tables
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import audits, payments, ratings, receivables
 from duebook.streaming.jobs import STREAMS
-from duebook.streaming.landing import landing_batches, run_landing, start_landing
-from duebook.streaming.runner import watch_table
+from duebook.streaming.landing import landing_batches, note_arrivals, run_landing, start_landing
+from duebook.streaming.runner import VERSIONS_KEPT, watch_table
 from tests.builders import arrow_table, frame, invoice, payment
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy_tables import messy_tables
@@ -67,7 +67,21 @@ def test_files_land_once_however_old_they_are(warehouse, stage):
         ("PAYMENT_DATA", "PAYMENT_DETAILS_1.json", 2, 0),
     ]
     report = landing_batches(warehouse).read_with_load_id()
-    assert rows_of(report.groupBy("load_id").sum("rows_landed")) == [(1, 0), (2, 2), (3, 2)]
+    assert rows_of(report.groupBy("load_id").sum("rows_landed")) == [(1, 2), (2, 2)]
+
+
+def test_a_watching_stream_lands_files_that_arrive_later(warehouse, stage, monkeypatch):
+    def look_then_upload(*arguments):
+        if landing_batches(warehouse).last_load():
+            raise InterruptedError
+        note_arrivals(*arguments)
+        if not any(stage.folder.iterdir()):
+            stage.upload("ar_details_1.json", {})
+
+    monkeypatch.setattr("duebook.streaming.landing.note_arrivals", look_then_upload)
+    with pytest.raises(InterruptedError):
+        run_landing(warehouse, stage.path, every="500 milliseconds")
+    assert rows_of(lines_per_file(warehouse), "rows_landed") == [(1,)]
 
 
 def test_a_fresh_session_lands_an_object_with_a_repeated_name(spark, stage, tmp_path):
@@ -113,7 +127,7 @@ def test_a_stream_refuses_tables_that_it_did_not_fill(spark, warehouse, tables,
     [
         ("live_mart", "rating_master"),
         ("bucket_alerts", "bucket_alert_totals"),
-        ("open_balances", "open_balances"),
+        ("open_balances", "open_invoices"),
     ],
 )
 def test_a_crash_between_the_writes_of_a_batch_leaves_no_trace(
@@ -147,6 +161,17 @@ def test_live_mart_equals_the_rebuilt_one(spark, warehouse, tables, replay):
     assert assert_matches_sql(mart_table(warehouse).read(), source, statement("customer_ratings"))
 
 
+def test_a_running_mart_stays_right_and_keeps_few_versions(spark, warehouse, tables, tmp_path):
+    source = tables(**MESSY)
+    for number in range(6):
+        pq.write_to_dataset(arrow_table("payment_master", PAYMENTS[number::6]), tmp_path / "inbox")
+    arrivals = watch_table(spark, str(tmp_path / "inbox"), "payment_master", files_per_batch=1)
+    dimensions = read_tables(spark, source, "customer_master", "agency_rating")
+    ratings.start_live_mart(warehouse, arrivals, *dimensions).awaitTermination()
+    assert assert_matches_sql(mart_table(warehouse).read(), source, statement("customer_ratings"))
+    assert len(list(Path(warehouse.folder.path).glob("*/version=*"))) == 2 * (VERSIONS_KEPT + 1)
+
+
 def test_alerts_cover_changes_within_and_between_batches(warehouse, replay):
     def entered(day, *ages, payer=1):
         return [payment(payer, age, entered_at=f"2024-01-0{day}") for age in ages]
