@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.functions.sets import as_text, constant_array
-from duebook.operators.spread import SAMPLES_PER_GROUP, shuffle_partitions, small_group_rows
+from duebook.operators.spread import (
+    BROADCAST_ROWS,
+    SAMPLES_PER_GROUP,
+    shuffle_partitions,
+    small_group_rows,
+)
 
 
 def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> list[Row]:
@@ -56,6 +61,15 @@ def lookup(
     return rows.join(summary, [*keys, *salt], how).drop(*salt)
 
 
+def lookup_counted(
+    rows: DataFrame, summary: DataFrame, summary_rows: int, on: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but a narrow summary of few rows is broadcast, and nothing shuffled."""
+    if summary_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), on, how)
+    return lookup(rows, summary, on, how)
+
+
 def join_many_to_many(
     left: DataFrame,
     right: DataFrame,

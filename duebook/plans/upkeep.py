@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import utc_clock_time
 from duebook.functions.money import or_zero
 from duebook.functions.run_states import SUCCESS
-from duebook.operators.salting import lookup
+from duebook.operators.salting import lookup_counted
 from duebook.operators.spread import broadcast_if_small
 from duebook.plans.audit import AuditLog, describe_runs
 from duebook.plans.feed_tables import FeedTables
@@ -160,7 +160,7 @@ def _remove(tables: FeedTables, withdrawn: DataFrame) -> int:
     tables.set_aside.append(barred.withColumn("reason", F.lit("withdrawn")))
 
     def others(stored: DataFrame) -> DataFrame:
-        return lookup(stored, broadcast_if_small(names, files), "source_file", "anti")
+        return lookup_counted(stored, names, files, "source_file", "anti")
 
     if rows:
         # Flattening stores a landed load under that number or the next one that it was run for.
