@@ -216,7 +216,7 @@ def _seek_nearest(
     asks = items.select(*keys, F.col("amount").alias("converted"), F.col("amount").alias("owed"))
     line = offers.dropna(subset="converted").unionByName(asks, allowMissingColumns=True)
     converted, below, above = F.col("converted"), F.col("below"), F.col("above")
-    nearest = F.when(above - converted < converted - below, above).otherwise(F.coalesce(below, above))
+    nearest = F.coalesce(F.when(above - converted < converted - below, above), below, above)
     close = (
         with_running(line, keys, ["converted"], below=max_before("owed"), above=min_after("owed"))
         .where(F.col("owed").isNull())

@@ -86,7 +86,7 @@ def _one_edit_away(texts: DataFrame, entries: DataFrame) -> DataFrame:
         before = F.left(text, F.shiftright(gap, 1))
         after = F.substr(text, F.shiftright(gap + 1, 1) + 1)
         gaps = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
-        return rows.withColumn("gap", gaps).select(*rows.columns, F.array(before, after).alias("key"))
+        return rows.withColumn("gap", gaps).withColumn("key", F.array(before, after)).drop("gap")
 
     least = with_gaps(entries).groupBy("key").agg(F.min("label").alias("label"))
     met = with_gaps(texts).join(least, "key", "left")

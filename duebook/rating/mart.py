@@ -39,7 +39,8 @@ class Dimensions:
 
     def mart_rows(self, ratings: DataFrame) -> DataFrame:
         """Give the mart's rows for all rated payers."""
-        return self._graded(rated_customers(ratings, self._customers, self._common_ids), self._grades)
+        rated = rated_customers(ratings, self._customers, self._common_ids)
+        return self._graded(rated, self._grades)
 
     def refreshed(self, mart: DataFrame, ratings: DataFrame) -> DataFrame:
         """Replace the rows of some payers in a mart. If they are few, no other row is shuffled."""

@@ -120,7 +120,8 @@ def with_digests(files: DataFrame) -> DataFrame:
         return files.withColumn("digest", F.sha2("content", 256))
     in_order = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
     ranges = storage.describe_ranges(storage.cut_ranges(files))
-    return ranges.groupBy(*files.columns).agg(F.sha2(F.concat_ws("", in_order), 256).alias("digest"))
+    digest = F.sha2(F.concat_ws("", in_order), 256)
+    return ranges.groupBy(*files.columns).agg(digest.alias("digest"))
 
 
 def _as_lines(rows: DataFrame, *labels: str) -> DataFrame:

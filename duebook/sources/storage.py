@@ -81,8 +81,9 @@ def read_lines(ranges: DataFrame, *, whole: bool = False) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, stream, start, to_the_end in _open_ranges(batches):
+            blocks = [pa.array([stream.read()])] if whole else _lines(stream, start, to_the_end)
             read_before = 0
-            for lines in [pa.array([stream.read()])] if whole else _lines(stream, start, to_the_end):
+            for lines in blocks:
                 numbers = np.arange(1, len(lines) + 1, dtype=np.int32) + read_before
                 repeated = row.take(np.zeros(len(lines), np.int32))
                 yield repeated.append_column("line_no", pa.array(numbers)).append_column(

@@ -35,7 +35,7 @@ def is_json(text: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """Parse a text as a variant; null if it isn't JSON. Of a repeated name the last value counts."""
+    """Parse a text as a variant; null if it isn't JSON. Of a repeated name the last counts."""
     variant = to_arrow_type(VariantType())
 
     def parse(texts: pa.Array) -> pa.Array:

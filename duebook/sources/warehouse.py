@@ -187,7 +187,7 @@ class AppendTable(_Table):
         return live[::-1]
 
     def _holding(self, first: int, last: int) -> list[Commit]:
-        return [commit for commit in self._live() if commit.first <= last and first <= commit.number]
+        return [each for each in self._live() if each.first <= last and first <= each.number]
 
     def _stored_columns(self) -> Columns:
         return {**self.columns, _FIRST_LOAD_ID: "bigint", LOAD_ID: "string"}

@@ -53,7 +53,8 @@ def start_open_balances(
         replaced, others = (before.join(numbers, "record_number", how) for how in ("semi", "anti"))
         invoices = others.unionByName(touched.where(is_open()))
         accounts = touched.unionByName(replaced).select(account.alias("affected")).distinct()
-        accounts, is_affected = broadcast_if_small(accounts, 2 * count), account == F.col("affected")
+        accounts = broadcast_if_small(accounts, 2 * count)
+        is_affected = account == F.col("affected")
         summed = (
             invoices.join(accounts, is_affected, "semi")
             .groupBy(*ACCOUNT)

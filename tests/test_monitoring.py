@@ -91,7 +91,8 @@ def test_a_request_sees_the_runs_up_to_its_own_time(spark, tables):
     requests = [request(1, 2), request(2, 3), request(3, 9), request(4, 10)]
     requests += [request(5, 10, "A"), request(6, 10, ""), request(7, 10, None)]
     source = tables(audit_requests=requests, job_runs=[run(1, 3), run(2, 3), run(3, 10)])
-    assert rows_of(queries.audit_request_replay(spark, source), "request_id", "outcome", "run_id") == [
+    replayed = queries.audit_request_replay(spark, source)
+    assert rows_of(replayed, "request_id", "outcome", "run_id") == [
         (1, "no_run_yet", None),
         (2, "served", 2),
         (3, "served", 2),
@@ -123,7 +124,8 @@ def test_reports_on_the_content_of_staged_files(spark, tables):
     source = tables(stage_files=[staged_file("ar_details_1.json", *lines, modified="2024-03-01")])
     file = "AR_DATA", "ar_details_1.json"
     assert rows_of(queries.stage_file_validation(spark, source)) == [(*file, 2, 1, 3, 3, 2)]
-    assert rows_of(queries.stage_unreadable_values(spark, source)) == [(*file, "record_number", 1, 4)]
+    unreadable = queries.stage_unreadable_values(spark, source)
+    assert rows_of(unreadable) == [(*file, "record_number", 1, 4)]
     assert rows_of(queries.late_arriving_records(spark, source)) == [
         ("AR_DATA", date(2024, 3, 1), 3, 1, 1, 0, 0, 8)
     ]

@@ -67,8 +67,8 @@ def test_a_large_file_is_shared_among_tasks_and_still_known_when_resent(spark, s
     folder = Stage(spark, stage.path)
     per_task = rows_of(folder.lines(".*0.json").groupBy(F.spark_partition_id()).count(), "count")
     assert sum(count for [count] in per_task) == 9001 and max(per_task)[0] < 6000
-    resent = staged_files.resent(folder.files())
-    assert rows_of(resent, "file_path", "original_path") == [("ar_details_1.json", "ar_details_0.json")]
+    resent = rows_of(staged_files.resent(folder.files()), "file_path", "original_path")
+    assert resent == [("ar_details_1.json", "ar_details_0.json")]
 
 
 def test_a_file_that_changes_after_its_listing_is_not_read_in_part(spark, stage):
