@@ -10,23 +10,26 @@ group are then compared with the rest, so the groups are those that all pairs wo
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.sets import is_among
 from duebook.llm.corpus import document_key, join_by_document
 from duebook.llm.expressions import let
 from duebook.llm.links import attach_to_pairs, label_nodes
 from duebook.llm.simhash import SimHash
 from duebook.operators.graphs import connected_components, merge_components
 from duebook.operators.salting import hot_keys, join_many_to_many, lookup
-from duebook.sources.scratch import discard, materialize, materialize_outcome
+from duebook.operators.spread import broadcast_if_small
+from duebook.sources.scratch import discard, materialize, materialize_counting, materialize_outcome
 
 MIN_SIMILARITY = 0.8
 
-_WORD_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
-# Whatever lies between words, unless it is a single space already.
-_SEPARATOR = rf"[^{_WORD_CHARACTERS}]++(?<![{_WORD_CHARACTERS}] )"
+# Whatever lies between words. The look-aheads only save time, by passing over plain letters and
+# single spaces with the table lookup that Java uses for characters that are listed one by one.
+_SEPARATOR = rf"(?=[^{ascii_lowercase}])(?! [{ascii_lowercase}])[^\p{{LD}}\p{{M}}]+"
 
 
 def deduplicate_lines(
@@ -78,7 +81,7 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
     lines = keyed.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
     words = F.trim(F.regexp_replace(F.lower("raw"), _SEPARATOR, " "))
     return (
-        lines.where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
+        lines.where(F.col("raw").rlike(r"\p{LD}"))
         .select("doc", "line_no", words.alias("words"))
         .withColumn("line", F.xxhash64("words"))
     )
@@ -87,7 +90,7 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
 def _similar_groups(lines: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:
     """Give ``(node, root)`` for the lines that are linked with different ones."""
     members = _shared_buckets(lines, simhash)
-    wanted = members.select("line").distinct().hint("shuffle_hash")
+    wanted = broadcast_if_small(*materialize_counting(members.select("line").distinct()))
     texts = lookup(lines.select("line", "words"), wanted, "line", "left_semi").distinct()
     spellings = materialize(texts.select("line", _one_character_per_word()))
 
@@ -97,24 +100,28 @@ def _similar_groups(lines: DataFrame, min_similarity: float, simhash: SimHash) -
         edits = F.call_function("levenshtein", F.col("one_value"), F.col("other_value"), allowed)
         return attach_to_pairs(pairs, spellings).where(edits >= 0)
 
-    followers = members.where(F.col("line") != F.col("leader"))
+    leaders = members.groupBy("bucket").agg(F.min("line").alias("leader"))
+    followers = lookup(members, leaders, "bucket").where(F.col("line") != F.col("leader"))
     groups = connected_components(similar(followers.select("line", "leader").toDF("one", "other")))
-    labelled = materialize(label_nodes(members.drop("leader"), "line", groups, "group"))
+    labelled = materialize(label_nodes(members, "line", groups, "group"))
     bridges = similar(_open_pairs(labelled)).select("one_group", "other_group")
     return merge_components(groups, connected_components(bridges.toDF("one", "other")))
 
 
 def _shared_buckets(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Give ``(bucket, line, leader)`` for the buckets that hold several distinct lines."""
+    """Give ``(bucket, line)`` for the buckets that hold several distinct lines.
+
+    Nearly all hold just one, so counting before the shuffle would gain nothing. The crowded ones
+    are known from a sample, and are not shuffled at all.
+    """
     distinct = lines.select("line", "words").dropDuplicates(["line"])
-    split = distinct.withColumn("words", F.split("words", " "))
-    signatures = materialize(simhash.sign(split, "line", "words"))
-    blocks = signatures.select("line", F.posexplode_outer("blocks").alias("number", "block"))
-    entries = blocks.select(F.xxhash64("number", "block").alias("bucket"), "line")
-    buckets = entries.groupBy("bucket").agg(F.min("line").alias("leader"), F.count("*").alias("n"))
-    leaders = materialize(buckets.where(F.col("n") > 1).drop("n"))
-    members = materialize(lookup(entries, leaders.hint("shuffle_hash"), "bucket", "inner"))
-    discard(signatures, leaders)
+    blocks = simhash.sign(distinct.withColumn("words", F.split("words", " ")), "line", "words")
+    entries = materialize(blocks.select(F.xxhash64("number", "block").alias("bucket"), "line"))
+    is_crowded = is_among("bucket", [row["bucket"] for row in hot_keys(entries, "bucket")])
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    others = entries.where(~is_crowded).withColumn("size", size).where(F.col("size") > 1)
+    members = materialize(entries.where(is_crowded).unionByName(others.drop("size")))
+    discard(entries)
     return members
 
 

@@ -1,16 +1,20 @@
 """SimHash signatures of word sets, computed in generated code (Charikar, 2002).
 
-Each bit of a signature is the majority vote of one hash bit of every distinct word. The votes are
-counted by ordinary sums, each of which holds the counters of four bits side by side.
+Each bit of a signature is the majority vote of one hash bit of every distinct word. A sum per bit
+would be far too slow, so the votes on 64 bits are counted together: those of fifteen words at a
+time by bitwise adders, and these subtotals by sums that each hold four counters side by side.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COUNTERS_PER_SUM = 4
-_LOWEST_BITS = 0x0001_0001_0001_0001
+# So many votes add up to a number of four binary digits.
+_PANEL = 15
+_EVERY_4TH_BIT = 0x1111_1111_1111_1111
+_EVERY_16TH_BIT = 0x0001_0001_0001_0001
 # What a counter holds. Of still more distinct words, those with the least hashes vote.
 _MAX_VOTES = 0x7FFF
 
@@ -28,29 +32,87 @@ class SimHash:
     block_bits: int = 32
 
     def __post_init__(self) -> None:
-        if self.blocks < 1 or self.block_bits not in range(4, 65, _COUNTERS_PER_SUM):
-            raise ValueError("A signature needs at least one block, of 4, 8, ... or 64 bits")
+        if self.blocks < 1 or not 1 <= self.block_bits <= 64:
+            raise ValueError("A signature needs at least one block, of 1 to 64 bits")
 
     def sign(self, texts: DataFrame, key: str, words: str) -> DataFrame:
-        """Give ``key`` and ``blocks`` for rows with a unique key and a non-empty array of words."""
-        hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-        voters = F.when(F.size(words) <= _MAX_VOTES, hashes).otherwise(
-            F.slice(F.sort_array(hashes), 1, _MAX_VOTES)
-        )
-        ballots = texts.select(key, F.explode_outer(voters).alias("voter")).selectExpr(
-            key, *(f"xxhash64(voter, {block}) AS ballot{block}" for block in range(self.blocks))
-        )
-        blocks = F.array(*(F.expr(self._block(block)) for block in range(self.blocks)))
-        return ballots.groupBy(key).agg(blocks.alias("blocks"))
-
-    def _block(self, block: int) -> str:
-        # With this added to it, a counter reaches its bit 14 just if it holds a majority.
-        bias = f"(16383 - shiftright(count(*), 1)) * {_LOWEST_BITS}"
-        counters = (
-            f"sum(shiftright(ballot{block}, {shift}) & {_LOWEST_BITS})"
-            for shift in range(self.block_bits // _COUNTERS_PER_SUM)
+        """Give ``key``, ``number`` and ``block`` for every block of every row's signature.
+
+        Keys must be unique, and ``words`` is a non-empty array. Rows that are already partitioned
+        by their key are not shuffled.
+        """
+        per_part = 64 // self.block_bits
+        ballots = _ballots(texts, key, words, parts=ceil(self.blocks / per_part))
+        parts = _subtotals(ballots).groupBy(key, "part").agg(_majorities().alias("bits"))
+        place = F.col("place")
+        from_place = F.call_function("shiftleft", F.col("bits"), place * self.block_bits)
+        blocks = parts.withColumn("place", _each_of(per_part)).select(
+            key,
+            (F.col("part") * per_part + place).alias("number"),
+            F.shiftrightunsigned(from_place, 64 - self.block_bits).alias("block"),
         )
+        return blocks.where(F.col("number") < self.blocks)
+
+
+def _ballots(texts: DataFrame, key: str, words: str, parts: int) -> DataFrame:
+    """Give a row for each panel of words and each 64-bit ``part``, with one ballot per word."""
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    voters = F.when(F.size(words) <= _MAX_VOTES, hashes).otherwise(
+        F.slice(F.sort_array(hashes), 1, _MAX_VOTES)
+    )
+    first_seats = F.sequence(F.lit(1), F.size("voters"), F.lit(_PANEL))
+    ballots = (
+        f"if(size(panel) > {seat}, xxhash64(get(panel, {seat}), part), 0) AS ballot{seat}"
+        for seat in range(_PANEL)
+    )
+    return (
+        texts.select(key, voters.alias("voters"))
+        .withColumn("first", F.explode_outer(first_seats))
+        .selectExpr(key, "size(voters) AS turnout", f"slice(voters, first, {_PANEL}) AS panel")
+        .withColumn("part", _each_of(parts))
+        .selectExpr(key, "turnout", "part", *ballots)
+    )
+
+
+def _subtotals(ballots: DataFrame) -> DataFrame:
+    """Count each row's votes: hexadecimal digit d of ``subtotal<s>`` has those for bit 4 d + s."""
+    digits, addends = [], [f"ballot{seat}" for seat in range(_PANEL)]
+    while addends:
+        total, carries = addends[0], []
+        for one, other in zip(addends[1::2], addends[2::2]):
+            ballots = ballots.selectExpr(
+                "*",
+                f"{total} ^ {one} ^ {other} AS {other}_sum",
+                f"({total} & {one}) | ({other} & ({total} | {one})) AS {other}_carry",
+            )
+            total = f"{other}_sum"
+            carries.append(f"{other}_carry")
+        digits.append(total)
+        addends = carries
+
+    def subtotal(shift: int) -> str:
         return " | ".join(
-            f"shiftleft(shiftright({votes} + {bias}, 14) & {_LOWEST_BITS}, {shift})"
-            for shift, votes in enumerate(counters)
+            f"shiftleft(shiftright({digit}, {shift}) & {_EVERY_4TH_BIT}, {weight})"
+            for weight, digit in enumerate(digits)
         )
+
+    return ballots.selectExpr("*", *(f"{subtotal(shift)} AS subtotal{shift}" for shift in range(4)))
+
+
+def _majorities() -> Column:
+    # With this added to it, a counter reaches its bit 14 just if it holds a majority.
+    bias = f"(16383 - shiftright(max(turnout), 1)) * {_EVERY_16TH_BIT}"
+    counters = (
+        f"sum(shiftright(subtotal{bit % 4}, {bit - bit % 4}) & {15 * _EVERY_16TH_BIT})"
+        for bit in range(16)
+    )
+    return F.expr(
+        " | ".join(
+            f"shiftleft(shiftright({votes} + {bias}, 14) & {_EVERY_16TH_BIT}, {bit})"
+            for bit, votes in enumerate(counters)
+        )
+    )
+
+
+def _each_of(count: int) -> Column:
+    return F.explode_outer(F.lit(list(range(count))))

@@ -12,7 +12,8 @@ from tests.llm.corpora import components, documents, edited, prose, table, with_
 
 def signatures(spark, lines, simhash):
     words = documents(spark, lines).withColumn("words", F.split("text", " "))
-    return [blocks for _, blocks in rows_of(simhash.sign(words, "doc_id", "words"))]
+    blocks = [block for _, _, block in rows_of(simhash.sign(words, "doc_id", "words"))]
+    return [blocks[at : at + simhash.blocks] for at in range(0, len(blocks), simhash.blocks)]
 
 
 def edit_distance(one, other):
@@ -27,13 +28,15 @@ def edit_distance(one, other):
 def test_every_bit_is_the_majority_of_the_distinct_words(spark):
     lines = ["one", "tie vote", "a a a a b c", prose(0, 700)]
     words = documents(spark, lines).select("doc_id", F.explode(F.split("text", " ")).alias("word"))
-    ballots = [F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(2)]
+    ballots = [F.xxhash64(F.xxhash64("word"), F.lit(part)) for part in range(2)]
     cast = rows_of(words.distinct().select("doc_id", *ballots))
-    bits = [16 * counter + shift for counter in range(4) for shift in range(8)]
-    for number, blocks in enumerate(signatures(spark, lines, SimHash(blocks=2))):
-        for block, votes in zip(blocks, zip(*(row[1:] for row in cast if row[0] == number))):
-            carried = [bit for bit in bits if 2 * sum(vote >> bit & 1 for vote in votes) > len(votes)]
-            assert block == sum(1 << bit for bit in carried)
+    for number, blocks in enumerate(signatures(spark, lines, SimHash(blocks=3))):
+        majorities = [
+            int(2 * sum(vote >> bit & 1 for vote in votes) > len(votes))
+            for votes in zip(*(row[1:] for row in cast if row[0] == number))
+            for bit in reversed(range(64))
+        ]
+        assert [int(bit) for block in blocks for bit in f"{block:032b}"] == majorities[:96]
 
 
 def test_most_lines_with_one_changed_word_share_a_block_and_no_unrelated_ones(spark):
@@ -105,6 +108,6 @@ def test_no_rows(spark):
     assert rows_of(deduplicate_lines(documents(spark, []))) == []
 
 
-def test_blocks_must_fit_the_counters():
+def test_a_block_must_fit_a_long():
     with pytest.raises(ValueError, match="block"):
-        SimHash(block_bits=30)
+        SimHash(block_bits=65)
