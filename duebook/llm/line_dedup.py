@@ -55,12 +55,13 @@ def deduplicate_lines(
     remaining = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         let(F.split("text", "\n"), _without_removed)
     )
-    return join_by_document(rows, removals).select(
-        "kept.*",
+    cleaned = join_by_document(rows, removals).select(
+        "kept",
         remaining.alias("text"),
         F.zeroifnull(F.regexp_count("text", F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
         F.zeroifnull(F.array_size("removed")).cast("bigint").alias("n_removed"),
     )
+    return cleaned.select("kept.*", "text", "n_lines", "n_removed")
 
 
 def _removals(docs: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:

@@ -131,5 +131,7 @@ def test_null_repeated_and_extreme_ids_clashing_columns_and_no_rows(spark):
     docs = with_clashes(table(spark, "documents", rows), "secrets", "bit", "bitmaps", "trigram")
     expected = [(doc_id, span if text == key else []) for doc_id, text in rows]
     assert scanned(docs) == sorted(expected, key=str)
+    with_extras = scan_secrets(docs, build_index(docs), keep=["bit", "bitmaps", "secrets"])
+    assert with_extras.where("size(secrets) = 1 AND bit = 'clash'").count() == 5
     assert scanned(documents(spark, [])) == []
     assert scanned(documents(spark, ["7"]), [SecretRule("digit", r"\d")]) == [(0, [("digit", 0, 1)])]
