@@ -10,7 +10,6 @@ group are then compared with the rest, so the groups are those that all pairs wo
 """
 
 from collections.abc import Sequence
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +20,15 @@ from duebook.llm.expressions import let
 from duebook.llm.links import attach_to_pairs, label_nodes
 from duebook.llm.simhash import SimHash
 from duebook.operators.graphs import connected_components, merge_components
-from duebook.operators.salting import hot_keys, join_many_to_many, lookup
-from duebook.operators.spread import broadcast_if_small
+from duebook.operators.salting import hot_keys, join_many_to_many, lookup, lookup_counted
 from duebook.sources.scratch import discard, materialize, materialize_counting, materialize_outcome
 
 MIN_SIMILARITY = 0.8
 
-# Whatever lies between words. The look-aheads only save time, by passing over plain letters and
+_LATIN_1 = "".join(filter(str.islower, map(chr, range(256))))
+# Whatever lies between words. The look-aheads only save time, by passing over common letters and
 # single spaces with the table lookup that Java uses for characters that are listed one by one.
-_SEPARATOR = rf"(?=[^{ascii_lowercase}])(?! [{ascii_lowercase}])[^\p{{LD}}\p{{M}}]+"
+_SEPARATOR = rf"(?=[^{_LATIN_1}])(?! [{_LATIN_1}])[^\p{{LD}}\p{{M}}]+"
 
 
 def deduplicate_lines(
@@ -70,8 +69,8 @@ def _removals(docs: DataFrame, min_similarity: float, simhash: SimHash) -> DataF
     groups = _similar_groups(lines, min_similarity, simhash)
     places = lines.select("line", F.struct("doc", "line_no").alias("place"))
     occurrences = materialize(label_nodes(places, "line", groups, "group").drop("line"))
-    firsts = occurrences.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = lookup(occurrences, firsts.where(F.col("n") > 1), "group", "inner")
+    sizes = occurrences.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeated = lookup(occurrences, materialize(sizes.where(F.col("n") > 1)), "group", "inner")
     later = repeated.where(F.col("place") != F.col("first")).select("place.*")
     return later.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
@@ -91,8 +90,8 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
 def _similar_groups(lines: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:
     """Give ``(node, root)`` for the lines that are linked with different ones."""
     members = _shared_buckets(lines, simhash)
-    wanted = broadcast_if_small(*materialize_counting(members.select("line").distinct()))
-    texts = lookup(lines.select("line", "words"), wanted, "line", "left_semi").distinct()
+    wanted = materialize_counting(members.select("line").distinct())
+    texts = lookup_counted(lines.select("line", "words"), *wanted, "line", "left_semi").distinct()
     spellings = materialize(texts.select("line", _one_character_per_word()))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def _open_pairs(members: DataFrame) -> DataFrame:
 
 
 def _one_character_per_word() -> Column:
-    """Spell each word as one of a million characters, so that Spark's edit distance counts words."""
+    """Spell each word as one of a million characters, so that edit distances count words."""
 
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), 0x100000) + 0x10000), 8, "0")
