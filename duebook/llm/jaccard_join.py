@@ -82,7 +82,8 @@ class _Threshold:
 
     def links(self, overlap: Column, one_size: Column, other_size: Column) -> Column:
         """Tell whether an overlap links sets of these sizes."""
-        return overlap.cast("bigint") * self._whole >= (one_size + other_size - overlap) * self._part
+        union = one_size + other_size - overlap
+        return overlap.cast("bigint") * self._whole >= union * self._part
 
     def may_link(self, overlap: Column, size: Column) -> Column:
         """Tell whether an overlap can link a set to any other, at best to a subset."""
@@ -110,7 +111,7 @@ def _components(docs: DataFrame, shingle_words: int, min_similarity: float) -> D
     summary = rows.groupBy("component").agg(
         F.min("doc").alias("first"), F.count("*").alias("component_size")
     )
-    return lookup(rows, summary, "component", "inner")
+    return lookup(rows, materialize(summary), "component", "inner")
 
 
 def _partition(sets: DataFrame, threshold: _Threshold) -> DataFrame:
