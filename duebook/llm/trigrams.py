@@ -51,7 +51,7 @@ EVERY_TEXT = TrigramQuery(needs_all=True, terms=())
 def trigram_query(pattern: str) -> TrigramQuery:
     """Derive which lower-case trigrams a text must hold if a pattern is found in it.
 
-    The query is ``EVERY_TEXT`` if none is mandatory, or the pattern has syntax that only Java knows.
+    The query is ``EVERY_TEXT`` if none is mandatory, or if only Java knows the syntax.
     """
     if _DIALECT.search(pattern):
         return EVERY_TEXT
@@ -93,7 +93,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def candidate_bitmaps(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """Give ``(block, bitmaps)``: per query, the block's documents that meet it, if any meets one."""
+    """Give ``(block, bitmaps)``: for each query, which documents of a block meet it."""
     needed = sorted({trigram for query in queries for trigram in query.trigrams()})
     postings = index.where(F.col("trigram").isin([trigram.encode() for trigram in needed]))
     entry = F.struct(F.col("trigram").cast("string"), "bitmap")

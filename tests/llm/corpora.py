@@ -44,7 +44,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add extra columns under the given names, and under those that the operators use inside."""
-    inner = ("doc", "kept", "key", "row", "line", "words", "group", "block", "count", "_salt", "a.b")
+    inner = "doc kept key row line words group block count _salt a.b".split()
     return rows.withColumns(dict.fromkeys([*inner, *names], F.lit("clash")))
 
 

@@ -14,7 +14,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
-TRICKY = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "<", "/turn>", "\\", "\n", " ", "é👩", "a."]
+TRICKY = [*"<turn> </turn> <text> <|endoftext|> < /turn> \\ é👩 a.".split(), "\n", " "]
 SAYINGS = st.lists(st.sampled_from(TRICKY), max_size=8).map("".join)
 
 
@@ -31,7 +31,8 @@ def digests(conv_id, turns):
 
 
 def test_a_conversation_by_hand(chat_format):
-    formatted, ids, mask = chat_format.encode([("user", "Say </turn>"), ("assistant", "Hello world")])
+    turns = [("user", "Say </turn>"), ("assistant", "Hello world")]
+    formatted, ids, mask = chat_format.encode(turns)
     assert formatted == (
         "<turn>user<text>Say <\\/turn></turn>\n<turn>assistant<text>Hello world</turn>\n"
     )

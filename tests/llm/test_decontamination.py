@@ -39,7 +39,8 @@ def leaks_of(found):
     def as_tuple(leak):
         return leak.item_id, leak.coverage, list(map(tuple, leak.tiles))
 
-    return [(row.doc_id, list(map(as_tuple, row.leaks))) for row in found.orderBy("doc_id").collect()]
+    rows = found.orderBy("doc_id").collect()
+    return [(row.doc_id, list(map(as_tuple, row.leaks))) for row in rows]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -43,7 +43,8 @@ def borderline_texts():
         for step in range(8):
             parent = dice.choice(family)
             excerpt = " ".join(parent.split()[: int(len(parent.split()) * dice.uniform(0.7, 0.9))])
-            family.append(dice.choice([excerpt, edited(parent, 100 * seed + step, dice.randint(1, 3))]))
+            variant = edited(parent, 100 * seed + step, dice.randint(1, 3))
+            family.append(dice.choice([excerpt, variant]))
         texts += family
     texts += [f"{prose(99, 60)} {prose(200 + n, dice.randint(5, 25))}" for n in range(90)]
     dice.shuffle(texts)
@@ -116,7 +117,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows_of(kept, "doc_id", "text")) == Counter(rows[at][:2] for at in (1, 3, 5, 6, 7))
+    firsts = Counter(rows[at][:2] for at in (1, 3, 5, 6, 7))
+    assert Counter(rows_of(kept, "doc_id", "text")) == firsts
 
 
 def test_no_rows(spark):

@@ -12,7 +12,8 @@ LEAKED = prose(900, 30)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    table(spark, "benchmark", [(1, LEAKED), (None, None)]).write.parquet(f"{path}/benchmark.parquet")
+    benchmark = table(spark, "benchmark", [(1, LEAKED), (None, None)])
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

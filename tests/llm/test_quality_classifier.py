@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes
 def model(spark):
     """Fit on good texts, and on a mix in which three in ten are spoilt for the test."""
     trusted = [prose(seed, 60) for seed in range(1000)]
-    mixed = [prose(1000 + seed, 60).replace(" ", "$$$ " if seed % 10 < 3 else " ") for seed in range(1000)]
+    mixed = [prose(n, 60).replace(" ", "$$$ " if n % 10 < 3 else " ") for n in range(1000, 2000)]
     tables = (materialize(text_features(documents(spark, texts))) for texts in (trusted, mixed))
     return fit_quality_model(*tables, max_examples=500)
 

@@ -38,13 +38,14 @@ def test_the_sample_matches_brute_force_and_clean_documents_stay(spark, sample,
     assert rows_of(verdicts, *MEASURES, "base_failed") == [
         (*row, row[1] < 50 or 100 * row[5] > 50 * row[1]) for row in expected
     ]
-    judged = verdicts.join(read_table(spark, sample, "labels"), "doc_id")
-    assert set(rows_of(judged.where("NOT base_failed"), "quality", "kept")) == {(0, False), (1, True)}
+    judged = verdicts.join(read_table(spark, sample, "labels"), "doc_id").where("NOT base_failed")
+    assert set(rows_of(judged, "quality", "kept")) == {(0, False), (1, True)}
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
 def test_odd_and_long_texts_match_brute_force(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \n \nx\nx \nx", "a b c " * 40_000, prose(0, 90_000)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \n \nx\nx \nx"]
+    texts += ["a b c " * 40_000, prose(0, 90_000)]
     assert rows_of(rule_ledger(documents(spark, texts)), *MEASURES) == [
         (number, *measure(text)) for number, text in enumerate(texts)
     ]
@@ -86,9 +87,8 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     docs = table(spark, "documents", [(None, "two words")] * 2)
     clashing = with_clashes(docs, "n_words", "failed_bits", "measured")
     ledger = rule_ledger(clashing, keep=["doc_id", "n_words", "failed_bits", "measured", "kept"])
-    assert rows_of(apply_policy(ledger), "doc_id", "n_words", "failed_bits", "measured", "kept") == [
-        (None, 2, BITS["too_short"], "clash", False)
-    ] * 2
+    judged = rows_of(apply_policy(ledger), "doc_id", "n_words", "failed_bits", "measured", "kept")
+    assert judged == [(None, 2, BITS["too_short"], "clash", False)] * 2
     empty = rule_ledger(documents(spark, []))
     assert rows_of(empty) == rows_of(rule_ablations(empty)) == []
 

@@ -3,7 +3,6 @@
 import re
 from hashlib import sha256
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -92,7 +91,8 @@ def test_published_formats_add_spans(spark):
     }
     texts = [f"see {each} here" for each in examples.values()] + ["db://me:madeup@example.com"]
     expected = [[(kind, 4, 4 + len(each))] for kind, each in examples.items()]
-    assert scanned(documents(spark, texts)) == list(enumerate([*expected, [("url_password", 8, 14)]]))
+    expected.append([("url_password", 8, 14)])
+    assert scanned(documents(spark, texts)) == list(enumerate(expected))
 
 
 def test_queries_by_hand():
@@ -113,7 +113,8 @@ def test_a_query_never_excludes_a_match(pattern, texts):
 
 
 def test_the_index_narrows_the_search_and_serves_new_rules(spark):
-    docs = table(spark, "documents", [(0, "pin-1234"), (1, "pin in-law"), (2, "pin"), (70, "PIN-5")])
+    rows = [(0, "pin-1234"), (1, "pin in-law"), (2, "pin"), (70, "PIN-5")]
+    docs = table(spark, "documents", rows)
     index = materialize(build_index(docs))
     rule = SecretRule("pin", r"pin-(\d+)", group=1)
     assert rows_of(candidate_bitmaps(index, [trigram_query(rule.pattern)])) == [
@@ -134,4 +135,5 @@ def test_null_repeated_and_extreme_ids_clashing_columns_and_no_rows(spark):
     with_extras = scan_secrets(docs, build_index(docs), keep=["bit", "bitmaps", "secrets"])
     assert with_extras.where("size(secrets) = 1 AND bit = 'clash'").count() == 5
     assert scanned(documents(spark, [])) == []
-    assert scanned(documents(spark, ["7"]), [SecretRule("digit", r"\d")]) == [(0, [("digit", 0, 1)])]
+    only_full_scans = [SecretRule("digit", r"\d")]
+    assert scanned(documents(spark, ["7"]), only_full_scans) == [(0, [("digit", 0, 1)])]
