@@ -4,7 +4,6 @@ All take *files*, from :meth:`duebook.sources.stage.Stage.files` or the ``stage_
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +88,7 @@ def field_inventory(files: DataFrame) -> DataFrame:
 def unreadable_values(files: DataFrame) -> DataFrame:
     """Count per file and field the delivered values that flattening would turn into nulls."""
     return (
-        reduce(DataFrame.unionByName, (_unreadable_fields(files, feed) for feed in FEEDS))
+        _unreadable_fields(files)
         .groupBy("feed_type", "file_path", "field_name")
         .agg(
             F.count("*").alias("unreadable_values"),
@@ -163,21 +162,23 @@ def pickup_delays(files: DataFrame, runs: DataFrame) -> DataFrame:
     ).select("feed_type", "file_path", "last_modified", "run_id", wait.alias("wait_seconds"))
 
 
-def _unreadable_fields(files: DataFrame, feed: Feed) -> DataFrame:
+def _unreadable_fields(files: DataFrame) -> DataFrame:
     """Give one row for each field of a record that holds a value, but none of the field's type."""
-    as_delivered = f"struct<{ddl(dict.fromkeys(feed.fields, 'variant'))}>"
+    fields = {name: data_type for feed in FEEDS for name, data_type in feed.fields.items()}
+    as_delivered = f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
 
     def if_lost(name: str) -> Column:
         delivered = F.col("delivered")[name]
         has_value = delivered.isNotNull() & ~F.is_variant_null(delivered)
-        return F.when(F.col(name).isNull() & has_value, name)
+        is_read = F.col("feed_type").isin([feed.feed_type for feed in FEEDS if name in feed.fields])
+        return F.when(is_read & has_value & F.col(name).isNull(), name)
 
     return (
-        split_records(numbered_lines(route_to_feeds(files, "file_path", [feed])), "variant")
+        split_records(numbered_lines(route_to_feeds(files, "file_path")), "variant")
         .withColumn("delivered", F.try_variant_get("record", "$", as_delivered))
-        .withColumn("record", F.try_variant_get("record", "$", layout_of(feed.fields)))
-        .transform(with_fields, feed.fields)
-        .withColumn("field_name", F.explode(F.array(*map(if_lost, feed.fields))))
+        .withColumn("record", F.try_variant_get("record", "$", layout_of(fields)))
+        .transform(with_fields, fields)
+        .withColumn("field_name", F.explode(F.array(*map(if_lost, fields))))
         .select("feed_type", "file_path", "line_no", "field_name")
         .dropna(subset="field_name")
     )

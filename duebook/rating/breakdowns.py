@@ -99,18 +99,8 @@ def lateness_by_grade(payments: DataFrame, customers: DataFrame, agency: DataFra
             F.count(delay_days()).alias("delays"),
         )
     )
-    graded_days = (
-        agency.dropna(subset=["customer_name", "rating", "rated_on"])
-        .groupBy("customer_name", F.col("rated_on").alias("day"))
-        .agg(F.max("rating").alias("rating"))
-    )
-    # Each timeline gets all graded days of its names, so that even a few hundred are a heavy load.
-    shared = most_frequent(timeline_names.groupBy("customer_name").count(), _TIMELINES_PER_TASK)
-    gradings = (
-        join_many_to_many(timeline_names, graded_days, "customer_name", shared, hot_right=[])
-        .groupBy("timeline", "day")
-        .agg(F.max("rating").alias("rating"))
-    )
+    gradings = timeline_gradings(timeline_names, agency).groupBy("timeline", "day")
+    gradings = gradings.agg(F.max("rating").alias("rating"))
     so_far = Window.partitionBy("timeline").orderBy("day")
     return (
         daily.unionByName(gradings, allowMissingColumns=True)
@@ -124,6 +114,18 @@ def lateness_by_grade(payments: DataFrame, customers: DataFrame, agency: DataFra
     )
 
 
+def timeline_gradings(timeline_names: DataFrame, agency: DataFrame) -> DataFrame:
+    """Give each timeline, for each of its names, the greatest grade of every day that has one."""
+    graded_days = (
+        agency.dropna(subset=["customer_name", "rating", "rated_on"])
+        .groupBy("customer_name", F.col("rated_on").alias("day"))
+        .agg(F.max("rating").alias("rating"))
+    )
+    # As each of them gets all graded days, even a few hundred timelines are a heavy load.
+    shared = most_frequent(timeline_names.groupBy("customer_name").count(), _TIMELINES_PER_TASK)
+    return join_many_to_many(timeline_names, graded_days, "customer_name", shared, hot_right=[])
+
+
 def _grade_timelines(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Assign customers to timelines of grades, and list the names that feed each timeline.
 

@@ -70,7 +70,8 @@ class _Table:
         self._markers = self.folder / f"_committed_{self.key}s"
 
     def _commits(self) -> list[Commit]:
-        return sorted(Commit(*map(int, name.split("-"))) for name in self._markers.child_names())
+        markers = (name for name in self._markers.child_names() if not name.startswith("."))
+        return sorted(Commit(*map(int, name.split("-"))) for name in markers)
 
     def _numbers(self) -> list[int]:
         return sorted({commit.number for commit in self._commits()})

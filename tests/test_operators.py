@@ -8,7 +8,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from duebook.operators import ordered
+from duebook.operators import fuzzy, ordered
 from duebook.operators.asof import as_of_join
 from duebook.operators.fuzzy import similar_texts
 from duebook.operators.graphs import connected_components, find_roots
@@ -233,3 +233,22 @@ def test_similar_texts_finds_a_word_after_any_two_edits(spark, crowd):
     sides = (table(spark, "text", zip(side), "string") for side in (dict(expected), words))
     found = set(rows_of(similar_texts(*sides, crowd), "text", "match"))
     assert {text for text, _ in expected - found} == {""}
+
+
+def test_only_texts_without_a_nearer_label_reach_the_signatures(spark, monkeypatch):
+    random, searched = Random(6), []
+    texts, words = (
+        {"".join(random.choices("aé📦", k=random.randint(1, 7))) for _ in range(count)}
+        for count in (200, 40)
+    )
+    nearest = {text: min((edit_distance(text, word), word) for word in words) for text in texts}
+
+    def search(left_over, dictionary):
+        searched.extend(text for [text] in rows_of(left_over))
+        return similar_texts(left_over, dictionary)
+
+    monkeypatch.setattr(fuzzy, "similar_texts", search)
+    dictionary = table(spark, "text label", zip(words, words), "string")
+    found = fuzzy.nearest_labels(table(spark, "text", zip(texts), "string"), dictionary)
+    assert rows_of(found) == sorted((text, *best) for text, best in nearest.items() if best[0] <= 2)
+    assert searched == sorted(text for text in texts if nearest[text][0] >= 2)

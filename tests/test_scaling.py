@@ -9,11 +9,13 @@ from duebook.operators.ordered import count_before, with_running
 from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
 from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
+from duebook.rating.breakdowns import timeline_gradings
 from duebook.rating.mart import PLACES, Dimensions, mart_rows
 from duebook.rating.scores import rate_payers
 from duebook.sources.scratch import materialize, materialize_counting
 from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table, read_table, read_tables
+from duebook.streaming.audits import matching_pairs
 from tests.builders import settings
 from tests.compare import rows_of
 from tests.plans import AS_IF_LARGE, plan_of, rows_shuffled, scanned_columns, shuffles
@@ -89,6 +91,23 @@ def test_a_name_that_multiplies_in_the_mart_is_shared_among_tasks(spark):
     assert largest_task(mart) < 600**2 / 3
 
 
+def test_the_grades_of_a_name_that_many_customers_share_are_spread(spark):
+    named = materialize(spark.range(300).withColumn("customer_name", F.lit("Counter Sale")))
+    day = F.date_from_unix_date(F.col("id").cast("int"))
+    agency = named.withColumns({"rating": F.lit("A"), "rated_on": day})
+    gradings = timeline_gradings(named.withColumnRenamed("id", "timeline"), agency)
+    assert largest_task(gradings) < 300**2 / 3 and gradings.count() == 300**2
+
+
+def test_runs_that_all_end_at_once_are_spread(spark):
+    now, job = F.lit("2024-01-01").cast("timestamp_ntz"), F.lit("job")
+    runs = spark.range(900).select("id", job, F.lit("success"), now)
+    runs = runs.toDF("run_id", "job_name", "state", "end_date")
+    requests = spark.range(2).select("id", job, now).toDF("request_id", "dag_id", "requested_at")
+    pairs = matching_pairs(materialize(runs), materialize(requests))
+    assert largest_task(pairs) < 1800 / 3 and pairs.count() == 1800
+
+
 def test_refreshing_one_payer_leaves_the_others_unshuffled(spark, sample):
     payments, *others = read_tables(
         spark, sample, "payment_master", "customer_master", "agency_rating"
