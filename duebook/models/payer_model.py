@@ -112,7 +112,8 @@ def to_nearest(number: Column, step: float) -> Column:
 
 def softened(number: Column, scale: float) -> Column:
     """Leave a number within the scale nearly as it is, and let it grow ever more slowly beyond."""
-    return F.asinh(number / scale) * scale
+    # Spark's asinh ends in minus infinity for large negative numbers.
+    return F.signum(number) * F.asinh(F.abs(number / scale)) * scale
 
 
 def coarsened(number: Column, step: float) -> Column:
