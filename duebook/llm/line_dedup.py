@@ -26,9 +26,9 @@ from duebook.sources.scratch import discard, materialize, materialize_counting,
 MIN_SIMILARITY = 0.8
 
 _LATIN_1 = "".join(filter(str.islower, map(chr, range(256))))
-# Whatever lies between words. The look-aheads only save time, by passing over common letters and
-# single spaces with the table lookup that Java uses for characters that are listed one by one.
-_SEPARATOR = rf"(?=[^{_LATIN_1}])(?! [{_LATIN_1}])[^\p{{LD}}\p{{M}}]+"
+# Words with single spaces between them. The common letters are listed only to save time, as Java
+# then looks them up in a table.
+_WORDS = rf"[\p{{LD}}\p{{M}}](?: ?[{_LATIN_1}]+|[\p{{LD}}\p{{M}}])*+"
 
 
 def deduplicate_lines(
@@ -67,10 +67,14 @@ def _removals(docs: DataFrame, min_similarity: float, simhash: SimHash) -> DataF
     """List for each ``doc`` that loses lines the numbers of those ``removed``."""
     lines = materialize(_normalised_lines(docs))
     groups = _similar_groups(lines, min_similarity, simhash)
-    places = lines.select("line", F.struct("doc", "line_no").alias("place"))
-    occurrences = materialize(label_nodes(places, "line", groups, "group").drop("line"))
-    sizes = occurrences.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = lookup(occurrences, materialize(sizes.where(F.col("n") > 1)), "group", "inner")
+    copied = lines.groupBy("line").count().where(F.col("count") > 1).select("line", "line")
+    labels = copied.union(groups).union(groups.select("root", "root")).toDF("line", "group")
+    # A group is named after its least line.
+    involved = materialize(labels.groupBy("line").agg(F.min("group").alias("group")))
+    places = lookup(lines.drop("words"), involved.hint("shuffle_hash"), "line", "inner")
+    occurrences = materialize(places.select("group", F.struct("doc", "line_no").alias("place")))
+    firsts = materialize(occurrences.groupBy("group").agg(F.min("place").alias("first")))
+    repeated = lookup(occurrences, firsts, "group", "inner")
     later = repeated.where(F.col("place") != F.col("first")).select("place.*")
     return later.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
@@ -79,7 +83,7 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
     """Give each line with a word its place, its ``words`` and their hash, which names the line."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
-    words = F.trim(F.regexp_replace(F.lower("raw"), _SEPARATOR, " "))
+    words = F.concat_ws(" ", F.regexp_extract_all(F.lower("raw"), F.lit(_WORDS), 0))
     return (
         lines.where(F.col("raw").rlike(r"\p{LD}"))
         .select("doc", "line_no", words.alias("words"))

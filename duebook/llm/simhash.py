@@ -62,7 +62,7 @@ def _ballots(texts: DataFrame, key: str, words: str, parts: int) -> DataFrame:
     )
     first_seats = F.sequence(F.lit(1), F.size("voters"), F.lit(_PANEL))
     ballots = (
-        f"if(size(panel) > {seat}, xxhash64(get(panel, {seat}), part), 0) AS ballot{seat}"
+        f"if(size(panel) > {seat}, xxhash64(get(panel, {seat}) ^ part), 0) AS ballot{seat}"
         for seat in range(_PANEL)
     )
     return (

@@ -28,7 +28,7 @@ def edit_distance(one, other):
 def test_every_bit_is_the_majority_of_the_distinct_words(spark):
     lines = ["one", "tie vote", "a a a a b c", prose(0, 700)]
     words = documents(spark, lines).select("doc_id", F.explode(F.split("text", " ")).alias("word"))
-    ballots = [F.xxhash64(F.xxhash64("word"), F.lit(part)) for part in range(2)]
+    ballots = [F.xxhash64(F.xxhash64("word").bitwiseXOR(part)) for part in range(2)]
     cast = rows_of(words.distinct().select("doc_id", *ballots))
     for number, blocks in enumerate(signatures(spark, lines, SimHash(blocks=3))):
         majorities = [
