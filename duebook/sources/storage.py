@@ -76,7 +76,7 @@ def read_lines(ranges: DataFrame, *, whole: bool = False) -> DataFrame:
     """Give a row for each ``line`` of each range, with its ``line_no`` within the range.
 
     A line belongs to the range that holds the line feed before it. With ``whole``, the file is
-    one line. It is an error if a file has changed its size since it was listed.
+    one line. It is an error if a file of several ranges has changed its size since it was listed.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,7 @@ def open_file(system: FileSystem, path: str, size: int, start: int) -> pa.Native
     if path.endswith(_COMPRESSED):
         return system.open_input_stream(path)
     file = system.open_input_file(path)
-    if file.size() != size:
+    if file.size() != size and max(file.size(), size) > RANGE_BYTES:
         raise OSError(f"{path} has changed since it was listed")
     file.seek(start)
     return file

@@ -71,10 +71,13 @@ def test_a_large_file_is_shared_among_tasks_and_still_known_when_resent(spark, s
     assert resent == [("ar_details_1.json", "ar_details_0.json")]
 
 
-def test_a_file_that_changes_after_its_listing_is_not_read_in_part(spark, stage):
+def test_a_file_that_changes_after_its_listing_is_not_read_in_part(spark, stage, monkeypatch):
+    monkeypatch.setattr(storage, "RANGE_BYTES", 4)
     stage.upload("growing.json", "1")
     lines = Stage(spark, stage.path).lines()
     stage.upload("growing.json", "1", "2")
+    assert rows_of(lines, "line") == [("1",), ("2",)]
+    stage.upload("growing.json", "1", "2", "3")
     with pytest.raises(Exception, match="has changed since it was listed"):
         lines.collect()
 
