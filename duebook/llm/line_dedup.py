@@ -18,7 +18,7 @@ from duebook.functions.sets import is_among
 from duebook.llm.corpus import document_key, join_by_document
 from duebook.llm.expressions import let
 from duebook.llm.links import attach_to_pairs, label_nodes
-from duebook.llm.simhash import SimHash
+from duebook.llm.simhash import FEW_WORDS, SimHash
 from duebook.operators.graphs import connected_components, merge_components
 from duebook.operators.salting import hot_keys, join_many_to_many, lookup, lookup_counted
 from duebook.sources.scratch import discard, materialize, materialize_counting, materialize_outcome
@@ -65,13 +65,14 @@ def deduplicate_lines(
 
 def _removals(docs: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:
     """List for each ``doc`` that loses lines the numbers of those ``removed``."""
-    lines = materialize(_normalised_lines(docs))
-    groups = _similar_groups(lines, min_similarity, simhash)
+    lines, long_lines = materialize_counting(_normalised_lines(docs), F.col("is_long"))
+    members = _shared_buckets(_signatures(lines, long_lines, simhash))
+    groups = _similar_groups(lines, members, min_similarity)
     copied = lines.groupBy("line").count().where(F.col("count") > 1).select("line", "line")
     labels = copied.union(groups).union(groups.select("root", "root")).toDF("line", "group")
     # A group is named after its least line.
     involved = materialize(labels.groupBy("line").agg(F.min("group").alias("group")))
-    places = lookup(lines.drop("words"), involved.hint("shuffle_hash"), "line", "inner")
+    places = lookup(lines.drop("words", "is_long"), involved.hint("shuffle_hash"), "line", "inner")
     occurrences = materialize(places.select("group", F.struct("doc", "line_no").alias("place")))
     firsts = materialize(occurrences.groupBy("group").agg(F.min("place").alias("first")))
     repeated = lookup(occurrences, firsts, "group", "inner")
@@ -88,12 +89,25 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
         lines.where(F.col("raw").rlike(r"\p{LD}"))
         .select("doc", "line_no", words.alias("words"))
         .withColumn("line", F.xxhash64("words"))
+        # A word and its space take at least two bytes.
+        .withColumn("is_long", F.octet_length("words") > 2 * FEW_WORDS)
     )
 
 
-def _similar_groups(lines: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:
-    """Give ``(node, root)`` for the lines that are linked with different ones."""
-    members = _shared_buckets(lines, simhash)
+def _signatures(lines: DataFrame, long_lines: int, simhash: SimHash) -> DataFrame:
+    """Give the blocks of every distinct line. Only the long ones pay for wide vote counters."""
+
+    def sign(which: Column, few_words: bool) -> DataFrame:
+        distinct = lines.where(which).select("line", "words").dropDuplicates(["line"])
+        split = distinct.withColumn("words", F.split("words", " "))
+        return simhash.sign(split, "line", "words", few_words)
+
+    blocks = sign(~F.col("is_long"), few_words=True)
+    return blocks.unionByName(sign(F.col("is_long"), few_words=False)) if long_lines else blocks
+
+
+def _similar_groups(lines: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+    """Give ``(node, root)`` for the members of buckets that are linked with different lines."""
     wanted = materialize_counting(members.select("line").distinct())
     texts = lookup_counted(lines.select("line", "words"), *wanted, "line", "left_semi").distinct()
     spellings = materialize(texts.select("line", _one_character_per_word()))
@@ -112,14 +126,12 @@ def _similar_groups(lines: DataFrame, min_similarity: float, simhash: SimHash) -
     return merge_components(groups, connected_components(bridges.toDF("one", "other")))
 
 
-def _shared_buckets(lines: DataFrame, simhash: SimHash) -> DataFrame:
+def _shared_buckets(blocks: DataFrame) -> DataFrame:
     """Give ``(bucket, line)`` for the buckets that hold several distinct lines.
 
     Nearly all hold just one, so counting before the shuffle would gain nothing. The crowded ones
     are known from a sample, and are not shuffled at all.
     """
-    distinct = lines.select("line", "words").dropDuplicates(["line"])
-    blocks = simhash.sign(distinct.withColumn("words", F.split("words", " ")), "line", "words")
     entries = materialize(blocks.select(F.xxhash64("number", "block").alias("bucket"), "line"))
     is_crowded = is_among("bucket", [row["bucket"] for row in hot_keys(entries, "bucket")])
     size = F.count("*").over(Window.partitionBy("bucket"))

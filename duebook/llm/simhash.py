@@ -2,7 +2,7 @@
 
 Each bit of a signature is the majority vote of one hash bit of every distinct word. A sum per bit
 would be far too slow, so the votes on 64 bits are counted together: those of fifteen words at a
-time by bitwise adders, and these subtotals by sums that each hold four counters side by side.
+time by bitwise adders, and these subtotals by sums that each hold several counters side by side.
 """
 
 from dataclasses import dataclass
@@ -11,12 +11,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The votes of so many words fit counters of 16 bits. Those of 32 bits suffice for any array.
+FEW_WORDS = 0x7FFF
+
 # So many votes add up to a number of four binary digits.
 _PANEL = 15
 _EVERY_4TH_BIT = 0x1111_1111_1111_1111
-_EVERY_16TH_BIT = 0x0001_0001_0001_0001
-# What a counter holds. Of still more distinct words, those with the least hashes vote.
-_MAX_VOTES = 0x7FFF
 
 
 @dataclass(frozen=True)
@@ -35,15 +35,17 @@ class SimHash:
         if self.blocks < 1 or not 1 <= self.block_bits <= 64:
             raise ValueError("A signature needs at least one block, of 1 to 64 bits")
 
-    def sign(self, texts: DataFrame, key: str, words: str) -> DataFrame:
+    def sign(self, texts: DataFrame, key: str, words: str, few_words: bool = False) -> DataFrame:
         """Give ``key``, ``number`` and ``block`` for every block of every row's signature.
 
         Keys must be unique, and ``words`` is a non-empty array. Rows that are already partitioned
-        by their key are not shuffled.
+        by their key are not shuffled. With ``few_words``, the caller vouches that no row has more
+        than ``FEW_WORDS``, and gets the same signatures from half as many sums.
         """
         per_part = 64 // self.block_bits
         ballots = _ballots(texts, key, words, parts=ceil(self.blocks / per_part))
-        parts = _subtotals(ballots).groupBy(key, "part").agg(_majorities().alias("bits"))
+        majorities = _majorities(counter_bits=16 if few_words else 32)
+        parts = _subtotals(ballots).groupBy(key, "part").agg(majorities.alias("bits"))
         place = F.col("place")
         from_place = F.call_function("shiftleft", F.col("bits"), place * self.block_bits)
         blocks = parts.withColumn("place", _each_of(per_part)).select(
@@ -56,10 +58,7 @@ class SimHash:
 
 def _ballots(texts: DataFrame, key: str, words: str, parts: int) -> DataFrame:
     """Give a row for each panel of words and each 64-bit ``part``, with one ballot per word."""
-    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-    voters = F.when(F.size(words) <= _MAX_VOTES, hashes).otherwise(
-        F.slice(F.sort_array(hashes), 1, _MAX_VOTES)
-    )
+    voters = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     first_seats = F.sequence(F.lit(1), F.size("voters"), F.lit(_PANEL))
     ballots = (
         f"if(size(panel) > {seat}, xxhash64(get(panel, {seat}) ^ part), 0) AS ballot{seat}"
@@ -99,16 +98,18 @@ def _subtotals(ballots: DataFrame) -> DataFrame:
     return ballots.selectExpr("*", *(f"{subtotal(shift)} AS subtotal{shift}" for shift in range(4)))
 
 
-def _majorities() -> Column:
-    # With this added to it, a counter reaches its bit 14 just if it holds a majority.
-    bias = f"(16383 - shiftright(max(turnout), 1)) * {_EVERY_16TH_BIT}"
+def _majorities(counter_bits: int) -> Column:
+    ones = sum(1 << start for start in range(0, 64, counter_bits))
+    flag = counter_bits - 2
+    # With this added to it, a counter reaches its flag bit just if it holds a majority.
+    bias = f"({(1 << flag) - 1} - shiftright(max(turnout), 1)) * {ones}"
     counters = (
-        f"sum(shiftright(subtotal{bit % 4}, {bit - bit % 4}) & {15 * _EVERY_16TH_BIT})"
-        for bit in range(16)
+        f"sum(shiftright(subtotal{bit % 4}, {bit - bit % 4}) & {15 * ones})"
+        for bit in range(counter_bits)
     )
     return F.expr(
         " | ".join(
-            f"shiftleft(shiftright({votes} + {bias}, 14) & {_EVERY_16TH_BIT}, {bit})"
+            f"shiftleft(shiftright({votes} + {bias}, {flag}) & {ones}, {bit})"
             for bit, votes in enumerate(counters)
         )
     )

@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.llm.line_dedup import deduplicate_lines
-from duebook.llm.simhash import SimHash
+from duebook.llm.simhash import FEW_WORDS, SimHash
 from tests.compare import rows_of
 from tests.llm.corpora import components, documents, edited, prose, table, with_clashes
 
 
-def signatures(spark, lines, simhash):
+def signatures(spark, lines, simhash, few_words=False):
     words = documents(spark, lines).withColumn("words", F.split("text", " "))
-    blocks = [block for _, _, block in rows_of(simhash.sign(words, "doc_id", "words"))]
+    blocks = [block for _, _, block in rows_of(simhash.sign(words, "doc_id", "words", few_words))]
     return [blocks[at : at + simhash.blocks] for at in range(0, len(blocks), simhash.blocks)]
 
 
@@ -25,12 +25,13 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_every_bit_is_the_majority_of_the_distinct_words(spark):
-    lines = ["one", "tie vote", "a a a a b c", prose(0, 700)]
+@pytest.mark.parametrize(("few_words", "most"), [(True, FEW_WORDS), (False, 3 * FEW_WORDS)])
+def test_every_bit_is_the_majority_of_the_distinct_words(spark, few_words, most):
+    lines = ["one", "tie vote", "a a a a b c", prose(0, 700), " ".join(map(str, range(most)))]
     words = documents(spark, lines).select("doc_id", F.explode(F.split("text", " ")).alias("word"))
     ballots = [F.xxhash64(F.xxhash64("word").bitwiseXOR(part)) for part in range(2)]
     cast = rows_of(words.distinct().select("doc_id", *ballots))
-    for number, blocks in enumerate(signatures(spark, lines, SimHash(blocks=3))):
+    for number, blocks in enumerate(signatures(spark, lines, SimHash(blocks=3), few_words)):
         majorities = [
             int(2 * sum(vote >> bit & 1 for vote in votes) > len(votes))
             for votes in zip(*(row[1:] for row in cast if row[0] == number))
