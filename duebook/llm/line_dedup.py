@@ -1,12 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
 Lines are normalised to their lower-case words. Two of them are linked if they are equal, or if
-their SimHash signatures agree in a block and few edits of words turn one into the other. Of each
-group of linked lines, the first occurrence stays.
+few edits of words turn one into the other. Of each group of linked lines, the first occurrence
+stays.
 
-The lines that agree in a block form a *bucket*, which is never expanded into all its pairs. Its
-lines are first compared with one leader. Only those that this leaves outside the bucket's largest
-group are then compared with the rest, so the groups are those that all pairs would give.
+Any two similar lines meet in a *bucket*, which is never expanded into all its pairs. Its lines are
+first compared with one leader, as are the close copies that agree in a block of their SimHash
+signatures. Only the lines that this leaves outside their bucket's largest group are then compared
+with the rest, so the groups are those that all pairs of the corpus would give.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.sets import is_among
 from duebook.llm.corpus import document_key, join_by_document
+from duebook.llm.edit_candidates import EditThreshold, covering_buckets
 from duebook.llm.expressions import let
 from duebook.llm.links import attach_to_pairs, label_nodes
 from duebook.llm.simhash import FEW_WORDS, SimHash
@@ -41,14 +43,16 @@ def deduplicate_lines(
 
     Lines end at line feeds. Their similarity is 1 less the edit distance in words divided by the
     words of the longer. The occurrence with the least ``doc_id`` and then line number stays. Null
-    ids come last, and ties between different texts of one id go by the text's hash.
+    ids come last, and ties between different texts of one id go by the text's hash. No similar
+    pair is missed: ``simhash`` only decides which are linked early.
 
     Lines without a letter or digit always stay, so null and empty texts are unchanged. A text that
     loses all its lines becomes empty. Long texts and lines are compared in full. Rows equal in id
     and text are one document, and each gets the same result. No rows give none. Results replace
     kept columns of their names, and other columns are ignored.
     """
-    removals = materialize_outcome(lambda: _removals(docs, min_similarity, simhash))
+    threshold = EditThreshold(min_similarity)
+    removals = materialize_outcome(lambda: _removals(docs, threshold, simhash))
     kept = [name for name in keep if name not in ("text", "n_lines", "n_removed")]
     rows = docs.select(document_key().alias("doc"), F.struct(*kept).alias("kept"), "text")
     remaining = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
@@ -63,11 +67,12 @@ def deduplicate_lines(
     return cleaned.select("kept.*", "text", "n_lines", "n_removed")
 
 
-def _removals(docs: DataFrame, min_similarity: float, simhash: SimHash) -> DataFrame:
+def _removals(docs: DataFrame, threshold: EditThreshold, simhash: SimHash) -> DataFrame:
     """List for each ``doc`` that loses lines the numbers of those ``removed``."""
     lines, long_lines = materialize_counting(_normalised_lines(docs), F.col("is_long"))
-    members = _shared_buckets(_signatures(lines, long_lines, simhash))
-    groups = _similar_groups(lines, members, min_similarity)
+    close = _shared_buckets(_signatures(lines, long_lines, simhash))
+    members = materialize_outcome(lambda: covering_buckets(lines, threshold))
+    groups = _similar_groups(lines, close, members, threshold)
     copied = lines.groupBy("line").count().where(F.col("count") > 1).select("line", "line")
     labels = copied.union(groups).union(groups.select("root", "root")).toDF("line", "group")
     # A group is named after its least line.
@@ -106,20 +111,23 @@ def _signatures(lines: DataFrame, long_lines: int, simhash: SimHash) -> DataFram
     return blocks.unionByName(sign(F.col("is_long"), few_words=False)) if long_lines else blocks
 
 
-def _similar_groups(lines: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_groups(
+    lines: DataFrame, close: DataFrame, members: DataFrame, threshold: EditThreshold
+) -> DataFrame:
     """Give ``(node, root)`` for the members of buckets that are linked with different lines."""
-    wanted = materialize_counting(members.select("line").distinct())
+    meetings = close.unionByName(members.select("bucket", "line"))
+    wanted = materialize_counting(meetings.select("line").distinct())
     texts = lookup_counted(lines.select("line", "words"), *wanted, "line", "left_semi").distinct()
     spellings = materialize(texts.select("line", _one_character_per_word()))
 
     def similar(pairs: DataFrame) -> DataFrame:
         longer = F.greatest(F.length("one_value"), F.length("other_value"))
-        allowed = (longer * (1 - min_similarity) + 1e-9).cast("int")
+        allowed = threshold.edits(longer)
         edits = F.call_function("levenshtein", F.col("one_value"), F.col("other_value"), allowed)
         return attach_to_pairs(pairs, spellings).where(edits >= 0)
 
-    leaders = members.groupBy("bucket").agg(F.min("line").alias("leader"))
-    followers = lookup(members, leaders, "bucket").where(F.col("line") != F.col("leader"))
+    leaders = meetings.groupBy("bucket").agg(F.min("line").alias("leader"))
+    followers = lookup(meetings, leaders, "bucket").where(F.col("line") != F.col("leader"))
     groups = connected_components(similar(followers.select("line", "leader").toDF("one", "other")))
     labelled = materialize(label_nodes(members, "line", groups, "group"))
     bridges = similar(_open_pairs(labelled)).select("one_group", "other_group")
@@ -148,14 +156,16 @@ def _open_pairs(members: DataFrame) -> DataFrame:
     crowded = hot_keys(members, "bucket")
     placed = lookup(members, largest, "bucket", "inner", crowded)
     strays = materialize(placed.where(F.col("group") != F.col("main")))
+    as_one = {"line": "one", "group": "one_group", "size": "one_size", "reach": "one_reach"}
     pairs = join_many_to_many(
-        members.select("bucket", "line", "group").toDF("bucket", "one", "one_group"),
+        members.withColumnsRenamed(as_one),
         strays.withColumnsRenamed({"line": "other", "group": "other_group"}),
         "bucket",
         crowded,
     )
     is_open = (F.col("one_group") == F.col("main")) | (F.col("one_group") < F.col("other_group"))
-    return pairs.where(is_open).select("one", "other", "one_group", "other_group")
+    fits = (F.col("one_size") <= F.col("reach")) & (F.col("size") <= F.col("one_reach"))
+    return pairs.where(is_open & fits).select("one", "other", "one_group", "other_group")
 
 
 def _one_character_per_word() -> Column:

@@ -58,13 +58,11 @@ def test_groups_are_those_of_all_pairs_even_in_crowded_buckets(spark):
         lines += family
     dice.shuffle(lines)
     simhash = SimHash(blocks=3, block_bits=4)
-    buckets = [set(enumerate(blocks)) for blocks in signatures(spark, lines, simhash)]
     words = [line.split() for line in lines]
     links = (
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
-        if buckets[one] & buckets[other]
-        and 5 * edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other]))
+        if 5 * edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other]))
     )
     roots = components(len(lines), links)
     cleaned = deduplicate_lines(documents(spark, lines), simhash=simhash)
@@ -74,6 +72,43 @@ def test_groups_are_those_of_all_pairs_even_in_crowded_buckets(spark):
     assert 30 < len(set(roots)) < len(lines) - 30
 
 
+def reworded(words, dice, edits):
+    """Replace, insert and delete words at random."""
+    words = list(words)
+    for _ in range(edits):
+        place, (old, new) = dice.randrange(len(words)), dice.choice([(1, 1), (0, 1), (1, 0)])
+        words[place : place + old] = [f"new{dice.getrandbits(32)}"] * new
+    return words
+
+
+def test_default_settings_miss_no_pair_at_the_threshold(spark):
+    """Edits are spread so as to spoil the most segments, and one passage starts many lines."""
+    dice, lines = random.Random(0), []
+    for size in [*range(3, 42), 50, 64]:
+        words = prose(size, size).split()
+        lines += [words, [f"x{size}" if at % 5 == 4 else word for at, word in enumerate(words)]]
+        words = prose(100 + size, size).split()
+        lines += [words, [word for at, word in enumerate(words) if at % 5 != 2]]
+        words = prose(200 + size, size).split()
+        lines += [words, *(reworded(words, dice, size // 5 + extra) for extra in (0, 2))]
+    for seed in range(60):
+        words = f"{prose(300, 12)} {prose(400 + seed, 8)}".split()
+        lines += [words, [*words[:12], *(["y"] * 4), *words[16:]], reworded(words, dice, 4)]
+    dice.shuffle(lines)
+    links = (
+        (one, other)
+        for one, other in combinations(range(len(lines)), 2)
+        if set(lines[one]) & set(lines[other])
+        and 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
+    )
+    roots = components(len(lines), links)
+    cleaned = deduplicate_lines(documents(spark, map(" ".join, lines)))
+    assert rows_of(cleaned, "doc_id", "n_removed") == [
+        (number, int(root != number)) for number, root in enumerate(roots)
+    ]
+    assert 150 < len(set(roots)) < len(lines) - 150
+
+
 def test_odd_rows_and_a_crowd_of_near_copies(spark):
     long_line, notice = prose(1, 90_000), prose(2, 400)
     crowd = [(100 + n, f"{edited(notice, n, 1)}\n{prose(100 + n, 8)}") for n in range(100)]
