@@ -4,7 +4,7 @@ import corpus_pipeline
 from duebook.llm.corpus import DOCUMENTS
 from duebook.sources.scratch import materialize
 from tests.compare import rows_of
-from tests.llm.corpora import documents, prose, table, with_clashes
+from tests.llm.corpora import documents, edited, prose, table, with_clashes
 
 LEAKED = prose(900, 30)
 
@@ -61,6 +61,15 @@ def test_each_stage_takes_effect_on_odd_rows(spark, folder):
     assert docs.where("NOT round_trips OR n_tokens = 0").isEmpty()
 
 
+def test_a_copy_with_a_few_words_changed_in_several_lines_disappears(spark, folder):
+    lines = [prose(seed, 30) for seed in range(8)]
+    copy = lines[:2] + [edited(line, seed, 4) for seed, line in enumerate(lines[2:])]
+    docs, stages = documents(spark, map("\n".join, [lines, copy])), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "near_duplicates"):
+        docs = materialize(stages[name](spark, docs, folder))
+    assert rows_of(docs, "doc_id", "text") == [(0, "\n".join(lines))]
+
+
 def test_later_stages_let_null_and_empty_texts_through(spark, folder):
     docs = table(spark, "documents", [(None, None), (1, None), (2, "")])
     for _, stage in corpus_pipeline.STAGES[1:]:
