@@ -38,7 +38,7 @@ PATTERNS = st.recursive(
 
 def summary(doc_id, text):
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -81,6 +81,15 @@ def test_odd_texts_match_a_plain_scan(spark, tmp_path):
     ]
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark):
+    texts = ["👩 token = 'madeupmadeup'", "password: elevenchars", "token=short secret=madeupmadeup"]
+    assert scanned(documents(spark, texts)) == [
+        (0, [("assign", 2, 23)]),
+        (1, []),
+        (2, [("assign", 12, 31)]),
+    ]
+
+
 def test_published_formats_add_spans(spark):
     examples = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADEUP",
