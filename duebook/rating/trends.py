@@ -10,6 +10,10 @@ from duebook.operators.ordered import sum_before, with_running
 # A balance of more standard deviations than this is taken for a trend.
 CRITICAL_VALUE = 1.96
 
+# A task counts about this many rows at most, however large the table and its splits are.
+_TASK_ROWS = 500_000
+_PERIOD = ("customerid", "level", "period")
+
 
 def delay_trends(payments: DataFrame) -> DataFrame:
     """Count each payer's pairs of payments whose later one was slower or faster, and judge them.
@@ -19,24 +23,13 @@ def delay_trends(payments: DataFrame) -> DataFrame:
     tell how many of its pairs go either way.
     """
     rows = payments.dropna(subset=["customerid", "payment_date", "inv_age", "term_days"])
-    day = F.unix_date("payment_date").cast("bigint")
-    first, last = rows.agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
-    levels = F.lit(list(range(max((last - first).bit_length(), 1))))
-    half = F.call_function("shiftright", day - first, F.col("level"))
-    period = ["customerid", "level", "period"]
-    counts = (
-        rows.withColumn("level", F.explode(levels))
-        .withColumns({"period": F.shiftright(half, 1), "delay": delay_days()})
-        .groupBy(*period, "delay")
-        .agg(F.count_if(half % 2 == 0).alias("early"), F.count_if(half % 2 == 1).alias("late"))
-    )
     early, late, n = F.col("early"), F.col("late"), F.col("payments").cast("double")
     balance = F.col("slower") - F.col("faster")
     threshold = CRITICAL_VALUE * F.sqrt(n * (n - 1) * (2 * n + 5) / 18)
     direction = F.when(balance > threshold, "worsening").when(-balance > threshold, "improving")
     quicker = {"quicker_early": sum_before("early"), "quicker_late": sum_before("late")}
     return (
-        with_running(counts, period, ["delay"], **quicker)
+        with_running(_counts_by_period(rows), _PERIOD, ["delay"], **quicker)
         .groupBy("customerid")
         .agg(
             F.sum(F.when(F.col("level") == 0, early + late)).alias("payments"),
@@ -55,3 +48,27 @@ def delay_trends(payments: DataFrame) -> DataFrame:
             direction.otherwise("none").alias("direction"),
         )
     )
+
+
+def _counts_by_period(rows: DataFrame) -> DataFrame:
+    """Count a payer's payments of each ``delay`` in the ``early`` and ``late`` half of a period.
+
+    A payment counts once for every level of halving. Those rows are dealt out before they are
+    grouped, as the task that makes them would otherwise hold many times its input.
+    """
+    day, payments = F.unix_date("payment_date").cast("bigint"), F.col("count")
+    first, last, size = rows.agg(or_zero(F.min(day)), or_zero(F.max(day)), F.count("*")).first()
+    levels = max((last - first).bit_length(), 1)
+    tasks = max(size * levels // _TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    half = F.call_function("shiftright", day - first, F.col("level"))
+    late = payments * (half % 2)
+    return (
+        # Merging a day's equal delays first keeps a busy payer from crowding one task.
+        rows.groupBy("customerid", "payment_date", delay_days().alias("delay"))
+        .count()
+        .withColumn("level", F.explode(F.lit(list(range(levels)))))
+        .withColumn("period", F.shiftright(half, 1))
+        .repartition(tasks, *_PERIOD, "delay")
+        .groupBy(*_PERIOD, "delay")
+        .agg(F.sum(payments - late).alias("early"), F.sum(late).alias("late"))
+    )

@@ -9,6 +9,7 @@ from duebook.operators.ordered import count_before, with_running
 from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
 from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
+from duebook.rating import trends
 from duebook.rating.breakdowns import timeline_gradings
 from duebook.rating.mart import PLACES, Dimensions, mart_rows
 from duebook.rating.scores import rate_payers
@@ -150,3 +151,24 @@ def test_the_lines_of_new_files_are_not_shuffled(spark, stage):
     after_reading, reader, _ = plan_of(lines).partition("MapInArrow")
     assert reader and "Exchange" not in after_reading and "Join" not in plan_of(lines)
     assert rows_of(lines, "line") == [("2",)]
+
+
+def test_the_tasks_that_count_delays_grow_in_number_and_not_in_size(spark, monkeypatch):
+    payments = spark.range(ROWS, numPartitions=1).selectExpr(
+        "id DIV 3 AS customerid",
+        "date_add(date '2020-01-01', int(id % 3) * 500) AS payment_date",
+        "int(id % 3) AS inv_age",
+        "30 AS term_days",
+    )
+    loads = []
+
+    def measure_and_run(counts, *order, **running):
+        loads.append(largest_task(counts))
+        return with_running(counts, *order, **running)
+
+    monkeypatch.setattr(trends, "with_running", measure_and_run)
+    undersized = {"spark.sql.shuffle.partitions": "1", SMALL_GROUP_SETTING: str(SMALL_GROUP_ROWS)}
+    with settings(spark, undersized):
+        verdicts = trends.delay_trends(payments).groupBy("payments", "pairs", "slower", "faster")
+        assert rows_of(verdicts.count()) == [(3, 3, 3, 0, ROWS // 3)]
+    assert max(loads) < 550_000
