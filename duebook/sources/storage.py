@@ -7,7 +7,7 @@ mounted folders, HDFS and the object stores, with the credentials that the execu
 
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from math import ceil
 from urllib.parse import quote
@@ -31,6 +31,8 @@ _COMPRESSED = (".gz", ".bz2", ".zst")
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 32 << 10
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 2 << 20, 128 << 20
+# Every line gets a copy of its file's columns, which may be far longer than the line itself.
+_BATCH_LINES = 10_000
 _ENTRY = {"file_path": pa.string(), "last_modified": pa.timestamp("us"), "size_bytes": pa.int64()}
 _RANGE = ("root", "file_path", "size_bytes", "start")
 
@@ -83,7 +85,7 @@ def read_lines(ranges: DataFrame, *, whole: bool = False) -> DataFrame:
         for row, stream, start, to_the_end in _open_ranges(batches):
             blocks = [pa.array([stream.read()])] if whole else _lines(stream, start, to_the_end)
             read_before = 0
-            for lines in blocks:
+            for lines in _in_batches(blocks):
                 numbers = np.arange(1, len(lines) + 1, dtype=np.int32) + read_before
                 repeated = row.take(np.zeros(len(lines), np.int32))
                 yield repeated.append_column("line_no", pa.array(numbers)).append_column(
@@ -200,3 +202,9 @@ def _lines(stream: io.BufferedReader, start: int, to_the_end: bool) -> Iterator[
         rest = stream.readline()
         yield pc.split_pattern(pa.array([data + rest.removesuffix(b"\n")]), b"\n").flatten()
         goes_on = to_the_end and rest.endswith(b"\n")
+
+
+def _in_batches(blocks: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for lines in blocks:
+        for first in range(0, len(lines), _BATCH_LINES):
+            yield lines.slice(first, _BATCH_LINES)

@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,25 @@ def test_a_large_file_is_shared_among_tasks_and_still_known_when_resent(spark, s
     assert resent == [("ar_details_1.json", "ar_details_0.json")]
 
 
+def test_a_file_of_very_many_short_lines_is_read_in_little_memory(
+    warehouse, stage, tmp_path, monkeypatch
+):
+    stage.upload("ar_details_1.json", *["1", "", "", ""] * 250_000, "{")
+    cut_lines, report = storage._lines, tmp_path / "bytes_held"
+
+    def cut_and_measure(*range_of_file):
+        before = pa.total_allocated_bytes()
+        yield from cut_lines(*range_of_file)
+        report.write_text(str(pa.total_allocated_bytes() - before))
+
+    monkeypatch.setattr(storage, "_lines", cut_and_measure)
+    run_landing(warehouse, stage.path, ["AR_DATA"])
+    assert rows_of(lines_per_file(warehouse), "rows_landed", "rows_quarantined") == [(250_000, 1)]
+    assert int(report.read_text()) < 20 << 20
+    numbers = numbered_lines(Stage(warehouse.spark, stage.path).files()).where("line = '1'")
+    assert rows_of(numbers, "line_no") == [(number,) for number in range(1, 1_000_000, 4)]
+
+
 def test_a_file_that_changes_after_its_listing_is_not_read_in_part(spark, stage, monkeypatch):
     monkeypatch.setattr(storage, "RANGE_BYTES", 4)
     stage.upload("growing.json", "1")
