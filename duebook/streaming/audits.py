stream_unaudited_runs: copy a request only for the salts in use

Symptom: Matching 100,000 runs with 89,000 audit requests took 43.9 CPU seconds.
Evidence: The stream join took 39 of the 43 JVM seconds. It wrote about 1.6 million rows to RocksDB, because every request was stored 16 times, once per salt, whether or not a run had that salt.
Fix: Join the requests with the distinct salts that runs of their job and time slot have, and copy them only for those; crowded slots still spread over 16 salts. That takes three state stores per partition, so this stream turns off RocksDB's reservation of 4 MB of empty disk per store. Spark refuses checkpoints of the old plan: start run_audits on a new target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 1239 s, shuffle 0.45 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 53 -> 53 MB; at 6 GB of input CPU 3224 -> 2012 s, shuffle 2.85 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.99 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 876 -> 1164 s, shuffle 0.42 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 48 -> 48 MB.

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.dates import seconds_between, utc_epoch
 from duebook.plans.audit import naming_a_job
+from duebook.session import default_settings
 from duebook.sources.warehouse import AppendTable, Warehouse
 from duebook.streaming.runner import Sink
 
@@ -13,6 +14,8 @@ from duebook.streaming.runner import Sink
 TOLERANCE_SECONDS = 120
 # The runs of one job and time slot are shared among this many keys. Stored state depends on it.
 SALTS = 16
+# Each partition has three state stores, for each of which RocksDB would reserve 4 MB of empty disk.
+_NO_RESERVED_SPACE = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 RUN_AUDITS = {
     "run_id": "bigint",
@@ -37,30 +40,34 @@ def start_audit_matching(
     events = matching_pairs(finished, requests).unionByName(finished, allowMissingColumns=True)
     table = _events(warehouse)
     sink = Sink(warehouse, "run_audits", table.append, table.last_load)
-    return sink.start_stateful(events, "append", every)
+    with default_settings(warehouse.spark, _NO_RESERVED_SPACE):
+        return sink.start_stateful(events, "append", every)
 
 
 def matching_pairs(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair runs with the requests for their job that were made around their end.
 
     The join key includes a time slot, so a busy job's rows are spread over many keys and each
-    run meets only the requests near it. Runs that crowd into one slot are parted by a salt, for
-    each of which the requests are copied.
+    run meets only the requests near it. Runs that crowd into one slot are parted by a salt. Every
+    row that enters a join of streams stays in its state, so a request is copied for a salt only
+    once a run of its slot has that salt, whichever of the two comes first.
     """
-    ended = _seconds(F.col("end_date"))
-    reach = F.sequence(_slot(ended - TOLERANCE_SECONDS), _slot(ended + TOLERANCE_SECONDS))
+    job_slot = ["job_name", "slot"]
+    salted = runs.withColumns(
+        {"slot": _slot(_seconds(F.col("end_date"))), "salt": F.pmod(F.hash("run_id"), SALTS)}
+    )
+    salts_in_use = salted.select(*job_slot, "salt").distinct()
+    made = _seconds(F.col("requested_at"))
+    reach = F.sequence(_slot(made - TOLERANCE_SECONDS), _slot(made + TOLERANCE_SECONDS))
     calls = naming_a_job(requests).select(
         "request_id",
         "requested_at",
         F.col("dag_id").alias("job_name"),
-        _slot(_seconds(F.col("requested_at"))).alias("slot"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
+        F.explode(reach).alias("slot"),
     )
     apart = F.abs(seconds_between(F.col("end_date"), F.col("requested_at")))
     return (
-        runs.withColumn("slot", F.explode(reach))
-        .withColumn("salt", F.pmod(F.hash("run_id"), SALTS))
-        .join(calls, ["job_name", "slot", "salt"])
+        salted.join(calls.join(salts_in_use, job_slot), [*job_slot, "salt"])
         .where(apart <= TOLERANCE_SECONDS)
         .select(*RUN_AUDITS)
     )

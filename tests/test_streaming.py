@@ -240,3 +240,46 @@ def test_runs_meet_their_requests_whichever_arrives_first(warehouse, replay):
     )
     matches = rows_of(audits.run_audits(warehouse), "run_id", "request_id")
     assert matches == [(1, 3), (3, None), (4, 1), (4, 4), (5, None)]
+
+
+def test_a_request_is_not_stored_for_salts_that_no_run_has(spark, warehouse, tmp_path):
+    days = dict(enumerate(str(date(2024, 1, 1) + timedelta(number)) for number in range(100)))
+    arrivals = {
+        "job_runs": [{"run_id": n, "job_name": "a", "end_date": days[n]} for n in days],
+        "audit_requests": [{"request_id": n, "dag_id": "a", "requested_at": days[n]} for n in days],
+    }
+    for name, rows in arrivals.items():
+        pq.write_to_dataset(arrow_table(name, rows), tmp_path / name)
+    streams = [watch_table(spark, str(tmp_path / name), name) for name in arrivals]
+    query = audits.start_audit_matching(warehouse, *streams)
+    query.awaitTermination()
+    assert rows_of(audits.run_audits(warehouse), "run_id", "request_id") == [(n, n) for n in days]
+    stored = sum(step.numRowsUpdated for it in query.recentProgress for step in it.stateOperators)
+    assert 0 < stored <= 3 * sum(map(len, arrivals.values()))
+
+
+def test_a_growing_crowd_of_runs_meets_each_request_once_despite_odd_rows(warehouse, replay):
+    def run(run_id, job_name="a", end_date="1969-12-31 23:59:59"):
+        return {"run_id": run_id, "job_name": job_name, "end_date": end_date}
+
+    def request(request_id, dag_id="a", time="1970-01-01 00:01:59"):
+        return {"request_id": request_id, "dag_id": dag_id, "requested_at": time}
+
+    crowd, in_next_slot = [*range(60), 0], run(60, end_date="1970-01-01 00:00:00")
+    replay(
+        audits.start_audit_matching,
+        job_runs=[
+            [run(crowd[0]), run(61, None), run(62, ""), run(63, end_date=None)],
+            [*map(run, crowd[1:]), in_next_slot],
+            [],
+        ],
+        audit_requests=[
+            [request(1), request(3, None), request(4, ""), request(5, time=None)],
+            [],
+            [request(1), request(2, time="1969-12-31 23:57:59")],
+        ],
+    )
+    expected = [(run_id, request_id) for run_id in crowd for request_id in (1, 1, 2)]
+    expected += [(60, 1), (60, 1), (61, None), (62, None)]
+    matches = rows_of(audits.run_audits(warehouse), "run_id", "request_id")
+    assert Counter(matches) == Counter(expected)
