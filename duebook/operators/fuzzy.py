agency_name_matching: rule out unrelated names before one-edit keys

Symptom: Matching 2 MB of customer and agency names wrote and read 147 MB of shuffle.
Evidence: The search at distance 1 made 105 MB of it: 2.9 million rows, two for each character of each name, though few names have a close partner.
Fix: Names one edit apart agree outside one third of their text. Semi-join both sides on a hash of that remainder, with hot keys salted, and list the exact keys only for the thirds that have a partner. These joins are merges, so their tables are never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 528 -> 429 s, shuffle 2.08 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1624 -> 1019 s, shuffle 13.28 -> 5.93 GB, spill 3.41 -> 0.00 GB, read 0.54 -> 0.65 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 1107 -> 839 MB; with hot keys, at 1 GB of input CPU 492 -> 371 s, shuffle 2.08 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.salting import lookup
 from duebook.operators.spread import broadcast_if_small, shuffle_partitions
 from duebook.sources.scratch import materialize_counting
 
@@ -79,18 +80,45 @@ def _equal(texts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _one_edit_away(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Texts are at most one edit apart just if they agree around a gap of at most one character."""
+    """Texts are at most one edit apart just if they agree around a gap of at most one character.
 
-    def with_gaps(rows: DataFrame) -> DataFrame:
+    They then also agree outside the third in which the gap lies. A text has two gaps for each
+    character, so they are listed only for the thirds that have such a partner on the other side.
+    The joins are merges, as Spark would take the many thirds and gaps for few and broadcast them.
+    """
+
+    def with_gaps(thirds: DataFrame, partners: DataFrame) -> DataFrame:
+        outsides = partners.select("outside").distinct().hint("merge")
+        rows = lookup(thirds, outsides, "outside", "left_semi")
         text, gap = F.col("text"), F.col("gap")
         before = F.left(text, F.shiftright(gap, 1))
         after = F.substr(text, F.shiftright(gap + 1, 1) + 1)
-        gaps = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
+        gaps = F.explode(F.sequence(2 * F.col("start"), 2 * F.col("end")))
         return rows.withColumn("gap", gaps).withColumn("key", F.array(before, after)).drop("gap")
 
-    least = with_gaps(entries).groupBy("key").agg(F.min("label").alias("label"))
-    met = with_gaps(texts).join(least, "key", "left")
-    return met.groupBy("text").agg(F.min("label").alias("label"))
+    probes, known = _thirds(texts, stretches=[-1, 0, 1]), _thirds(entries, stretches=[0])
+    least = with_gaps(known, probes).groupBy("key").agg(F.min("label").alias("label"))
+    met = with_gaps(probes, known).join(least.hint("merge"), "key")
+    return texts.join(met.groupBy("text").agg(F.min("label").alias("label")), "text", "left")
+
+
+def _thirds(rows: DataFrame, stretches: list[int]) -> DataFrame:
+    """Give a row for each third of ``text``, from ``start`` to ``end``, and hash its ``outside``.
+
+    The thirds are those of the dictionary text that a text would be without its stretch, the
+    number of characters that an edit added.
+    """
+    text, third, stretch = F.col("text"), F.col("third"), F.col("stretch")
+    dictionary_length = F.length(text) - stretch
+    start = F.floor(third * dictionary_length / 3).cast("int")
+    end = F.floor((third + 1) * dictionary_length / 3).cast("int") + stretch
+    outside = F.xxhash64(dictionary_length, third, F.left(text, start), F.substr(text, end + 1))
+    return (
+        rows.withColumn("third", F.explode(F.lit([0, 1, 2])))
+        .withColumn("stretch", F.explode(F.lit(stretches)))
+        .where(start <= end)
+        .select(*rows.columns, start.alias("start"), end.alias("end"), outside.alias("outside"))
+    )
 
 
 def _two_edits_away(texts: DataFrame, entries: DataFrame) -> DataFrame:

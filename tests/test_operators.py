@@ -252,3 +252,29 @@ def test_only_texts_without_a_nearer_label_reach_the_signatures(spark, monkeypat
     found = fuzzy.nearest_labels(table(spark, "text", zip(texts), "string"), dictionary)
     assert rows_of(found) == sorted((text, *best) for text, best in nearest.items() if best[0] <= 2)
     assert searched == sorted(text for text in texts if nearest[text][0] >= 2)
+
+
+def test_one_edit_is_found_at_any_place_in_a_word_of_any_length(spark):
+    words = ["aé商📦efghijk"[:length] for length in range(1, 12)]
+    texts = {
+        word[:at] + new + word[at + dropped :]
+        for word in words
+        for at, new, dropped in product(range(len(word) + 1), ("", "x"), (0, 1))
+    }
+    nearest = {text: min((edit_distance(text, word), word) for word in words) for text in texts}
+    dictionary = table(spark, "text label", zip(words, words), "string")
+    found = fuzzy.nearest_labels(table(spark, "text", zip(texts), "string"), dictionary)
+    assert rows_of(found) == sorted((text, *best) for text, best in nearest.items() if text)
+
+
+@pytest.mark.parametrize(
+    ("entries", "expected"),
+    [
+        ([], []),
+        ([(None, "A"), ("", "B"), ("b", "D"), ("ac", "C"), ("ad", None)], [("a", 1, "C")]),
+    ],
+)
+def test_null_and_empty_texts_get_no_label_and_repeated_ones_get_one(spark, entries, expected):
+    texts = table(spark, "text", zip(["a", "a", "", None, "unrelated"]), "string")
+    found = fuzzy.nearest_labels(texts, table(spark, "text label", entries, "string"))
+    assert rows_of(found) == expected

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.ledger import queries as ledger
 from duebook.ledger.invoices import invoice_histories, latest_invoices, through_extracts
+from duebook.operators import fuzzy
 from duebook.operators.ordered import count_before, with_running
 from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
@@ -109,6 +110,21 @@ def test_runs_that_all_end_at_once_are_spread(spark):
     assert largest_task(pairs) < 1800 / 3 and pairs.count() == 1800
 
 
+def test_names_without_a_close_partner_are_not_shuffled_once_per_letter(spark):
+    # Digests stand in for made-up names. One in twenty is looked for without its first letter.
+    names = spark.range(400).withColumn("name", F.md5(F.col("id").cast("string")))
+    typed = F.when(F.col("id") % 20 == 0, F.substring("name", 2, 31)).otherwise(F.reverse("name"))
+    texts = materialize(names.select(typed.alias("text")))
+    entries = materialize(names.select("name", "name").toDF("text", "label"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = fuzzy._one_edit_away(texts, entries)
+        labelled = [(text, label) for text, label in rows_of(found) if label]
+    assert len(labelled) == 20 and all(label[1:] == text for text, label in labelled)
+    assert 0 < rows_shuffled(found) < 400 * 32
+    broadcasts = [line for line in plan_of(found).splitlines() if "BroadcastHashJoin" in line]
+    assert not any("[outside" in line or "[key" in line for line in broadcasts)
+
+
 def test_refreshing_one_payer_leaves_the_others_unshuffled(spark, sample):
     payments, *others = read_tables(
         spark, sample, "payment_master", "customer_master", "agency_rating"
