stage_schema_drift: don't shuffle lines that are spread evenly

Symptom: Listing the fields of 16 MB of staged files wrote and read 72 MB of shuffle.
Evidence: use_all_cores dealt out every line, 54 MB, though the scan had six even splits for six cores. That scattered each file over all tasks, so the counts per file took another 17 MB.
Fix: use_all_cores counts the rows of a scan of few splits, and deals them out only if one split holds over twice a core's share. Very few splits are dealt out and many are left alone as before, without a count. Other readers of staged lines and invoice batches share the helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 264 s, shuffle 0.92 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 134 -> 38 MB; at 6 GB of input CPU 1227 -> 745 s, shuffle 5.66 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.92 GB, longest task 92 -> 42 s, peak JVM execution memory of a task 772 -> 118 MB; with hot keys, at 1 GB of input CPU 280 -> 258 s, shuffle 0.92 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 134 -> 38 MB.

@@ -18,13 +18,21 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan of few splits before costly work on each row.
+    """Deal out a scan that would leave most cores idle, before costly work on each row.
 
     A few splits may be very uneven, down to a single Parquet row group that holds everything.
-    A large input has enough splits to keep all cores busy and is not shuffled.
+    Their rows are counted, and shuffled only if one split holds over twice a core's share.
+    A large input has enough splits to keep all cores busy and is neither counted nor shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    splits = rows.rdd.getNumPartitions()
+    if splits >= 2 * cores:
+        return rows
+    if splits >= cores / 2:
+        sizes = [split["count"] for split in rows.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) <= 2 * sum(sizes) / cores:
+            return rows
+    return rows.repartition(cores)
 
 
 def turns_by(key: str, turns: int) -> list[Column]:

@@ -1,15 +1,19 @@
 """What keeps the jobs fast on large data: lean plans, and hot keys spread over many tasks."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.ledger import queries as ledger
 from duebook.ledger.invoices import invoice_histories, latest_invoices, through_extracts
+from duebook.monitoring.queries import stage_schema_drift
 from duebook.operators import fuzzy
 from duebook.operators.ordered import count_before, with_running
 from duebook.operators.salting import hot_keys, lookup
 from duebook.operators.slices import Cuts
-from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
+from duebook.operators.spread import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING, use_all_cores
 from duebook.rating import trends
 from duebook.rating.breakdowns import timeline_gradings
 from duebook.rating.mart import PLACES, Dimensions, mart_rows
@@ -18,7 +22,7 @@ from duebook.sources.scratch import materialize, materialize_counting
 from duebook.sources.stage import Stage
 from duebook.sources.tables import literal_table, read_table, read_tables
 from duebook.streaming.audits import matching_pairs
-from tests.builders import settings
+from tests.builders import arrow_table, settings, staged_file
 from tests.compare import rows_of
 from tests.plans import AS_IF_LARGE, plan_of, rows_shuffled, scanned_columns, shuffles
 
@@ -169,6 +173,38 @@ def test_the_lines_of_new_files_are_not_shuffled(spark, stage):
     assert rows_of(lines, "line") == [("2",)]
 
 
+def test_evenly_stored_files_are_inventoried_without_shuffling_their_lines(spark, tmp_path):
+    cores, day = spark.sparkContext.defaultParallelism, datetime(2024, 1, 1)
+    for split in range(cores):
+        # The broken line and the incomplete files are made up for the test.
+        files = [
+            staged_file(f"ar_details_{split}.json", *[{"a": 1}] * 100, "", "{broken"),
+            staged_file("ar_details_repeated.json", {"b": None}),
+            staged_file("ar_details_undated.json", {"c": "x"}, modified=None),
+            staged_file("ar_details_empty.json"),
+            staged_file(None, {"a": 1}),
+            {"file_path": "ar_details_null.json"},
+        ]
+        pq.write_to_dataset(arrow_table("stage_files", files), tmp_path / "stage_files.parquet")
+    drift = stage_schema_drift(spark, str(tmp_path))
+    assert rows_of(drift) == [
+        ("AR_DATA", "a", "number", 100 * cores, cores, day, day),
+        ("AR_DATA", "b", "null", cores, 1, day, day),
+        ("AR_DATA", "c", "string", cores, 1, None, None),
+    ]
+    assert 0 < rows_shuffled(drift) < 10 * cores
+
+
+def test_a_split_that_holds_most_rows_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_split = spark.range(ROWS, numPartitions=1)
+    one_of_many = spark.range(ROWS * cores, numPartitions=cores).where(F.col("id") < ROWS)
+    for rows in (one_split, one_of_many):
+        dealt = use_all_cores(rows)
+        assert largest_task(dealt) <= 2 * ROWS / cores and dealt.count() == ROWS
+    assert use_all_cores(one_of_many.where("id < 0")).isEmpty()
+
+
 def test_the_tasks_that_count_delays_grow_in_number_and_not_in_size(spark, monkeypatch):
     payments = spark.range(ROWS, numPartitions=1).selectExpr(
         "id DIV 3 AS customerid",
